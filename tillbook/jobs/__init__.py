@@ -17,6 +17,17 @@ from tillbook.jobs.ingest import (
     sales_file_audit,
     turnover_from_files,
 )
+from tillbook.jobs.insights import (
+    estimate_missing_turnover,
+    learned_line_anomalies,
+    mirrored_feed_groups,
+    predict_shop_format,
+    promo_incremental_effect,
+    shop_departure_risk,
+    shop_segments,
+    similar_shops,
+    turnover_forecast,
+)
 from tillbook.jobs.network import (
     active_in_month,
     network_size_by_month,
@@ -96,15 +107,19 @@ __all__ = [
     "completeness_matrix",
     "delivery_lateness",
     "duplicate_deliveries",
+    "estimate_missing_turnover",
     "format_productivity",
     "incremental_turnover",
+    "learned_line_anomalies",
     "like_for_like_growth",
     "load_promotions",
     "load_sales_files",
     "load_shop_registry",
     "merge_resent_sales",
+    "mirrored_feed_groups",
     "monthly_rankings",
     "network_size_by_month",
+    "predict_shop_format",
     "price_changes",
     "price_elasticity",
     "price_outliers",
@@ -113,6 +128,7 @@ __all__ = [
     "promo_conflicts",
     "promo_coverage_export",
     "promo_discount_depth",
+    "promo_incremental_effect",
     "promo_price_compliance",
     "promo_shop_scorecard",
     "promo_uplift",
@@ -138,11 +154,15 @@ __all__ = [
     "sales_outside_membership",
     "sales_quality_profile",
     "shop_calendar",
+    "shop_departure_risk",
     "shop_net_sales",
     "shop_price_index",
+    "shop_segments",
     "shop_survival",
+    "similar_shops",
     "top_products",
     "turnover_as_of_company",
+    "turnover_forecast",
     "turnover_from_files",
     "turnover_outliers",
     "turnover_restatements",
