@@ -5,18 +5,17 @@
   usual ratio to control sales, learned on the days on which the company does not promote it.
 * *Overlap.* A day on which several promotions of a product run is shared equally among them.
 * *Displacement.* Control sales fall below their usual level when many promotions pull at once. One slope,
-  fitted over all companies within weeks and weekdays, turns a promotion's pull into the share of other
+  fitted over all shops net of their trend and weekdays, turns a promotion's pull into the share of other
   products' sales that it took.
 
-The lines are read once. Everything after that works on a panel of companies, promoted products and days.
+The lines are read once. The baselines come from a small panel of companies, promoted products and days.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.barcodes import barcode_key
-from tillbook.functions.dates import week_of
-from tillbook.functions.money import from_cents, round_half_even
+from tillbook.functions.money import from_cents, round_half_even, sum_or_zero
 from tillbook.operators.lines import is_dated, is_priced_sale
 from tillbook.operators.promotions import in_period, promotion_periods
 from tillbook.operators.registry import credit_to_companies
@@ -43,7 +42,7 @@ def incremental_effects(valid: DataFrame, shops: DataFrame, promotions: DataFram
     by_shop = materialize(_sales_by_shop(valid, shops, periods))
     days = materialize(_trading_days(by_shop))
     totals = materialize(_against_baseline(_panel(by_shop, days, periods), periods))
-    effects = totals.withColumn("taken", _displacement_slope(totals, days) * F.col("pull"))
+    effects = totals.withColumn("taken", _displacement_slope(by_shop, days, totals) * F.col("pull"))
     baselines = {name: F.col(f"baseline_{name}") * (1 + F.col("taken")) for name in _MEASURES}
     money = {}
     for name in ("net", "margin"):
@@ -72,20 +71,18 @@ def _sales_by_shop(valid: DataFrame, shops: DataFrame, periods: DataFrame) -> Da
 
 
 def _trading_days(by_shop: DataFrame) -> DataFrame:
-    """Per company and day: all sales, `control` sales, and what is `usual` for its reporting shops."""
-    same_weekday = Window.partitionBy("company", "shop_id", F.weekday("sale_date"))
+    """Per company and day, its `control` sales and its net sales and margin from all products."""
     return (
-        by_shop.withColumn("control", F.when(F.col("promo_ean").isNull(), F.col("net")))
-        .withColumnsRenamed({"net": "day_net", "margin": "day_margin"})
-        .groupBy(*_DAY, "shop_id")
-        .agg(*summed("control", "day_net", "day_margin"))
-        .withColumn("usual", F.avg("control").over(same_weekday))
-        .groupBy(*_DAY)
-        .agg(*summed("control", "usual", "day_net", "day_margin"))
-        .where((F.col("control") > 0) & (F.col("usual") > 0))
+        by_shop.groupBy(*_DAY)
+        .agg(_control(), F.sum("net").alias("day_net"), F.sum("margin").alias("day_margin"))
+        .where(F.col("control") > 0)
     )
 
 
+def _control() -> Column:
+    return sum_or_zero(F.when(F.col("promo_ean").isNull(), F.col("net"))).alias("control")
+
+
 def _panel(by_shop: DataFrame, days: DataFrame, periods: DataFrame) -> DataFrame:
     """Every trading day of every product that a company promotes, with the number of promotions `running`."""
     sold = by_shop.groupBy(*_DAY, "promo_ean").agg(*summed(*_MEASURES))
@@ -132,22 +129,30 @@ def _against_baseline(panel: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def _displacement_slope(totals: DataFrame, days: DataFrame) -> Column:
-    """Scalar subquery: the fraction by which control sales fall per unit of pull; 0 if they do not fall."""
-
-    def centred(name: str, *keys: Column | str) -> Column:
-        group = Window.partitionBy(*keys)
-        return F.col(name) - F.sum(F.col(name) * F.col("usual")).over(group) / F.sum("usual").over(group)
+def _displacement_slope(by_shop: DataFrame, days: DataFrame, totals: DataFrame) -> Column:
+    """Scalar subquery: the fraction by which control sales fall per unit of pull; 0 if they do not fall.
 
-    pressure, busyness, weight = F.col("pressure"), F.col("busyness"), F.col("usual")
+    Each shop is compared only with itself, so shops that start or stop reporting do not bend the slope.
+    """
+    pressures = (
+        days.join(totals.select(*_PROMOTION, "pull"), "company")
+        .groupBy(*_DAY)
+        .agg(sum_or_zero(F.when(in_period(), F.col("pull"))).alias("pressure"))
+    )
+    same_weekday = Window.partitionBy("company", "shop_id", F.weekday("sale_date"))
+    week_around = Window.partitionBy("company", "shop_id").orderBy(F.unix_date("sale_date")).rangeBetween(-3, 3)
+    pressure, busyness, usual = F.col("pressure"), F.col("busyness"), F.col("usual")
     # The small constant keeps the slope at 0 when the pressure never varies.
-    slope = F.sum(weight * pressure * busyness) / F.sum(weight * (pressure**2 + 1e-8))
+    slope = F.sum(usual * pressure * busyness) / F.sum(usual * (pressure**2 + 1e-8))
     return (
-        days.join(totals.select(*_PROMOTION, "pull"), "company", "left")
-        .groupBy(*_DAY, "usual", (F.col("control") / weight).alias("busyness"))
-        .agg(F.zeroifnull(F.sum(F.when(in_period(), F.col("pull")))).alias("pressure"))
-        .withColumn("pressure", centred("pressure", "company", F.weekday("sale_date")))
-        .withColumns({name: centred(name, week_of("sale_date")) for name in ("pressure", "busyness")})
+        skew_join(by_shop.groupBy(*_DAY, "shop_id").agg(_control()), pressures, _DAY)
+        .repartition("company", "shop_id")
+        .withColumn("usual", F.avg("control").over(same_weekday))
+        .where(usual > 0)
+        .withColumn("busyness", F.col("control") / usual)
+        .withColumn("busyness", F.try_divide(busyness, F.avg(busyness).over(week_around)) - 1)
+        .withColumn("pressure", pressure - F.avg(pressure).over(week_around))
+        .withColumn("pressure", pressure - F.avg(pressure).over(same_weekday))
         .agg(F.greatest(-slope, F.lit(0.0)))
         .scalar()
     )

@@ -26,9 +26,11 @@ def with_segments(profiles: DataFrame, segments: int = 5, starts: int = 4) -> Da
     K-means can settle in a poor solution, so it is run from several `starts` and the tightest is kept.
     """
     points = materialize(VectorAssembler(inputCols=WEEKDAYS, outputCol="features").transform(profiles))
-    if points.isEmpty():
+    # MLlib fails unless its seeding finds k different points. Each seeding step finds at least one more.
+    k = points.select(*WEEKDAYS).distinct().limit(segments).count()
+    if k < 2:
         return points.select(*profiles.columns, F.lit(0).alias("segment"))
-    trials = [partial(KMeans(k=segments, seed=seed, maxIter=200, tol=1e-7).fit, points) for seed in range(starts)]
+    trials = [partial(KMeans(k=k, initSteps=k, seed=seed, maxIter=200, tol=1e-7).fit, points) for seed in range(starts)]
     model = min(run_together(profiles.sparkSession, *trials), key=lambda trial: trial.summary.trainingCost)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

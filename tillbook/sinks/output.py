@@ -137,6 +137,8 @@ class Output:
             self.spark.read.format(self.file_format)
             .schema(StructType(labelled))
             .options(recursiveFileLookup="true", **_FORMAT_OPTIONS[self.file_format])
+            # With any other null marker than the default, CSV tells an empty field from empty quotes.
+            .option("nullValue", "\0")
             .load(files.literal(self.path((audience or report.audiences[0]).folder, report.name)))
             .toDF(*schema.names)
         )

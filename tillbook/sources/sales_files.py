@@ -144,21 +144,25 @@ def _lines_of_whole_files(contents: DataFrame) -> DataFrame:
 
 
 def _lines_of_split_files(lines: DataFrame, file_name: Column) -> DataFrame:
-    """Find each file's first line in one scan and join its layout to the lines of a second."""
-    lines = lines.where(~is_blank(F.col("line")))
+    """Find each file's first non-blank line in one scan and join its layout to the lines of a second."""
+    lines = lines.withColumn("line", F.when(~is_blank(F.col("line")), F.col("line")))
     # Grouping by the text of header-like lines only keeps this a hash aggregate of a few rows per split.
     header_like = F.when(F.col("line").contains(HEADER_NAMES["shop_id"]), F.col("line"))
+    first = F.min(F.struct("blank", F.struct("block", "row").alias("header_position"), "header"))
     headers = (
-        lines.groupBy("uri", "position.block", header_like.alias("header"))
+        lines.groupBy("uri", "position.block", F.isnull("line").alias("blank"), header_like.alias("header"))
         .agg(F.min("position.row").alias("row"))
         .groupBy("uri")
-        .agg(F.min(F.struct(F.struct("block", "row").alias("header_position"), "header")).alias("first"))
-        .select("uri", file_name.alias("file_name"), "first.*")
+        .agg(first.alias("first"))
+        .select("uri", file_name.alias("file_name"), "first.header_position", "first.header")
         .where(is_delivery(F.col("file_name")))
     )
-    is_header = (F.col("position") == F.col("header_position")).alias("is_header")
-    located = skew_join(lines, _with_layout(headers), ["uri"])
-    return located.select("file_name", "width", "positions", "line", is_header)
+    return (
+        skew_join(lines, _with_layout(headers), ["uri"])
+        .withColumn("is_header", F.col("position") == F.col("header_position"))
+        .where(F.col("is_header") | F.col("line").isNotNull())
+        .select("file_name", "width", "positions", "line", "is_header")
+    )
 
 
 def _parse(lines: DataFrame) -> DataFrame:
