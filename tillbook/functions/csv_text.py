@@ -11,9 +11,9 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongT
 # What the shops' and headquarters' software writes for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
-_WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_WITHIN_QUOTES}"|(?!"))[^,]*+'
-_QUOTED_FIELD_PARTS = rf'(?s)\A"({_WITHIN_QUOTES})"(.*)'
+_FIELD = r'(?:(?:"[^"]*+")++|)(?!")[^,]*+'
+# A quoted field is a series of quoted runs. Each run but the first begins with an inner quote.
+_QUOTED_RUN = r'(?:(?<![^\n])"|\G("))([^"]*+)"'
 
 _INTEGER = r"\A[+-]?[0-9]++(?:\.0++)?\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -26,23 +26,18 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of a line, quotes still on; null if a quote is never closed.
+    """The comma-separated fields of a line, unquoted; null if a quote is never closed.
 
     A quote opens a quoted field only as the field's first character. Elsewhere it is ordinary text.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    # A line holds no line feed, so one can stand in for each comma that separates two fields.
+    field_per_line = F.regexp_replace(line, rf"\G({_FIELD}),", "$1\n")
+    unquoted = F.regexp_replace(field_per_line, _QUOTED_RUN, "$1$2")
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted_fields
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.split(unquoted, "\n")
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from `split_fields`, without outer quotes and with inner ones single."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD_PARTS, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD_PARTS, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-
 def null_if_missing(text: Column) -> Column:
     """Null for the exact words that stand for a missing value."""
     return F.when(~text.isin(*MISSING_WORDS), text)

@@ -4,6 +4,8 @@ A line total is rounded once and from then on carried as whole cents. Integer su
 order in which tasks finish, so every total is exact and the same on every run.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,4 +51,4 @@ def margin_percent(gross: Column | str, cost: Column | str) -> Column:
 
 def amount_text(amount: Column | str) -> Column:
     """An amount written with a point and two decimals, null for null."""
-    return F.when(_column(amount).isNotNull(), F.format_string("%.2f", round_half_even(amount)))
+    return (to_cents(amount) * F.lit(Decimal("0.01"))).cast("string")

@@ -15,6 +15,7 @@ from tillbook.operators import completeness, lines, network, promotions, ranking
 from tillbook.operators.lines import ANOMALY_THRESHOLD
 from tillbook.operators.rankings import LIST_LENGTH
 from tillbook.plans.workspace import new_folder, run_together
+from tillbook.session import tuned_for_small_files
 from tillbook.sinks import reports
 from tillbook.sinks.output import Output, Report
 from tillbook.sources.archive import unpack_files, unpack_lines
@@ -59,7 +60,8 @@ def run_reports(
         (reports.ACTIVE_COUNTS, lambda: network.active_counts(shops)),
         (reports.FORMAT_MIX, lambda: network.format_mix(shops)),
     ]
-    figures = run_together(spark, *(partial(_publish, output, report, build) for report, build in contents))
+    with tuned_for_small_files(spark):
+        figures = run_together(spark, *(partial(_publish, output, report, build) for report, build in contents))
     return output.write_table("run_summary", reduce(DataFrame.unionByName, figures).repartition(1))
 
 

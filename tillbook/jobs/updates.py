@@ -56,18 +56,15 @@ def incremental_turnover(
 ) -> DataFrame:
     """Keep daily turnover current through one run per month of arrival, so late files need no full rerun.
 
-    A finished run is never repeated. While a month's deliveries are still coming in, pass the month
-    before it as `last_run`.
+    A finished run is never repeated, and runs that are due share one scan of the new deliveries. While a
+    month's deliveries are still coming in, pass the month before it as `last_run`.
     """
-    valid = read_valid(spark, tables_dir, threshold)
-    schema = turnover.received_in_month(valid, date.today()).schema
-    stored = Output.at(spark, output_dir).stored_table("running_turnover", schema, month_of("sale_date"))
-    arrivals = read_sales(spark, tables_dir).select(month_of(F.col("received_at").cast("date")))
-    finished = stored.updates()
-    for month in sorted(row[0] for row in arrivals.distinct().collect()):
-        run = f"run-{month:%Y-%m}"
-        if run not in finished and month <= (last_run or date.max):
-            stored.update(materialize(turnover.received_in_month(valid, month)), turnover.add_run, name=run)
+    output, valid = Output.at(spark, output_dir), read_valid(spark, tables_dir, threshold)
+    stored = output.stored_table("running_turnover", turnover.pending_runs(valid, []).schema, month_of("sale_date"))
+    pending = materialize(turnover.pending_runs(valid, map(date.fromisoformat, stored.updates())))
+    for (month,) in sorted(pending.select("last_run").distinct().collect()):
+        if month <= (last_run or date.max):
+            stored.update(pending.where(F.col("last_run") == month), turnover.add_run, name=month.isoformat())
     return turnover.in_currency(stored.read())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.plans import sets
 from tillbook.plans.components import connected_components
 from tillbook.plans.joins import skew_join
-from tillbook.plans.workspace import materialize
+from tillbook.plans.workspace import materialize, store
 
 FEED_COLUMNS = ["sale_date", "ean", "quantity", "unit_gross"]
 
@@ -34,20 +34,22 @@ def mirrored_groups(sales: DataFrame, min_overlap_pct: int = 70) -> DataFrame:
     if not 50 < min_overlap_pct <= 100:
         raise ValueError("min_overlap_pct must be above 50 and at most 100")
     complete = sales.dropna(subset=FEED_COLUMNS)
-    feeds = materialize(complete.select("shop_id", F.xxhash64(*FEED_COLUMNS).alias("member")).distinct())
-    summaries = materialize(sets.summarize(feeds, _BANDS * _HASHES_PER_BAND))
-    blocks = materialize(sets.to_blocks(feeds, summaries))
-    shops = materialize(_with_cliques(summaries, blocks, min_overlap_pct))
-    candidates = _candidates(feeds, shops, min_overlap_pct)
-    links = materialize(sets.overlaps(candidates, blocks).where(_overlap_reaches(min_overlap_pct)))
-    return _groups(shops, links)
+    feeds = store(complete.select("shop_id", F.xxhash64(*FEED_COLUMNS).alias("member")).distinct(), "feeds")
+    summaries = store(sets.summarize(feeds, _BANDS * _HASHES_PER_BAND), "feed-summaries")
+    shops = store(_with_cliques(feeds, summaries, min_overlap_pct), "cliques")
+    links = _overlapping(_candidates(feeds, shops, min_overlap_pct), feeds, summaries, min_overlap_pct)
+    return _groups(shops, store(links, "links"))
 
 
-def _overlap_reaches(percent: float) -> Column:
-    return F.col("intersection") * 100 >= F.col("union") * percent
+def _overlapping(pairs: DataFrame, feeds: DataFrame, summaries: DataFrame, percent: float) -> DataFrame:
+    """The pairs whose intersection is at least `percent` of their union. Other shops' feeds stay put."""
+    pairs = store(pairs, "feed-pairs")
+    involved = pairs.select("shop_id").union(pairs.select("peer_id")).distinct()
+    blocks = materialize(sets.to_blocks(feeds, summaries.join(involved, "shop_id", "left_semi")))
+    return sets.overlaps(pairs, blocks).where(F.col("intersection") * 100 >= F.col("union") * percent)
 
 
-def _with_cliques(summaries: DataFrame, blocks: DataFrame, min_overlap_pct: int) -> DataFrame:
+def _with_cliques(feeds: DataFrame, summaries: DataFrame, min_overlap_pct: int) -> DataFrame:
     """`shop_id`, `size` and `clique`: the lowest shop found within half the linking distance, or itself."""
     bands = [F.xxhash64(F.slice("minima", 1 + band * _HASHES_PER_BAND, _HASHES_PER_BAND)) for band in range(_BANDS)]
     buckets = summaries.select("shop_id", F.explode(F.array("checksum", *bands)).alias("bucket"))
@@ -58,8 +60,7 @@ def _with_cliques(summaries: DataFrame, blocks: DataFrame, min_overlap_pct: int)
         .distinct()
     )
     centres = (
-        sets.overlaps(proposals, blocks)
-        .where(_overlap_reaches((100 + min_overlap_pct) / 2))
+        _overlapping(proposals, feeds, summaries, (100 + min_overlap_pct) / 2)
         .groupBy("shop_id")
         .agg(F.min("peer_id").alias("centre"))
     )

@@ -14,14 +14,13 @@ The lines are read once. The baselines come from a small panel of companies, pro
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.barcodes import barcode_key
 from tillbook.functions.money import from_cents, round_half_even, sum_or_zero
 from tillbook.operators.lines import is_dated, is_priced_sale
-from tillbook.operators.promotions import in_period, promotion_periods
+from tillbook.operators.promotions import in_period, mark_promoted, promotion_periods
 from tillbook.operators.registry import credit_to_companies
 from tillbook.operators.turnover import summed
 from tillbook.plans.joins import skew_join
-from tillbook.plans.workspace import materialize
+from tillbook.plans.workspace import materialize, store
 
 _PRODUCT = ["company", "promo_ean"]
 _PROMOTION = [*_PRODUCT, "valid_from", "valid_to"]
@@ -39,7 +38,7 @@ def incremental_effects(valid: DataFrame, shops: DataFrame, promotions: DataFram
     estimates are null if the promotion has no trading day or its product has no day without a promotion.
     """
     periods = promotion_periods(promotions)
-    by_shop = materialize(_sales_by_shop(valid, shops, periods))
+    by_shop = store(_sales_by_shop(valid, shops, periods), "promoted-sales")
     days = materialize(_trading_days(by_shop))
     totals = materialize(_against_baseline(_panel(by_shop, days, periods), periods))
     effects = totals.withColumn("taken", _displacement_slope(by_shop, days, totals) * F.col("pull"))
@@ -62,11 +61,9 @@ def incremental_effects(valid: DataFrame, shops: DataFrame, promotions: DataFram
 
 def _sales_by_shop(valid: DataFrame, shops: DataFrame, periods: DataFrame) -> DataFrame:
     """The measures per company, shop, day and promoted product; a null `promo_ean` holds control sales."""
-    promoted = periods.select(F.col("promo_ean").alias("product"), "promo_ean").distinct()
-    lines = valid.where(is_dated() & is_priced_sale()).withColumns(
-        {"product": barcode_key("ean"), "net": F.col("net_cents"), "margin": F.col("net_cents") - F.col("cost_cents")}
+    marked = mark_promoted(valid.where(is_dated() & is_priced_sale()), periods).withColumns(
+        {"net": F.col("net_cents"), "margin": F.col("net_cents") - F.col("cost_cents")}
     )
-    marked = skew_join(lines, promoted, ["product"], "left")
     return credit_to_companies(marked.groupBy("shop_id", "sale_date", "promo_ean").agg(*summed(*_MEASURES)), shops)
 
 

@@ -47,14 +47,18 @@ def valid_lines(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataF
     return sales.where(~is_anomaly(threshold)).withColumns(totals)
 
 
-def with_product(lines: DataFrame, name: str = "product") -> DataFrame:
-    """The lines whose barcode is numeric, with its value as a new column.
+def with_barcode_key(lines: DataFrame, name: str = "product") -> DataFrame:
+    """Add the value of each line's barcode, null if it is not numeric.
 
     The key passes through a generator so that it is parsed once. Spark would otherwise copy the parsing
-    into this filter and into every null check that it infers from later joins.
+    into every filter on it, including the null checks that it infers from later joins.
     """
-    keyed = lines.withColumn(name, F.explode(F.array(barcode_key("ean"))))
-    return keyed.where(F.col(name).isNotNull())
+    return lines.withColumn(name, F.explode(F.array(barcode_key("ean"))))
+
+
+def with_product(lines: DataFrame, name: str = "product") -> DataFrame:
+    """The lines whose barcode is numeric, with its value as a new column."""
+    return with_barcode_key(lines, name).where(F.col(name).isNotNull())
 
 
 def with_line_totals(sales: DataFrame) -> DataFrame:

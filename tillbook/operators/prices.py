@@ -10,6 +10,7 @@ from tillbook.functions.money import percent
 from tillbook.operators.lines import is_dated, is_priced_sale, with_product
 from tillbook.plans.joins import skew_join
 from tillbook.plans.windows import SlicedWindow
+from tillbook.plans.workspace import store
 
 _PRODUCT_MONTH = ["product", "month"]
 
@@ -31,7 +32,8 @@ def mistyped_prices(sales: DataFrame, min_lines: int = 20, factor: float = 3) ->
     """Lines priced more than `factor` times above or below their product's median price of the month."""
     price, median = F.col("unit_gross"), F.col("median")
     lines = with_product(sales.where(is_dated() & (price > 0))).withColumn("month", month_of("sale_date"))
-    medians = _exact_medians(lines, _PRODUCT_MONTH, "unit_gross", min_lines)
+    # Stored, so that Spark knows their size and can leave the lines unshuffled if they are few enough.
+    medians = store(_exact_medians(lines, _PRODUCT_MONTH, "unit_gross", min_lines), "median-prices")
     return (
         skew_join(lines, medians, _PRODUCT_MONTH)
         .where((price > factor * median) | (factor * price < median))
@@ -49,6 +51,7 @@ def changes(valid: DataFrame) -> DataFrame:
         with_product(valid.where(is_dated() & is_priced_sale()))
         .groupBy("shop_id", "product", "sale_date", "unit_gross")
         .count()
+        .repartition("shop_id", "product")
         .groupBy("shop_id", "product", "sale_date")
         .agg(F.max(F.struct("count", "unit_gross"))["unit_gross"].alias("unit_gross"))
         .withColumns(

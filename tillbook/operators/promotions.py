@@ -7,9 +7,8 @@ price first wherever single lines are not part of the result.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.barcodes import barcode_key
 from tillbook.functions.money import amount_text, percent, round_half_even, sum_or_zero
-from tillbook.operators.lines import is_dated, is_priced_sale, with_product
+from tillbook.operators.lines import is_dated, is_priced_sale, with_barcode_key, with_product
 from tillbook.operators.registry import attach_company, credit_to_companies
 from tillbook.plans.joins import skew_join
 from tillbook.plans.workspace import materialize
@@ -40,6 +39,15 @@ def _promoted(valid: DataFrame, promotions: DataFrame) -> DataFrame:
     return skew_join(with_product(valid, "promo_ean"), promoted, ["promo_ean"], "left_semi")
 
 
+def mark_promoted(valid: DataFrame, promotions: DataFrame) -> DataFrame:
+    """All lines, with the barcode's value as `promo_ean` if any company promotes it and null otherwise.
+
+    Grouping by that column sums up the promoted products and all the others in one pass.
+    """
+    promoted = promotions.select(F.col("promo_ean").alias("product"), "promo_ean").distinct()
+    return skew_join(with_barcode_key(valid), promoted, ["product"], "left")
+
+
 def _prices_charged(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -> DataFrame:
     """The number of `lines` per company, shop, promoted product, day and price."""
     by_price = _promoted(valid, promotions).groupBy("shop_id", "promo_ean", "sale_date", "unit_gross")
@@ -63,11 +71,18 @@ def coverage(
     Sales on any date count unless `within_period` is set. The sold and the unsold rows are built apart,
     because an outer join from promotions to lines could not split the lines of a very large shop.
     """
-    matched = in_period() if within_period else F.lit(True)
-    key = [*(_PERIOD if within_period else _PRODUCT), "shop_id"]
     lines = _promoted(valid, promotions).select("shop_id", "promo_ean", "unit_gross", "sale_date")
-    sold = skew_join(attach_company(lines, shops), promotions, _PRODUCT).where(matched)
-    unsold = skew_join(shop_promotions(valid, shops, promotions), sold.select(*key).distinct(), key, "left_anti")
+    sold = skew_join(attach_company(lines, shops), promotions, _PRODUCT)
+    key, marked = ["shop_id", "promo_ean"], mark_promoted(valid, promotions)
+    if within_period:
+        sold, key = sold.where(in_period()), [*key, "valid_from", "valid_to"]
+        periods = promotion_periods(promotions).drop("company").distinct()
+        marked = skew_join(marked, periods, ["promo_ean"], "left").withColumns(
+            {name: F.when(in_period(), F.col(name)) for name in periods.columns}
+        )
+    # One short summary says both which shops have a valid line and what each of them sold.
+    summary = materialize(marked.select(*key).distinct())
+    unsold = shop_promotions(summary, shops, promotions).join(summary, key, "left_anti")
     rows = sold.withColumn("sold", F.lit(True)).unionByName(
         unsold.withColumn("sold", F.lit(False)), allowMissingColumns=True
     )
@@ -190,10 +205,8 @@ def breaches(valid: DataFrame, shops: DataFrame, in_force: DataFrame) -> DataFra
 def uplift(valid: DataFrame, shops: DataFrame, promotions: DataFrame, base_days: int = 14) -> DataFrame:
     """The quantity sold per trading day during each promotion, against the `base_days` before it."""
     periods = promotion_periods(promotions)
-    promoted = periods.select(F.col("promo_ean").alias("product"), "promo_ean").distinct()
-    # Other products are kept under a null `promo_ean`, so one pass also yields each company's trading days.
     by_shop = (
-        skew_join(valid.where(is_dated()).withColumn("product", barcode_key("ean")), promoted, ["product"], "left")
+        mark_promoted(valid.where(is_dated()), periods)
         .groupBy("shop_id", "promo_ean", "sale_date")
         .agg(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))).alias("quantity"))
     )

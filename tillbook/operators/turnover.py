@@ -4,7 +4,7 @@ Lines are always summed per shop first. That step is combined within each task,
 of all lines reaches the first shuffle as one row per day, and any window over a shop sees only its days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,17 +48,18 @@ def daily_turnover(valid: DataFrame, shops: DataFrame, also_by: Sequence[str] =
     return in_currency(daily_cents(valid, shops, also_by))
 
 
-def received_in_month(valid: DataFrame, month: date) -> DataFrame:
-    """`shop_days` of the lines that arrived in one month, which is their `first_run` and `last_run`."""
-    run = F.lit(month.replace(day=1))
-    # A plain range on the column lets the scan skip the files and row groups of other months.
-    start, end = run.cast("timestamp_ntz"), F.add_months(run, 1).cast("timestamp_ntz")
-    arrived = valid.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-    return shop_days(arrived).withColumns({"first_run": run, "last_run": run})
+def pending_runs(valid: DataFrame, finished: Iterable[date]) -> DataFrame:
+    """`shop_days` for each month of arrival that is not `finished`, which is its `first_run` and `last_run`."""
+    for month in finished:
+        # Plain ranges on the column let the scan skip the files and row groups of finished months.
+        start, end = F.lit(month).cast("timestamp_ntz"), F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+        valid = valid.where((F.col("received_at") < start) | (F.col("received_at") >= end))
+    by_run = shop_days(valid.withColumn("run", month_of(F.col("received_at").cast("date"))), also_by=["run"])
+    return by_run.withColumns({"first_run": F.col("run"), "last_run": F.col("run")}).drop("run")
 
 
 def add_run(stored: DataFrame, run: DataFrame) -> DataFrame:
-    """Add the figures of one `received_in_month` to those of earlier ones."""
+    """Add the figures of one of the `pending_runs` to those of earlier ones."""
     both = stored.unionByName(run).groupBy("shop_id", "sale_date")
     return both.agg(
         *summed("lines", *CENTS), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")

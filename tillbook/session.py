@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,24 @@ def build_session(
     """Get or create a session. The master, sizes and `spark.checkpoint.dir` are left to the cluster."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within a block, suit the session to a file per shop. Whatever the cluster has set is left alone.
+
+    Spark sizes tasks by bytes, so it would let one task write thousands of small files, and it starts a
+    task for every path that it lists.
+    """
+    wanted = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    ours = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in ours:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in ours:
+            spark.conf.unset(key)

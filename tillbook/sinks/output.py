@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillbook import files
 from tillbook.plans.workspace import new_folder
+from tillbook.session import tuned_for_small_files
 from tillbook.sinks.stored_table import StoredTable
 
 # Letters of the Polish alphabet that are not ASCII, and what stands for them in folder names.
@@ -133,15 +134,16 @@ class Output:
     def read_report(self, report: Report, schema: StructType, audience: Audience | None = None) -> DataFrame:
         """A written copy of a report, by default the first, under the column names of `schema`."""
         labelled = [StructField(report.labels.get(column.name, column.name), column.dataType) for column in schema]
-        return (
+        reader = (
             self.spark.read.format(self.file_format)
             .schema(StructType(labelled))
             .options(recursiveFileLookup="true", **_FORMAT_OPTIONS[self.file_format])
             # With any other null marker than the default, CSV tells an empty field from empty quotes.
             .option("nullValue", "\0")
-            .load(files.literal(self.path((audience or report.audiences[0]).folder, report.name)))
-            .toDF(*schema.names)
         )
+        path = self.path((audience or report.audiences[0]).folder, report.name)
+        with tuned_for_small_files(self.spark):
+            return reader.load(files.literal(path)).toDF(*schema.names)
 
     def _write_parquet(self, path: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(path)
@@ -153,7 +155,7 @@ class Output:
         folders = {level: names[level] for level in audience.levels}
         if report.section:
             folders["section"] = F.col(report.section)
-        (
+        writer = (
             # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
             rows.hint("rebalance", *(keys[level] for level in audience.levels))
             .withColumns(folders)
@@ -164,5 +166,6 @@ class Output:
             .mode("overwrite")
             .options(partitionOverwriteMode="static", **_FORMAT_OPTIONS[self.file_format])
             .partitionBy(*folders)
-            .save(self.path(audience.folder, report.name))
         )
+        with tuned_for_small_files(self.spark):
+            writer.save(self.path(audience.folder, report.name))

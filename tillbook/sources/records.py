@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillbook.errors import MalformedInputError
-from tillbook.functions.csv_text import null_if_missing, parse_value, split_fields, unquote
+from tillbook.functions.csv_text import null_if_missing, parse_value, split_fields
 
 
 def parse_records(
@@ -23,15 +23,16 @@ def parse_records(
     have. Both may differ from row to row. Columns named in `required` must not be missing.
     """
     texts = {name: F.col(f"_text_{name}") for name in schema.names}
-    typed = (
-        lines.withColumn("_fields", split_fields(F.col("line")))
-        .withColumns({f"_text_{name}": F.get("_fields", at) for name, at in zip(texts, positions)})
-        .withColumns({f"_text_{name}": unquote(text) for name, text in texts.items()})
-        .withColumns({f"_text_{name}": null_if_missing(text) for name, text in texts.items()})
-        .withColumns({field.name: parse_value(texts[field.name], field.dataType) for field in schema})
+    split = lines.withColumn("_fields", split_fields(F.col("line"))).select(
+        *lines.columns,
+        F.array_size("_fields").alias("_found"),
+        *(null_if_missing(F.get("_fields", at)).alias(f"_text_{name}") for name, at in zip(texts, positions)),
     )
-    reason = F.when(F.col("_fields").isNull(), "unclosed_quote")
-    reason = reason.when(F.size("_fields") != width, "wrong_field_count")
+    # Passing the row through a generator keeps later filters from splitting the line again. It also cuts
+    # the generated code in two; as one method it is too long for the JVM to compile and runs far slower.
+    split = split.select(F.inline(F.array(F.struct("*"))))
+    typed = split.withColumns({field.name: parse_value(texts[field.name], field.dataType) for field in schema})
+    reason = F.when(F.isnull("_found"), "unclosed_quote").when(F.col("_found") != width, "wrong_field_count")
     for field in schema:
         text, value = texts[field.name], F.col(field.name)
         if field.name in required:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import files
-from tillbook.functions.csv_text import is_blank, split_fields, unquote
+from tillbook.functions.csv_text import is_blank, split_fields
 from tillbook.plans.joins import skew_join
 from tillbook.schemas import SALES_LINE
 from tillbook.sources.folders import name_within, read_lines, without_carriage_return
@@ -121,7 +121,7 @@ def _with_layout(headers: DataFrame) -> DataFrame:
     """Add what a file's `header` says: its `width` and the `positions` of the columns, null if one lacks."""
     found = F.array(*(F.array_position("_names", name).cast("int") - 1 for name in HEADER_NAMES.values()))
     return (
-        headers.withColumn("_names", F.transform(split_fields(F.col("header")), unquote))
+        headers.withColumn("_names", split_fields(F.col("header")))
         .withColumns({"width": F.size("_names"), "positions": F.when(F.array_min(found) >= 0, found)})
         .drop("_names", "header")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import files, schemas
 from tillbook.plans.workspace import cached
+from tillbook.session import tuned_for_small_files
 from tillbook.sinks.output import Output
 from tillbook.sources import sales_files
 from tillbook.sources.archive import unpack_files
@@ -50,7 +51,8 @@ def watch_sales_folder(
         .load(files.literal(source_dir))
         .select(F.col("_metadata.file_path").alias("uri"))
     )
-    run_queries(output, interval, streamed_lines=new_files.writeStream.foreachBatch(load))
+    with tuned_for_small_files(spark):
+        run_queries(output, interval, streamed_lines=new_files.writeStream.foreachBatch(load))
     return deliveries_by_shop(output.read_table("streamed_lines", schemas.LOADED_LINE))
 
 
