@@ -101,13 +101,13 @@ def test_grids_are_filled_without_cross_joins_or_python(spark, job):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(job(spark, sample_tables("sf0.001"))))
 
 
-def test_scans_read_only_the_columns_and_the_month_they_need(spark, configure):
+def test_scans_read_only_the_columns_and_the_months_they_need(spark, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     tables = sample_tables("sf0.001")
     needed = "shop_id:bigint,quantity:double,unit_gross:double,unit_net:double,sale_date:date"
     assert f"ReadSchema: struct<{needed}>" in plan_of(jobs.monthly_rankings(spark, tables))
-    one_run = turnover.received_in_month(read_valid(spark, tables, 10_000), day(1, 2))
-    assert "GreaterThanOrEqual(received_at,2024-02-01T00:00)" in plan_of(one_run)
+    after_january = turnover.pending_runs(read_valid(spark, tables, 10_000), finished=[day(1)])
+    assert "GreaterThanOrEqual(received_at,2024-02-01T00:00)" in plan_of(after_january)
 
 
 def session_on(master, **settings):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import frame, in_order, rows_of, run_sql, sale, sample_tables
 from tillbook import jobs
 from tillbook.models import mirrors, peers
-from tillbook.plans import sets
 from tillbook.plans.components import connected_components
+from tillbook.plans.sets import ShopSets
 
 
 def jaccard(one, other):
@@ -68,17 +68,19 @@ def assert_good_peers(result, assortments):
     assert sum(row.jaccard for rows in found.values() for row in rows) >= 0.9 * sum(map(sum, best.values()))
 
 
-@pytest.mark.parametrize("block_size", [2, 16, 4096])
-def test_overlaps_are_exact_however_sets_are_cut_into_blocks(spark, block_size):
-    rng = random.Random(block_size)
+@pytest.mark.parametrize("array_limit", [None, 70, 4096])
+def test_overlaps_are_exact_whichever_sets_are_packed(spark, array_limit):
+    rng = random.Random(array_limit)
     by_shop = {shop_id: set(rng.sample(range(-200, 200), size)) for shop_id, size in enumerate([1, 2, 9, 70, 71, 390])}
-    members = spark.createDataFrame([(key, m) for key, items in by_shop.items() for m in items], "shop_id long, member long")
+    members = [(shop_id, member) for shop_id, items in by_shop.items() for member in items]
+    sets = ShopSets.of(spark.createDataFrame(members * 2, "shop_id long, member long"), hashes=1)
+    if array_limit:
+        sets = sets.packed(array_limit)
+        assert sets.arrays.agg(F.max(F.size("members"))).first()[0] <= array_limit
     pairs = list(itertools.permutations(by_shop, 2))
-    blocks = sets.to_blocks(members, sets.summarize(members, 1), block_size)
-    result = sets.overlaps(spark.createDataFrame(pairs, "shop_id long, peer_id long"), blocks)
     sizes = [(a, b, len(by_shop[a] & by_shop[b]), len(by_shop[a] | by_shop[b])) for a, b in pairs]
+    result = sets.overlaps(spark.createDataFrame(pairs, "shop_id long, peer_id long"))
     assert rows_of(result) == [row for row in sizes if row[2]]
-    assert blocks.agg(F.max(F.size("members"))).first()[0] <= 2 * block_size + 4
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
@@ -117,8 +119,13 @@ def test_feeds_exactly_on_the_limit_are_linked_even_if_they_share_only_their_mos
 
 def test_many_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
     by_shop = {shop_id: {*range(60), 1000 + shop_id} for shop_id in range(300)}
-    compared, overlaps = [], sets.overlaps
-    monkeypatch.setattr(sets, "overlaps", lambda pairs, blocks: compared.append(pairs.count()) or overlaps(pairs, blocks))
+    compared, overlaps = [], ShopSets.overlaps
+
+    def counting_overlaps(sets, pairs):
+        compared.append(pairs.count())
+        return overlaps(sets, pairs)
+
+    monkeypatch.setattr(ShopSets, "overlaps", counting_overlaps)
     assert rows_of(mirrors.mirrored_groups(sales_of(spark, by_shop))) == [(n, 0, 300, 299) for n in range(300)]
     assert sum(compared) < 4 * len(by_shop)
 

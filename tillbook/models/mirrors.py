@@ -12,9 +12,9 @@ Hashing only proposes what to compare. Every link follows from counted overlaps,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.plans import sets
 from tillbook.plans.components import connected_components
 from tillbook.plans.joins import skew_join
+from tillbook.plans.sets import ShopSets
 from tillbook.plans.workspace import materialize, store
 
 FEED_COLUMNS = ["sale_date", "ean", "quantity", "unit_gross"]
@@ -33,26 +33,21 @@ def mirrored_groups(sales: DataFrame, min_overlap_pct: int = 70) -> DataFrame:
     """
     if not 50 < min_overlap_pct <= 100:
         raise ValueError("min_overlap_pct must be above 50 and at most 100")
-    complete = sales.dropna(subset=FEED_COLUMNS)
-    feeds = store(complete.select("shop_id", F.xxhash64(*FEED_COLUMNS).alias("member")).distinct(), "feeds")
-    summaries = store(sets.summarize(feeds, _BANDS * _HASHES_PER_BAND), "feed-summaries")
-    shops = store(_with_cliques(feeds, summaries, min_overlap_pct), "cliques")
-    links = _overlapping(_candidates(feeds, shops, min_overlap_pct), feeds, summaries, min_overlap_pct)
+    lines = sales.dropna(subset=FEED_COLUMNS).withColumn("member", F.xxhash64(*FEED_COLUMNS))
+    feeds = ShopSets.of(lines, hashes=_BANDS * _HASHES_PER_BAND)
+    shops = store(_with_cliques(feeds, min_overlap_pct), "cliques")
+    links = feeds.overlaps(_candidates(feeds.members, shops, min_overlap_pct)).where(_reaches(min_overlap_pct))
     return _groups(shops, store(links, "links"))
 
 
-def _overlapping(pairs: DataFrame, feeds: DataFrame, summaries: DataFrame, percent: float) -> DataFrame:
-    """The pairs whose intersection is at least `percent` of their union. Other shops' feeds stay put."""
-    pairs = store(pairs, "feed-pairs")
-    involved = pairs.select("shop_id").union(pairs.select("peer_id")).distinct()
-    blocks = materialize(sets.to_blocks(feeds, summaries.join(involved, "shop_id", "left_semi")))
-    return sets.overlaps(pairs, blocks).where(F.col("intersection") * 100 >= F.col("union") * percent)
+def _reaches(overlap_pct: float) -> Column:
+    return F.col("intersection") * 100 >= F.col("union") * overlap_pct
 
 
-def _with_cliques(feeds: DataFrame, summaries: DataFrame, min_overlap_pct: int) -> DataFrame:
+def _with_cliques(feeds: ShopSets, min_overlap_pct: int) -> DataFrame:
     """`shop_id`, `size` and `clique`: the lowest shop found within half the linking distance, or itself."""
     bands = [F.xxhash64(F.slice("minima", 1 + band * _HASHES_PER_BAND, _HASHES_PER_BAND)) for band in range(_BANDS)]
-    buckets = summaries.select("shop_id", F.explode(F.array("checksum", *bands)).alias("bucket"))
+    buckets = feeds.summaries.select("shop_id", F.explode(F.array("checksum", *bands)).alias("bucket"))
     proposals = (
         skew_join(buckets, buckets.groupBy("bucket").agg(F.min("shop_id").alias("peer_id")), ["bucket"])
         .where(F.col("peer_id") < F.col("shop_id"))
@@ -60,16 +55,18 @@ def _with_cliques(feeds: DataFrame, summaries: DataFrame, min_overlap_pct: int)
         .distinct()
     )
     centres = (
-        _overlapping(proposals, feeds, summaries, (100 + min_overlap_pct) / 2)
+        feeds.overlaps(proposals)
+        .where(_reaches((100 + min_overlap_pct) / 2))
         .groupBy("shop_id")
         .agg(F.min("peer_id").alias("centre"))
     )
-    placed = summaries.join(centres, "shop_id", "left")
+    placed = feeds.summaries.join(centres, "shop_id", "left")
     return placed.select("shop_id", "size", F.coalesce("centre", "shop_id").alias("clique"))
 
 
 def _parts(size: Column) -> Column:
-    return sets.power_of_two_below(size / _LINES_PER_PART)
+    """The number of hash parts of a feed: a power of two, so a larger feed's parts nest in a smaller one's."""
+    return F.pow(2, F.floor(F.log2(F.greatest(size / _LINES_PER_PART, F.lit(1))))).cast("long")
 
 
 def _telling_lines(feeds: DataFrame, shops: DataFrame, min_overlap_pct: int) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lines import with_product
-from tillbook.plans import sets
 from tillbook.plans.joins import skew_join
+from tillbook.plans.sets import ShopSets
 from tillbook.plans.windows import SlicedWindow, top_k
-from tillbook.plans.workspace import materialize
+from tillbook.plans.workspace import store
 
 _PAIR = ["shop_id", "peer_id"]
 _HASHES_PER_ORDER = 4
@@ -23,25 +23,18 @@ _HASHES_PER_ORDER = 4
 
 def nearest_peers(sales: DataFrame, peers: int = 5, orders: int = 16) -> DataFrame:
     """Up to `peers` other shops per shop, with their `rank` and the `jaccard` of the two assortments."""
-    sold = with_product(sales.where(F.col("quantity") > 0), "member")
-    assortments = materialize(sold.select("shop_id", "member").distinct())
-    summaries = materialize(sets.summarize(assortments, orders))
-    blocks = materialize(sets.to_blocks(assortments, summaries))
-
-    def score(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.where(F.col("shop_id") != F.col("peer_id"))
-        pairs = pairs.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR).distinct()
-        both_ways = F.array(F.struct(*_PAIR), F.struct(F.col("peer_id").alias("shop_id"), F.col("shop_id").alias("peer_id")))
-        jaccard = F.col("intersection") / F.col("union")
-        return sets.overlaps(pairs, blocks).select(F.inline(both_ways), jaccard.alias("jaccard"))
 
     def keep_best(scored: DataFrame) -> DataFrame:
         return top_k(scored, ["shop_id"], [F.desc("jaccard"), "peer_id"], peers)
 
-    best = keep_best(score(_side_by_side(summaries, orders).unionByName(_by_rarest_product(assortments))))
-    for _ in range(_refinements(summaries.count())):
-        known = materialize(best.drop("rank"))
-        best = keep_best(known.unionByName(score(_peers_of_peers(known))).distinct())
+    assortments = ShopSets.of(with_product(sales.where(F.col("quantity") > 0), "member"), hashes=orders).packed()
+    best = keep_best(_score(_side_by_side(assortments.summaries, orders), assortments))
+    for refinement in range(_refinements(assortments.summaries.count())):
+        known = store(best.drop("rank"), "peers")
+        candidates = _peers_of_peers(known)
+        if refinement == 0:
+            candidates = candidates.unionByName(_for_shops_without_peers(assortments.members, known))
+        best = keep_best(known.unionByName(_score(candidates, assortments)).distinct())
     return best.select("shop_id", "peer_id", "rank", "jaccard")
 
 
@@ -50,28 +43,32 @@ def _refinements(shops: int) -> int:
     return max(1, math.ceil(math.log10(max(shops, 1))) - 2)
 
 
+def _score(candidates: DataFrame, assortments: ShopSets) -> DataFrame:
+    """The `jaccard` of each pair, worked out once and returned for both of its shops."""
+    pairs = candidates.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
+    overlaps = assortments.overlaps(pairs.where(F.col("shop_id") != F.col("peer_id")).distinct())
+    swapped = F.struct(F.col("peer_id").alias("shop_id"), F.col("shop_id").alias("peer_id"))
+    jaccard = F.col("intersection") / F.col("union")
+    return overlaps.select(F.inline(F.array(F.struct(*_PAIR), swapped)), jaccard.alias("jaccard"))
+
+
 def _side_by_side(summaries: DataFrame, orders: int) -> DataFrame:
     rotated = F.slice(F.concat("minima", "minima"), F.col("order"), _HASHES_PER_ORDER)
     entries = summaries.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
     # Equal assortments are shuffled differently in each order, so that each meets several of its twins.
     lineup = SlicedWindow(["order"], ["key", F.xxhash64("order", "shop_id"), "shop_id"])
     lined_up = lineup.slice(entries.select("shop_id", "order", rotated.alias("key")))
-    return lineup.with_next(lined_up, "peer_id", F.col("shop_id")).select(*_PAIR)
-
-
-def _by_rarest_product(assortments: DataFrame) -> DataFrame:
-    """One other seller of each shop's rarest shared product, so that no shop with a peer goes without."""
-    sellers = (
-        assortments.groupBy("member")
-        .agg(F.count("*").alias("sellers"), F.min("shop_id").alias("first"), F.max("shop_id").alias("last"))
-        .where(F.col("sellers") > 1)
-    )
-    other = F.when(F.col("shop_id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    rarest = F.min(F.struct("sellers", other.alias("peer_id")))
-    return skew_join(assortments, sellers, ["member"]).groupBy("shop_id").agg(rarest["peer_id"].alias("peer_id"))
+    return lineup.with_next(lined_up, "peer_id", F.col("shop_id")).select(*_PAIR).dropna()
 
 
 def _peers_of_peers(known: DataFrame) -> DataFrame:
     first_step = known.select("shop_id", F.col("peer_id").alias("via"))
     second_step = known.select(F.col("shop_id").alias("via"), "peer_id")
     return skew_join(first_step, second_step, ["via"]).select(*_PAIR)
+
+
+def _for_shops_without_peers(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Another seller of each product of such a shop, so that every shop that can have a peer gets one."""
+    sellers = members.groupBy("member").agg(F.array(F.min("shop_id"), F.max("shop_id")).alias("sellers"))
+    unmatched = skew_join(members, known.select("shop_id").distinct(), ["shop_id"], "left_anti")
+    return skew_join(unmatched, sellers, ["member"]).select("shop_id", F.explode("sellers").alias("peer_id"))

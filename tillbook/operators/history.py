@@ -18,6 +18,10 @@ def _of_last_edit(value: Column) -> Column:
     return F.max_by(value, F.struct("changed_at", "change_id"))
 
 
+def _unless_removed(name: str) -> Column:
+    return F.when(~F.col("removed"), F.col(name)).alias(name)
+
+
 def last_edits(updates: DataFrame) -> DataFrame:
     """The one edit of each shop that is in force."""
     return updates.groupBy("shop_id").agg(_of_last_edit(F.struct("*")).alias("edit")).select("edit.*")
@@ -56,7 +60,7 @@ def versions(shops: DataFrame, updates: DataFrame) -> DataFrame:
     A shop that the export lists exactly once starts in that state, with a null `valid_from`. Any other is
     absent until its first edit, and so is a shop after its removal. `valid_to` is exclusive.
     """
-    tracked = [F.when(~F.col("removed"), F.col(name)).alias(name) for name in TRACKED]
+    tracked = [_unless_removed(name) for name in TRACKED]
     states = (
         as_editable(uniquely_listed(shops))
         .unionByName(updates)
@@ -91,7 +95,7 @@ def turnover_by_owner_of_the_day(valid: DataFrame, shops: DataFrame, updates: Da
     """
     exported = shops.groupBy("shop_id").agg(F.struct(F.max("company").alias("company")).alias("owner"))
     edited = updates.groupBy("shop_id", F.col("changed_at").cast("date").alias("sale_date")).agg(
-        _of_last_edit(F.struct("company")).alias("owner")
+        _of_last_edit(F.struct(_unless_removed("company"))).alias("owner")
     )
     timeline = (
         shop_days(valid)

@@ -1,64 +1,82 @@
-"""Comparing shops by sets of things, such as their products, however large one shop's set is.
+"""Comparing shops by sets of things, such as their products, however large one shop's set is."""
 
-Sets are given as distinct rows of `shop_id` and a 64-bit `member`.
-"""
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans.joins import skew_join
+from tillbook.plans.workspace import store
 
-BLOCK_SIZE = 4096
 
+@dataclass(frozen=True)
+class ShopSets:
+    """One set of 64-bit values per shop."""
 
-def power_of_two_below(number: Column) -> Column:
-    """The greatest power of two that does not exceed `number`, and at least 1."""
-    return F.pow(2, F.floor(F.log2(F.greatest(number, F.lit(1))))).cast("long")
+    members: DataFrame
+    """Distinct rows of `shop_id` and `member`."""
+    summaries: DataFrame
+    """Each set's `size`, an order-free `checksum`, and its `minima` under several hash functions."""
+    arrays: DataFrame | None = None
+    """The `members` of each set of at most `array_limit`, as one array."""
+    array_limit: int = 0
 
+    @classmethod
+    def of(cls, rows: DataFrame, hashes: int) -> "ShopSets":
+        """The sets among rows of `shop_id` and `member`.
 
-def summarize(members: DataFrame, hashes: int) -> DataFrame:
-    """Each set's `size`, an order-free `checksum`, and its `minima` under that many hash functions.
+        Two sets agree on each of the `hashes` minima as often as their Jaccard similarity says (Broder, 1997).
+        """
+        members = store(rows.select("shop_id", "member").distinct(), "set-members")
+        summaries = members.groupBy("shop_id").agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("member")).alias("checksum"),
+            F.array(*(F.min(F.xxhash64(F.lit(seed), "member")) for seed in range(hashes))).alias("minima"),
+        )
+        return cls(members, store(summaries, "set-summaries"))
 
-    Two sets agree on a minimum with a probability equal to their Jaccard similarity (Broder, 1997).
-    """
-    return members.groupBy("shop_id").agg(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("member")).alias("checksum"),
-        F.array(*(F.min(F.xxhash64(F.lit(seed), "member")) for seed in range(hashes))).alias("minima"),
-    )
+    def packed(self, array_limit: int = 4096) -> "ShopSets":
+        """The same sets with the small ones also held as arrays, which pays if each is compared many times."""
+        small = self.summaries.where(F.col("size") <= array_limit)
+        members = skew_join(self.members, small, ["shop_id"], "left_semi")
+        arrays = members.groupBy("shop_id").agg(F.collect_list("member").alias("members"))
+        return replace(self, arrays=store(arrays, "set-arrays"), array_limit=array_limit)
 
+    def overlaps(self, pairs: DataFrame) -> DataFrame:
+        """For distinct pairs of `shop_id` and `peer_id`, the exact sizes of their `intersection` and `union`.
 
-def to_blocks(members: DataFrame, summaries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each set as arrays of about `block_size` members at most: one for most shops, many for a huge one.
+        Pairs that share nothing are left out.
+        """
+        sized = store(_on_both_sides(pairs, self.summaries, "size"), "set-pairs")
+        both_packed = F.greatest("size", "peer_size") <= self.array_limit
+        shared = self._intersect_rows(sized.where(~both_packed))
+        if self.arrays is not None:
+            shared = shared.unionByName(self._intersect_arrays(sized.where(both_packed)))
+        union = F.col("size") + F.col("peer_size") - F.col("intersection")
+        return shared.select(*pairs.columns, "intersection", union.alias("union"))
 
-    A member's `block` is its hash modulo the set's number of `blocks`. That number is a power of two, so
-    the blocks of a larger set nest within those of a smaller one.
-    """
-    counts = summaries.select("shop_id", "size", power_of_two_below(F.col("size") * 2 / block_size).alias("blocks"))
-    return (
-        skew_join(members, counts, ["shop_id"])
-        .groupBy("shop_id", "size", "blocks", F.pmod(F.xxhash64("member"), "blocks").alias("block"))
-        .agg(F.collect_list("member").alias("members"))
-    )
+    def _intersect_arrays(self, sized: DataFrame) -> DataFrame:
+        # Through a generator, so that the filter does not intersect the arrays a second time.
+        intersection = F.explode(F.array(F.size(F.array_intersect("members", "peer_members"))))
+        counted = _on_both_sides(sized, self.arrays, "members").select(*sized.columns, intersection.alias("intersection"))
+        return counted.where(F.col("intersection") > 0)
 
+    def _intersect_rows(self, sized: DataFrame) -> DataFrame:
+        """Look up each member of the smaller set in the larger, so a huge set costs its partners nothing."""
+        is_smaller = F.col("size") <= F.col("peer_size")
+        oriented = sized.withColumns(
+            {
+                "smaller": F.when(is_smaller, F.col("shop_id")).otherwise(F.col("peer_id")),
+                "larger": F.when(is_smaller, F.col("peer_id")).otherwise(F.col("shop_id")),
+            }
+        )
+        sought = skew_join(self.members.toDF("smaller", "member"), oriented, ["smaller"])
+        held = skew_join(self.members.toDF("larger", "member"), oriented.select("larger").distinct(), ["larger"])
+        found = skew_join(sought, held, ["larger", "member"])
+        return found.groupBy(*sized.columns).agg(F.count("*").alias("intersection"))
 
-def overlaps(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For distinct pairs of `shop_id` and `peer_id`, the exact sizes of their `intersection` and `union`.
 
-    Pairs that share nothing are left out.
-    """
-    peers = blocks.toDF(*("peer_id" if name == "shop_id" else f"peer_{name}" for name in blocks.columns))
-    peer_sizes = peers.select("peer_id", "peer_size", "peer_blocks").distinct()
-    facing = F.sequence(F.col("block") % F.col("peer_blocks"), F.col("peer_blocks") - 1, "blocks")
-    own_side = skew_join(skew_join(pairs, peer_sizes, ["peer_id"]), blocks, ["shop_id"])
-    both_sides = skew_join(
-        own_side.withColumn("peer_block", F.explode(facing)),
-        peers.select("peer_id", "peer_block", "peer_members"),
-        ["peer_id", "peer_block"],
-    )
-    return (
-        both_sides.groupBy(*pairs.columns, (F.col("size") + F.col("peer_size")).alias("sizes"))
-        .agg(F.sum(F.size(F.array_intersect("members", "peer_members"))).alias("intersection"))
-        .where(F.col("intersection") > 0)
-        .select(*pairs.columns, "intersection", (F.col("sizes") - F.col("intersection")).alias("union"))
-    )
+def _on_both_sides(pairs: DataFrame, by_shop: DataFrame, name: str) -> DataFrame:
+    """Add a column of `by_shop` as `<name>` for the shop and as `peer_<name>` for its peer."""
+    values = by_shop.select("shop_id", name)
+    return skew_join(skew_join(pairs, values, ["shop_id"]), values.toDF("peer_id", f"peer_{name}"), ["peer_id"])

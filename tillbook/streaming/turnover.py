@@ -1,13 +1,13 @@
 """Turnover that is kept current as sales lines stream in.
 
 Files come weeks late and must still count, so no watermark could ever expire a streaming aggregate's
-state. Instead each batch is summed on its own and added to the stored months that it touches.
+state. Instead each batch is summed on its own and added to the stored weeks that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of, week_of
+from tillbook.functions.dates import week_of
 from tillbook.functions.money import from_cents, sum_or_zero
 from tillbook.operators.lines import ANOMALY_THRESHOLD, is_dated, valid_lines
 from tillbook.operators.turnover import CENTS, daily_cents, in_currency
@@ -30,7 +30,7 @@ def stream_daily_turnover(
     """Keep every shop's daily turnover current, however late its lines come."""
     output, shops = Output.at(spark, output_dir), read_shops(spark, tables_dir)
     arriving = valid_lines(stream_sales(spark, tables_dir, files_per_batch), threshold)
-    stored = output.stored_table("daily_turnover", daily_cents(arriving, shops).schema, month_of("sale_date"))
+    stored = output.stored_table("daily_turnover", daily_cents(arriving, shops).schema, week_of("sale_date"))
 
     def add_days(valid: DataFrame, batch_id: int) -> None:
         add_batch(stored, daily_cents(valid, shops), ["company", "shop_id", "sale_date"], batch_id)
@@ -68,17 +68,14 @@ def stream_weekly_close(
     """Close each sales week a few days after its end, and book later lines apart from the closed figures."""
     output = Output.at(spark, output_dir)
     arriving = valid_lines(stream_sales(spark, tables_dir, files_per_batch), threshold)
-    stored = output.stored_table("weekly_close", weekly_figures(arriving).schema, month_of("week"))
+    stored = output.stored_table("weekly_close", weekly_figures(arriving).schema, F.col("week"))
 
     def add_weeks(valid: DataFrame, batch_id: int) -> None:
         add_batch(stored, weekly_figures(valid, grace_days), ["shop_id", "week"], batch_id)
 
-    run_queries(
-        output,
-        interval,
-        weekly_close=arriving.select("shop_id", "sale_date", "received_at", "net_cents").writeStream.foreachBatch(add_weeks),
-        late_lines=append_to_table(in_currency(arriving.where(is_late(grace_days))), output, "late_lines"),
-    )
+    figures = arriving.select("shop_id", "sale_date", "received_at", "net_cents").writeStream.foreachBatch(add_weeks)
+    late_lines = append_to_table(in_currency(arriving.where(is_late(grace_days))), output, "late_lines")
+    run_queries(output, interval, weekly_close=figures, late_lines=late_lines)
     return stored.read().select(
         "shop_id",
         "week",
