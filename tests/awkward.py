@@ -166,4 +166,5 @@ def _sales_files(rng):
         "year=2023/plain.csv": text(HEADER, usual),
         "../outside.csv": text(HEADER, usual),
     }
-    return [{"file_name": name, "received_at": datetime(2024, 5, 1), "content": text} for name, text in contents.items()]
+    received_at = datetime(2024, 5, 1)
+    return [{"file_name": name, "received_at": received_at, "content": text} for name, text in contents.items()]

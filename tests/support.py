@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import inspect
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -27,10 +28,8 @@ TABLES = {
     "promotion_csv": schemas.ARCHIVED_LINE,
 }
 
-_FOLDER_JOBS = {"run_reports", "watch_sales_folder"}
-TABLE_JOBS = {
-    name: getattr(package, name) for package in (jobs, streaming) for name in package.__all__ if name not in _FOLDER_JOBS
-}
+_ALL_JOBS = [getattr(package, name) for package in (jobs, streaming) for name in package.__all__]
+TABLE_JOBS = {job.__name__: job for job in _ALL_JOBS if "tables_dir" in inspect.signature(job).parameters}
 
 
 def sample_tables(scale: str) -> str:
@@ -112,6 +111,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in result.select(*(columns or ["*"])).collect())
 
 
+def read_output(spark: SparkSession, folder: Path, name: str) -> DataFrame:
+    """A table that a job wrote below its output folder, such as 'quarantine/shops'."""
+    return spark.read.parquet(str(folder / name))
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted with nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

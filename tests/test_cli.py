@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import TABLE_JOBS, day, rows_of, shop, write_tables
+from tests.support import TABLE_JOBS, day, read_output, rows_of, shop, write_tables
 from tillbook import cli
 
 
@@ -16,7 +16,7 @@ def test_every_job_is_a_command_with_help(name, capsys):
 def test_a_job_that_only_computes_is_saved_as_a_table(spark, tmp_path):
     tables = write_tables(tmp_path, shops=[shop(1), shop(2, left_on=day(31, 5))])
     cli.main(["active_in_month", tables, "--months", "2024-05-17", "2024-06-01", "--output-dir", str(tmp_path / "out")])
-    saved = spark.read.parquet(str(tmp_path / "out/tables/active_in_month"))
+    saved = read_output(spark, tmp_path, "out/tables/active_in_month")
     assert rows_of(saved, "month", "shop_id") == [(day(1, 5), 1), (day(1, 5), 2), (day(1, 6), 1)]
 
 

@@ -2,11 +2,11 @@
 
 import pytest
 
-from tests.support import TABLE_JOBS, assert_matches_definition, sample_tables
-from tillbook.definitions import has_sql_definition
+from tests.support import TABLE_JOBS, assert_matches_definition, assert_same_table, run_sql, sample_tables
+from tillbook.definitions import has_sql_definition, sql_definition
 
 EXACT_JOBS = [name for name in TABLE_JOBS if has_sql_definition(name)]
-ESTIMATING_JOBS = [name for name in TABLE_JOBS if not has_sql_definition(name)]
+OTHER_JOBS = [name for name in TABLE_JOBS if not has_sql_definition(name)]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -26,6 +26,12 @@ def test_on_empty_tables(spark, empty_tables, name):
     assert_matches_definition(TABLE_JOBS[name](spark, empty_tables), name, empty_tables)
 
 
-@pytest.mark.parametrize("name", ESTIMATING_JOBS)
-def test_nothing_is_estimated_from_empty_tables(spark, empty_tables, name):
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_other_jobs_find_nothing_in_empty_tables(spark, empty_tables, name):
     assert TABLE_JOBS[name](spark, empty_tables).collect() == []
+
+
+def test_the_completeness_pivot_is_the_long_report_turned_sideways(spark, awkward_tables):
+    pivot = f"PIVOT ({sql_definition('report_completeness')}) ON sale_date USING first(reported)"
+    result = TABLE_JOBS["completeness_pivot"](spark, awkward_tables)
+    assert_same_table(result.toArrow(), run_sql(pivot, awkward_tables))

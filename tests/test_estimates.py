@@ -1,5 +1,6 @@
 """Estimates of turnover and of promotion effects, against known truth and held-out days."""
 
+import itertools
 import math
 import random
 from collections import defaultdict
@@ -91,7 +92,8 @@ def test_forecast_beats_each_shops_mean_on_held_out_days(spark):
             earlier[shop_id].append(net)
     rows = jobs.turnover_forecast(spark, tables).collect()
     horizon = [FORECAST_CUTOFF + timedelta(n) for n in range(14)]
-    assert sorted(row[:2] for row in rows) == [(s, d) for s in sorted(earlier) if len(earlier[s]) >= 14 for d in horizon]
+    established = sorted(shop_id for shop_id, days in earlier.items() if len(days) >= 14)
+    assert sorted(row[:2] for row in rows) == list(itertools.product(established, horizon))
     assert all(row.actual_net == nets.get(row[:2]) and math.isfinite(row.forecast_net) for row in rows)
     known = [row for row in rows if row.actual_net is not None]
     error = fmean(abs(row.actual_net - row.forecast_net) for row in known)
@@ -141,7 +143,8 @@ def test_promotion_effects_recover_the_truth(spark, lift, displacement):
     effects, baselines = simulated_effects(spark, promotions * 2, lift, displacement)
     assert len(effects) == 3
     for row in effects:
-        usual = sum(q for (name, sold), q in baselines.items() if name == row.company and row.valid_from <= sold <= row.valid_to)
+        period = [row.valid_from + timedelta(n) for n in range((row.valid_to - row.valid_from).days + 1)]
+        usual = sum(baselines[row.company, sold] for sold in period)
         assert row.quantity == pytest.approx(usual * (1 + lift))
         assert row.baseline_quantity == pytest.approx(usual, rel=0.01)
         assert row.extra_net == pytest.approx(usual * (4 * (1 + lift) - 5), abs=usual * 0.05)
@@ -157,7 +160,7 @@ def test_overlapping_promotions_share_one_effect(spark):
     assert sum(row.extra_quantity for row in effects) == pytest.approx(true_extra, rel=0.01)
 
 
-def test_promotions_that_cannot_be_judged_get_no_estimate(spark):
+def test_promotions_without_a_baseline_get_no_estimate(spark):
     always = [running("North", 0, 90), running("South", 0, 90), running("Nobody", 5, 9), running("North", 9, 5)]
     effects, _ = simulated_effects(spark, always, 1.0, 0.0)
     assert sorted((row.company, row.days, row.incremental_net) for row in effects) == [

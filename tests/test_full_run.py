@@ -1,5 +1,7 @@
 """The whole run on a small network whose reports were worked out by hand. All its data is made up."""
 
+import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pandas as pd
@@ -166,7 +168,8 @@ def test_promotion_coverage(output):
 def test_a_rerun_leaves_nothing_of_an_earlier_or_broken_run(spark, output, tmp_path):
     other_source = write_source(tmp_path / "other", registry=REGISTRY.replace("Północ", "Gone"))
     jobs.run_reports(spark, other_source, tmp_path / "out", threshold=10, list_length=1)
-    assert [row[1:3] for row in written(tmp_path / "out/companies/rankings")] == [(4, 8.0), (4, 8.0), (3, -5.0), (1, 7.0)]
+    rankings = written(tmp_path / "out/companies/rankings")
+    assert [row[1:3] for row in rankings] == [(4, 8.0), (4, 8.0), (3, -5.0), (1, 7.0)]
     (tmp_path / "out/companies/turnover/half written.parquet").write_text("PAR1")
     (tmp_path / "out/notes.txt").write_text("not ours")
     summary = jobs.run_reports(spark, write_source(tmp_path / "source"), tmp_path / "out")
@@ -193,6 +196,16 @@ def test_strict_mode_stops_before_any_report_is_written(spark, tmp_path, source,
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"quarantine", "tables"}
 
 
+def test_imported_tables_feed_the_other_jobs(spark, tmp_path):
+    source = write_source(tmp_path / "source")
+    for path in Path(source, "shop_sale").iterdir():
+        os.utime(path, (0, datetime(2024, 1, 14, 12, tzinfo=UTC).timestamp()))
+    assert jobs.import_tables(spark, source, tmp_path).count() == 10
+    tables = str(tmp_path / "tables")
+    assert rows_of(jobs.delivery_lateness(spark, tables))[0] == (1, day(1), 3, 1, 0, 31 / 3, 12)
+    assert rows_of(jobs.promo_shop_scorecard(spark, tables))[2] == ("Śląsk", 1, 2, 1, 1, 1.0)
+
+
 def test_the_command_line_writes_csv_for_spreadsheets(spark, tmp_path, capsys):
     cli.main(["run_reports", write_source(tmp_path / "source"), "--output-dir", str(tmp_path), "--file-format", "csv"])
     turnover = pd.read_csv(next((tmp_path / "headquarters/turnover").glob("*.csv")))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, in_order, rows_of, run_sql, sale, sample_tables, shop, write_tables
+from tests.support import day, frame, in_order, read_output, rows_of, run_sql, sale, sample_tables, shop, write_tables
 from tillbook import jobs
 from tillbook.models import departures, formats, segments
 from tillbook.sources.tables import read_sales, read_shops
@@ -23,14 +23,15 @@ def test_segments_are_tight_and_every_shop_is_in_its_nearest(spark, tmp_path):
     tables = sample_tables("sf0.01")
     result = jobs.shop_segments(spark, tables, tmp_path)
     shares = ", ".join(f"count(*) FILTER (isodow(sale_date) = {n}) / count(sale_date)" for n in range(1, 8))
-    profiles = sql_rows(f"SELECT shop_id, count(sale_date) n, {shares} FROM shop_sales GROUP BY 1 HAVING n >= 100", tables)
+    statement = f"SELECT shop_id, count(sale_date) AS n, {shares} FROM shop_sales GROUP BY 1 HAVING n >= 100"
+    profiles = sql_rows(statement, tables)
     assert rows_of(result.drop("segment")) == profiles
     points, labels = np.array(profiles)[:, 2:], np.array(rows_of(result, "shop_id", "segment"))[:, 1]
     centres = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).all()
     assert distances.min(axis=1).sum() < 0.15 * ((points - points.mean(axis=0)) ** 2).sum()
-    written = rows_of(spark.read.parquet(str(tmp_path / "tables/segment_centres")))
+    written = rows_of(read_output(spark, tmp_path, "tables/segment_centres"))
     assert np.array(written)[:, 2:] == pytest.approx(centres)
 
 
@@ -45,11 +46,12 @@ def test_departure_risk_ranks_held_out_shops_and_is_calibrated(spark, tmp_path):
     tables = sample_tables("sf0.1")
     rows = rows_of(jobs.shop_departure_risk(spark, tables, tmp_path))
     clean = "joined_on IS NOT NULL AND company IS NOT NULL AND shop_format IS NOT NULL"
-    assert [row[:2] for row in rows] == sql_rows(f"SELECT shop_id, left_on IS NOT NULL FROM {UNIQUE_SHOPS} WHERE {clean}", tables)
+    labels = sql_rows(f"SELECT shop_id, left_on IS NOT NULL FROM {UNIQUE_SHOPS} WHERE {clean}", tables)
+    assert [row[:2] for row in rows] == labels
     _, departed, risk = np.array(rows).T
     auc = (np.sign(risk[departed == 1, None] - risk[departed == 0]).mean() + 1) / 2
     assert auc > 0.75 and risk.mean() == pytest.approx(departed.mean(), abs=0.02)
-    reported = spark.read.parquet(str(tmp_path / "tables/departure_risk_quality")).first()
+    reported = read_output(spark, tmp_path, "tables/departure_risk_quality").first()
     assert tuple(reported) == pytest.approx((len(rows), auc, risk.mean(), departed.mean()))
 
 
@@ -75,7 +77,7 @@ def test_formats_are_predicted_for_held_out_shops(spark, tmp_path):
     assert {row[2] for row in rows} <= {row[1] for row in rows} - {None}
     hits = [own == predicted for _, own, predicted in rows if own is not None]
     assert np.mean(hits) > 0.85
-    reported = spark.read.parquet(str(tmp_path / "tables/format_prediction_quality")).first()
+    reported = read_output(spark, tmp_path, "tables/format_prediction_quality").first()
     assert tuple(reported) == pytest.approx((len(hits), np.mean(hits)))
 
 

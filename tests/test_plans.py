@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import day, rows_of, sample_tables
+from tests.support import TABLE_JOBS, day, rows_of, sample_tables
 from tillbook import jobs
 from tillbook.jobs.inputs import read_valid
 from tillbook.operators import turnover
@@ -32,7 +32,7 @@ def plan_of(rows) -> str:
 
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task of the last stage handles."""
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("value").alias("count")).collect()]
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -41,7 +41,8 @@ def skewed(spark, configure):
     """Rows of which a third have one key."""
     configure(AS_IF_LARGE)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997)
-    return spark.range(0, 150_000, 1, 16).select(key.alias("shop_id"), F.nullif(F.xxhash64("id"), F.lit(0)).alias("value"))
+    value = F.nullif(F.xxhash64("id"), F.lit(0))
+    return spark.range(0, 150_000, 1, 16).select(key.alias("shop_id"), value.alias("value"))
 
 
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(skewed):
@@ -52,8 +53,9 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_skew_join_gives_the_rows_of_a_plain_one(spark, how):
-    rows = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (1, None, 2), (None, None, 3), (2, "b", 4)], "k long, t string, x long")
-    lookup = spark.createDataFrame([(1, "a", 7), (1, "a", 8), (1, None, 9), (None, None, 0)], "k long, t string, y long")
+    keys = [(1, "a"), (1, "a"), (1, None), (None, None)]
+    rows = spark.createDataFrame([(*key, 0) for key in [*keys, (2, "b")]], "k long, t string, x long")
+    lookup = spark.createDataFrame([(*key, n) for n, key in enumerate(keys)], "k long, t string, y long")
     assert rows_of(skew_join(rows, lookup, ["k", "t"], how)) == rows_of(rows.join(lookup, ["k", "t"], how))
 
 
@@ -71,7 +73,7 @@ def test_a_hot_shops_folder_is_written_by_many_tasks(spark, skewed, tmp_path):
 
 def test_a_sliced_window_equals_a_plain_one(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
-    rows = spark.range(400).select(F.least(F.col("id") % 9, F.lit(3)).alias("group"), "id", (F.hash("id") % 5).alias("value"))
+    rows = spark.range(400).withColumns({"group": F.least(F.col("id") % 9, F.lit(3)), "value": F.hash("id") % 5})
     order, kept = [F.desc("value"), "id"], "value <> 0 AND id % 4 <> 0"
     window = SlicedWindow(["group"], order)
     sliced = window.running_sums(window.slice(rows).where(kept), total=F.col("value"))
@@ -95,10 +97,11 @@ def test_rankings_are_cut_short_before_the_shuffle(spark, job):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.completeness_matrix, jobs.promo_window_sales, jobs.assortment_gaps, jobs.network_size_by_month, jobs.reporting_gaps]
+    "name", ["completeness_matrix", "promo_window_sales", "assortment_gaps", "network_size_by_month", "reporting_gaps"]
 )
-def test_grids_are_filled_without_cross_joins_or_python(spark, job):
-    assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(job(spark, sample_tables("sf0.001"))))
+def test_grids_are_filled_without_cross_joins_or_python(spark, name):
+    plan = plan_of(TABLE_JOBS[name](spark, sample_tables("sf0.001")))
+    assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
 def test_scans_read_only_the_columns_and_the_months_they_need(spark, configure):

@@ -12,6 +12,7 @@ from tests.support import (
     assert_matches_definition,
     day,
     edit,
+    read_output,
     rows_of,
     sale,
     shop,
@@ -24,6 +25,7 @@ from tillbook.sinks.output import Output
 from tillbook.sources.archive import unpack_files
 from tillbook.sources.tables import read_sales, read_sales_archive
 
+TABLE_UPDATES = ["merge_resent_sales", "incremental_turnover", "registry_upsert"]
 LINE_STREAMS = [name for name in TABLE_JOBS if name.startswith("stream_") and name != "stream_sales_files"]
 
 
@@ -44,14 +46,14 @@ def stopped(owner, step: str, at_call: int, after: bool):
         yield
 
 
-@pytest.mark.parametrize("name", ["merge_resent_sales", "turnover_restatements", "incremental_turnover", "registry_upsert"])
+@pytest.mark.parametrize("name", [*TABLE_UPDATES, "turnover_restatements"])
 def test_a_stopped_update_is_finished_by_the_next_run(spark, awkward_tables, tmp_path, name):
     with stopped(files, "create_text", at_call=2, after=False):
         TABLE_JOBS[name](spark, awkward_tables, tmp_path)
     assert_matches_definition(TABLE_JOBS[name](spark, awkward_tables, tmp_path), name, awkward_tables)
 
 
-@pytest.mark.parametrize("name", ["merge_resent_sales", "incremental_turnover", "registry_upsert", "stream_sales_files"])
+@pytest.mark.parametrize("name", [*TABLE_UPDATES, "stream_sales_files"])
 def test_running_again_changes_nothing(spark, awkward_tables, tmp_path, name):
     TABLE_JOBS[name](spark, awkward_tables, tmp_path)
     assert_matches_definition(TABLE_JOBS[name](spark, awkward_tables, tmp_path), name, awkward_tables)
@@ -60,15 +62,17 @@ def test_running_again_changes_nothing(spark, awkward_tables, tmp_path, name):
 def test_restated_turnover_is_that_of_the_merged_lines_and_keeps_its_log(spark, awkward_tables, tmp_path):
     logged = rows_of(jobs.turnover_restatements(spark, awkward_tables, tmp_path))
     assert rows_of(jobs.turnover_restatements(spark, awkward_tables, tmp_path)) == []
-    assert rows_of(spark.read.parquet(str(tmp_path / "tables/restatement_log")).drop("update")) == logged
+    assert rows_of(read_output(spark, tmp_path, "tables/restatement_log").drop("update")) == logged
     expected = corrections.gross_and_net(jobs.merge_resent_sales(spark, awkward_tables))
-    assert rows_of(Output.at(spark, tmp_path).stored_table("restated_turnover", expected.schema).read()) == rows_of(expected)
+    stored = Output.at(spark, tmp_path).stored_table("restated_turnover", expected.schema)
+    assert rows_of(stored.read()) == rows_of(expected)
 
 
 def test_undated_corrections_go_to_quarantine(spark, tmp_path):
-    tables = write_tables(tmp_path, shop_sales=[sale(1, sale_date=None)], resent_sales=[sale(1, ean="5", sale_date=None)])
+    undated = sale(1, sale_date=None)
+    tables = write_tables(tmp_path, shop_sales=[undated], resent_sales=[undated | {"ean": "5"}])
     assert rows_of(jobs.merge_resent_sales(spark, tables, tmp_path / "out"), "ean") == [("17",)]
-    quarantined = spark.read.parquet(str(tmp_path / "out/quarantine/resent_sales"))
+    quarantined = read_output(spark, tmp_path, "out/quarantine/resent_sales")
     assert rows_of(quarantined, "ean", "reason") == [("5", "missing_sale_date")]
 
 
@@ -131,13 +135,14 @@ def test_the_two_split_tables_hold_every_line_once(spark, deliver, tmp_path):
     for count in (1, 3):
         tables = deliver(count)
         streaming.stream_anomaly_split(spark, tables, tmp_path, files_per_batch=2)
-    valid, anomalies = (Output.at(spark, tmp_path).read_table(name, schemas.DELIVERED_LINE) for name in ("valid_lines", "anomalies"))
+    output = Output.at(spark, tmp_path)
+    valid, anomalies = (output.read_table(name, schemas.DELIVERED_LINE) for name in ("valid_lines", "anomalies"))
     assert rows_of(valid.unionByName(anomalies)) == rows_of(read_sales(spark, tables))
 
 
 def test_the_table_of_late_lines_explains_the_late_figures(spark, deliver, tmp_path):
     weeks = streaming.stream_weekly_close(spark, deliver(4), tmp_path, files_per_batch=3).toPandas()
-    late = spark.read.parquet(str(tmp_path / "tables/late_lines")).toPandas()
+    late = read_output(spark, tmp_path, "tables/late_lines").toPandas()
     assert len(late) == weeks.late_lines.sum() > 0 and late.net_total.sum() == pytest.approx(weeks.late_net.sum())
 
 
@@ -164,5 +169,5 @@ def test_streamed_files_equal_the_batch_load_despite_a_stop(spark, awkward_table
     streaming.watch_sales_folder(spark, folder, tmp_path, files_per_batch=6)
     loaded = jobs.load_sales_files(spark, awkward_tables, tmp_path)
     assert rows_of(Output.at(spark, tmp_path).read_table("streamed_lines", loaded.schema)) == rows_of(loaded)
-    streamed, batch = (spark.read.parquet(str(tmp_path / "quarantine" / name)) for name in ("streamed_lines", "sales_lines"))
+    streamed, batch = (read_output(spark, tmp_path, f"quarantine/{name}") for name in ("streamed_lines", "shop_sales"))
     assert rows_of(streamed, *batch.columns) == rows_of(batch)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, rows_of, run_sql, sale, sample_tables
 from tillbook import jobs
+from tillbook.definitions import sql_definition
 from tillbook.models import mirrors, peers
 from tillbook.plans.components import connected_components
 from tillbook.plans.sets import ShopSets
@@ -103,7 +104,8 @@ def test_mirrored_groups_equal_brute_force_on_feeds_of_all_sizes(spark, seed, pe
             kept = rng.sample(sorted(feed), max(1, len(feed) - rng.randint(0, (size + 2) // 4)))
             feed = {*kept, *rng.sample(range(300), rng.randint(0, (size + 2) // 4))}
     by_shop = dict(zip(rng.sample(range(1000), len(feeds)), feeds))
-    assert rows_of(mirrors.mirrored_groups(sales_of(spark, by_shop), percent)) == groups_by_brute_force(by_shop, percent)
+    groups = mirrors.mirrored_groups(sales_of(spark, by_shop), percent)
+    assert rows_of(groups) == groups_by_brute_force(by_shop, percent)
 
 
 def test_feeds_exactly_on_the_limit_are_linked_even_if_they_share_only_their_most_common_lines(spark):
@@ -145,7 +147,8 @@ def test_mirrored_groups_on_sample_tables(spark):
 def test_peers_among_twins_loners_and_clusters(spark):
     rng = random.Random(7)
     by_shop = {shop_id: {1, 2, 3} for shop_id in range(100)}
-    by_shop |= {shop_id: {1, *rng.sample(range(shop_id % 9 * 50, shop_id % 9 * 50 + 70), 25)} for shop_id in range(100, 300)}
+    ranges = [range(start, start + 70) for start in range(0, 450, 50)]
+    by_shop |= {shop_id: {1, *rng.sample(ranges[shop_id % 9], 25)} for shop_id in range(100, 300)}
     by_shop |= {300: {9000}, 301: {7000}, 302: set(range(5000, 7001))}
     assert_good_peers(peers.nearest_peers(sales_of(spark, by_shop)), by_shop)
 
@@ -153,5 +156,5 @@ def test_peers_among_twins_loners_and_clusters(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "awkward"])
 def test_peers_are_close_to_the_true_best(spark, awkward_tables, scale):
     tables = awkward_tables if scale == "awkward" else sample_tables(scale)
-    sold = "SELECT shop_id, ean::BIGINT FROM shop_sales WHERE quantity > 0 AND regexp_full_match(ean, ' *[0-9]{1,18} *')"
+    sold = f"SELECT shop_id, product FROM ({sql_definition('all_lines')}) WHERE quantity > 0 AND product IS NOT NULL"
     assert_good_peers(jobs.similar_shops(spark, tables), sets_from(sold, tables))

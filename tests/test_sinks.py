@@ -1,7 +1,6 @@
 """Report folders and stored tables."""
 
 import csv
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +37,8 @@ def test_an_unknown_file_format_is_refused(spark):
 
 
 def test_the_coverage_export_has_eleven_labelled_columns_per_shop(spark, tmp_path):
-    tables = write_tables(tmp_path, shops=[shop(1), shop(2)], shop_sales=[sale(1), sale(2, ean="5")], promotions=[promotion()])
+    sales = [sale(1), sale(2, ean="5")]
+    tables = write_tables(tmp_path, shops=[shop(1), shop(2)], shop_sales=sales, promotions=[promotion()])
     jobs.promo_coverage_export(spark, tables, tmp_path / "out")
     offer = ["leaflet", "Winter", "2024-01-01", "2024-01-31", "North", "17", "6.15", "BRAK"]
     for shop_id, sold in {1: ["1", "6.15", "2024-01-02"], 2: ["BRAK"] * 3}.items():
@@ -72,7 +72,7 @@ def test_an_update_rewrites_only_the_partitions_it_touches(spark, table):
     table.update(spark.range(9, 10), append)
     assert ids(table) == [0, 1, 2, 3, 4, 5, 9]
     (replaced,) = before - set(table.read().inputFiles())
-    assert [Path(folder).as_uri().replace("%3D", "=") for folder in table.superseded_folders()] == [replaced.rpartition("/")[0]]
+    assert [f"file://{folder}" for folder in table.superseded_folders()] == [replaced.rpartition("/")[0]]
 
 
 def test_an_update_can_empty_a_partition(spark, table):

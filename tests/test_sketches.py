@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, rows_of, run_sql, sale, sample_tables, write_tables
+from tests.support import day, read_output, rows_of, run_sql, sale, sample_tables, write_tables
 from tillbook import jobs
 from tillbook.definitions import sql_definition
 from tillbook.operators import sketches
@@ -47,7 +47,7 @@ def test_product_reach(spark, tables, lines):
 def test_reach_of_any_span_comes_from_the_stored_sketches(spark, tmp_path):
     sold = [sale(shop_id, sale_date=day(1, month)) for month in (1, 2, 3) for shop_id in range(month, month + 4)]
     jobs.approx_product_reach(spark, write_tables(tmp_path, shop_sales=sold), tmp_path / "out")
-    stored = spark.read.parquet(str(tmp_path / "out/tables/product_reach_sketches"))
+    stored = read_output(spark, tmp_path, "out/tables/product_reach_sketches")
     assert rows_of(sketches.reach_over(stored.where(F.col("month") >= day(1, 2)))) == [(17, 8, 5)]
 
 

@@ -1,11 +1,13 @@
 """Reading tables and raw CSV. The corrupted lines here are made up for the tests."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import day, rows_of, sale, shop, write_tables
-from tillbook import jobs
+from tests.support import day, frame, read_output, rows_of, sale, shop, write_tables
+from tillbook import jobs, streaming
 from tillbook.errors import MalformedInputError
 from tillbook.jobs.ingest import ingest_sales_folder
 from tillbook.sinks.output import Output
@@ -13,7 +15,7 @@ from tillbook.sources import exports, sales_files
 from tillbook.sources.archive import unpack_files, unpack_lines
 from tillbook.sources.folders import list_files
 from tillbook.sources.records import rejected
-from tillbook.sources.tables import read_registry_archive, read_sales_archive
+from tillbook.sources.tables import read_registry_archive, read_sales, read_sales_archive
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +65,7 @@ def test_each_bad_record_is_quarantined_with_its_text_and_reason(spark, tmp_path
     (tmp_path / "in/c.csv").touch()
     lines = ingest_sales_folder(str(tmp_path / "in"), Output.at(spark, tmp_path), strict=False)
     assert rows_of(lines) == [(1, " 017 ", None, None, 3.0, 6.15, 5.0, day(15, 3), "a.csv")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine/sales_lines"))) == [
+    assert rows_of(read_output(spark, tmp_path, "quarantine/shop_sales")) == [
         *sorted(("a.csv", line, reason) for line, reason in bad.items()),
         ("b.csv", "Shop_ID;Kod", "missing_columns"),
         ("c.csv", None, "empty_file"),
@@ -71,13 +73,14 @@ def test_each_bad_record_is_quarantined_with_its_text_and_reason(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    "job, source, name", [(jobs.load_shop_registry, "registry_csv", "shops"), (jobs.load_promotions, "promotion_csv", "promotions")]
+    "job, source, name",
+    [(jobs.load_shop_registry, "registry_csv", "shops"), (jobs.load_promotions, "promotion_csv", "promotions")],
 )
 def test_loaded_quarantined_and_skipped_lines_add_up(spark, awkward_tables, tmp_path, job, source, name):
     lines = awkward.tables(seed=1)[source]
     skipped = sum(line["line_no"] == 1 or not line["line"].strip() for line in lines)
     loaded = job(spark, awkward_tables, tmp_path).count()
-    assert loaded + spark.read.parquet(str(tmp_path / "quarantine" / name)).count() + skipped == len(lines)
+    assert loaded + read_output(spark, tmp_path, f"quarantine/{name}").count() + skipped == len(lines)
 
 
 @pytest.mark.parametrize("job", [jobs.load_shop_registry, jobs.load_promotions, jobs.load_sales_files])
@@ -87,6 +90,24 @@ def test_strict_loading_fails_and_writes_no_table(spark, awkward_tables, tmp_pat
     assert not (tmp_path / "tables").exists()
 
 
+def test_the_quarantine_summary_counts_what_the_loads_set_aside(spark, awkward_tables, tmp_path):
+    loads = {"shops": jobs.load_shop_registry, "shop_sales": jobs.load_sales_files, "promotions": jobs.load_promotions}
+    files_by_reason = defaultdict(list)
+    for name, load in loads.items():
+        load(spark, awkward_tables, tmp_path)
+        for row in read_output(spark, tmp_path, f"quarantine/{name}").collect():
+            files_by_reason[name, row.reason].append(row.file_name)
+    expected = [(*key, len(names), len(set(names)), min(names)) for key, names in files_by_reason.items()]
+    assert rows_of(jobs.quarantine_summary(spark, awkward_tables)) == sorted(expected)
+
+
+def test_a_partitioned_table_reads_like_a_plain_one(spark, tmp_path):
+    sales = frame(spark, "shop_sales", [sale(1), sale(2, sale_date=None), sale(3, quantity=5000.0)])
+    sales.withColumn("load", F.lit(1)).write.partitionBy("load", "sale_date").parquet(f"{tmp_path}/shop_sales.parquet")
+    assert rows_of(read_sales(spark, str(tmp_path))) == rows_of(sales)
+    assert rows_of(streaming.stream_anomaly_split(spark, str(tmp_path))) == [(*rows_of(sales)[2], 30750.0)]
+
+
 def test_a_long_export_is_unpacked_in_parts_and_reads_back_whole(spark, configure, awkward_tables, tmp_path):
     lines = read_registry_archive(spark, awkward_tables)
     expected = rows_of(exports.archived_body(lines), "line")

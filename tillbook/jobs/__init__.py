@@ -6,14 +6,17 @@ A job that writes takes an `output_dir`; without one it uses a new folder under
 from tillbook.jobs.completeness import (
     calendar_completeness,
     completeness_matrix,
+    completeness_pivot,
     report_completeness,
     reporting_gaps,
 )
 from tillbook.jobs.full_run import run_all_reports, run_reports
 from tillbook.jobs.ingest import (
+    import_tables,
     load_promotions,
     load_sales_files,
     load_shop_registry,
+    quarantine_summary,
     sales_file_audit,
     turnover_from_files,
 )
@@ -47,6 +50,8 @@ from tillbook.jobs.products import (
     below_cost_sales,
     price_changes,
     price_elasticity,
+    price_inflation,
+    probable_stockouts,
     product_abc,
     product_sales,
     shop_price_index,
@@ -57,6 +62,7 @@ from tillbook.jobs.promotions import (
     promo_coverage_export,
     promo_discount_depth,
     promo_price_compliance,
+    promo_price_overruns,
     promo_shop_scorecard,
     promo_uplift,
     promo_window_sales,
@@ -77,11 +83,13 @@ from tillbook.jobs.sales import (
     format_productivity,
     like_for_like_growth,
     monthly_rankings,
+    ranking_moves,
     report_rankings,
     report_sales_lines,
     report_turnover,
     rolling_turnover,
     shop_net_sales,
+    turnover_reconciliation,
     turnover_rollup,
     vat_summary,
 )
@@ -90,6 +98,7 @@ from tillbook.jobs.updates import (
     merge_resent_sales,
     registry_history,
     registry_upsert,
+    settled_turnover,
     turnover_as_of_company,
     turnover_restatements,
 )
@@ -105,10 +114,12 @@ __all__ = [
     "below_cost_sales",
     "calendar_completeness",
     "completeness_matrix",
+    "completeness_pivot",
     "delivery_lateness",
     "duplicate_deliveries",
     "estimate_missing_turnover",
     "format_productivity",
+    "import_tables",
     "incremental_turnover",
     "learned_line_anomalies",
     "like_for_like_growth",
@@ -122,7 +133,9 @@ __all__ = [
     "predict_shop_format",
     "price_changes",
     "price_elasticity",
+    "price_inflation",
     "price_outliers",
+    "probable_stockouts",
     "product_abc",
     "product_sales",
     "promo_conflicts",
@@ -130,9 +143,12 @@ __all__ = [
     "promo_discount_depth",
     "promo_incremental_effect",
     "promo_price_compliance",
+    "promo_price_overruns",
     "promo_shop_scorecard",
     "promo_uplift",
     "promo_window_sales",
+    "quarantine_summary",
+    "ranking_moves",
     "registry_audit",
     "registry_history",
     "registry_upsert",
@@ -153,6 +169,7 @@ __all__ = [
     "sales_file_audit",
     "sales_outside_membership",
     "sales_quality_profile",
+    "settled_turnover",
     "shop_calendar",
     "shop_departure_risk",
     "shop_net_sales",
@@ -165,6 +182,7 @@ __all__ = [
     "turnover_forecast",
     "turnover_from_files",
     "turnover_outliers",
+    "turnover_reconciliation",
     "turnover_restatements",
     "turnover_rollup",
     "vat_summary",

@@ -35,9 +35,13 @@ def report_completeness(
     return publish_completeness(reported, Output.at(spark, output_dir, file_format))
 
 
-def completeness_matrix(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def completeness_pivot(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """The completeness report as headquarters reads it: a row per shop and a column per reported date."""
+    valid, shops = read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir)
+    return completeness.with_column_per_date(completeness.reported_by_day(valid, shops))
+
+
+def completeness_matrix(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """The shop-by-day grid month by month, with the same 31 day columns whatever period it covers."""
     return completeness.month_matrix(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
 

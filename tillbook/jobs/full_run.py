@@ -6,10 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook import files, schemas
+from tillbook import files
 from tillbook.functions.money import from_cents, to_cents
 from tillbook.jobs.completeness import publish_completeness
-from tillbook.jobs.ingest import ingest_export, ingest_sales_folder
+from tillbook.jobs.ingest import PROMOTIONS_FOLDER, REGISTRY_FOLDER, SALES_FOLDER, ingest_source_folder
 from tillbook.jobs.quality import report_repeated_ids
 from tillbook.operators import completeness, lines, network, promotions, rankings, registry, turnover
 from tillbook.operators.lines import ANOMALY_THRESHOLD
@@ -19,14 +19,8 @@ from tillbook.session import tuned_for_small_files
 from tillbook.sinks import reports
 from tillbook.sinks.output import Output, Report
 from tillbook.sources.archive import unpack_files, unpack_lines
-from tillbook.sources.exports import folder_body
 from tillbook.sources.tables import read_promotion_archive, read_registry_archive, read_sales_archive
 
-# The subfolders of a source folder.
-REGISTRY_FOLDER = "shop_list"
-SALES_FOLDER = "shop_sale"
-PROMOTIONS_FOLDER = "shop_promotion"
-
 
 def run_reports(
     spark: SparkSession,
@@ -45,7 +39,7 @@ def run_reports(
     run before any report is touched.
     """
     output = Output.at(spark, output_dir, file_format)
-    shops, sales, offers = _ingest(source_dir, output, strict)
+    shops, sales, offers = ingest_source_folder(source_dir, output, strict)
     report_repeated_ids(shops, output, strict)
     valid = lines.valid_lines(sales, threshold)
     contents = [
@@ -88,18 +82,6 @@ def run_all_reports(
     return run_reports(spark, source_dir, output_dir, **options)
 
 
-def _ingest(source_dir: str, output: Output, strict: bool) -> list[DataFrame]:
-    def body(folder: str) -> DataFrame:
-        return folder_body(output.spark, files.join(source_dir, folder))
-
-    return run_together(
-        output.spark,
-        lambda: ingest_export("shops", body(REGISTRY_FOLDER), schemas.SHOP, output, strict),
-        lambda: ingest_sales_folder(files.join(source_dir, SALES_FOLDER), output, strict),
-        lambda: ingest_export("promotions", body(PROMOTIONS_FOLDER), schemas.PROMOTION, output, strict),
-    )
-
-
 def _publish(output: Output, report: Report, build: Callable[[], DataFrame]) -> DataFrame:
     """Write one report and return its control figures."""
     rows = build()

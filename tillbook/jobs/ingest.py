@@ -1,9 +1,12 @@
 """From raw CSV to typed tables. What cannot be read goes to quarantine, or with `strict` fails the job."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook import schemas
+from tillbook import files, schemas
 from tillbook.operators import turnover
 from tillbook.operators.lines import ANOMALY_THRESHOLD, valid_lines
 from tillbook.plans.workspace import cached, new_folder, run_together
@@ -11,29 +14,63 @@ from tillbook.sinks.output import Output
 from tillbook.sources import exports, sales_files
 from tillbook.sources.archive import unpack_files
 from tillbook.sources.folders import list_files
-from tillbook.sources.records import rejected, require_none_rejected
-from tillbook.sources.tables import read_promotion_archive, read_registry_archive, read_sales_archive
+from tillbook.sources.records import count_by_reason, rejected, require_none_rejected
+from tillbook.sources.tables import entry_name, read_promotion_archive, read_registry_archive, read_sales_archive
+
+# The subfolders of a source folder.
+REGISTRY_FOLDER = "shop_list"
+SALES_FOLDER = "shop_sale"
+PROMOTIONS_FOLDER = "shop_promotion"
 
 
-def _set_aside(name: str, rejects: DataFrame, output: Output, strict: bool) -> None:
+def _load(name: str, rows: DataFrame, rejects: DataFrame, output: Output, strict: bool) -> DataFrame:
     quarantined = output.quarantine(name, rejects)
     if strict:
         require_none_rejected(quarantined)
+    return output.write_table(entry_name(name), rows)
 
 
 def ingest_export(name: str, body: DataFrame, schema: StructType, output: Output, strict: bool) -> DataFrame:
     """Write the lines of a registry or promotions export as the typed table `name`, and return it."""
     with cached(exports.parse_export(body, schema)) as records:
-        _set_aside(name, rejected(records), output, strict)
-        return output.write_table(name, exports.accepted(records, schema))
+        return _load(name, exports.accepted(records, schema), rejected(records), output, strict)
 
 
-def ingest_sales_folder(folder: str, output: Output, strict: bool) -> DataFrame:
-    """Write the deliveries in a drop folder as the typed table `sales_lines`, and return it."""
+def ingest_sales_folder(
+    folder: str, output: Output, strict: bool, schema: StructType = schemas.LOADED_LINE
+) -> DataFrame:
+    """Write the deliveries in a drop folder as the typed table `shop_sales`, and return it."""
     empty = sales_files.empty_deliveries(list_files(output.spark, folder))
     with cached(sales_files.folder_records(output.spark, folder)) as records:
-        _set_aside("sales_lines", rejected(records).unionByName(empty), output, strict)
-        return output.write_table("sales_lines", sales_files.sales_lines(records))
+        lines = sales_files.sales_lines(records, schema)
+        return _load("shop_sales", lines, rejected(records).unionByName(empty), output, strict)
+
+
+def ingest_source_folder(
+    source_dir: str, output: Output, strict: bool, line_schema: StructType = schemas.LOADED_LINE
+) -> list[DataFrame]:
+    """Write the three CSV inputs as typed tables, and return the shops, the sales and the promotions."""
+
+    def body(folder: str) -> DataFrame:
+        return exports.folder_body(output.spark, files.join(source_dir, folder))
+
+    return run_together(
+        output.spark,
+        lambda: ingest_export("shops", body(REGISTRY_FOLDER), schemas.SHOP, output, strict),
+        lambda: ingest_sales_folder(files.join(source_dir, SALES_FOLDER), output, strict, line_schema),
+        lambda: ingest_export("promotions", body(PROMOTIONS_FOLDER), schemas.PROMOTION, output, strict),
+    )
+
+
+def import_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Turn a source folder of CSV files into the folder `tables`, which the other jobs can read.
+
+    Returns the sales lines. Each counts as received when its file was last written.
+    """
+    _, sales, _ = ingest_source_folder(source_dir, Output.at(spark, output_dir), strict, schemas.DELIVERED_LINE)
+    return sales
 
 
 def load_shop_registry(
@@ -67,6 +104,19 @@ def sales_file_audit(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return Output.at(spark, output_dir).write_table("sales_file_audit", audit)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why files and records of the three CSV inputs are rejected, and how often, to see what to fix first."""
+    inputs = {
+        "shops": exports.parse_export(exports.archived_body(read_registry_archive(spark, tables_dir)), schemas.SHOP),
+        "shop_sales": sales_files.archived_records(read_sales_archive(spark, tables_dir)),
+        "promotions": exports.parse_export(
+            exports.archived_body(read_promotion_archive(spark, tables_dir)), schemas.PROMOTION
+        ),
+    }
+    counts = (count_by_reason(rejected(rows)).select(F.lit(name).alias("input"), "*") for name, rows in inputs.items())
+    return reduce(DataFrame.unionByName, counts)
+
+
 def turnover_from_files(
     spark: SparkSession,
     tables_dir: str,

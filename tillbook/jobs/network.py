@@ -57,9 +57,7 @@ def shop_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.with_membership_calendar(registry.clean_shops(read_shops(spark, tables_dir)))
 
 
-def active_in_month(
-    spark: SparkSession, tables_dir: str, *, months: Sequence[date] = REPORTING_MONTHS
-) -> DataFrame:
+def active_in_month(spark: SparkSession, tables_dir: str, *, months: Sequence[date] = REPORTING_MONTHS) -> DataFrame:
     """The shops that were members on at least one day of each reporting month."""
     return network.members_in_months(read_shops(spark, tables_dir), months)
 

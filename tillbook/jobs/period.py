@@ -4,5 +4,5 @@ from datetime import date
 
 REPORTING_MONTHS = (date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1))
 REPORTING_PERIOD_END = date(2024, 3, 31)
-# Leaves the period's last two weeks to judge the forecast by.
+# Leaves the period's last two weeks to compare the forecast with.
 FORECAST_CUTOFF = date(2024, 3, 18)

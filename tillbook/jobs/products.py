@@ -46,6 +46,11 @@ def assortment_gaps(spark: SparkSession, tables_dir: str, *, threshold: float =
     return products.missing_staples(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
 
 
+def probable_stockouts(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """When a shop was most likely out of a product that it normally sells, and the sales that this cost."""
+    return products.stockouts(read_valid(spark, tables_dir, threshold))
+
+
 def price_changes(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Each shop's price history per product, recovered from its sales."""
     return prices.changes(read_valid(spark, tables_dir, threshold))
@@ -56,6 +61,11 @@ def shop_price_index(spark: SparkSession, tables_dir: str, *, threshold: float =
     return prices.index_by_shop(read_valid(spark, tables_dir, threshold))
 
 
+def price_inflation(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Each company's month-on-month price index, to tell growth in volume from growth in prices."""
+    return prices.inflation(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
+
+
 def price_elasticity(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """How strongly each product's quantity responds to its price, to choose products worth promoting."""
     return prices.elasticity(read_valid(spark, tables_dir, threshold))
@@ -69,9 +79,7 @@ def approx_product_reach(
     return sketches.reach_by_period(Output.at(spark, output_dir).write_table("product_reach_sketches", monthly))
 
 
-def approx_price_quantiles(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Estimate the band of prices charged across the network for each product and month."""
     return sketches.price_bands(read_valid(spark, tables_dir, threshold))
 

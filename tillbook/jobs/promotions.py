@@ -37,9 +37,7 @@ def promo_coverage_export(
     return Output.at(spark, output_dir, "csv").publish(reports.PROMO_COVERAGE_EXPORT, as_text)
 
 
-def promo_window_sales(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def promo_window_sales(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Promotion coverage that counts only the sales made while each promotion ran."""
     return promotions.coverage(*_inputs(spark, tables_dir, threshold), within_period=True)
 
@@ -57,9 +55,7 @@ def promo_price_compliance(
     return Output.at(spark, output_dir, file_format).publish(reports.PROMO_COMPLIANCE, compliance)
 
 
-def promo_shop_scorecard(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def promo_shop_scorecard(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Score each shop's promotion discipline: offers sold, and offers sold at the agreed price."""
     return promotions.shop_scorecard(*_inputs(spark, tables_dir, threshold))
 
@@ -74,8 +70,11 @@ def promo_uplift(spark: SparkSession, tables_dir: str, *, threshold: float = ANO
     return promotions.uplift(*_inputs(spark, tables_dir, threshold))
 
 
-def promo_discount_depth(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def promo_discount_depth(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Check that promotions are real price cuts against each shop's lowest price of the last 30 days."""
     return promotions.discount_depth(*_inputs(spark, tables_dir, threshold))
+
+
+def promo_price_overruns(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Find the shops that forgot to put a price back after its promotion, and keep giving margin away."""
+    return promotions.overruns(*_inputs(spark, tables_dir, threshold))

@@ -62,8 +62,6 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.mistyped_prices(read_sales(spark, tables_dir))
 
 
-def turnover_outliers(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def turnover_outliers(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Days on which a shop's turnover is far from its own normal level."""
     return turnover.outlying_days(read_valid(spark, tables_dir, threshold))

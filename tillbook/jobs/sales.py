@@ -71,6 +71,16 @@ def shop_net_sales(spark: SparkSession, tables_dir: str, *, threshold: float = A
     return rankings.league_table(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
 
 
+def ranking_moves(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Which shops climb or slip in their company's monthly league, long before they reach either end of it."""
+    return rankings.monthly_moves(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
+
+
+def turnover_reconciliation(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Explain, month by month and to the cent, why reported turnover differs from what the shops sent."""
+    return turnover.reconciliation(read_sales(spark, tables_dir), read_shops(spark, tables_dir), threshold)
+
+
 def turnover_rollup(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Monthly and overall turnover of shops, companies and the network in one table that adds up."""
     return turnover.rollup(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
@@ -86,16 +96,12 @@ def rolling_turnover(spark: SparkSession, tables_dir: str, *, threshold: float =
     return turnover.rolling(read_valid(spark, tables_dir, threshold))
 
 
-def like_for_like_growth(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def like_for_like_growth(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Month-on-month growth per company, undistorted by shops that opened, closed or hardly reported."""
     return turnover.like_for_like(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
 
 
-def format_productivity(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def format_productivity(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Compare each company's formats by daily net sales per shop, square metre, till and employee."""
     valid, shops = read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir)
     return turnover.productivity_by_format(valid, shops)

@@ -1,5 +1,7 @@
 -- Products that most sellers of a company sell, for each seller that does not.
-WITH ranges AS (SELECT DISTINCT company, shop_id, product FROM ${company_lines} WHERE product IS NOT NULL AND quantity > 0),
+WITH ranges AS (
+    SELECT DISTINCT company, shop_id, product FROM ${company_lines} WHERE product IS NOT NULL AND quantity > 0
+),
 sellers AS (SELECT DISTINCT company, shop_id FROM ranges),
 products AS (
     SELECT company, product, count(*) AS selling_shops,

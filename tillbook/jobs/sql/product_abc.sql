@@ -12,5 +12,7 @@ WITH totals AS (
     WINDOW falling AS (PARTITION BY company ORDER BY sales DESC, product)
 )
 SELECT company, product, sales::DOUBLE AS net_total, rank, through::DOUBLE / whole::DOUBLE AS cumulative_share,
-       CASE WHEN through - sales < whole * 0.80 THEN 'A' WHEN through - sales < whole * 0.95 THEN 'B' ELSE 'C' END AS abc
+       CASE WHEN through - sales < whole * 0.80 THEN 'A'
+            WHEN through - sales < whole * 0.95 THEN 'B'
+            ELSE 'C' END AS abc
 FROM ranked

@@ -9,8 +9,8 @@ from tillbook import schemas
 from tillbook.functions.dates import month_of, week_of
 from tillbook.jobs.inputs import read_valid
 from tillbook.operators import corrections, history, turnover
-from tillbook.operators.lines import ANOMALY_THRESHOLD, is_dated
-from tillbook.plans.workspace import materialize
+from tillbook.operators.lines import ANOMALY_THRESHOLD, is_dated, valid_lines
+from tillbook.plans.workspace import materialize, store
 from tillbook.sinks.output import Output
 from tillbook.sources.tables import read_resent_sales, read_sales, read_shop_updates, read_shops
 
@@ -24,7 +24,7 @@ def merge_resent_sales(spark: SparkSession, tables_dir: str, output_dir: str | N
     stored = output.stored_table("merged_sales", schemas.DELIVERED_LINE, week_of("sale_date"))
     stored.create(read_sales(spark, tables_dir))
     output.quarantine("resent_sales", resent.where(~is_dated()).withColumn("reason", F.lit("missing_sale_date")))
-    stored.update(materialize(corrections.winning_lines(resent)), corrections.replace_shop_days)
+    stored.update(store(corrections.winning_lines(resent), "corrections"), corrections.replace_shop_days)
     return stored.read()
 
 
@@ -82,9 +82,14 @@ def registry_history(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return Output.at(spark, output_dir).write_table("registry_history", versions)
 
 
-def turnover_as_of_company(
-    spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
+def turnover_as_of_company(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Credit each shop-day's turnover once, to the company that the shop belonged to on that day."""
     shops, updates = read_shops(spark, tables_dir), read_shop_updates(spark, tables_dir)
     return history.turnover_by_owner_of_the_day(read_valid(spark, tables_dir, threshold), shops, updates)
+
+
+def settled_turnover(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Daily net sales fit for billing: copied files left out, corrections applied, each day credited once."""
+    settled = corrections.settled_lines(read_sales(spark, tables_dir), read_resent_sales(spark, tables_dir))
+    shops, updates = read_shops(spark, tables_dir), read_shop_updates(spark, tables_dir)
+    return history.turnover_by_owner_of_the_day(valid_lines(settled, threshold), shops, updates)

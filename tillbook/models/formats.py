@@ -44,7 +44,8 @@ def predict_formats(shops: DataFrame) -> DataFrame:
     measures = _measures()
     measured = uniquely_listed(shops).withColumns(measures)
     moments = [F.array(*(F.sum(F.col(name) ** power) for power in range(3))).alias(name) for name in measures]
-    model = measured.where(F.col("shop_format").isNotNull()).groupBy("shop_format").agg(F.count("*").alias("shops"), *moments)
+    labelled = measured.where(F.col("shop_format").isNotNull())
+    model = labelled.groupBy("shop_format").agg(F.count("*").alias("shops"), *moments)
     is_own_format = F.equal_null("shop_format", "candidate.shop_format")
     # The logarithm is null for a format that has no other shop, which rules that format out.
     log_prior = F.log(F.col("candidate.shops") - is_own_format.cast("int"))

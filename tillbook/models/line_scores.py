@@ -26,7 +26,7 @@ _MIN_LINES = 3
 _BIN_WIDTH = 0.01
 # The 16th and 84th percentile of a normal distribution lie one standard deviation from its median.
 _PERCENTILES = [0.16, 0.5, 0.84]
-# Lines without a usable barcode are judged together, under this key. They have no price in common.
+# Lines without a usable barcode are scored together, under this key. They have no price in common.
 _NO_PRODUCT = -1
 
 
@@ -45,7 +45,8 @@ def _measured(sales: DataFrame) -> DataFrame:
 def _distributions(lines: DataFrame, key: str, column: str) -> DataFrame:
     """Per `key` and measure, a struct of its `lines`, `median` and `spread`. `column` is a name pattern."""
     bins = F.array(*(F.rint(F.col(column.format(name)) / _BIN_WIDTH) for name in _USUAL_SPREADS))
-    histograms = lines.select(key, F.posexplode(bins).alias("measure", "bin")).dropna().groupBy(key, "measure", "bin").count()
+    binned = lines.select(key, F.posexplode(bins).alias("measure", "bin")).dropna()
+    histograms = binned.groupBy(key, "measure", "bin").count()
     summaries = []
     for measure, name in enumerate(_USUAL_SPREADS):
         weight = F.when(F.col("measure") == measure, F.col("count")).otherwise(0)
@@ -97,7 +98,7 @@ def shop_habits(sales: DataFrame, norms: DataFrame) -> DataFrame:
 def score_lines(sales: DataFrame, norms: DataFrame, habits: DataFrame, unusual_from: float = UNUSUAL_FROM) -> DataFrame:
     """Every line with each measure's deviation in spreads, the largest of them as `score`, and its `reason`.
 
-    A measure that cannot be judged is null, and a line with none that can scores 0.
+    A measure that has no norm or no value is null, and a line with only such measures scores 0.
     """
     deviations = {
         f"{name}_z": (F.col(f"{name}_gap") - F.zeroifnull(f"{name}_habit")) / F.col(f"{name}_spread")

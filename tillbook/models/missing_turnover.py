@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.turnover import shop_days
-from tillbook.plans.joins import distinct_values
 from tillbook.plans.workspace import materialize
 
 _TOLERANCE = 1e-12
@@ -35,7 +34,7 @@ def estimate_missing_days(valid: DataFrame) -> DataFrame:
     places = F.transform("observed.day", lambda day: (F.array_position(days, day) - 1).cast("int"))
     shops = shops.withColumn("places", places)
     levels = _array(_day_levels(shops, np.array([row.cents for row in calendar], dtype=float)).tolist(), "double")
-    day = F.col("day")
+    day, span = F.col("day"), F.sequence(F.array_min("places"), F.array_max("places"))
     return (
         shops.withColumns(
             {
@@ -43,7 +42,7 @@ def estimate_missing_days(valid: DataFrame) -> DataFrame:
                 "weekdays": F.array_distinct(F.transform("observed.day", lambda number: F.pmod(number, 7))),
             }
         )
-        .withColumn("place", F.explode(F.array_except(F.sequence(F.array_min("places"), F.array_max("places")), "places")))
+        .withColumn("place", F.explode(F.array_except(span, "places")))
         .withColumn("day", days[F.col("place")])
         .where(F.array_contains("weekdays", F.pmod(day, 7)) & ~F.array_contains("unobserved", day))
         .select(
@@ -90,7 +89,10 @@ def _day_levels(shops: DataFrame, day_cents: np.ndarray) -> np.ndarray:
             patterns.withColumn("exposure", _sum_at_places(_array(np.exp(log_levels).tolist(), "double")))
             .withColumn("place", F.explode("places"))
             .groupBy("place")
-            .agg(F.sum(F.col("cents") / F.col("exposure")), F.sum(F.col("cents") * F.log("exposure") / F.size("places")))
+            .agg(
+                F.sum(F.col("cents") / F.col("exposure")).alias("shop_levels"),
+                F.sum(F.col("cents") * F.log("exposure") / F.size("places")).alias("penalties"),
+            )
         )
         _, shop_levels, penalties = np.array(sorted(sums.collect())).T
         log_likelihood = (day_cents @ log_levels - penalties.sum()) / day_cents.sum()

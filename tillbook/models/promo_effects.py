@@ -108,8 +108,9 @@ def _against_baseline(panel: DataFrame, periods: DataFrame) -> DataFrame:
         return (unpromoted(name).over(company) + prior * network_ratio) / (unpromoted("control").over(company) + prior)
 
     baselines = {f"baseline_{name}": usual_ratio(name) * F.col("control") for name in _MEASURES}
-    usual_price = F.coalesce(F.try_divide("baseline_net", "baseline_quantity"), F.try_divide("net", "quantity"), F.lit(0))
+    usual_price = F.coalesce(F.try_divide("baseline_net", "baseline_quantity"), F.try_divide("net", "quantity"))
     extra_quantity = F.col("quantity") - F.col("baseline_quantity")
+    extra_value = F.when(extra_quantity <= 0, 0).otherwise(extra_quantity * usual_price)
     return (
         panel.withColumns(baselines)
         .join(periods, _PRODUCT)
@@ -122,7 +123,7 @@ def _against_baseline(panel: DataFrame, periods: DataFrame) -> DataFrame:
             *(F.sum(F.col(name) / F.col("running")).alias(name) for name in [*_MEASURES, *baselines]),
             *(F.sum(F.col(f"day_{name}") - F.col(name)).alias(f"other_{name}") for name in ("net", "margin")),
         )
-        .withColumn("pull", F.when(extra_quantity < 0, 0).otherwise(extra_quantity) * usual_price / F.col("period_control"))
+        .withColumn("pull", extra_value / F.col("period_control"))
     )
 
 

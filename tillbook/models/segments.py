@@ -15,7 +15,8 @@ WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
 def weekly_profiles(sales: DataFrame, min_lines: int = 100) -> DataFrame:
     """For shops with at least `min_lines` dated `lines`, the fraction of them on each weekday."""
-    shares = [(F.count_if(F.weekday("sale_date") == day) / F.count("*")).alias(name) for day, name in enumerate(WEEKDAYS)]
+    weekday = F.weekday("sale_date")
+    shares = [(F.count_if(weekday == day) / F.count("*")).alias(name) for day, name in enumerate(WEEKDAYS)]
     profiles = sales.where(is_dated()).groupBy("shop_id").agg(F.count("*").alias("lines"), *shares)
     return profiles.where(F.col("lines") >= min_lines)
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import from_cents
 from tillbook.operators.lines import ANOMALY_THRESHOLD, is_dated, valid_lines
+from tillbook.operators.quality import duplicate_files
 from tillbook.operators.turnover import shop_days
 from tillbook.plans.joins import skew_join
+from tillbook.plans.workspace import store
 
 SHOP_DAY = ["shop_id", "sale_date"]
 
@@ -55,3 +57,9 @@ def restatement_log(stored: DataFrame, restated: DataFrame) -> DataFrame:
 def apply_restatements(stored: DataFrame, restated: DataFrame) -> DataFrame:
     """Stored daily figures with the restated ones in their place, and without days left with none."""
     return replace_shop_days(stored, restated).where(F.col("net_cents").isNotNull())
+
+
+def settled_lines(sales: DataFrame, resent: DataFrame) -> DataFrame:
+    """The lines that should count: without files that repeat an earlier one, and with corrections applied."""
+    once = skew_join(sales, store(duplicate_files(sales).select("source_file"), "copies"), ["source_file"], "left_anti")
+    return replace_shop_days(once, store(winning_lines(resent), "corrections"))

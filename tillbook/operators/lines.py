@@ -41,10 +41,14 @@ def anomalies(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFra
     return sales.where(is_anomaly(threshold)).withColumn("gross_total", gross_total())
 
 
+def with_cents(sales: DataFrame) -> DataFrame:
+    """Add each line's totals as `cost_cents`, `gross_cents` and `net_cents`."""
+    return sales.withColumns({f"{price}_cents": to_cents(_total(price)) for price in ("cost", "gross", "net")})
+
+
 def valid_lines(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """All other lines, with their totals as `cost_cents`, `gross_cents` and `net_cents`."""
-    totals = {f"{price}_cents": to_cents(_total(price)) for price in ("cost", "gross", "net")}
-    return sales.where(~is_anomaly(threshold)).withColumns(totals)
+    """The lines that are not anomalies, `with_cents`."""
+    return with_cents(sales.where(~is_anomaly(threshold)))
 
 
 def with_barcode_key(lines: DataFrame, name: str = "product") -> DataFrame:

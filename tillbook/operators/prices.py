@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import percent
 from tillbook.operators.lines import is_dated, is_priced_sale, with_product
+from tillbook.operators.registry import credit_to_companies
 from tillbook.plans.joins import skew_join
 from tillbook.plans.windows import SlicedWindow
 from tillbook.plans.workspace import store
@@ -62,13 +63,18 @@ def changes(valid: DataFrame) -> DataFrame:
     )
 
 
-def index_by_shop(valid: DataFrame, min_shops: int = 3) -> DataFrame:
-    """What each shop charged in a month, with the same goods at the network's average prices as 100."""
-    by_shop = (
+def _monthly_takings(valid: DataFrame) -> DataFrame:
+    """The unrounded amount `charged` and the `quantity` sold, per shop, product and month."""
+    return (
         with_product(valid.where(is_dated() & is_priced_sale()))
         .groupBy("shop_id", "product", month_of("sale_date").alias("month"))
         .agg(F.sum(F.col("unit_gross") * F.col("quantity")).alias("charged"), F.sum("quantity").alias("quantity"))
     )
+
+
+def index_by_shop(valid: DataFrame, min_shops: int = 3) -> DataFrame:
+    """What each shop charged in a month, with the same goods at the network's average prices as 100."""
+    by_shop = _monthly_takings(valid)
     network = (
         by_shop.groupBy(*_PRODUCT_MONTH)
         .agg((F.sum("charged") / F.sum("quantity")).alias("network_price"), F.count("*").alias("shops"))
@@ -82,6 +88,40 @@ def index_by_shop(valid: DataFrame, min_shops: int = 3) -> DataFrame:
     )
 
 
+def inflation(valid: DataFrame, shops: DataFrame) -> DataFrame:
+    """Each company's prices against the month before, as 100, over what the same shop sold in both months.
+
+    `laspeyres` weighs prices by the earlier month's quantities and `paasche` by the later month's. Shoppers
+    move to what gets cheaper, so the first overstates and the second understates; `fisher` lies between.
+    """
+    history = Window.partitionBy("shop_id", "product").orderBy("month")
+    now, before = F.col("now"), F.col("before")
+    baskets = {
+        "old_at_old": before["charged"],
+        "old_at_new": before["quantity"] * now["charged"] / now["quantity"],
+        "new_at_old": now["quantity"] * before["charged"] / before["quantity"],
+        "new_at_new": now["charged"],
+    }
+    by_shop = (
+        _monthly_takings(valid)
+        .withColumn("now", F.struct("month", "charged", "quantity"))
+        .withColumn("before", F.lag(now).over(history))
+        .where(before["month"] == F.add_months("month", -1))
+        .groupBy("shop_id", "month")
+        .agg(F.count("*").alias("prices"), *(F.sum(value).alias(name) for name, value in baskets.items()))
+    )
+    return (
+        credit_to_companies(by_shop, shops)
+        .groupBy("company", "month")
+        .agg(
+            F.sum("prices").alias("matched_prices"),
+            percent(F.sum("old_at_new"), F.sum("old_at_old")).alias("laspeyres"),
+            percent(F.sum("new_at_new"), F.sum("new_at_old")).alias("paasche"),
+        )
+        .withColumn("fisher", F.sqrt(F.col("laspeyres") * F.col("paasche")))
+    )
+
+
 def elasticity(valid: DataFrame, min_lines: int = 30) -> DataFrame:
     """Per product, the least-squares line of log quantity on log price, from mergeable moments."""
 

@@ -1,6 +1,6 @@
 """Sales by product. A product is the numeric value of a barcode; lines without one are left out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
@@ -100,3 +100,43 @@ def missing_staples(valid: DataFrame, shops: DataFrame) -> DataFrame:
         .withColumn("reach", F.col("selling_shops") / F.col("sellers"))
         .select("company", "shop_id", "product", "selling_shops", "reach")
     )
+
+
+def stockouts(valid: DataFrame, min_days_sold: int = 10, max_chance: float = 0.001) -> DataFrame:
+    """Pauses between two sales of a product that are too long to be chance, given how often the shop sells it.
+
+    Only the shop's own trading days count. With the pause left out, the product sold on some share of them;
+    `chance` is that of missing so many in a row at that rate, and `lost_net` what they would have brought.
+    """
+    sold = materialize(
+        with_product(valid.where(is_dated() & (F.col("quantity") > 0)))
+        .groupBy("shop_id", "product", "sale_date")
+        .agg(*summed("net_cents"))
+    )
+    shop, item = Window.partitionBy("shop_id"), Window.partitionBy("shop_id", "product")
+    numbering = {"day_no": F.row_number().over(shop.orderBy("sale_date")), "trading_days": F.count("*").over(shop)}
+    calendar = sold.select("shop_id", "sale_date").distinct().withColumns(numbering)
+    other_days = F.col("trading_days") - F.col("missed_days")
+    # One day is added so that a product that otherwise sold on every day does not get a chance of 0.
+    chance = F.pow(1 - F.col("days_sold") / (other_days + 1), F.col("missed_days"))
+    return (
+        skew_join(sold, calendar, ["shop_id", "sale_date"])
+        .withColumns(
+            {
+                "back_on": F.lead("sale_date").over(item.orderBy("sale_date")),
+                "missed_days": F.lead("day_no").over(item.orderBy("sale_date")) - F.col("day_no") - 1,
+                "days_sold": F.count("*").over(item),
+                "item_cents": F.sum("net_cents").over(item),
+            }
+        )
+        .where((F.col("days_sold") >= min_days_sold) & (chance < max_chance))
+        .select(
+            "shop_id",
+            "product",
+            F.col("sale_date").alias("last_sold"),
+            "back_on",
+            "missed_days",
+            chance.alias("chance"),
+            (from_cents("item_cents") / other_days * F.col("missed_days")).alias("lost_net"),
+        )
+    )

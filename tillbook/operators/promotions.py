@@ -63,9 +63,7 @@ def shop_promotions(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -
     return skew_join(_sellers(valid, shops), promotions, ["company"]).select(*PROMOTION.names, "shop_id")
 
 
-def coverage(
-    valid: DataFrame, shops: DataFrame, promotions: DataFrame, within_period: bool = False
-) -> DataFrame:
+def coverage(valid: DataFrame, shops: DataFrame, promotions: DataFrame, within_period: bool = False) -> DataFrame:
     """Each shop's lines of every product its company promotes, or one row with `sold` false for none.
 
     Sales on any date count unless `within_period` is set. The sold and the unsold rows are built apart,
@@ -244,3 +242,21 @@ def discount_depth(valid: DataFrame, shops: DataFrame, promotions: DataFrame, pr
         .agg(F.min("unit_gross").alias("prior_gross"))
         .withColumn("discount_pct", percent(F.col("prior_gross") - F.col("shelf_gross"), "prior_gross"))
     )
+
+
+def overruns(valid: DataFrame, shops: DataFrame, promotions: DataFrame, watch_days: int = 14) -> DataFrame:
+    """Shops that still charged an offer's exact shelf price in the `watch_days` after it had ended.
+
+    Days on which the company runs another promotion of the product do not count.
+    """
+    prices = _prices_charged(valid.where(is_priced_sale()), shops, promotions)
+    in_force = prices_in_force(promotions).alias("in_force")
+    same_product = [F.col(f"prices.{name}") == F.col(f"in_force.{name}") for name in _PRODUCT]
+    unpromoted = prices.alias("prices").join(in_force, [*same_product, in_period()], "left_anti")
+    days_over = F.datediff("sale_date", "valid_to")
+    return (
+        skew_join(unpromoted, _offers(promotions).where(F.col("valid_from") <= F.col("valid_to")), _PRODUCT)
+        .where(days_over.between(1, watch_days) & (round_half_even("unit_gross") == round_half_even("shelf_gross")))
+        .groupBy(*_OFFER, "shop_id")
+        .agg(F.sum("lines").alias("lines"), F.max(days_over).alias("days_over"))
+    )

@@ -20,6 +20,10 @@ def _net_by_shop(valid: DataFrame, shops: DataFrame, also_by: Sequence[str] = ()
     return credit_to_companies(totals, shops, ["net_cents"])
 
 
+def _net_by_shop_and_month(valid: DataFrame, shops: DataFrame) -> DataFrame:
+    return _net_by_shop(valid.withColumn("month", month_of("sale_date")), shops, ["month"])
+
+
 def _top_and_bottom(totals: DataFrame, group: Sequence[str], list_length: int) -> DataFrame:
     sides = totals.withColumn("side", F.explode(F.lit(["top", "bottom"])))
     from_the_end = F.when(F.col("side") == "top", -F.col("net_cents")).otherwise(F.col("net_cents"))
@@ -36,8 +40,7 @@ def best_and_weakest(valid: DataFrame, shops: DataFrame, list_length: int = LIST
 
 def best_and_weakest_by_month(valid: DataFrame, shops: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
     """Each company's 'top' and 'bottom' shops in every calendar month."""
-    totals = _net_by_shop(valid.withColumn("month", month_of("sale_date")), shops, ["month"])
-    ranked = _top_and_bottom(totals, ["company", "month"], list_length)
+    ranked = _top_and_bottom(_net_by_shop_and_month(valid, shops), ["company", "month"], list_length)
     return ranked.select("company", "month", "side", "rank", "shop_id", "net_total")
 
 
@@ -54,3 +57,23 @@ def league_table(valid: DataFrame, shops: DataFrame) -> DataFrame:
         F.col("rank").cast("int"),
         percent(from_cents("net_cents"), from_cents("net_all")).alias("share_pct"),
     )
+
+
+def monthly_moves(valid: DataFrame, shops: DataFrame) -> DataFrame:
+    """Every shop's `rank` in its company each month, and the `places_gained` since the month before.
+
+    That is null for a shop that was not ranked in the calendar month before.
+    """
+    league = SlicedWindow(["company", "month"], [F.desc("net_cents"), "shop_id"])
+    ranked = league.running_sums(league.slice(_net_by_shop_and_month(valid, shops)), rank=F.lit(1))
+    history = Window.partitionBy("company", "shop_id").orderBy("month")
+    previous_rank = F.when(F.lag("month").over(history) == F.add_months("month", -1), F.lag("rank").over(history))
+    return ranked.select(
+        "company",
+        "month",
+        "shop_id",
+        from_cents("net_cents").alias("net_total"),
+        "rank",
+        F.col("rank_all").alias("ranked_shops"),
+        (previous_rank - F.col("rank")).alias("places_gained"),
+    )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import from_cents, sum_or_zero
-from tillbook.operators.lines import is_dated
-from tillbook.operators.registry import credit_to_companies
+from tillbook.operators.lines import ANOMALY_THRESHOLD, is_anomaly, is_dated, with_cents
+from tillbook.operators.registry import company_listings, credit_to_companies
 from tillbook.plans.joins import skew_join
 
 CENTS = ("cost_cents", "gross_cents", "net_cents")
@@ -183,3 +183,32 @@ def productivity_by_format(valid: DataFrame, shops: DataFrame) -> DataFrame:
             net_per("employees").alias("net_per_employee"),
         )
     )
+
+
+def reconciliation(sales: DataFrame, shops: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Per month of sale, the steps from the lines 'received' to the turnover 'reported'.
+
+    Each step has signed `lines` and `net_total`, and all steps before the last add up to it. A line is
+    taken out under the first step that applies to it. Undated lines have a null month.
+    """
+    usable, listings = ~F.col("anomalous") & F.col("month").isNotNull(), F.zeroifnull("listings")
+    times_counted = {
+        "received": F.lit(1),
+        "anomalies": F.when(F.col("anomalous"), -1),
+        "undated": F.when(~F.col("anomalous") & F.isnull("month"), -1),
+        "no_company": F.when(usable & (listings == 0), -1),
+        "repeated_in_registry": F.when(usable & (listings > 1), listings - 1),
+        "reported": F.when(usable, listings),
+    }
+    steps = F.array(*(F.struct(F.lit(step).alias("step"), n.alias("times")) for step, n in times_counted.items()))
+    by_shop = (
+        with_cents(sales)
+        .groupBy("shop_id", month_of("sale_date").alias("month"), is_anomaly(threshold).alias("anomalous"))
+        .agg(F.count("*").alias("lines"), sum_or_zero("net_cents").cast("decimal(20, 0)").alias("net_cents"))
+    )
+    return in_currency(
+        skew_join(by_shop, company_listings(shops).groupBy("shop_id").agg(*summed("listings")), ["shop_id"], "left")
+        .select("month", "lines", "net_cents", F.posexplode(steps).alias("index", "entry"))
+        .groupBy("month", (F.col("index") + 1).alias("position"), "entry.step")
+        .agg(*(sum_or_zero(F.col(name) * F.col("entry.times")).alias(name) for name in ("lines", "net_cents")))
+    )

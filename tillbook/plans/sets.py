@@ -58,8 +58,8 @@ class ShopSets:
     def _intersect_arrays(self, sized: DataFrame) -> DataFrame:
         # Through a generator, so that the filter does not intersect the arrays a second time.
         intersection = F.explode(F.array(F.size(F.array_intersect("members", "peer_members"))))
-        counted = _on_both_sides(sized, self.arrays, "members").select(*sized.columns, intersection.alias("intersection"))
-        return counted.where(F.col("intersection") > 0)
+        counted = _on_both_sides(sized, self.arrays, "members").withColumn("intersection", intersection)
+        return counted.where(F.col("intersection") > 0).select(*sized.columns, "intersection")
 
     def _intersect_rows(self, sized: DataFrame) -> DataFrame:
         """Look up each member of the smaller set in the larger, so a huge set costs its partners nothing."""

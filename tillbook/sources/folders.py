@@ -37,6 +37,11 @@ def name_within(spark: SparkSession, folder: str, uri: Column) -> Column:
     return name
 
 
+def received_at() -> Column:
+    """Within a scan: when the row's file was last written, in the session's time zone."""
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `is_empty` for every file in a folder and its subfolders. No file is opened.
 
@@ -54,7 +59,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], min_bytes: int = 0, **options: str) -> DataFrame:
-    """`uri`, `position` and `line` for the lines of all files of at least `min_bytes`.
+    """`uri`, `received_at`, `position` and `line` for the lines of all files of at least `min_bytes`.
 
     Large files are split over tasks. `position` orders the lines of a file. It depends only on how the
     listed files are cut into splits, so it is the same each time the returned DataFrame is evaluated.
@@ -63,6 +68,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], min_bytes: int = 0, **
     block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
     return text.where(F.col("_metadata.file_size") >= min_bytes).select(
         F.col("_metadata.file_path").alias("uri"),
+        received_at(),
         F.struct(block.alias("block"), row.alias("row")).alias("position"),
         without_carriage_return(F.col("value")).alias("line"),
     )

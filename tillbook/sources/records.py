@@ -52,3 +52,13 @@ def require_none_rejected(rejects: DataFrame) -> None:
     example = rejects.first()
     if example is not None:
         raise MalformedInputError(f"{example.file_name}: {example.reason}: {example.line!r}")
+
+
+def count_by_reason(rejects: DataFrame) -> DataFrame:
+    """Per `reason`, the number of `rejects` and of `files` with any, and the first of those files by name."""
+    return (
+        rejects.groupBy("reason", "file_name")
+        .count()
+        .groupBy("reason")
+        .agg(F.sum("count").alias("rejects"), F.count("*").alias("files"), F.min("file_name").alias("example_file"))
+    )

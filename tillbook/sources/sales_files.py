@@ -1,6 +1,6 @@
 """The shops' sales files, each read by its own header.
 
-Readers return *records*: `file_name`, `is_header`, `line`, `reason` and the columns of a sales line.
+Readers return *records*: `file_name`, `received_at`, `is_header`, `line`, `reason` and a sales line's columns.
 Every delivery has exactly one header record, and if that has a reason the file is rejected as a whole.
 """
 
@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook import files
 from tillbook.functions.csv_text import is_blank, split_fields
 from tillbook.plans.joins import skew_join
-from tillbook.schemas import SALES_LINE
-from tillbook.sources.folders import name_within, read_lines, without_carriage_return
+from tillbook.schemas import LOADED_LINE, SALES_LINE
+from tillbook.sources.folders import name_within, read_lines, received_at, without_carriage_return
 from tillbook.sources.records import parse_records
 
 # The names that the tills write in a file's header, for each column of a sales line.
@@ -40,7 +41,7 @@ def is_delivery(file_name: Column) -> Column:
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
-    """The records of the deliveries among rows of `file_name` and `content`."""
+    """The records of the deliveries among rows of `file_name`, `received_at` and `content`."""
     return _parse(_lines_of_whole_files(archive))
 
 
@@ -59,6 +60,7 @@ def folder_records(
         .where(F.col("_metadata.file_size") < split_from_bytes)
         .select(
             name_within(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
+            received_at(),
             F.col("value").alias("content"),
         )
     )
@@ -76,9 +78,9 @@ def empty_deliveries(listing: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines(records: DataFrame) -> DataFrame:
-    """The good records as sales lines, with the file each came from as `source_file`."""
-    return records.where(_is_good()).select(*SALES_LINE.names, F.col("file_name").alias("source_file"))
+def sales_lines(records: DataFrame, schema: StructType = LOADED_LINE) -> DataFrame:
+    """The good records as sales lines with their `source_file` and, if `schema` has it, `received_at`."""
+    return records.where(_is_good()).withColumnRenamed("file_name", "source_file").select(*schema.names)
 
 
 def audit_files(listing: DataFrame, records: DataFrame) -> DataFrame:
@@ -132,12 +134,12 @@ def _lines_of_whole_files(contents: DataFrame) -> DataFrame:
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     deliveries = (
         contents.where(is_delivery(F.col("file_name")))
-        .select("file_name", F.filter(F.split(text, "\n"), lambda line: ~is_blank(line)).alias("lines"))
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: ~is_blank(line)))
         .withColumn("header", without_carriage_return(F.get("lines", 0)))
     )
     return (
         _with_layout(deliveries)
-        .select("file_name", "width", "positions", F.posexplode_outer("lines").alias("at", "line"))
+        .select("file_name", "received_at", "width", "positions", F.posexplode_outer("lines").alias("at", "line"))
         .withColumns({"is_header": F.zeroifnull("at") == 0, "line": without_carriage_return(F.col("line"))})
         .drop("at")
     )
@@ -161,7 +163,7 @@ def _lines_of_split_files(lines: DataFrame, file_name: Column) -> DataFrame:
         skew_join(lines, _with_layout(headers), ["uri"])
         .withColumn("is_header", F.col("position") == F.col("header_position"))
         .where(F.col("is_header") | F.col("line").isNotNull())
-        .select("file_name", "width", "positions", "line", "is_header")
+        .select("file_name", "received_at", "width", "positions", "line", "is_header")
     )
 
 

@@ -13,8 +13,15 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
 
+def entry_name(table: str) -> str:
+    """The name of a table's file or folder within a tables folder."""
+    return f"{table}.parquet"
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    return nan_to_null(spark.read.schema(schema).parquet(files.join(tables_dir, f"{name}.parquet")))
+    rows = spark.read.schema(schema).parquet(files.literal(files.join(tables_dir, entry_name(name))))
+    # A partitioned table would bring its partition columns along, or move them to the end.
+    return nan_to_null(rows.select(*schema.names))
 
 
 def read_shops(spark: SparkSession, tables_dir: str) -> DataFrame:

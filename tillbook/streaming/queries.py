@@ -10,7 +10,7 @@ from tillbook.operators.turnover import summed
 from tillbook.plans.workspace import cached
 from tillbook.sinks.output import Output
 from tillbook.sinks.stored_table import StoredTable
-from tillbook.sources.tables import nan_to_null
+from tillbook.sources.tables import entry_name, nan_to_null
 
 # A backlog is worked off in batches of this many files, so a failure costs one batch and not all of it.
 FILES_PER_BATCH = 10_000
@@ -19,9 +19,9 @@ FILES_PER_BATCH = 10_000
 def stream_sales(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The sales lines as a stream of the Parquet files that are added to their table."""
     # As a pattern, the name matches the table whether that is a folder or a single file.
-    table = files.join(files.literal(tables_dir), "{shop_sales.parquet}")
+    table = files.join(files.literal(tables_dir), "{" + entry_name("shop_sales") + "}")
     reader = spark.readStream.schema(schemas.DELIVERED_LINE).option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(table))
+    return nan_to_null(reader.parquet(table).select(*schemas.DELIVERED_LINE.names))
 
 
 def append_to_table(rows: DataFrame, output: Output, name: str) -> DataStreamWriter:
@@ -50,7 +50,7 @@ def run_queries(output: Output, interval: str | None, **writers: DataStreamWrite
     running = []
     try:
         for name, writer in writers.items():
-            running.append(writer.option("checkpointLocation", output.path("progress", name)).trigger(**trigger).start())
+            running.append(writer.trigger(**trigger).start(checkpointLocation=output.path("progress", name)))
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
