@@ -7,11 +7,15 @@ from tillbook.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time shows up any step that wrongly depends on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving time shows up any step that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.driver.memory": "4g",
+        # On inputs this small, most of the time would go to per-query overhead that these settings avoid.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }

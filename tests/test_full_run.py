@@ -56,9 +56,13 @@ def write_source(folder: Path, registry: str = REGISTRY, sales: str = SALES) ->
     return str(folder)
 
 
+def parquet_files(folder: Path) -> list[Path]:
+    return sorted(filter(Path.is_file, folder.rglob("*.parquet")))
+
+
 def written(folder: Path) -> list[tuple]:
     """The rows of all files below a folder, in the order in which they lie there."""
-    parts = sorted(folder.rglob("*.parquet"))
+    parts = parquet_files(folder)
     return [tuple(row.values()) for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
 
 
@@ -175,7 +179,7 @@ def test_a_rerun_leaves_nothing_of_an_earlier_or_broken_run(spark, output, tmp_p
     summary = jobs.run_reports(spark, write_source(tmp_path / "source"), tmp_path / "out")
 
     def contents(root):
-        return {part.parent.relative_to(root): in_order(written(part.parent)) for part in root.rglob("*.parquet")}
+        return {part.parent.relative_to(root): in_order(written(part.parent)) for part in parquet_files(root)}
 
     assert contents(tmp_path / "out") == contents(output)
     assert (tmp_path / "out/notes.txt").exists()

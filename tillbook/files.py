@@ -27,10 +27,10 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.exists(hadoop_path)
+    return file_system.isDirectory(hadoop_path)
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:

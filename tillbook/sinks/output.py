@@ -106,7 +106,7 @@ class Output:
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         """A table with all its pieces; empty if nothing has been written yet."""
         path = self.path("tables", name)
-        paths = [files.literal(path)] if files.exists(self.spark, path) else []
+        paths = [files.literal(path)] if files.is_folder(self.spark, path) else []
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def stored_table(self, name: str, schema: StructType | str, partition: Column | None = None) -> StoredTable:

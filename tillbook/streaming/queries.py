@@ -18,8 +18,10 @@ FILES_PER_BATCH = 10_000
 
 def stream_sales(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The sales lines as a stream of the Parquet files that are added to their table."""
-    # As a pattern, the name matches the table whether that is a folder or a single file.
-    table = files.join(files.literal(tables_dir), "{" + entry_name("shop_sales") + "}")
+    name = entry_name("shop_sales")
+    # A stream can watch a folder or a pattern, so a table that is a single file is given as a pattern.
+    watched = name if files.is_folder(spark, files.join(tables_dir, name)) else "{" + name + "}"
+    table = files.join(files.literal(tables_dir), watched)
     reader = spark.readStream.schema(schemas.DELIVERED_LINE).option("maxFilesPerTrigger", files_per_batch)
     return nan_to_null(reader.parquet(table).select(*schemas.DELIVERED_LINE.names))
 
