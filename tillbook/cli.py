@@ -76,5 +76,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = output.write_table(job.__name__, job(spark, **arguments))
     except DataQualityError as problem:
         raise SystemExit(f"{job.__name__} stopped: {problem}") from problem
-    result.show()
+    result.show(truncate=40)
     print(f"Output is in {output.root}")

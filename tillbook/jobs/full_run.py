@@ -14,7 +14,7 @@ from tillbook.jobs.quality import report_repeated_ids
 from tillbook.operators import completeness, lines, network, promotions, rankings, registry, turnover
 from tillbook.operators.lines import ANOMALY_THRESHOLD
 from tillbook.operators.rankings import LIST_LENGTH
-from tillbook.plans.workspace import new_folder, run_together
+from tillbook.plans.workspace import materialize, new_folder, run_together
 from tillbook.session import tuned_for_small_files
 from tillbook.sinks import reports
 from tillbook.sinks.output import Output, Report
@@ -42,12 +42,14 @@ def run_reports(
     shops, sales, offers = ingest_source_folder(source_dir, output, strict)
     report_repeated_ids(shops, output, strict)
     valid = lines.valid_lines(sales, threshold)
+    # Three reports need no more than each shop's daily sums, which can stand in for its lines.
+    days = materialize(turnover.shop_days(valid))
     contents = [
         (reports.SALES_LINES, lambda: lines.line_report(sales, shops, threshold)),
         (reports.PROMO_COVERAGE, lambda: promotions.coverage(valid, shops, offers)),
-        (reports.COMPLETENESS, lambda: completeness.reported_by_day(valid, shops)),
-        (reports.TURNOVER, lambda: turnover.daily_turnover(valid, shops)),
-        (reports.RANKINGS, lambda: rankings.best_and_weakest(valid, shops, list_length)),
+        (reports.COMPLETENESS, lambda: completeness.reported_by_day(days, shops)),
+        (reports.TURNOVER, lambda: turnover.daily_turnover(days, shops)),
+        (reports.RANKINGS, lambda: rankings.best_and_weakest(days, shops, list_length)),
         (reports.REGISTRY, lambda: registry.clean_shops(shops)),
         (reports.EXPANSION, lambda: network.expansion_by_year(shops)),
         (reports.ACTIVE_SHOPS, lambda: registry.active_shops(shops)),
