@@ -94,9 +94,11 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Write rows as one Parquet file with the schema of the named table."""
+    """Write rows as one Parquet file with the schema of the named table. A stream never sees it half written."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, TABLES[table]), path)
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(_arrow(rows, TABLES[table]), draft)
+    draft.replace(path)
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:

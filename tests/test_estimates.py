@@ -3,7 +3,7 @@
 import itertools
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import fmean
 
@@ -153,6 +153,21 @@ def test_promotion_effects_recover_the_truth(spark, lift, displacement):
         assert row.incremental_net == pytest.approx(row.extra_net - row.displaced_net)
 
 
+def test_promotions_that_only_divert_purchases_add_nothing(spark):
+    """A fixed share of purchases goes to whatever is on promotion, however many products that is."""
+    rng = random.Random(6)
+    promotions = [running("North", first, first + rng.choice([1, 2, 3])) for first in rng.sample(range(80), 16)]
+    promotions = [offer | {"promo_ean": product} for product, offer in enumerate(promotions)]
+    lines = []
+    for shop_id, n in itertools.product(range(20), range(84)):
+        on_offer = [p["promo_ean"] for p in promotions if p["valid_from"] <= nth_day(n) <= p["valid_to"]]
+        bought = Counter(rng.choice(on_offer if on_offer and rng.random() < 0.1 else range(100)) for _ in range(60))
+        lines += [sale(shop_id, sale_date=nth_day(n), ean=str(ean), quantity=float(q)) for ean, q in bought.items()]
+    valid, shops = valid_lines(frame(spark, "shop_sales", lines)), frame(spark, "shops", map(shop, range(20)))
+    effects = incremental_effects(valid, shops, frame(spark, "promotions", promotions)).toPandas()
+    assert (effects.extra_net > 0).all() and abs(effects.incremental_net.sum()) < 0.2 * effects.extra_net.sum()
+
+
 def test_overlapping_promotions_share_one_effect(spark):
     effects, baselines = simulated_effects(spark, [running("North", 10, 19), running("North", 15, 24)], 1.0, 0.0)
     assert [(row.days, row.shared_days) for row in effects] == [(10, 5), (10, 5)]

@@ -1,6 +1,8 @@
 """Jobs that keep state give one result, however their input is batched and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -155,11 +157,25 @@ def test_a_silence_is_raised_closed_and_withdrawn(spark, tmp_path):
         ({1: start + ten_days}, []),
     ]
     for number, (arrivals, alerts) in enumerate(steps):
-        lines = [sale(shop_id, received_at=time) for shop_id, time in arrivals.items()]
+        lines = [sale(shop_id, received_at=heard) for shop_id, heard in arrivals.items()]
         write_rows(tmp_path / f"shop_sales.parquet/{number}.parquet", "shop_sales", lines)
         assert rows_of(streaming.stream_silent_shops(spark, str(tmp_path), tmp_path / "out")) == alerts
 
 
+def test_with_an_interval_a_stream_keeps_watching_until_it_is_stopped(spark, deliver, tmp_path):
+    tables = deliver(1)
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(streaming.stream_daily_turnover, spark, tables, tmp_path, interval="1 second")
+        while not (spark.streams.active or watching.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(3)
+            query.processAllAvailable()
+            query.stop()
+    assert_matches_definition(watching.result(), "stream_daily_turnover", tables)
+
+
 def test_streamed_files_equal_the_batch_load_despite_a_stop(spark, awkward_tables, tmp_path):
     archive, folder = read_sales_archive(spark, awkward_tables), str(tmp_path / "drop")
     unpack_files(archive.where("file_name < 'm'"), folder)

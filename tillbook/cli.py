@@ -67,6 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = build_session(f"tillbook {job.__name__}")
     output = Output.at(spark, arguments.pop("output_dir"))
     try:

@@ -102,7 +102,7 @@ def _day_levels(shops: DataFrame, day_cents: np.ndarray) -> np.ndarray:
 
 
 def _fixed_point(step: Callable[[np.ndarray], tuple[np.ndarray, float]], start: np.ndarray) -> np.ndarray:
-    """The point that `step` leaves unchanged. `step` also rates the point it is given; its own is no worse.
+    """The point that `step` leaves unchanged. It returns a next point, never a worse one, and a rating.
 
     Every step is a Spark job, so earlier steps are used to extrapolate (Anderson, 1965). A jump that makes
     the rating worse is taken back.
@@ -110,18 +110,19 @@ def _fixed_point(step: Callable[[np.ndarray], tuple[np.ndarray, float]], start:
     point, best = start, -np.inf
     results: list[np.ndarray] = []
     changes: list[np.ndarray] = []
-    for _ in range(_MAX_PASSES):
+    for passes in range(1, _MAX_PASSES + 1):
         result, rating = step(point)
         if results and point is not results[-1] and rating < best - _TOLERANCE:
             point = results[-1]
             results, changes = results[-1:], changes[-1:]
             continue
-        if np.abs(result - point).max() < _TOLERANCE:
+        # The bar drops slowly, since the rounding error of very long sums may lie above the tolerance.
+        if np.abs(result - point).max() < _TOLERANCE * passes:
             return result
         best = rating
         results = [*results[-_REMEMBERED_PASSES:], result]
         changes = [*changes[-_REMEMBERED_PASSES:], result - point]
         weights = np.linalg.lstsq(np.diff(changes, axis=0).T, changes[-1], rcond=None)[0]
         jump = -weights @ np.diff(results, axis=0)
-        point = result + jump / max(1.0, np.abs(jump).max())
+        point = result + jump / max(1.0, np.abs(jump).max()) if jump.any() else result
     raise RuntimeError(f"The day levels did not settle within {_MAX_PASSES} passes")

@@ -1,12 +1,12 @@
 """The extra sales and margin that each promotion caused.
 
-* *Baseline.* A company's sales of products that are never promoted, its control sales, show how busy a day
-  was: they carry the trend, the weekday and any shop that failed to report. A product's baseline is its
+* *Baseline.* The quantity that a company sells of products which are never promoted, its control sales, shows how
+  busy a day was: it carries the trend, the weekday and any shop that failed to report. A product's baseline is its
   usual ratio to control sales, learned on the days on which the company does not promote it.
 * *Overlap.* A day on which several promotions of a product run is shared equally among them.
-* *Displacement.* Control sales fall below their usual level when many promotions pull at once. One slope,
-  fitted over all shops net of their trend and weekdays, turns a promotion's pull into the share of other
-  products' sales that it took.
+* *Displacement.* Control sales fall below their usual level on days when promotions pull hard. One slope, fitted over
+  all shops net of their trend and weekdays, says how many other units each extra promoted unit replaces. It takes
+  hundreds of shops to pin that slope down; for a small network, trust the `extra_*` figures more.
 
 The lines are read once. The baselines come from a small panel of companies, promoted products and days.
 """
@@ -39,16 +39,16 @@ def incremental_effects(valid: DataFrame, shops: DataFrame, promotions: DataFram
     """
     periods = promotion_periods(promotions)
     by_shop = store(_sales_by_shop(valid, shops, periods), "promoted-sales")
-    days = materialize(_trading_days(by_shop))
-    totals = materialize(_against_baseline(_panel(by_shop, days, periods), periods))
-    effects = totals.withColumn("taken", _displacement_slope(by_shop, days, totals) * F.col("pull"))
+    promoted_days = store(_with_baselines(_panel(by_shop, periods)).where(F.col("running") > 0), "promoted-days")
+    pull = F.greatest(F.col("quantity") - F.col("baseline_quantity"), F.lit(0)) / F.col("control")
+    taken = F.when(F.isnotnull("baseline_quantity"), _displacement(by_shop, promoted_days) * pull)
+    # Without the promotion, control sales and so the baseline would have been higher by the share it took.
     baselines = {name: F.col(f"baseline_{name}") * (1 + F.col("taken")) for name in _MEASURES}
     money = {}
     for name in ("net", "margin"):
-        extra, displaced = F.col(name) - baselines[name], F.col("taken") * F.col(f"other_{name}")
-        money |= {f"extra_{name}": extra, f"displaced_{name}": displaced}
-        money[f"incremental_{name}"] = F.rint(extra) - F.rint(displaced)
-    return periods.join(effects, _PROMOTION, "left").select(
+        extra, displaced = F.rint(F.col(name) - baselines[name]), F.rint(F.col("taken") * F.col(f"other_{name}"))
+        money |= {f"extra_{name}": extra, f"displaced_{name}": displaced, f"incremental_{name}": extra - displaced}
+    return periods.join(_totals(promoted_days, periods).withColumn("taken", taken), _PROMOTION, "left").select(
         *_PROMOTION,
         F.zeroifnull("days").cast("int").alias("days"),
         F.zeroifnull("shared_days").cast("int").alias("shared_days"),
@@ -67,24 +67,16 @@ def _sales_by_shop(valid: DataFrame, shops: DataFrame, periods: DataFrame) -> Da
     return credit_to_companies(marked.groupBy("shop_id", "sale_date", "promo_ean").agg(*summed(*_MEASURES)), shops)
 
 
-def _trading_days(by_shop: DataFrame) -> DataFrame:
-    """Per company and day, its `control` sales and its net sales and margin from all products."""
-    return (
-        by_shop.groupBy(*_DAY)
-        .agg(_control(), F.sum("net").alias("day_net"), F.sum("margin").alias("day_margin"))
-        .where(F.col("control") > 0)
-    )
-
-
 def _control() -> Column:
-    return sum_or_zero(F.when(F.col("promo_ean").isNull(), F.col("net"))).alias("control")
+    return sum_or_zero(F.when(F.col("promo_ean").isNull(), F.col("quantity"))).alias("control")
 
 
-def _panel(by_shop: DataFrame, days: DataFrame, periods: DataFrame) -> DataFrame:
+def _panel(by_shop: DataFrame, periods: DataFrame) -> DataFrame:
     """Every trading day of every product that a company promotes, with the number of promotions `running`."""
-    sold = by_shop.groupBy(*_DAY, "promo_ean").agg(*summed(*_MEASURES))
+    sold = materialize(by_shop.groupBy(*_DAY, "promo_ean").agg(*summed(*_MEASURES)))
+    days = sold.groupBy(*_DAY).agg(_control(), F.sum("net").alias("day_net"), F.sum("margin").alias("day_margin"))
     return (
-        periods.join(days, "company")
+        periods.join(days.where(F.col("control") > 0), "company")
         .groupBy("promo_ean", *days.columns)
         .agg(F.count_if(in_period()).alias("running"))
         .join(sold, [*_DAY, "promo_ean"], "left")
@@ -92,11 +84,7 @@ def _panel(by_shop: DataFrame, days: DataFrame, periods: DataFrame) -> DataFrame
     )
 
 
-def _against_baseline(panel: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each promotion's share of actual and baseline sales, and its `pull`.
-
-    The pull is the extra quantity, valued at the usual price, as a fraction of control sales.
-    """
+def _with_baselines(panel: DataFrame) -> DataFrame:
     company, network = Window.partitionBy("promo_ean", "company"), Window.partitionBy("promo_ean")
 
     def unpromoted(name: str) -> Column:
@@ -107,50 +95,73 @@ def _against_baseline(panel: DataFrame, periods: DataFrame) -> DataFrame:
         network_ratio = F.try_divide(unpromoted(name).over(network), unpromoted("control").over(network))
         return (unpromoted(name).over(company) + prior * network_ratio) / (unpromoted("control").over(company) + prior)
 
-    baselines = {f"baseline_{name}": usual_ratio(name) * F.col("control") for name in _MEASURES}
-    usual_price = F.coalesce(F.try_divide("baseline_net", "baseline_quantity"), F.try_divide("net", "quantity"))
-    extra_quantity = F.col("quantity") - F.col("baseline_quantity")
-    extra_value = F.when(extra_quantity <= 0, 0).otherwise(extra_quantity * usual_price)
+    return panel.withColumns({f"baseline_{name}": usual_ratio(name) * F.col("control") for name in _MEASURES})
+
+
+def _totals(promoted_days: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each promotion's share of actual and baseline sales, and what else its company sold meanwhile."""
+    shared = [*_MEASURES, *(f"baseline_{name}" for name in _MEASURES)]
     return (
-        panel.withColumns(baselines)
-        .join(periods, _PRODUCT)
+        promoted_days.join(periods, _PRODUCT)
         .where(in_period())
         .groupBy(*_PROMOTION)
         .agg(
             F.count("*").alias("days"),
             F.count_if(F.col("running") > 1).alias("shared_days"),
-            F.sum("control").alias("period_control"),
-            *(F.sum(F.col(name) / F.col("running")).alias(name) for name in [*_MEASURES, *baselines]),
+            F.sum("control").alias("control"),
+            *(F.sum(F.col(name) / F.col("running")).alias(name) for name in shared),
             *(F.sum(F.col(f"day_{name}") - F.col(name)).alias(f"other_{name}") for name in ("net", "margin")),
         )
-        .withColumn("pull", extra_value / F.col("period_control"))
     )
 
 
-def _displacement_slope(by_shop: DataFrame, days: DataFrame, totals: DataFrame) -> Column:
-    """Scalar subquery: the fraction by which control sales fall per unit of pull; 0 if they do not fall.
+def _pull_on_each_shop(by_shop: DataFrame, promoted_days: DataFrame) -> DataFrame:
+    """Each shop-day's `control` sales, its `extra` promoted units, and the `pull`: extra units per control unit.
 
-    Each shop is compared only with itself, so shops that start or stop reporting do not bend the slope.
+    The pull is measured at the company's other shops, so that a shop's own luck is not taken for displacement.
     """
-    pressures = (
-        days.join(totals.select(*_PROMOTION, "pull"), "company")
+    usual_ratio = F.zeroifnull(F.col("baseline_quantity") / F.col("control"))
+    running = promoted_days.select(*_DAY, "promo_ean", usual_ratio.alias("usual_ratio"))
+    shop_days = materialize(
+        skew_join(by_shop, running, [*_DAY, "promo_ean"], "left")
+        .groupBy(*_DAY, "shop_id")
+        .agg(_control(), sum_or_zero(F.when(F.isnotnull("usual_ratio"), F.col("quantity"))).alias("promoted"))
+    )
+    company_days = (
+        shop_days.unionByName(running, allowMissingColumns=True)
         .groupBy(*_DAY)
-        .agg(sum_or_zero(F.when(in_period(), F.col("pull"))).alias("pressure"))
+        .agg(F.struct(*summed("control", "promoted", "usual_ratio")).alias("all"))
     )
+    elsewhere = F.try_divide(F.col("all.promoted") - F.col("promoted"), F.col("all.control") - F.col("control"))
+    extra = F.col("promoted") - F.col("all.usual_ratio") * F.col("control")
+    return skew_join(shop_days, company_days, _DAY).select(
+        *_DAY, "shop_id", "control", extra.alias("extra"), (elsewhere - F.col("all.usual_ratio")).alias("pull")
+    )
+
+
+def _displacement(by_shop: DataFrame, promoted_days: DataFrame) -> Column:
+    """Scalar subquery: the units of other products, from 0 to 1, that an extra promoted unit replaces.
+
+    It is the fall in a shop's control sales over the rise in its extra sales, each as far as it goes with the pull
+    elsewhere (an instrumental-variable estimate). A shop is compared only with its own surrounding week, so shops
+    that start or stop reporting do not bend the slope.
+    """
+    shop = Window.partitionBy("company", "shop_id")
     same_weekday = Window.partitionBy("company", "shop_id", F.weekday("sale_date"))
-    week_around = Window.partitionBy("company", "shop_id").orderBy(F.unix_date("sale_date")).rangeBetween(-3, 3)
-    pressure, busyness, usual = F.col("pressure"), F.col("busyness"), F.col("usual")
-    # The small constant keeps the slope at 0 when the pressure never varies.
-    slope = F.sum(usual * pressure * busyness) / F.sum(usual * (pressure**2 + 1e-8))
+    day = F.unix_date("sale_date")
+    week_around = shop.orderBy(day).rangeBetween(-3, 3)
+    pull, control, usual = F.col("pull"), F.col("control"), F.col("usual")
+    slope = F.try_divide(F.sum(pull * (F.col("expected") - control)), F.sum(pull * F.col("extra")))
     return (
-        skew_join(by_shop.groupBy(*_DAY, "shop_id").agg(_control()), pressures, _DAY)
-        .repartition("company", "shop_id")
-        .withColumn("usual", F.avg("control").over(same_weekday))
-        .where(usual > 0)
-        .withColumn("busyness", F.col("control") / usual)
-        .withColumn("busyness", F.try_divide(busyness, F.avg(busyness).over(week_around)) - 1)
-        .withColumn("pressure", pressure - F.avg(pressure).over(week_around))
-        .withColumn("pressure", pressure - F.avg(pressure).over(same_weekday))
-        .agg(F.greatest(-slope, F.lit(0.0)))
+        _pull_on_each_shop(by_shop, promoted_days)
+        .where(pull.isNotNull())
+        .withColumn("has_week_around", day.between(F.min(day).over(shop) + 3, F.max(day).over(shop) - 3))
+        .withColumn("usual", F.avg(control).over(same_weekday))
+        .withColumn("expected", usual * F.avg(F.try_divide(control, usual)).over(week_around))
+        .withColumn("extra", F.col("extra") - usual * F.avg(F.try_divide("extra", usual)).over(week_around))
+        .withColumn("pull", pull - F.avg(pull).over(week_around))
+        .where("has_week_around")
+        .withColumn("pull", pull - F.avg(pull).over(same_weekday))
+        .agg(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)))
         .scalar()
     )

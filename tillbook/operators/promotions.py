@@ -33,6 +33,10 @@ def _offers(promotions: DataFrame) -> DataFrame:
     return promotions.select(*_OFFER).dropna().distinct()
 
 
+def _running_offers(promotions: DataFrame) -> DataFrame:
+    return _offers(promotions).where(F.col("valid_from") <= F.col("valid_to"))
+
+
 def _promoted(valid: DataFrame, promotions: DataFrame) -> DataFrame:
     """The lines of products that any company promotes, with the barcode's value as `promo_ean`."""
     promoted = promotions.select("promo_ean").distinct()
@@ -147,7 +151,7 @@ def prices_in_force(promotions: DataFrame) -> DataFrame:
     Each period has the number of distinct shelf `prices` in force, the lowest and the highest. The cuts
     lie where a promotion starts or ends, so an open-ended promotion costs no more than a short one.
     """
-    offers = _offers(promotions).where(F.col("valid_from") <= F.col("valid_to"))
+    offers = _running_offers(promotions)
     edges = F.array("valid_from", F.date_add("valid_to", 1))
     cuts = offers.select(*_PRODUCT, F.explode(edges).alias("day")).distinct()
     until = F.date_sub(F.lead("day").over(Window.partitionBy(*_PRODUCT).orderBy("day")), 1)
@@ -249,14 +253,17 @@ def overruns(valid: DataFrame, shops: DataFrame, promotions: DataFrame, watch_da
 
     Days on which the company runs another promotion of the product do not count.
     """
+    days_after = (
+        _running_offers(promotions)
+        .withColumn("days_over", F.explode(F.sequence(F.lit(1), F.lit(watch_days))))
+        .withColumn("sale_date", F.date_add("valid_to", F.col("days_over")))
+    )
+    day = [*_PRODUCT, "sale_date"]
+    promoted_again = days_after.select(*day).join(_running_offers(promotions), _PRODUCT).where(in_period())
     prices = _prices_charged(valid.where(is_priced_sale()), shops, promotions)
-    in_force = prices_in_force(promotions).alias("in_force")
-    same_product = [F.col(f"prices.{name}") == F.col(f"in_force.{name}") for name in _PRODUCT]
-    unpromoted = prices.alias("prices").join(in_force, [*same_product, in_period()], "left_anti")
-    days_over = F.datediff("sale_date", "valid_to")
     return (
-        skew_join(unpromoted, _offers(promotions).where(F.col("valid_from") <= F.col("valid_to")), _PRODUCT)
-        .where(days_over.between(1, watch_days) & (round_half_even("unit_gross") == round_half_even("shelf_gross")))
+        skew_join(prices, days_after.join(promoted_again, day, "left_anti"), day)
+        .where(round_half_even("unit_gross") == round_half_even("shelf_gross"))
         .groupBy(*_OFFER, "shop_id")
-        .agg(F.sum("lines").alias("lines"), F.max(days_over).alias("days_over"))
+        .agg(F.sum("lines").alias("lines"), F.max("days_over").alias("days_over"))
     )

@@ -1,7 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,21 +28,26 @@ def build_session(
 
 
 @contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """Within a block, suit the session to a file per shop. Whatever the cluster has set is left alone.
-
-    Spark sizes tasks by bytes, so it would let one task write thousands of small files, and it starts a
-    task for every path that it lists.
-    """
-    wanted = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
-    ours = [key for key in wanted if spark.conf.get(key, None) is None]
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, use `settings` in place of Spark's defaults. Whatever the cluster has set is left alone."""
+    ours = [key for key in settings if spark.conf.get(key, None) is None]
     for key in ours:
-        spark.conf.set(key, wanted[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key in ours:
             spark.conf.unset(key)
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, suit the session to a file per shop.
+
+    Spark sizes tasks by bytes, so it would let one task write thousands of small files, and it starts a
+    task for every path that it lists.
+    """
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return with_defaults(spark, settings)

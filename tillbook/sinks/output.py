@@ -1,7 +1,7 @@
 """The output folder of a job: reports laid out by who may read them, and plain tables.
 
     headquarters/<report>/
-    companies/<report>/for_company=<name>/[section=<section>/]
+    companies/<report>/for_company=<name>/[for_shop=<id>/][section=<section>/]
     shops/<report>/for_company=<name>/for_shop=<id>/[section=<section>/]
     tables/<table>/
     quarantine/<input>/
@@ -9,6 +9,7 @@
 A write replaces the one report or table as a whole, so a rerun leaves nothing of an earlier or broken run.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
@@ -22,6 +23,8 @@ from tillbook.plans.workspace import new_folder
 from tillbook.session import tuned_for_small_files
 from tillbook.sinks.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 # Letters of the Polish alphabet that are not ASCII, and what stands for them in folder names.
 _ACCENTED, _UNACCENTED = "ąćęłńóśźżĄĆĘŁŃÓŚŹŻ", "acelnoszzACELNOSZZ"
 
@@ -147,6 +150,7 @@ class Output:
 
     def _write_parquet(self, path: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(path)
+        log.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(files.literal(path))
 
     def _write_copy(self, report: Report, audience: Audience, rows: DataFrame) -> None:
@@ -167,5 +171,7 @@ class Output:
             .options(partitionOverwriteMode="static", **_FORMAT_OPTIONS[self.file_format])
             .partitionBy(*folders)
         )
+        path = self.path(audience.folder, report.name)
         with tuned_for_small_files(self.spark):
-            writer.save(self.path(audience.folder, report.name))
+            writer.save(path)
+        log.info("Wrote %s", path)

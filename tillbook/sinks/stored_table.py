@@ -7,6 +7,7 @@ update again. One job at a time may write a table.
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
@@ -17,6 +18,12 @@ from pyspark.sql.types import StructType
 
 from tillbook import files
 
+log = logging.getLogger(__name__)
+
+
+def _update_name(commit: str) -> str:
+    return commit.partition("_")[2].removesuffix(".json")
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -29,7 +36,7 @@ class StoredTable:
 
     def updates(self) -> list[str]:
         """The names of the finished updates, oldest first."""
-        return [commit.partition("_")[2].removesuffix(".json") for commit in self._commits()]
+        return [_update_name(commit) for commit in self._commits()]
 
     def read(self) -> DataFrame:
         """The rows as of the last finished update."""
@@ -53,9 +60,10 @@ class StoredTable:
         to repeat an update that adds to stored figures. `changes` is read twice, so pass it materialized
         unless it is cheap.
         """
-        if name in self.updates():
-            return
         commits = self._commits()
+        if name in map(_update_name, commits):
+            log.info("Skipping %s, which %s already has", name, self.path)
+            return
         folders = self._folders(commits)
         touched = {row[0] for row in changes.select(self._partition_name()).distinct().collect()}
         stored = self._read([folder for part, folder in folders.items() if part in touched])
@@ -83,6 +91,7 @@ class StoredTable:
     def _commit(self, number: int, name: str, folders: dict[str, str]) -> None:
         text = json.dumps(folders, indent=1, sort_keys=True)
         files.create_text(self.spark, files.join(self.path, "commits"), f"{number:09d}_{name}.json", text)
+        log.info("Committed %s to %s", name, self.path)
 
     def _read(self, folders: list[str]) -> DataFrame:
         paths = [files.literal(files.join(self.path, folder)) for folder in folders]

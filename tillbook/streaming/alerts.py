@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import lines, promotions
 from tillbook.operators.lines import ANOMALY_THRESHOLD
 from tillbook.plans.workspace import cached, store
+from tillbook.session import with_defaults
 from tillbook.sinks.output import Output
 from tillbook.sources.tables import read_promotions, read_shops
 from tillbook.streaming.queries import FILES_PER_BATCH, append_to_table, run_queries, stream_sales
@@ -91,5 +92,8 @@ def stream_silent_shops(
         with cached(all_spells):
             alerts.replace(silences(all_spells, silence_hours))
 
-    run_queries(output, interval, silent_shops=spells.writeStream.foreachBatch(refresh_alerts).outputMode("complete"))
+    writer = spells.writeStream.foreachBatch(refresh_alerts).outputMode("complete")
+    # Each task merges its own arrivals into sessions first, so a busy shop's do not all meet in one task.
+    with with_defaults(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
+        run_queries(output, interval, silent_shops=writer)
     return alerts.read()

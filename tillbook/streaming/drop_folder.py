@@ -21,7 +21,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 
 def watch_sales_folder(
     spark: SparkSession,
-    source_dir: str,
+    drop_dir: str,
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -37,10 +37,10 @@ def watch_sales_folder(
     def load(arrivals: DataFrame, batch_id: int) -> None:
         paths = [unquote(row.uri) for row in arrivals.collect()]
         if paths:
-            with cached(sales_files.folder_records(spark, source_dir, only=paths)) as records:
+            with cached(sales_files.folder_records(spark, drop_dir, only=paths)) as records:
                 output.quarantine(f"streamed_lines/batch={batch_id}", rejected(records))
                 output.write_table(f"streamed_lines/batch={batch_id}", sales_files.sales_lines(records))
-        output.quarantine("streamed_lines/batch=empty", sales_files.empty_deliveries(list_files(spark, source_dir)))
+        output.quarantine("streamed_lines/batch=empty", sales_files.empty_deliveries(list_files(spark, drop_dir)))
 
     new_files = (
         spark.readStream.format("binaryFile")
@@ -48,7 +48,7 @@ def watch_sales_folder(
         # A late file may keep its old modification time; by default Spark would ignore it after a week.
         .options(pathGlobFilter="*.csv", recursiveFileLookup=True, maxFileAge="36500d")
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(files.literal(source_dir))
+        .load(files.literal(drop_dir))
         .select(F.col("_metadata.file_path").alias("uri"))
     )
     with tuned_for_small_files(spark):
