@@ -6,7 +6,7 @@ All names, lines and corrupted CSV text here are made up for the tests.
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support import day
+from tests.support import day, sale
 
 COMPANIES = ["North", "North", "North", "NORTH", "North ", "Śląsk/Zachód", "", "\N{GRINNING FACE}", "～", None]
 FORMATS = ["Mini", "Mini", "Market", "", None]
@@ -30,7 +30,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     return {
         "shops": _repeat_some(rng, [_shop(rng, shop_id) for shop_id in [*range(1, 31), 2, 3, 3, None, None]]),
         "shop_updates": _repeat_some(rng, [_edit(rng, change_id) for change_id in range(150)]),
-        "shop_sales": _with_copied_files(_repeat_some(rng, [_sale(rng, 75) for _ in range(4000)])),
+        "shop_sales": _with_copied_files(_repeat_some(rng, [_sale(rng, 75) for _ in range(4000)])) + _extremes(),
         "resent_sales": _repeat_some(rng, [_sale(rng, 8) for _ in range(400)]),
         "promotions": _repeat_some(rng, [_promotion(rng) for _ in range(80)]),
         "sales_files": _sales_files(rng),
@@ -39,6 +39,16 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def _extremes():
+    """Lines from reset or broken till clocks, odd shop ids, and a barcode scanned as the quantity."""
+    return [
+        sale(1, sale_date=date(1899, 12, 30), received_at=datetime(1970, 1, 1)),
+        sale(-(2**63), sale_date=date(9999, 12, 31), quantity=1e-300),
+        sale(2**63 - 1, unit_gross=-5.0, unit_cost=-0.0, received_at=datetime(2024, 3, 31, 2, 30)),
+        sale(4, sale_date=date(2030, 1, 1), quantity=5901234123457.0, unit_gross=99999.99, unit_net=81300.0),
+    ]
+
+
 def _repeat_some(rng, rows):
     return rng.sample(rows + rng.sample(rows, len(rows) // 10), len(rows) + len(rows) // 10)
 

@@ -29,6 +29,11 @@ def to_cents(amount: Column | str) -> Column:
     return F.rint(_column(amount) * 100).cast("long")
 
 
+def to_wide_cents(amount: Column | str) -> Column:
+    """`to_cents` as a 38-digit decimal: slower, but safe for anomalies, which have no upper limit."""
+    return F.rint(_column(amount) * 100).cast("decimal(38, 0)")
+
+
 def from_cents(cents: Column | str) -> Column:
     """Cents as an amount in currency units."""
     return _column(cents).cast("double") / 100

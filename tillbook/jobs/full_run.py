@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import files
-from tillbook.functions.money import from_cents, to_cents
+from tillbook.functions.money import from_cents, to_wide_cents
 from tillbook.jobs.completeness import publish_completeness
 from tillbook.jobs.ingest import PROMOTIONS_FOLDER, REGISTRY_FOLDER, SALES_FOLDER, ingest_source_folder
 from tillbook.jobs.quality import report_repeated_ids
@@ -96,5 +96,5 @@ def _publish(output: Output, report: Report, build: Callable[[], DataFrame]) ->
         F.lit(f"report_{report.name}").alias("report"),
         F.count("*").alias("row_count"),
         F.count_distinct("company").alias("companies"),
-        from_cents(F.sum(to_cents(net_total))).alias("net_total"),
+        from_cents(F.sum(to_wide_cents(net_total))).alias("net_total"),
     )

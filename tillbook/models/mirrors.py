@@ -6,7 +6,7 @@
    such a pair of lines in common are compared, which extends prefix filtering (Chaudhuri et al., 2006).
 3. Groups are the connected components of the linked cliques.
 
-Hashing only proposes what to compare. Every link follows from counted overlaps, and none can be missed.
+Min-hashes only propose what to compare. Every link follows from counted overlaps, and none can be missed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +19,12 @@ from tillbook.plans.workspace import materialize, store
 
 FEED_COLUMNS = ["sale_date", "ean", "quantity", "unit_gross"]
 
+# Min-hash bands that propose a clique's centre. A feed that is 90% alike is proposed 99.9% of the time.
 _BANDS = 4
 _HASHES_PER_BAND = 2
+# A feed is hashed into parts of this many lines on average, or up to twice as many.
 _LINES_PER_PART = 4
+# Lines that are about equally common are split by hash into this many steps, to cut a feed more finely.
 _STEPS_PER_DOUBLING = 16
 
 

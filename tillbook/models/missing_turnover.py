@@ -102,10 +102,10 @@ def _day_levels(shops: DataFrame, day_cents: np.ndarray) -> np.ndarray:
 
 
 def _fixed_point(step: Callable[[np.ndarray], tuple[np.ndarray, float]], start: np.ndarray) -> np.ndarray:
-    """The point that `step` leaves unchanged. It returns a next point, never a worse one, and a rating.
+    """The point that `step` leaves unchanged.
 
-    Every step is a Spark job, so earlier steps are used to extrapolate (Anderson, 1965). A jump that makes
-    the rating worse is taken back.
+    `step` returns a next point that is no worse, and the rating of the point it was given. Every step is a Spark
+    job, so earlier steps are used to extrapolate (Anderson, 1965). A jump that lowers the rating is taken back.
     """
     point, best = start, -np.inf
     results: list[np.ndarray] = []

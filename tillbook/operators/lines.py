@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.barcodes import barcode_key
-from tillbook.functions.money import from_cents, margin_percent, round_half_even, to_cents
+from tillbook.functions.money import from_cents, margin_percent, round_half_even, to_cents, to_wide_cents
 from tillbook.operators.registry import attach_company
 from tillbook.schemas import SALES_LINE
 
@@ -12,13 +12,14 @@ from tillbook.schemas import SALES_LINE
 ANOMALY_THRESHOLD = 10_000.0
 
 
-def _total(price: str) -> Column:
+def line_total(price: str) -> Column:
+    """A line's unrounded total at its 'cost', 'gross' or 'net' price."""
     return F.col(f"unit_{price}") * F.col("quantity")
 
 
 def gross_total() -> Column:
     """A line's total with VAT, rounded to cents."""
-    return round_half_even(_total("gross"))
+    return round_half_even(line_total("gross"))
 
 
 def is_anomaly(threshold: float = ANOMALY_THRESHOLD) -> Column:
@@ -41,14 +42,10 @@ def anomalies(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFra
     return sales.where(is_anomaly(threshold)).withColumn("gross_total", gross_total())
 
 
-def with_cents(sales: DataFrame) -> DataFrame:
-    """Add each line's totals as `cost_cents`, `gross_cents` and `net_cents`."""
-    return sales.withColumns({f"{price}_cents": to_cents(_total(price)) for price in ("cost", "gross", "net")})
-
-
 def valid_lines(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """The lines that are not anomalies, `with_cents`."""
-    return with_cents(sales.where(~is_anomaly(threshold)))
+    """The lines that are not anomalies, with their totals as `cost_cents`, `gross_cents` and `net_cents`."""
+    totals = {f"{price}_cents": to_cents(line_total(price)) for price in ("cost", "gross", "net")}
+    return sales.where(~is_anomaly(threshold)).withColumns(totals)
 
 
 def with_barcode_key(lines: DataFrame, name: str = "product") -> DataFrame:
@@ -68,8 +65,8 @@ def with_product(lines: DataFrame, name: str = "product") -> DataFrame:
 def with_line_totals(sales: DataFrame) -> DataFrame:
     """Add the three totals and the margin, then round every amount, quantity and rate to two decimals."""
     amounts = {name: F.col(name) for name in ("quantity", "vat_rate", "unit_cost", "unit_gross", "unit_net")}
-    amounts |= {f"{price}_total": _total(price) for price in ("cost", "net", "gross")}
-    amounts["margin_pct"] = margin_percent(_total("gross"), _total("cost"))
+    amounts |= {f"{price}_total": line_total(price) for price in ("cost", "net", "gross")}
+    amounts["margin_pct"] = margin_percent(line_total("gross"), line_total("cost"))
     return sales.withColumns({name: round_half_even(amount) for name, amount in amounts.items()})
 
 
@@ -88,8 +85,7 @@ def anomalies_by_shop(sales: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     days = sales.groupBy("shop_id", "sale_date").agg(
         F.count("*").alias("lines"),
         F.count(excluded).alias("anomalies"),
-        # Anomalies have no upper limit, so their cents get more digits than a long has.
-        F.sum(F.rint(excluded * 100).cast("decimal(38, 0)")).alias("gross_cents"),
+        F.sum(to_wide_cents(excluded)).alias("gross_cents"),
         F.max(excluded).alias("largest_gross"),
     )
     return (

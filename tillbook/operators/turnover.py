@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import from_cents, sum_or_zero
-from tillbook.operators.lines import ANOMALY_THRESHOLD, is_anomaly, is_dated, with_cents
+from tillbook.functions.money import from_cents, sum_or_zero, to_cents, to_wide_cents
+from tillbook.operators.lines import ANOMALY_THRESHOLD, is_anomaly, is_dated, line_total
 from tillbook.operators.registry import company_listings, credit_to_companies
 from tillbook.plans.joins import skew_join
 
@@ -201,10 +201,10 @@ def reconciliation(sales: DataFrame, shops: DataFrame, threshold: float = ANOMAL
         "reported": F.when(usable, listings),
     }
     steps = F.array(*(F.struct(F.lit(step).alias("step"), n.alias("times")) for step, n in times_counted.items()))
-    by_shop = (
-        with_cents(sales)
-        .groupBy("shop_id", month_of("sale_date").alias("month"), is_anomaly(threshold).alias("anomalous"))
-        .agg(F.count("*").alias("lines"), sum_or_zero("net_cents").cast("decimal(20, 0)").alias("net_cents"))
+    anomalous, net = is_anomaly(threshold), line_total("net")
+    cents = sum_or_zero(to_cents(F.when(~anomalous, net))) + sum_or_zero(to_wide_cents(F.when(anomalous, net)))
+    by_shop = sales.groupBy("shop_id", month_of("sale_date").alias("month"), anomalous.alias("anomalous")).agg(
+        F.count("*").alias("lines"), cents.alias("net_cents")
     )
     return in_currency(
         skew_join(by_shop, company_listings(shops).groupBy("shop_id").agg(*summed("listings")), ["shop_id"], "left")
