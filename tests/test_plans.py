@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.support import TABLE_JOBS, day, rows_of, sample_tables
 from tillbook import jobs
 from tillbook.jobs.inputs import read_valid
@@ -15,6 +16,7 @@ from tillbook.plans import workspace
 from tillbook.plans.joins import skew_join
 from tillbook.plans.windows import SlicedWindow, top_k
 from tillbook.sinks.output import Audience, Output, Report
+from tillbook.sources import exports, sales_files
 
 # Makes a few megabytes behave as terabytes would: nothing can be broadcast, and partitions count as large.
 AS_IF_LARGE = {
@@ -71,6 +73,18 @@ def test_a_hot_shops_folder_is_written_by_many_tasks(spark, skewed, tmp_path):
     assert len(list(tmp_path.glob("shops/lines/*/for_shop=0/*.parquet"))) >= 8
 
 
+@pytest.mark.parametrize("broadcast_limit", ["64k", "-1"])
+def test_one_large_csv_file_is_parsed_by_many_tasks(spark, configure, tmp_path, broadcast_limit):
+    lines = (f"1,{number},1,23,3,6.15,5,2024-01-02" for number in range(60_000))
+    (tmp_path / "large.csv").write_text("\n".join([awkward.HEADER, *lines]))
+    configure(AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    configure({"spark.sql.files.maxPartitionBytes": "128k"})
+    as_sales = sales_files.folder_records(spark, str(tmp_path), split_from_bytes=1000)
+    for records in (as_sales, exports.folder_body(spark, str(tmp_path))):
+        with workspace.cached(records):
+            assert largest_share(records.withColumn("value", F.lit(1))) < 0.2
+
+
 def test_a_sliced_window_equals_a_plain_one(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
     rows = spark.range(400).withColumns({"group": F.least(F.col("id") % 9, F.lit(3)), "value": F.hash("id") % 5})

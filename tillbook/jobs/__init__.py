@@ -75,6 +75,7 @@ from tillbook.jobs.quality import (
     duplicate_deliveries,
     price_outliers,
     registry_audit,
+    sales_anomalies,
     sales_outside_membership,
     sales_quality_profile,
     turnover_outliers,
@@ -166,6 +167,7 @@ __all__ = [
     "rolling_turnover",
     "run_all_reports",
     "run_reports",
+    "sales_anomalies",
     "sales_file_audit",
     "sales_outside_membership",
     "sales_quality_profile",

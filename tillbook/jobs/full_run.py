@@ -58,7 +58,7 @@ def run_reports(
     ]
     with tuned_for_small_files(spark):
         figures = run_together(spark, *(partial(_publish, output, report, build) for report, build in contents))
-    return output.write_table("run_summary", reduce(DataFrame.unionByName, figures).repartition(1))
+    return output.write_table("run_summary", reduce(DataFrame.unionByName, figures).hint("rebalance"))
 
 
 def run_all_reports(

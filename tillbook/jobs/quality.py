@@ -25,6 +25,12 @@ def registry_audit(
     return issues
 
 
+def sales_anomalies(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Every anomalous line with its company and the file that brought it, so that it can be sent back."""
+    anomalies = lines.anomalies(read_sales(spark, tables_dir), threshold)
+    return registry.attach_company(anomalies, read_shops(spark, tables_dir))
+
+
 def anomaly_summary(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Which shops send anomalous lines, how much is excluded, and how many days are lost to them."""
     return lines.anomalies_by_shop(read_sales(spark, tables_dir), threshold)

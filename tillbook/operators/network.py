@@ -64,6 +64,7 @@ def active_counts(shops: DataFrame) -> DataFrame:
 def format_counts(shops: DataFrame) -> DataFrame:
     """Active `shops` per company and format, with a zero for every format that a company lacks."""
     clean = clean_shops(shops)
+    # A company's map has one entry per format, of which the network has a handful.
     by_company = (
         clean.groupBy("company", "shop_format")
         .agg(F.count_if(is_active()).alias("shops"))

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.csv_text import is_blank
 from tillbook.plans.joins import skew_join
+from tillbook.plans.workspace import store
 from tillbook.sources.folders import name_within, read_lines
 from tillbook.sources.records import parse_records
 
@@ -20,8 +21,9 @@ def folder_body(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.min(F.struct("block", "row")).alias("header_position"))
         .withColumn("file_name", name_within(spark, folder, F.col("uri")))
     )
-    body = skew_join(lines, headers, ["uri"]).where(F.col("position") != F.col("header_position"))
-    return body.select("file_name", "line")
+    # Stored, so that Spark sees how few they are and leaves the lines in the tasks that read them.
+    located = skew_join(lines, store(headers, "file-headers"), ["uri"])
+    return located.where(F.col("position") != F.col("header_position")).select("file_name", "line")
 
 
 def archived_body(archive: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillbook import files
 from tillbook.functions.csv_text import is_blank, split_fields
 from tillbook.plans.joins import skew_join
+from tillbook.plans.workspace import store
 from tillbook.schemas import LOADED_LINE, SALES_LINE
 from tillbook.sources.folders import name_within, read_lines, received_at, without_carriage_return
 from tillbook.sources.records import parse_records
@@ -64,11 +65,11 @@ def folder_records(
             F.col("value").alias("content"),
         )
     )
-    large_files = _lines_of_split_files(
-        read_lines(spark, paths, min_bytes=split_from_bytes, **options),
-        file_name=name_within(spark, folder, F.col("uri")),
-    )
-    return _parse(_lines_of_whole_files(small_files).unionByName(large_files))
+    lines = _lines_of_whole_files(small_files)
+    large_files = read_lines(spark, paths, min_bytes=split_from_bytes, **options)
+    if not large_files.isEmpty():
+        lines = lines.unionByName(_lines_of_split_files(large_files, name_within(spark, folder, F.col("uri"))))
+    return _parse(lines)
 
 
 def empty_deliveries(listing: DataFrame) -> DataFrame:
@@ -159,8 +160,9 @@ def _lines_of_split_files(lines: DataFrame, file_name: Column) -> DataFrame:
         .select("uri", file_name.alias("file_name"), "first.header_position", "first.header")
         .where(is_delivery(F.col("file_name")))
     )
+    # Stored, so that Spark sees how few they are and leaves the lines in the tasks that read them.
     return (
-        skew_join(lines, _with_layout(headers), ["uri"])
+        skew_join(lines, store(_with_layout(headers), "file-layouts"), ["uri"])
         .withColumn("is_header", F.col("position") == F.col("header_position"))
         .where(F.col("is_header") | F.col("line").isNotNull())
         .select("file_name", "received_at", "width", "positions", "line", "is_header")
