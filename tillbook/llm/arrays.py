@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the work within tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,3 +59,26 @@ def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def python_values(values: pa.Array | pa.ChunkedArray) -> Iterator:
     """The values of a column one by one, so that a batch of long texts is never copied as a whole."""
     return (value.as_py() for value in values)
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of keys below 2**32. NumPy sorts values several times faster than it sorts indices."""
+    packed = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return packed.view(np.int64) & 0xFFFFFFFF
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], min_bytes: int) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by `keys` into tables of about `min_bytes` that split no group."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            table = pa.Table.from_batches(held)
+            last_group = runs(*(table[key].to_numpy() for key in keys))[0][-1]
+            if last_group:
+                yield table.slice(0, last_group)
+            held, size = table.slice(last_group).to_batches(), 0
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)

@@ -1,15 +1,33 @@
 """Each corpus operator with its production settings, applied to a whole table of a tables folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import files
-from tillbook.llm import exact_dedup, language, quality, warc
+from tillbook.llm import (
+    byte_bpe,
+    embedding_dedup,
+    exact_dedup,
+    language,
+    packing,
+    passages,
+    quality,
+    simhash,
+    token_files,
+    warc,
+)
+from tillbook.llm.document_tokens import DocumentTokenizer
 from tillbook.llm.frames import settle
 from tillbook.plans.workspace import new_folder
 from tillbook.sources.tables import entry_name
 
 QUALITY_THRESHOLD = 0.3
+BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,6 +45,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the group that they form."""
+    return embedding_dedup.find_near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages in a new folder, and describe each record as it is read back."""
     folder = output_dir or new_folder(spark, "warc")
@@ -40,6 +63,46 @@ def archived_pages(spark: SparkSession, tables_dir: str, output_dir: str | None
     )
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash, in hex, and its group of near copies."""
+    copies = simhash.find_near_copies(read_table(spark, tables_dir, "documents"))
+    return copies.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-level tokens, with digests of its ids and of what they decode to."""
+    bpe = byte_bpe.ByteBpe.from_file(spark, _tokenizer_path(tokenizer_dir, BYTE_RANKS_FILE))
+    return byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), bpe, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return describe_packing(read_table(spark, tables_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def describe_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack `docs` with the production tokenizer: each piece's place, a checksum of its ids, and the ids."""
+    pieces = packing.pack_documents(docs, _word_tokenizer(docs.sparkSession, tokenizer_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document an earlier one already has, and a digest of the rest."""
+    return passages.find_repeated_passages(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's predicted language. A third of the documents is held out from learning."""
     held_out = _in_fold(folds=3, fold=1)
@@ -54,6 +117,26 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copies.withColumnRenamed("digest", "text_sha256")
 
 
+def stored_tokens(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files in a new folder, and describe each as it is read back."""
+    folder = output_dir or new_folder(spark, "tokens")
+    docs = read_table(spark, tables_dir, "documents")
+    token_files.write_token_files(docs, _word_tokenizer(spark, tokenizer_dir), folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    """A file in `tokenizer_dir`, which defaults to the local folder that the variable TOKENIZER_DIR names."""
+    return files.join(tokenizer_dir or f"file://{Path(os.environ['TOKENIZER_DIR']).absolute()}", name)
+
+
+def _word_tokenizer(spark: SparkSession, tokenizer_dir: str | None) -> DocumentTokenizer:
+    return DocumentTokenizer.from_file(spark, _tokenizer_path(tokenizer_dir, WORD_TOKENIZER_FILE), END_ID)
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """A stable split of the documents by a checksum of their ids. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
