@@ -123,7 +123,7 @@ def test_scans_read_only_the_columns_and_the_months_they_need(spark, configure):
     tables = sample_tables("sf0.001")
     needed = "shop_id:bigint,quantity:double,unit_gross:double,unit_net:double,sale_date:date"
     assert f"ReadSchema: struct<{needed}>" in plan_of(jobs.monthly_rankings(spark, tables))
-    after_january = turnover.pending_runs(read_valid(spark, tables, 10_000), finished=[day(1)])
+    after_january = turnover.sums_by_run(read_valid(spark, tables, 10_000), [day(1, 2), day(1, 3)])
     assert "GreaterThanOrEqual(received_at,2024-02-01T00:00)" in plan_of(after_january)
 
 

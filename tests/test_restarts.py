@@ -1,11 +1,13 @@
 """Jobs that keep state give one result, however their input is batched and wherever they are stopped."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
@@ -22,12 +24,14 @@ from tests.support import (
     write_tables,
 )
 from tillbook import files, jobs, schemas, streaming
+from tillbook.errors import DataQualityError
+from tillbook.jobs.updates import restated_turnover
 from tillbook.operators import corrections
 from tillbook.sinks.output import Output
 from tillbook.sources.archive import unpack_files
 from tillbook.sources.tables import read_sales, read_sales_archive
 
-TABLE_UPDATES = ["merge_resent_sales", "incremental_turnover", "registry_upsert"]
+TABLE_UPDATES = ["merge_resent_sales", "turnover_restatements", "incremental_turnover", "registry_upsert"]
 LINE_STREAMS = [name for name in TABLE_JOBS if name.startswith("stream_") and name != "stream_sales_files"]
 
 
@@ -48,7 +52,7 @@ def stopped(owner, step: str, at_call: int, after: bool):
         yield
 
 
-@pytest.mark.parametrize("name", [*TABLE_UPDATES, "turnover_restatements"])
+@pytest.mark.parametrize("name", TABLE_UPDATES)
 def test_a_stopped_update_is_finished_by_the_next_run(spark, awkward_tables, tmp_path, name):
     with stopped(files, "create_text", at_call=2, after=False):
         TABLE_JOBS[name](spark, awkward_tables, tmp_path)
@@ -63,11 +67,39 @@ def test_running_again_changes_nothing(spark, awkward_tables, tmp_path, name):
 
 def test_restated_turnover_is_that_of_the_merged_lines_and_keeps_its_log(spark, awkward_tables, tmp_path):
     logged = rows_of(jobs.turnover_restatements(spark, awkward_tables, tmp_path))
-    assert rows_of(jobs.turnover_restatements(spark, awkward_tables, tmp_path)) == []
-    assert rows_of(read_output(spark, tmp_path, "tables/restatement_log").drop("update")) == logged
+    assert rows_of(read_output(spark, tmp_path, "tables/restatement_log")) == logged
     expected = corrections.gross_and_net(jobs.merge_resent_sales(spark, awkward_tables))
-    stored = Output.at(spark, tmp_path).stored_table("restated_turnover", expected.schema)
-    assert rows_of(stored.read()) == rows_of(expected)
+    assert rows_of(restated_turnover(spark, tmp_path)) == rows_of(expected)
+
+
+def stored_rows(folder):
+    """The number of rows ever written to the stored tables below an output folder."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.glob("tables/**/data/*/*.parquet"))
+
+
+@pytest.mark.parametrize("name, most_rows", zip(TABLE_UPDATES, [4, 4, 3, 1]))
+def test_a_later_run_takes_in_what_is_new_and_writes_no_more(spark, tmp_path, name, most_rows):
+    february, march = datetime(2024, 2, 5), datetime(2024, 3, 5)
+    rows = {
+        "shops": [shop(shop_id) for shop_id in range(50)],
+        "shop_sales": [sale(shop_id) for shop_id in range(50)] + [sale(1, received_at=february)],
+        "resent_sales": [sale(2, unit_net=7.0), sale(60, unit_net=8.0)],
+        "shop_updates": [edit(1, february, 1, tills=2)],
+    }
+    TABLE_JOBS[name](spark, write_tables(tmp_path / "before", **rows), tmp_path)
+    written = stored_rows(tmp_path)
+    rows["shop_sales"] += [sale(1, received_at=february), sale(3, received_at=march), sale(60, received_at=march)]
+    rows["resent_sales"].append(sale(4, unit_net=9.0))
+    rows["shop_updates"].append(edit(2, march, 2, removed=True))
+    tables = write_tables(tmp_path / "after", **rows)
+    assert_matches_definition(TABLE_JOBS[name](spark, tables, tmp_path), name, tables)
+    assert stored_rows(tmp_path) - written <= most_rows
+
+
+def test_a_stored_delivery_that_was_edited_in_place_is_refused(spark, tmp_path):
+    jobs.merge_resent_sales(spark, write_tables(tmp_path / "a", shop_sales=[sale(1)]), tmp_path)
+    with pytest.raises(DataQualityError, match="1.csv"):
+        jobs.merge_resent_sales(spark, write_tables(tmp_path / "b", shop_sales=[sale(1, quantity=2.0)]), tmp_path)
 
 
 def test_undated_corrections_go_to_quarantine(spark, tmp_path):
@@ -78,13 +110,12 @@ def test_undated_corrections_go_to_quarantine(spark, tmp_path):
     assert rows_of(quarantined, "ean", "reason") == [("5", "missing_sale_date")]
 
 
-def test_a_month_that_is_still_arriving_waits_for_a_later_run(spark, tmp_path):
-    lines = [sale(1), sale(1, received_at=datetime(2024, 2, 1))]
-    early = jobs.incremental_turnover(spark, write_tables(tmp_path / "a", shop_sales=lines), tmp_path, last_run=day(31))
-    assert rows_of(early, "lines", "last_run") == [(1, day(1))]
-    lines.append(sale(1, received_at=datetime(2024, 2, 29, 23, 59)))
-    later = jobs.incremental_turnover(spark, write_tables(tmp_path / "b", shop_sales=lines), tmp_path)
-    assert rows_of(later, "lines", "net_total", "first_run", "last_run") == [(3, 15.0, day(1), day(1, 2))]
+def test_a_month_that_gains_lines_after_its_run_is_run_again(spark, tmp_path):
+    lines = []
+    for number, month in enumerate([1, 2, 1], start=1):
+        lines.append(sale(1, received_at=datetime(2024, month, 8 + number)))
+        totals = jobs.incremental_turnover(spark, write_tables(tmp_path / str(number), shop_sales=lines), tmp_path)
+    assert rows_of(totals, "lines", "net_total", "first_run", "last_run") == [(3, 15.0, day(1), day(1, 2))]
 
 
 def test_an_old_edit_in_a_later_feed_neither_overwrites_nor_revives(spark, tmp_path):
@@ -118,12 +149,26 @@ def deliver(tmp_path):
 
 
 @pytest.mark.parametrize("name", LINE_STREAMS)
-def test_a_stream_resumes_with_what_arrived_meanwhile(spark, deliver, tmp_path, name):
+def test_a_stream_resumes_with_what_arrived_meanwhile_however_old_it_looks(spark, deliver, tmp_path, name):
     TABLE_JOBS[name](spark, deliver(2), tmp_path, files_per_batch=1)
     tables = deliver(2)
+    a_month_ago = time.time() - timedelta(days=30).total_seconds()
+    os.utime(f"{tables}/shop_sales.parquet/3.parquet", (a_month_ago, a_month_ago))
     assert_matches_definition(TABLE_JOBS[name](spark, tables, tmp_path), name, tables)
 
 
+@pytest.mark.parametrize("name", ["stream_daily_turnover", "stream_weekly_close", "stream_silent_shops"])
+def test_a_batch_with_one_line_writes_one_row(spark, tmp_path, name):
+    write_rows(tmp_path / "shops.parquet", "shops", map(shop, range(50)))
+    everyone = [sale(shop_id, received_at=datetime(2024, month, 8)) for shop_id in range(50) for month in (1, 2)]
+    written = []
+    for number, lines in enumerate([everyone, [sale(1, received_at=datetime(2024, 2, 9))]]):
+        write_rows(tmp_path / f"shop_sales.parquet/{number}.parquet", "shop_sales", lines)
+        TABLE_JOBS[name](spark, str(tmp_path), tmp_path)
+        written.append(stored_rows(tmp_path))
+    assert written[1] - written[0] == 1
+
+
 @pytest.mark.parametrize("after", [False, True])
 @pytest.mark.parametrize("name", ["stream_daily_turnover", "stream_weekly_close", "stream_silent_shops"])
 def test_a_stream_stopped_within_a_batch_counts_it_once(spark, deliver, tmp_path, name, after):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, promotion, rows_of, sale, shop, write_tables
 from tillbook import files, jobs
-from tillbook.sinks import labels, reports
+from tillbook.sinks import labels, reports, stored_table
 from tillbook.sinks.output import Output
+from tillbook.sinks.stored_table import adding_up, keeping_newest
 
 ODD_NAMES = ["North", "NORTH", "North ", "", "a/b", "a%2Fb", "..", "007", 'say "hi",\nbye', "ż" * 1000, "unassigned"]
 
@@ -49,8 +50,8 @@ def test_the_coverage_export_has_eleven_labelled_columns_per_shop(spark, tmp_pat
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = Output.at(spark, tmp_path).stored_table("numbers", "id long", F.col("id") % 3)
-    stored.create(spark.range(6))
+    stored = Output.at(spark, tmp_path).stored_table("numbers", spark.range(0).schema)
+    stored.update(spark.range(6), name="first")
     return stored
 
 
@@ -58,38 +59,34 @@ def ids(table):
     return [row[0] for row in rows_of(table.read())]
 
 
-def append(stored, changes):
-    return stored.unionByName(changes)
-
-
-def test_a_stored_table_is_created_only_once(spark, table):
-    table.create(spark.range(1))
-    assert ids(table) == [0, 1, 2, 3, 4, 5]
-
-
-def test_an_update_rewrites_only_the_partitions_it_touches(spark, table):
+def test_an_update_writes_only_its_own_rows(spark, table):
     before = set(table.read().inputFiles())
-    table.update(spark.range(9, 10), append)
-    assert ids(table) == [0, 1, 2, 3, 4, 5, 9]
-    (replaced,) = before - set(table.read().inputFiles())
-    assert [f"file://{folder}" for folder in table.superseded_folders()] == [replaced.rpartition("/")[0]]
+    table.update(spark.range(9, 10))
+    assert ids(table) == [0, 1, 2, 3, 4, 5, 9] and not table.superseded_folders()
+    assert rows_of(spark.read.parquet(*set(table.read().inputFiles()) - before)) == [(9,)]
 
 
-def test_an_update_can_empty_a_partition(spark, table):
-    table.update(spark.range(0, 6, 3), lambda stored, changes: stored.exceptAll(changes))
-    assert ids(table) == [1, 2, 4, 5]
+@pytest.mark.parametrize("merge, expected", [(adding_up("key"), [12, 9]), (keeping_newest("key"), [6, 5])])
+def test_layers_that_pile_up_are_merged_without_changing_the_rows(spark, tmp_path, monkeypatch, merge, expected):
+    monkeypatch.setattr(stored_table, "LAYERS_PER_GENERATION", 2)
+    rows = spark.range(7).select((F.col("id") % 2).alias("key"), F.col("id").alias("value"))
+    stored = Output.at(spark, tmp_path).stored_table("values", rows.schema, merge)
+    for value in range(7):
+        stored.update(rows.where(F.col("value") == value))
+    assert rows_of(stored.read()) == list(enumerate(expected))
+    assert len(list(tmp_path.glob("tables/values/data/*"))) - len(stored.superseded_folders()) == 3
 
 
 def test_a_named_update_counts_once(spark, table):
     for _ in range(2):
-        table.update(spark.range(1), append, name="batch_0")
-    assert ids(table) == [0, 0, 1, 2, 3, 4, 5] and table.updates() == ["create", "batch_0"]
+        table.update(spark.range(1), name="batch_0")
+    assert ids(table) == [0, 0, 1, 2, 3, 4, 5] and table.updates() == ["first", "batch_0"]
 
 
 def test_an_update_that_is_stopped_changes_nothing(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(files, "create_text", lambda *_: 1 / 0)
-        table.update(spark.range(2), append, name="late")
+        table.update(spark.range(2), name="late")
     assert ids(table) == [0, 1, 2, 3, 4, 5]
-    table.update(spark.range(2), append, name="late")
+    table.update(spark.range(2), name="late")
     assert ids(table) == [0, 0, 1, 1, 2, 3, 4, 5]

@@ -24,7 +24,6 @@ _OPTIONS = {
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "a day in each reporting month"},
     "as_of": {"type": date.fromisoformat, "help": "the day up to which membership is known"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day to forecast"},
-    "last_run": {"type": date.fromisoformat, "help": "a day in the last month whose deliveries are complete"},
     "min_overlap_pct": {"type": int, "help": "share of their lines from which two feeds are linked"},
     "unusual_from": {"type": float, "help": "score from which a line is marked as unusual"},
     "grace_days": {"type": int, "help": "days after a week's end on which its lines are still on time"},

@@ -1,78 +1,108 @@
 """Jobs that keep stored tables up to date. Each can be run again, or restarted, on the same output folder."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.dates import month_of, week_of
 from tillbook.jobs.inputs import read_valid
 from tillbook.operators import corrections, history, turnover
+from tillbook.operators.corrections import SHOP_DAY
 from tillbook.operators.lines import ANOMALY_THRESHOLD, is_dated, valid_lines
 from tillbook.plans.workspace import materialize, store
 from tillbook.sinks.output import Output
+from tillbook.sinks.stored_table import keeping_newest
 from tillbook.sources.tables import read_resent_sales, read_sales, read_shop_updates, read_shops
 
 
+def _keep_lines(output: Output, name: str, lines: DataFrame) -> DataFrame:
+    """Add to a stored table the delivered lines that it does not have yet, and return all that it has."""
+    stored = output.stored_table(name, schemas.DELIVERED_LINE)
+    new = corrections.lines_not_in(stored.read(), lines) if stored.updates() else lines
+    if not new.isEmpty():
+        stored.update(new)
+    return stored.read()
+
+
+def _keep_figures(output: Output, name: str, figures: DataFrame) -> DataFrame:
+    """Put into a stored table the shop-days whose figures are new or differ, and return all that it has."""
+    stored = output.stored_table(name, figures.schema, keeping_newest(*SHOP_DAY))
+    changed = materialize(figures.subtract(stored.read()) if stored.updates() else figures)
+    if not changed.isEmpty():
+        stored.update(changed)
+    return stored.read()
+
+
 def merge_resent_sales(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge corrected deliveries into the stored sales lines, replacing whole shop-days.
 
-    The first run stores the original lines. After that only the weeks that hold a correction are rewritten.
+    A run stores the originals and the corrections that are new, and rewrites nothing. The corrections are
+    laid over the originals on reading, so they also replace an original that arrives after them.
     """
     output, resent = Output.at(spark, output_dir), read_resent_sales(spark, tables_dir)
-    stored = output.stored_table("merged_sales", schemas.DELIVERED_LINE, week_of("sale_date"))
-    stored.create(read_sales(spark, tables_dir))
     output.quarantine("resent_sales", resent.where(~is_dated()).withColumn("reason", F.lit("missing_sale_date")))
-    stored.update(store(corrections.winning_lines(resent), "corrections"), corrections.replace_shop_days)
-    return stored.read()
+    originals = _keep_lines(output, "merged_sales/originals", read_sales(spark, tables_dir))
+    corrected = _keep_lines(output, "merged_sales/corrections", resent.where(is_dated()))
+    return corrections.replace_shop_days(originals, store(corrections.winning_lines(corrected), "corrections"))
 
 
 def turnover_restatements(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
-    """Apply corrected deliveries to stored daily turnover, and return the log of what this run changed.
+    """Apply corrected deliveries to stored daily turnover, and return the log of all figures that they change.
 
-    The log is written first, under the number of the coming update, so no change can go unlogged.
+    A run stores the original and the restated figures that are new or differ. The log follows from the two,
+    so a rerun gives it again. `restated_turnover` reads the figures in force.
     """
     output = Output.at(spark, output_dir)
     original = corrections.gross_and_net(read_sales(spark, tables_dir), threshold)
-    stored = output.stored_table("restated_turnover", original.schema, month_of("sale_date"))
-    stored.create(original)
-    restated = materialize(corrections.restated_days(read_resent_sales(spark, tables_dir), threshold))
-    changes = corrections.restatement_log(stored.read(), restated)
-    logged = output.write_table(f"restatement_log/update={len(stored.updates())}", changes)
-    stored.update(restated, corrections.apply_restatements)
-    return logged
+    restated = corrections.restated_days(read_resent_sales(spark, tables_dir), threshold)
+    changes = corrections.restatement_log(
+        _keep_figures(output, "restated_turnover/original", original),
+        _keep_figures(output, "restated_turnover/restated", restated),
+    )
+    return output.write_table("restatement_log", changes)
+
+
+def restated_turnover(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each shop-day's `gross_cents` and `net_cents` in force, as `turnover_restatements` has stored them."""
+    output, newest = Output.at(spark, output_dir), keeping_newest(*SHOP_DAY)
+    schema = corrections.gross_and_net(spark.createDataFrame([], schemas.DELIVERED_LINE)).schema
+    parts = (output.stored_table(f"restated_turnover/{part}", schema, newest) for part in ("original", "restated"))
+    return corrections.apply_restatements(*(part.read() for part in parts))
 
 
 def incremental_turnover(
-    spark: SparkSession,
-    tables_dir: str,
-    output_dir: str | None = None,
-    *,
-    threshold: float = ANOMALY_THRESHOLD,
-    last_run: date | None = None,
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
     """Keep daily turnover current through one run per month of arrival, so late files need no full rerun.
 
-    A finished run is never repeated, and runs that are due share one scan of the new deliveries. While a
-    month's deliveries are still coming in, pass the month before it as `last_run`.
+    Each run's sums are stored apart, and recorded with the number of lines that its month had then. A month
+    that has gained lines since is run again, and its new sums replace the old. Of all other months only the
+    times of arrival are read.
     """
     output, valid = Output.at(spark, output_dir), read_valid(spark, tables_dir, threshold)
-    stored = output.stored_table("running_turnover", turnover.pending_runs(valid, []).schema, month_of("sale_date"))
-    pending = materialize(turnover.pending_runs(valid, map(date.fromisoformat, stored.updates())))
-    for (month,) in sorted(pending.select("last_run").distinct().collect()):
-        if month <= (last_run or date.max):
-            stored.update(pending.where(F.col("last_run") == month), turnover.add_run, name=month.isoformat())
-    return turnover.in_currency(stored.read())
+    schema = turnover.sums_by_run(valid, []).schema
+    stored = output.stored_table("running_turnover", schema, keeping_newest("run", *SHOP_DAY))
+    months = read_sales(spark, tables_dir).groupBy(turnover.arrival_month()).count().collect()
+    names, finished = {month: f"{month}-{lines}-lines" for month, lines in sorted(months)}, stored.updates()
+    due = {month: name for month, name in names.items() if name not in finished}
+    sums = materialize(turnover.sums_by_run(valid, due))
+    for month, name in due.items():
+        stored.update(sums.where(F.col("run") == month), name)
+    return turnover.in_currency(turnover.add_runs(stored.read()))
 
 
 def registry_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored registry up to date from a feed of edits, new shops and removals."""
-    stored = Output.at(spark, output_dir).stored_table("registry", schemas.SHOP_UPDATE)
-    stored.create(history.as_editable(read_shops(spark, tables_dir)))
-    stored.update(read_shop_updates(spark, tables_dir), history.apply_edits)
+    """Bring the stored registry up to date from a feed of edits, new shops and removals.
+
+    The first run stores the exported registry. From then on only the feed counts, and only new edits are written.
+    """
+    stored = Output.at(spark, output_dir).stored_table("registry", schemas.SHOP_UPDATE, history.apply_edits)
+    stored.update(history.as_editable(read_shops(spark, tables_dir)), name="export")
+    known = stored.unmerged().select("change_id").dropna()
+    new = materialize(history.last_edits(read_shop_updates(spark, tables_dir)).join(known, "change_id", "left_anti"))
+    if not new.isEmpty():
+        stored.update(new)
     return history.current_shops(stored.read())
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.errors import DataQualityError
 from tillbook.functions.money import from_cents
 from tillbook.operators.lines import ANOMALY_THRESHOLD, is_dated, valid_lines
 from tillbook.operators.quality import duplicate_files
@@ -11,20 +12,43 @@ from tillbook.plans.joins import skew_join
 from tillbook.plans.workspace import store
 
 SHOP_DAY = ["shop_id", "sale_date"]
+_DELIVERY = ["received_at", "source_file"]
+
+
+def lines_not_in(stored: DataFrame, given: DataFrame) -> DataFrame:
+    """The `given` lines that `stored` lacks, repeats counted. Fails if a stored delivery has lost a line since.
+
+    Deliveries are compared by a count and a checksum, so only the lines of one that has grown are compared singly.
+    """
+
+    def summary(lines: DataFrame, name: str) -> DataFrame:
+        checksum = F.sum(F.xxhash64(*given.columns).cast("decimal(20, 0)"))
+        return lines.groupBy(*_DELIVERY).agg(F.struct(F.count("*").alias("lines"), checksum.alias("sum")).alias(name))
+
+    def of(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+        return skew_join(lines, deliveries, _DELIVERY, "left_semi").select(*given.columns)
+
+    compared = summary(given, "now").join(summary(stored, "before"), _DELIVERY, "left")
+    changed = store(compared.where(~F.equal_null("now", "before")), "deliveries")
+    new, altered = changed.where(F.isnull("before")), changed.where(F.isnotnull("before"))
+    if altered.isEmpty():
+        return of(given, new)
+    if lost := of(stored, altered).exceptAll(of(given, altered)).first():
+        raise DataQualityError(f"{lost.source_file} no longer has a line that was stored; send a correction instead")
+    return of(given, new).union(of(given, altered).exceptAll(of(stored, altered)))
 
 
 def winning_lines(resent: DataFrame) -> DataFrame:
     """The lines of each shop-day's last correction: the latest to arrive, then the greatest file name."""
-    delivery = ["received_at", "source_file"]
     last = (
         resent.where(is_dated())
-        .select(*SHOP_DAY, *delivery)
+        .select(*SHOP_DAY, *_DELIVERY)
         .distinct()
         .groupBy(*SHOP_DAY)
-        .agg(F.max(F.struct(*delivery)).alias("last"))
+        .agg(F.max(F.struct(*_DELIVERY)).alias("last"))
         .select(*SHOP_DAY, "last.*")
     )
-    return skew_join(resent, last, [*SHOP_DAY, *delivery], "left_semi").select(*resent.columns)
+    return skew_join(resent, last, [*SHOP_DAY, *_DELIVERY], "left_semi").select(*resent.columns)
 
 
 def replace_shop_days(stored: DataFrame, replacements: DataFrame) -> DataFrame:
@@ -54,9 +78,9 @@ def restatement_log(stored: DataFrame, restated: DataFrame) -> DataFrame:
     return new.join(old, SHOP_DAY, "left").where(~same).select(*SHOP_DAY, change.alias("change"), *figures)
 
 
-def apply_restatements(stored: DataFrame, restated: DataFrame) -> DataFrame:
-    """Stored daily figures with the restated ones in their place, and without days left with none."""
-    return replace_shop_days(stored, restated).where(F.col("net_cents").isNotNull())
+def apply_restatements(original: DataFrame, restated: DataFrame) -> DataFrame:
+    """Daily figures with the restated ones in their place, and without days left with none."""
+    return replace_shop_days(original, restated).where(F.col("net_cents").isNotNull())
 
 
 def settled_lines(sales: DataFrame, resent: DataFrame) -> DataFrame:

@@ -27,16 +27,15 @@ def last_edits(updates: DataFrame) -> DataFrame:
     return updates.groupBy("shop_id").agg(_of_last_edit(F.struct("*")).alias("edit")).select("edit.*")
 
 
-def apply_edits(registry: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge edits into a registry that has the columns of an edit, as `as_editable` gives it.
+def apply_edits(rows: DataFrame) -> DataFrame:
+    """Merge edits into a registry. Both come as `rows` with the columns of an edit; see `as_editable`.
 
     An edited shop keeps one row, its last edit, even if that is a removal. An edit that turns up in a
     later feed but took effect earlier therefore cannot overwrite newer data or bring a shop back.
     """
-    never_edited = F.col("change_id").isNull()
-    edited = last_edits(registry.where(~never_edited).unionByName(updates))
-    untouched = skew_join(registry.where(never_edited), updates.select("shop_id").distinct(), ["shop_id"], "left_anti")
-    return edited.unionByName(untouched)
+    exported, edits = rows.where(F.isnull("change_id")), rows.where(F.isnotnull("change_id"))
+    untouched = skew_join(exported, edits.select("shop_id").distinct(), ["shop_id"], "left_anti")
+    return last_edits(edits).unionByName(untouched)
 
 
 def as_editable(shops: DataFrame) -> DataFrame:

@@ -48,22 +48,25 @@ def daily_turnover(valid: DataFrame, shops: DataFrame, also_by: Sequence[str] =
     return in_currency(daily_cents(valid, shops, also_by))
 
 
-def pending_runs(valid: DataFrame, finished: Iterable[date]) -> DataFrame:
-    """`shop_days` for each month of arrival that is not `finished`, which is its `first_run` and `last_run`."""
-    for month in finished:
-        # Plain ranges on the column let the scan skip the files and row groups of finished months.
+def arrival_month() -> Column:
+    """The month in which a line was received, which names the `run` that takes it in."""
+    return month_of(F.col("received_at").cast("date")).alias("run")
+
+
+def sums_by_run(valid: DataFrame, runs: Iterable[date]) -> DataFrame:
+    """`shop_days` for the lines received in the month of each of the `runs`, apart by `run`."""
+    received, wanted = F.col("received_at"), F.lit(False)
+    for month in runs:
+        # Plain ranges on the column let the scan skip the files and row groups of all other months.
         start, end = F.lit(month).cast("timestamp_ntz"), F.add_months(F.lit(month), 1).cast("timestamp_ntz")
-        valid = valid.where((F.col("received_at") < start) | (F.col("received_at") >= end))
-    by_run = shop_days(valid.withColumn("run", month_of(F.col("received_at").cast("date"))), also_by=["run"])
-    return by_run.withColumns({"first_run": F.col("run"), "last_run": F.col("run")}).drop("run")
+        wanted |= (received >= start) & (received < end)
+    return shop_days(valid.where(wanted).withColumn("run", arrival_month()), also_by=["run"])
 
 
-def add_run(stored: DataFrame, run: DataFrame) -> DataFrame:
-    """Add the figures of one of the `pending_runs` to those of earlier ones."""
-    both = stored.unionByName(run).groupBy("shop_id", "sale_date")
-    return both.agg(
-        *summed("lines", *CENTS), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
-    )
+def add_runs(by_run: DataFrame) -> DataFrame:
+    """Each shop-day's total of `sums_by_run`, with the first and the last run that added to it."""
+    by_day = by_run.groupBy("shop_id", "sale_date")
+    return by_day.agg(*summed("lines", *CENTS), F.min("run").alias("first_run"), F.max("run").alias("last_run"))
 
 
 def rollup(valid: DataFrame, shops: DataFrame) -> DataFrame:

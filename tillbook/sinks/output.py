@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from tillbook import files
 from tillbook.plans.workspace import new_folder
 from tillbook.session import tuned_for_small_files
-from tillbook.sinks.stored_table import StoredTable
+from tillbook.sinks.stored_table import Merge, StoredTable, keeping_all
 
 log = logging.getLogger(__name__)
 
@@ -112,9 +112,9 @@ class Output:
         paths = [files.literal(path)] if files.is_folder(self.spark, path) else []
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def stored_table(self, name: str, schema: StructType | str, partition: Column | None = None) -> StoredTable:
-        """A table that is updated from run to run. Without `partition`, every update rewrites all of it."""
-        return StoredTable(self.spark, self.path("tables", name), schema, F.lit(0) if partition is None else partition)
+    def stored_table(self, name: str, schema: StructType, merge: Merge = keeping_all) -> StoredTable:
+        """A table that is updated from run to run."""
+        return StoredTable(self.spark, self.path("tables", name), schema, merge)
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set aside input that a job could not use, and return it as written."""

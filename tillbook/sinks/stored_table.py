@@ -1,25 +1,47 @@
-"""A partitioned Parquet table that takes updates atomically and at most once.
+"""A Parquet table that takes updates atomically, at most once, and at the cost of what they change.
 
-Overwriting partitions in place can be stopped halfway and lose rows. Here an update writes the partitions
-it touches to a new folder and then creates one small commit file that names the current folder of every
-partition. Until that file exists readers see the table as it was, and a restarted job simply starts the
-update again. One job at a time may write a table.
+An update writes only its own rows, as a new layer, and then creates one small commit file that lists the
+current layers. Until that file exists readers see the table as it was, and a restarted job simply starts the
+update again. Readers merge the layers. Whenever enough layers of one generation have piled up they are merged
+into one of the next, so both the number of layers and the rewrites of a row grow only with the logarithm of the
+number of updates. One job at a time may write a table.
 """
 
 import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import files
+from tillbook.plans.joins import skew_join
 
 log = logging.getLogger(__name__)
 
+LAYERS_PER_GENERATION = 8
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def keeping_all(rows: DataFrame) -> DataFrame:
+    """The merge of a table that rows are only added to."""
+    return rows
+
+
+def adding_up(*keys: str) -> Merge:
+    """The merge of a table whose other columns are sums."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
+
+
+def keeping_newest(*keys: str) -> Merge:
+    """The merge of a table in which a row replaces the earlier one with the same keys."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.max_by(c, "layer").alias(c) for c in rows.drop(*keys).columns))
+
 
 def _update_name(commit: str) -> str:
     return commit.partition("_")[2].removesuffix(".json")
@@ -27,82 +49,70 @@ def _update_name(commit: str) -> str:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at `path`. `partition` maps a row to one of a modest number of dates or integers."""
+    """The table at `path`.
+
+    `merge` turns the rows of consecutive layers, numbered from the oldest in a `layer` column, into rows that
+    can stand for them all.
+    """
 
     spark: SparkSession
     path: str
-    schema: StructType | str
-    partition: Column
+    schema: StructType
+    merge: Merge
 
     def updates(self) -> list[str]:
         """The names of the finished updates, oldest first."""
         return [_update_name(commit) for commit in self._commits()]
 
-    def read(self) -> DataFrame:
-        """The rows as of the last finished update."""
-        return self._read(list(self._folders(self._commits()).values()))
-
-    def create(self, rows: DataFrame) -> None:
-        """Fill the table with its first rows, unless an earlier run already has."""
-        if not self._commits():
-            self._commit(0, "create", self._write(rows))
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last finished update. With `matching`, only those with its keys are merged."""
+        return self._merged(self._layers(self._commits()), matching)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap all rows for new ones."""
-        self._commit(len(self._commits()), "replace", self._write(rows))
+    def unmerged(self) -> DataFrame:
+        """The rows of all layers as they lie there, for questions that a plain scan can answer."""
+        return self._scan(*self._layers(self._commits()))
 
-    def update(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], name: str | None = None
-    ) -> None:
-        """Replace the partitions that `changes` fall in by `merge(their stored rows, changes)`.
+    def update(self, changes: DataFrame, name: str | None = None) -> None:
+        """Add `changes`, which need no merging among themselves, as a layer.
 
         An update with a `name` is skipped if one of that name has finished, which is what makes it safe
-        to repeat an update that adds to stored figures. `changes` is read twice, so pass it materialized
-        unless it is cheap.
+        to repeat an update that adds to stored figures.
         """
         commits = self._commits()
         if name in map(_update_name, commits):
             log.info("Skipping %s, which %s already has", name, self.path)
             return
-        folders = self._folders(commits)
-        touched = {row[0] for row in changes.select(self._partition_name()).distinct().collect()}
-        stored = self._read([folder for part, folder in folders.items() if part in touched])
-        untouched = {part: folder for part, folder in folders.items() if part not in touched}
-        self._commit(len(commits), name or "update", untouched | self._write(merge(stored, changes)))
+        layers = [*self._layers(commits), self._write(changes, generation=0)]
+        while len(pile := [x for x in layers if x["generation"] == layers[-1]["generation"]]) >= LAYERS_PER_GENERATION:
+            layers[-len(pile) :] = [self._write(self._merged(pile), pile[0]["generation"] + 1)]
+        commit = f"{len(commits):09d}_{name or 'update'}.json"
+        files.create_text(self.spark, files.join(self.path, "commits"), commit, json.dumps(layers, indent=1))
+        log.info("Committed %s to %s", commit, self.path)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. They may be expired once no job is running."""
-        current = set(self._folders(self._commits()).values())
-        versions = [f"data/{name}" for name in files.list_names(self.spark, files.join(self.path, "data"))]
-        written = [folder for version in versions for folder in self._partitions_of(version).values()]
-        return [files.join(self.path, folder) for folder in written if folder not in current]
-
-    def _partition_name(self) -> Column:
-        return F.coalesce(self.partition.cast("string"), F.lit("none"))
+        current = {layer["folder"] for layer in self._layers(self._commits())}
+        written = files.list_names(self.spark, files.join(self.path, "data"))
+        return [files.join(self.path, "data", folder) for folder in written if folder not in current]
 
     def _commits(self) -> list[str]:
         return files.list_names(self.spark, files.join(self.path, "commits"))
 
-    def _folders(self, commits: list[str]) -> dict[str, str]:
-        if not commits:
-            return {}
-        return json.loads(files.read_text(self.spark, files.join(self.path, "commits", commits[-1])))
-
-    def _commit(self, number: int, name: str, folders: dict[str, str]) -> None:
-        text = json.dumps(folders, indent=1, sort_keys=True)
-        files.create_text(self.spark, files.join(self.path, "commits"), f"{number:09d}_{name}.json", text)
-        log.info("Committed %s to %s", name, self.path)
+    def _layers(self, commits: list[str]) -> list[dict]:
+        return json.loads(files.read_text(self.spark, files.join(self.path, "commits", commits[-1]))) if commits else []
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        paths = [files.literal(files.join(self.path, folder)) for folder in folders]
+    def _scan(self, *layers: dict) -> DataFrame:
+        paths = [files.literal(files.join(self.path, "data", layer["folder"])) for layer in layers]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        version = f"data/{uuid4().hex}"
-        parts = rows.withColumn("part", self._partition_name()).hint("rebalance", "part")
-        parts.write.partitionBy("part").parquet(files.join(self.path, version))
-        return self._partitions_of(version)
-
-    def _partitions_of(self, version: str) -> dict[str, str]:
-        names = files.list_names(self.spark, files.join(self.path, version))
-        return {name.removeprefix("part="): f"{version}/{name}" for name in names if name.startswith("part=")}
+    def _merged(self, layers: list[dict], matching: DataFrame | None = None) -> DataFrame:
+        numbered = [self._scan(layer).withColumn("layer", F.lit(number)) for number, layer in enumerate(layers)]
+        rows = reduce(DataFrame.union, numbered or [self._scan()])
+        if matching is not None:
+            rows = skew_join(rows, matching, matching.columns, "left_semi")
+        return (self.merge(rows) if len(layers) > 1 else rows).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, generation: int) -> dict:
+        folder = uuid4().hex
+        rows.select(*self.schema.names).write.parquet(files.join(self.path, "data", folder))
+        return {"folder": folder, "generation": generation}

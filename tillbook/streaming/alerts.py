@@ -1,18 +1,19 @@
 """Alerts that are raised as sales lines stream in: till errors, overcharging and shops that fall silent."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import lines, promotions
+from tillbook.operators import lines, promotions, silence
 from tillbook.operators.lines import ANOMALY_THRESHOLD
-from tillbook.plans.workspace import cached, store
-from tillbook.session import with_defaults
+from tillbook.operators.silence import SILENCE_HOURS
+from tillbook.plans.workspace import store
 from tillbook.sinks.output import Output
+from tillbook.sinks.stored_table import keeping_newest
 from tillbook.sources.tables import read_promotions, read_shops
 from tillbook.streaming.queries import FILES_PER_BATCH, append_to_table, run_queries, stream_sales
 
-SILENCE_HOURS = 240
-
 
 def stream_anomaly_split(
     spark: SparkSession,
@@ -54,22 +55,6 @@ def stream_promo_breaches(
     return output.read_table("promo_breaches", alerts.schema)
 
 
-def delivery_spells(sales: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
-    """Each shop's runs of arrivals that are at most `silence_hours` apart, from `first` to `last`."""
-    spells = sales.groupBy("shop_id", F.session_window("received_at", f"{silence_hours} hours"))
-    ends = spells.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    return ends.select("shop_id", "first", "last")
-
-
-def silences(spells: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
-    """The breaks between `delivery_spells`, and those that still last at the newest arrival of any shop."""
-    newest = spells.agg(F.max("last")).scalar()
-    overdue = F.col("last_heard") + F.make_dt_interval(hours=F.lit(silence_hours)) < newest
-    resumed_at = F.lead("first").over(Window.partitionBy("shop_id").orderBy("first"))
-    breaks = spells.select("shop_id", F.col("last").alias("last_heard"), resumed_at.alias("resumed_at"))
-    return breaks.where(F.col("resumed_at").isNotNull() | overdue)
-
-
 def stream_silent_shops(
     spark: SparkSession,
     tables_dir: str,
@@ -81,19 +66,27 @@ def stream_silent_shops(
 ) -> DataFrame:
     """Alert when a shop that used to deliver has sent nothing for ten days, and note when it resumes.
 
-    The stream's state is one session per shop and unbroken run of deliveries. It has no watermark, so
-    an arrival that is seen out of order still joins two sessions and withdraws the alert between them.
+    The stream holds no state. Each shop's spells of deliveries are a stored table, and a batch revisits only the
+    shops that it heard from or that became overdue. An arrival that is seen out of order still joins two spells
+    and withdraws the alert between them.
     """
     output = Output.at(spark, output_dir)
-    spells = delivery_spells(stream_sales(spark, tables_dir, files_per_batch), silence_hours)
-    alerts = output.stored_table("silent_shops", "shop_id long, last_heard timestamp_ntz, resumed_at timestamp_ntz")
-
-    def refresh_alerts(all_spells: DataFrame, _batch_id: int) -> None:
-        with cached(all_spells):
-            alerts.replace(silences(all_spells, silence_hours))
-
-    writer = spells.writeStream.foreachBatch(refresh_alerts).outputMode("complete")
-    # Each task merges its own arrivals into sessions first, so a busy shop's do not all meet in one task.
-    with with_defaults(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
-        run_queries(output, interval, silent_shops=writer)
-    return alerts.read()
+    spells = output.stored_table("delivery_spells", silence.SPELL, partial(silence.join_spells, hours=silence_hours))
+    alerts = output.stored_table("silent_shops", silence.ALERT, keeping_newest("shop_id", "last_heard"))
+
+    def take_in(arrivals: DataFrame, batch_id: int) -> None:
+        heard = store(silence.delivery_spells(arrivals, silence_hours), "spells")
+        before, now = (rows.agg(F.max("last")).scalar() for rows in (spells.unmerged(), spells.unmerged().union(heard)))
+        overdue = spells.unmerged().where(
+            silence.is_overdue(now, silence_hours) & ~silence.is_overdue(before, silence_hours)
+        )
+        affected = store(heard.union(overdue).select("shop_id").distinct(), "affected-shops")
+        their_spells = silence.join_spells(spells.read(affected).union(heard), silence_hours)
+        due = silence.alerts(their_spells, now, silence_hours)
+        # Alerts go first, so that a batch which is repeated after a stop still finds the spells as they were.
+        alerts.update(silence.alert_changes(alerts.read(affected), due), name=f"batch-{batch_id}")
+        spells.update(heard, name=f"batch-{batch_id}")
+
+    arriving = stream_sales(spark, tables_dir, files_per_batch).select("shop_id", "received_at")
+    run_queries(output, interval, silent_shops=arriving.writeStream.foreachBatch(take_in))
+    return alerts.read().where(~F.col("withdrawn")).drop("withdrawn")

@@ -1,28 +1,31 @@
 """What the streaming jobs share: the stream of sales lines, and starting and awaiting their queries."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillbook import files, schemas
-from tillbook.operators.turnover import summed
-from tillbook.plans.workspace import cached
 from tillbook.sinks.output import Output
-from tillbook.sinks.stored_table import StoredTable
 from tillbook.sources.tables import entry_name, nan_to_null
 
 # A backlog is worked off in batches of this many files, so a failure costs one batch and not all of it.
 FILES_PER_BATCH = 10_000
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, however old its modification time.
+
+    A late file may keep the time at which it was made, and by default Spark would ignore it after a week.
+    """
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+
+
 def stream_sales(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The sales lines as a stream of the Parquet files that are added to their table."""
     name = entry_name("shop_sales")
     # A stream can watch a folder or a pattern, so a table that is a single file is given as a pattern.
     watched = name if files.is_folder(spark, files.join(tables_dir, name)) else "{" + name + "}"
     table = files.join(files.literal(tables_dir), watched)
-    reader = spark.readStream.schema(schemas.DELIVERED_LINE).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(schemas.DELIVERED_LINE)
     return nan_to_null(reader.parquet(table).select(*schemas.DELIVERED_LINE.names))
 
 
@@ -31,17 +34,6 @@ def append_to_table(rows: DataFrame, output: Output, name: str) -> DataStreamWri
     return rows.writeStream.format("parquet").option("path", output.path("tables", name))
 
 
-def add_batch(table: StoredTable, sums: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add one batch's sums to the stored ones, unless that batch has been added before."""
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        figures = [name for name in changes.columns if name not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*summed(*figures))
-
-    with cached(sums):
-        table.update(sums, add, name=f"batch-{batch_id}")
-
-
 def run_queries(output: Output, interval: str | None, **writers: DataStreamWriter) -> None:
     """Run named queries from where they last stopped. If one fails, the others are stopped too.
 

@@ -1,7 +1,7 @@
 """Turnover that is kept current as sales lines stream in.
 
 Files come weeks late and must still count, so no watermark could ever expire a streaming aggregate's
-state. Instead each batch is summed on its own and added to the stored weeks that it touches.
+state. Instead each batch is summed on its own and stored as a layer that adds to the earlier ones.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,9 @@ from tillbook.functions.money import from_cents, sum_or_zero
 from tillbook.operators.lines import ANOMALY_THRESHOLD, is_dated, valid_lines
 from tillbook.operators.turnover import CENTS, daily_cents, in_currency
 from tillbook.sinks.output import Output
+from tillbook.sinks.stored_table import adding_up
 from tillbook.sources.tables import read_shops
-from tillbook.streaming.queries import FILES_PER_BATCH, add_batch, append_to_table, run_queries, stream_sales
+from tillbook.streaming.queries import FILES_PER_BATCH, append_to_table, run_queries, stream_sales
 
 GRACE_DAYS = 3
 
@@ -30,10 +31,11 @@ def stream_daily_turnover(
     """Keep every shop's daily turnover current, however late its lines come."""
     output, shops = Output.at(spark, output_dir), read_shops(spark, tables_dir)
     arriving = valid_lines(stream_sales(spark, tables_dir, files_per_batch), threshold)
-    stored = output.stored_table("daily_turnover", daily_cents(arriving, shops).schema, week_of("sale_date"))
+    by_day = adding_up("company", "shop_id", "sale_date")
+    stored = output.stored_table("daily_turnover", daily_cents(arriving, shops).schema, by_day)
 
     def add_days(valid: DataFrame, batch_id: int) -> None:
-        add_batch(stored, daily_cents(valid, shops), ["company", "shop_id", "sale_date"], batch_id)
+        stored.update(daily_cents(valid, shops), name=f"batch-{batch_id}")
 
     writer = arriving.select("shop_id", "sale_date", *CENTS).writeStream.foreachBatch(add_days)
     run_queries(output, interval, daily_turnover=writer)
@@ -68,10 +70,10 @@ def stream_weekly_close(
     """Close each sales week a few days after its end, and book later lines apart from the closed figures."""
     output = Output.at(spark, output_dir)
     arriving = valid_lines(stream_sales(spark, tables_dir, files_per_batch), threshold)
-    stored = output.stored_table("weekly_close", weekly_figures(arriving).schema, F.col("week"))
+    stored = output.stored_table("weekly_close", weekly_figures(arriving).schema, adding_up("shop_id", "week"))
 
     def add_weeks(valid: DataFrame, batch_id: int) -> None:
-        add_batch(stored, weekly_figures(valid, grace_days), ["shop_id", "week"], batch_id)
+        stored.update(weekly_figures(valid, grace_days), name=f"batch-{batch_id}")
 
     figures = arriving.select("shop_id", "sale_date", "received_at", "net_cents").writeStream.foreachBatch(add_weeks)
     late_lines = append_to_table(in_currency(arriving.where(is_late(grace_days))), output, "late_lines")
