@@ -21,5 +21,12 @@ def test_a_job_that_only_computes_is_saved_as_a_table(spark, tmp_path):
 
 
 def test_a_strict_failure_is_a_message_rather_than_a_traceback(spark, tmp_path):
+    tables = write_tables(tmp_path, shops=[shop(7), shop(7)])
     with pytest.raises(SystemExit, match="registry_audit stopped: The registry repeats shop ids, such as 7"):
-        cli.main(["registry_audit", write_tables(tmp_path, shops=[shop(7), shop(7)]), "--strict"])
+        cli.main(["registry_audit", tables, "--strict", "--output-dir", str(tmp_path / "out")])
+
+
+def test_results_are_never_left_in_the_scratch_folder(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["report_turnover", "tables"])
+    assert "required: --output-dir" in capsys.readouterr().err

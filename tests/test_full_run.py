@@ -1,6 +1,7 @@
 """The whole run on a small network whose reports were worked out by hand. All its data is made up."""
 
 import os
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -210,6 +211,36 @@ def test_imported_tables_feed_the_other_jobs(spark, tmp_path):
     assert rows_of(jobs.promo_shop_scorecard(spark, tables))[2] == ("Śląsk", 1, 2, 1, 1, 1.0)
 
 
+def test_exports_may_have_their_own_date_format(spark, output, tmp_path):
+    source = Path(write_source(tmp_path / "source"))
+    for path in (source / "shop_list/shops.csv", source / "shop_promotion/january.csv"):
+        path.write_text(re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3.\2.\1", path.read_text("utf-8")), "utf-8")
+    jobs.import_tables(spark, str(source), tmp_path, strict=True, date_format="dd.MM.yyyy")
+    for table in ("tables/shops.parquet", "tables/promotions.parquet"):
+        assert written(tmp_path / table) == written(output / table)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_each_company_gets_one_folder_with_all_its_reports(spark, output, tmp_path, file_format):
+    (tmp_path / "packs/for_company=Gone/part=turnover").mkdir(parents=True)
+    manifest = jobs.company_report_packs(spark, str(output / "tables"), tmp_path, file_format=file_format)
+    assert rows_of(manifest.where("company = 'Północ'").drop("company")) == [
+        ("promo_price_compliance", 2, None, 1),
+        ("report_expansion", 2, None, None),
+        ("report_format_mix", 3, None, None),
+        ("report_promo_coverage", 2, None, None),
+        ("report_rankings", 4, 32.0, None),
+        ("report_registry", 1, None, None),
+        ("report_sales_lines", 2, 16.0, None),
+        ("report_turnover", 2, 16.0, None),
+    ]
+    north, silesia = sorted((tmp_path / "packs").glob("for_company=*"))
+    assert len(list(north.iterdir())) == 9 and (silesia / "part=sales_lines/for_shop=1/section=anomaly").is_dir()
+    read = pd.read_csv if file_format == "csv" else lambda path: pq.ParquetFile(path).read().to_pandas()
+    assert not any(read(path).isin(["Śląsk"]).any(axis=None) for path in north.rglob(f"*.{file_format}"))
+    assert list(read(next(north.glob(f"part=turnover/*.{file_format}")))) == list(labels.COMPANY_TURNOVER.values())
+
+
 def test_the_command_line_writes_csv_for_spreadsheets(spark, tmp_path, capsys):
     cli.main(["run_reports", write_source(tmp_path / "source"), "--output-dir", str(tmp_path), "--file-format", "csv"])
     turnover = pd.read_csv(next((tmp_path / "headquarters/turnover").glob("*.csv")))

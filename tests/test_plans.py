@@ -11,12 +11,14 @@ from tests import awkward
 from tests.support import TABLE_JOBS, day, rows_of, sample_tables
 from tillbook import jobs
 from tillbook.jobs.inputs import read_valid
-from tillbook.operators import turnover
+from tillbook.operators import promotions, turnover
 from tillbook.plans import workspace
 from tillbook.plans.joins import skew_join
 from tillbook.plans.windows import SlicedWindow, top_k
 from tillbook.sinks.output import Audience, Output, Report
 from tillbook.sources import exports, sales_files
+from tillbook.sources.folders import list_files
+from tillbook.sources.tables import read_promotions, read_shops
 
 # Makes a few megabytes behave as terabytes would: nothing can be broadcast, and partitions count as large.
 AS_IF_LARGE = {
@@ -73,18 +75,31 @@ def test_a_hot_shops_folder_is_written_by_many_tasks(spark, skewed, tmp_path):
     assert len(list(tmp_path.glob("shops/lines/*/for_shop=0/*.parquet"))) >= 8
 
 
-@pytest.mark.parametrize("broadcast_limit", ["64k", "-1"])
-def test_one_large_csv_file_is_parsed_by_many_tasks(spark, configure, tmp_path, broadcast_limit):
+def test_one_large_csv_file_is_parsed_by_many_tasks(spark, tmp_path):
     lines = (f"1,{number},1,23,3,6.15,5,2024-01-02" for number in range(60_000))
     (tmp_path / "large.csv").write_text("\n".join([awkward.HEADER, *lines]))
-    configure(AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    configure({"spark.sql.files.maxPartitionBytes": "128k"})
-    as_sales = sales_files.folder_records(spark, str(tmp_path), split_from_bytes=1000)
-    for records in (as_sales, exports.folder_body(spark, str(tmp_path))):
+    folder, block_bytes = str(tmp_path), 128 * 1024
+    as_sales = sales_files.folder_records(list_files(spark, folder), folder, block_bytes)
+    for records in (as_sales, exports.folder_body(spark, folder, block_bytes)):
         with workspace.cached(records):
             assert largest_share(records.withColumn("value", F.lit(1))) < 0.2
 
 
+@pytest.mark.parametrize("report", [promotions.coverage, promotions.price_compliance, promotions.shop_scorecard])
+def test_promotion_reports_read_each_sales_line_once(spark, report):
+    tables, seen = sample_tables("sf0.001"), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    valid = read_valid(spark, tables, 10_000)
+    watched = valid.mapInArrow(count_rows, valid.schema)
+    assert report(watched, read_shops(spark, tables), read_promotions(spark, tables)).collect()
+    assert seen.value == valid.count()
+
+
 def test_a_sliced_window_equals_a_plain_one(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
     rows = spark.range(400).withColumns({"group": F.least(F.col("id") % 9, F.lit(3)), "value": F.hash("id") % 5})
@@ -118,6 +133,10 @@ def test_grids_are_filled_without_cross_joins_or_python(spark, name):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+def test_the_wide_completeness_report_is_a_projection(spark):
+    assert "Exchange" not in plan_of(jobs.completeness_pivot(spark, sample_tables("sf0.001")))
+
+
 def test_scans_read_only_the_columns_and_the_months_they_need(spark, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     tables = sample_tables("sf0.001")

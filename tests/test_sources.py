@@ -11,7 +11,7 @@ from tillbook import jobs, streaming
 from tillbook.errors import MalformedInputError
 from tillbook.jobs.ingest import ingest_sales_folder
 from tillbook.sinks.output import Output
-from tillbook.sources import exports, sales_files
+from tillbook.sources import exports, folders, sales_files
 from tillbook.sources.archive import unpack_files, unpack_lines
 from tillbook.sources.folders import list_files
 from tillbook.sources.records import rejected
@@ -35,19 +35,39 @@ def test_nan_in_a_table_means_missing(spark, tmp_path):
 
 
 def test_unpacked_files_keep_their_names_and_stay_in_their_folder(spark, archive, drop_folder):
-    assert rows_of(list_files(spark, drop_folder)) == rows_of(archive.select("file_name", F.col("content") == ""))
-    assert list_files(spark, drop_folder.rpartition("/")[0]).where("file_name NOT LIKE 'drop%'").isEmpty()
+    listing = list_files(spark, drop_folder, recursive=True)
+    assert rows_of(listing, "file_name", "size") == rows_of(archive.select("file_name", F.octet_length("content")))
+    assert list_files(spark, drop_folder.rpartition("/")[0], recursive=True).where("path NOT LIKE 'drop%'").isEmpty()
 
 
-@pytest.mark.parametrize("split_from_bytes", [0, 2900, 10**9])
-def test_files_read_the_same_whole_or_split_over_tasks(spark, configure, archive, drop_folder, split_from_bytes):
+@pytest.mark.parametrize("block_bytes", [700, 2900, 10**7])
+def test_files_read_the_same_whole_or_split_over_tasks(spark, monkeypatch, archive, drop_folder, block_bytes):
+    monkeypatch.setattr(folders, "_OPENING_BYTES", 1)
     expected = sales_files.archived_records(archive)
-    lines, reasons = rows_of(sales_files.sales_lines(expected)), rows_of(rejected(expected), "file_name", "reason")
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    records = sales_files.folder_records(spark, drop_folder, split_from_bytes=split_from_bytes)
-    rejects = rejected(records).unionByName(sales_files.empty_deliveries(list_files(spark, drop_folder)))
-    assert rows_of(sales_files.sales_lines(records)) == lines
-    assert rows_of(rejects, "file_name", "reason") == reasons
+    records = sales_files.folder_records(list_files(spark, drop_folder), drop_folder, block_bytes)
+    assert rows_of(sales_files.sales_lines(records)) == rows_of(sales_files.sales_lines(expected))
+    assert rows_of(rejected(records)) == rows_of(rejected(expected))
+
+
+def test_blocks_shorter_than_a_line_lose_and_repeat_nothing(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(folders, "_OPENING_BYTES", 1)
+    lines = [f"{shop_id},17,1,23,3,6.15,5,2024-01-02" for shop_id in range(4)]
+    (tmp_path / "a.csv").write_text("\r\n".join(["\ufeff", " " * 30, awkward.HEADER, *lines]), newline="")
+    records = sales_files.folder_records(list_files(spark, str(tmp_path)), str(tmp_path), block_bytes=16)
+    assert rows_of(records, "shop_id", "reason") == [(None, None), *((shop_id, None) for shop_id in range(4))]
+
+
+def test_every_delivery_in_a_real_folder_is_loaded_once_under_its_own_name(spark, tmp_path):
+    names, folder = [".a.csv", "_b.csv", "c%25.csv", "d+[1] e.csv"], tmp_path / "in"
+    (folder / "old").mkdir(parents=True)
+    for name in [*names, "old/f.csv"]:
+        (folder / name).write_text(f"{awkward.HEADER}\n1,17,1,23,3,6.15,5,2024-01-02")
+    assert rows_of(list_files(spark, str(folder)), "file_name") == [(name,) for name in names]
+    loaded = ingest_sales_folder(str(folder), Output.at(spark, tmp_path), strict=True)
+    assert rows_of(loaded, "source_file") == [(name,) for name in names]
+    for _ in range(2):
+        streaming.watch_sales_folder(spark, str(folder), tmp_path)
+    assert rows_of(Output.at(spark, tmp_path).read_table("streamed_lines", loaded.schema)) == rows_of(loaded)
 
 
 def test_each_bad_record_is_quarantined_with_its_text_and_reason(spark, tmp_path):
@@ -108,10 +128,10 @@ def test_a_partitioned_table_reads_like_a_plain_one(spark, tmp_path):
     assert rows_of(streaming.stream_anomaly_split(spark, str(tmp_path))) == [(*rows_of(sales)[2], 30750.0)]
 
 
-def test_a_long_export_is_unpacked_in_parts_and_reads_back_whole(spark, configure, awkward_tables, tmp_path):
+def test_a_long_export_is_unpacked_in_parts_and_reads_back_whole(spark, monkeypatch, awkward_tables, tmp_path):
+    monkeypatch.setattr(folders, "_OPENING_BYTES", 1)
     lines = read_registry_archive(spark, awkward_tables)
-    expected = rows_of(exports.archived_body(lines), "line")
+    expected = rows_of(exports.archived_body(lines).where("line <> ''"), "line")
     folder = unpack_lines(lines, str(tmp_path), lines_per_file=25)
-    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     assert len(list(tmp_path.glob("export*.csv"))) == 3
-    assert rows_of(exports.folder_body(spark, folder), "line") == expected
+    assert rows_of(exports.folder_body(spark, folder, block_bytes=500).where("line <> ''"), "line") == expected

@@ -1,4 +1,4 @@
-"""The command line: `python -m tillbook <job> <input folder> [--output-dir ...]`.
+"""The command line: `python -m tillbook <job> <input folder> --output-dir <folder>`.
 
 Every job is a command, and its keyword parameters are the command's options.
 """
@@ -21,6 +21,9 @@ _OPTIONS = {
     "list_length": {"type": int, "help": "entries per list"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of reporting it and going on"},
     "file_format": {"choices": ["parquet", "csv"], "help": "format of the report files"},
+    "date_format": {"help": "pattern of the dates in the registry and promotion exports, such as dd.MM.yyyy"},
+    "tolerance_cents": {"type": int, "help": "how far a price may be from the shelf price and still count as at it"},
+    "false_discovery_rate": {"type": float, "help": "expected share of chance findings among those reported"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "a day in each reporting month"},
     "as_of": {"type": date.fromisoformat, "help": "the day up to which membership is known"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day to forecast"},
@@ -43,7 +46,7 @@ def _add_command(commands, job: Callable[..., DataFrame]) -> None:
     )
     _, folder, *others = inspect.signature(job).parameters.values()
     command.add_argument(folder.name, help="folder or URI to read from")
-    command.add_argument("--output-dir", help="folder or URI to write to; by default one under spark.checkpoint.dir")
+    command.add_argument("--output-dir", required=True, help="folder or URI to write to")
     for parameter in others:
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = "--" + parameter.name.replace("_", "-")

@@ -27,6 +27,17 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """`uri_of` as PyArrow's file systems spell it, for tasks that open files themselves."""
+    return re.sub(r"\As3a://", "s3://", uri_of(spark, path))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at `path`."""
     file_system, hadoop_path = _resolve(spark, path)

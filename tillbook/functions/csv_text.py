@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongT
 
 # What the shops' and headquarters' software writes for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "null", "NULL")
+ISO_DATE = "yyyy-MM-dd"
 
 _FIELD = r'(?:(?:"[^"]*+")++|)(?!")[^,]*+'
 # A quoted field is a series of quoted runs. Each run but the first begins with an inner quote.
@@ -17,7 +18,7 @@ _QUOTED_RUN = r'(?:(?<![^\n])"|\G("))([^"]*+)"'
 
 _INTEGER = r"\A[+-]?[0-9]++(?:\.0++)?\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DIGITS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -43,8 +44,8 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_WORDS), text)
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
-    """The text as a value of `data_type`, null if it is not one.
+def parse_value(text: Column, data_type: DataType, date_format: str = ISO_DATE) -> Column:
+    """The text as a value of `data_type`, null if it is not one. `date_format` is a Spark date pattern.
 
     The patterns are stricter than a cast, which would take 'Infinity', '5d' or '2024-03' too.
     """
@@ -57,6 +58,8 @@ def parse_value(text: Column, data_type: DataType) -> Column:
         case DoubleType():
             number = bare.try_cast(data_type)
             return F.when(bare.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+        case DateType() if date_format != ISO_DATE:
+            return F.try_to_date(bare, date_format)
         case DateType():
-            return F.when(bare.rlike(_ISO_DATE), bare.try_cast(data_type))
+            return F.when(bare.rlike(_ISO_DIGITS), bare.try_cast(data_type))
     raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")

@@ -1,7 +1,8 @@
 """Rounding and adding up amounts of money.
 
-A line total is rounded once and from then on carried as whole cents. Integer sums do not depend on the
-order in which tasks finish, so every total is exact and the same on every run.
+A line total is rounded once and from then on carried as a whole number of cents, in a double. Doubles add whole
+numbers exactly up to 2**53, which is 90 trillion in currency, so totals do not depend on the order in which tasks
+finish. An absurd amount beyond that costs its own total the last digits, but cannot overflow and fail a job.
 """
 
 from decimal import Decimal
@@ -26,11 +27,11 @@ def round_half_even(value: Column | str, places: int = 2) -> Column:
 
 def to_cents(amount: Column | str) -> Column:
     """An amount as whole cents, rounded like `round_half_even`."""
-    return F.rint(_column(amount) * 100).cast("long")
+    return F.rint(_column(amount) * 100) + 0.0
 
 
 def to_wide_cents(amount: Column | str) -> Column:
-    """`to_cents` as a 38-digit decimal: slower, but safe for anomalies, which have no upper limit."""
+    """`to_cents` as a 38-digit decimal: slower, but exact even in sums over anomalies."""
     return F.rint(_column(amount) * 100).cast("decimal(38, 0)")
 
 
@@ -56,4 +57,4 @@ def margin_percent(gross: Column | str, cost: Column | str) -> Column:
 
 def amount_text(amount: Column | str) -> Column:
     """An amount written with a point and two decimals, null for null."""
-    return (to_cents(amount) * F.lit(Decimal("0.01"))).cast("string")
+    return (to_wide_cents(amount) * F.lit(Decimal("0.01"))).cast("string")

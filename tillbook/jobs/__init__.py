@@ -42,6 +42,7 @@ from tillbook.jobs.network import (
     shop_calendar,
     shop_survival,
 )
+from tillbook.jobs.packs import company_report_packs
 from tillbook.jobs.products import (
     approx_frequent_products,
     approx_price_quantiles,
@@ -114,6 +115,7 @@ __all__ = [
     "barcode_audit",
     "below_cost_sales",
     "calendar_completeness",
+    "company_report_packs",
     "completeness_matrix",
     "completeness_pivot",
     "delivery_lateness",

@@ -14,13 +14,6 @@ from tillbook.sinks.output import Output
 from tillbook.sources.tables import read_shops
 
 
-def publish_completeness(reported: DataFrame, output: Output) -> DataFrame:
-    """Write the completeness report both as a long table and as a matrix, and return the long one."""
-    written = output.publish(reports.COMPLETENESS, reported)
-    output.publish(reports.COMPLETENESS_BY_DATE, completeness.with_column_per_date(written))
-    return written
-
-
 def report_completeness(
     spark: SparkSession,
     tables_dir: str,
@@ -29,16 +22,17 @@ def report_completeness(
     threshold: float = ANOMALY_THRESHOLD,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Show headquarters which shop delivered sales data on which day."""
-    valid, shops = read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir)
-    reported = completeness.reported_by_day(valid, shops)
-    return publish_completeness(reported, Output.at(spark, output_dir, file_format))
+    """Show headquarters which shop delivered sales data on which day, both as a list and as a matrix."""
+    output = Output.at(spark, output_dir, file_format)
+    reporters = completeness.reporting_shops(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
+    output.publish(reports.COMPLETENESS_BY_DATE, completeness.with_column_per_date(reporters))
+    return output.publish(reports.COMPLETENESS, completeness.reported_by_day(reporters))
 
 
 def completeness_pivot(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """The completeness report as headquarters reads it: a row per shop and a column per reported date."""
     valid, shops = read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir)
-    return completeness.with_column_per_date(completeness.reported_by_day(valid, shops))
+    return completeness.with_column_per_date(completeness.reporting_shops(valid, shops))
 
 
 def completeness_matrix(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:

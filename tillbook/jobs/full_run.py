@@ -3,12 +3,12 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import files
+from tillbook.functions.csv_text import ISO_DATE
 from tillbook.functions.money import from_cents, to_wide_cents
-from tillbook.jobs.completeness import publish_completeness
 from tillbook.jobs.ingest import PROMOTIONS_FOLDER, REGISTRY_FOLDER, SALES_FOLDER, ingest_source_folder
 from tillbook.jobs.quality import report_repeated_ids
 from tillbook.operators import completeness, lines, network, promotions, rankings, registry, turnover
@@ -31,34 +31,16 @@ def run_reports(
     list_length: int = LIST_LENGTH,
     strict: bool = False,
     file_format: str = "parquet",
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
     """Write all ten reports from the CSV files in `shop_list/`, `shop_sale/` and `shop_promotion/`.
 
     The CSV is parsed once, into typed tables that all reports read. Returns a line of control figures
-    per report, counted from the written files. With `strict`, bad input or a repeated shop id stops the
+    per report, counted as its rows are written. With `strict`, bad input or a repeated shop id stops the
     run before any report is touched.
     """
     output = Output.at(spark, output_dir, file_format)
-    shops, sales, offers = ingest_source_folder(source_dir, output, strict)
-    report_repeated_ids(shops, output, strict)
-    valid = lines.valid_lines(sales, threshold)
-    # Three reports need no more than each shop's daily sums, which can stand in for its lines.
-    days = materialize(turnover.shop_days(valid))
-    contents = [
-        (reports.SALES_LINES, lambda: lines.line_report(sales, shops, threshold)),
-        (reports.PROMO_COVERAGE, lambda: promotions.coverage(valid, shops, offers)),
-        (reports.COMPLETENESS, lambda: completeness.reported_by_day(days, shops)),
-        (reports.TURNOVER, lambda: turnover.daily_turnover(days, shops)),
-        (reports.RANKINGS, lambda: rankings.best_and_weakest(days, shops, list_length)),
-        (reports.REGISTRY, lambda: registry.clean_shops(shops)),
-        (reports.EXPANSION, lambda: network.expansion_by_year(shops)),
-        (reports.ACTIVE_SHOPS, lambda: registry.active_shops(shops)),
-        (reports.ACTIVE_COUNTS, lambda: network.active_counts(shops)),
-        (reports.FORMAT_MIX, lambda: network.format_mix(shops)),
-    ]
-    with tuned_for_small_files(spark):
-        figures = run_together(spark, *(partial(_publish, output, report, build) for report, build in contents))
-    return output.write_table("run_summary", reduce(DataFrame.unionByName, figures).hint("rebalance"))
+    return _run(source_dir, output, _counted_on_writing, threshold, list_length, strict, date_format)
 
 
 def run_all_reports(
@@ -70,8 +52,12 @@ def run_all_reports(
     list_length: int = LIST_LENGTH,
     strict: bool = False,
     file_format: str = "parquet",
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
-    """Restore the three archived CSV inputs to a source folder and write all ten reports from it."""
+    """Restore the three archived CSV inputs to a source folder and write all ten reports from it.
+
+    As a replay serves to verify, its control figures are read back from the written files.
+    """
     source_dir = new_folder(spark, "source")
     within = partial(files.join, source_dir)
     run_together(
@@ -80,21 +66,69 @@ def run_all_reports(
         lambda: unpack_files(read_sales_archive(spark, tables_dir), within(SALES_FOLDER)),
         lambda: unpack_lines(read_promotion_archive(spark, tables_dir), within(PROMOTIONS_FOLDER)),
     )
-    options = {"threshold": threshold, "list_length": list_length, "strict": strict, "file_format": file_format}
-    return run_reports(spark, source_dir, output_dir, **options)
+    output = Output.at(spark, output_dir, file_format)
+    return _run(source_dir, output, _counted_on_reading_back, threshold, list_length, strict, date_format)
 
 
-def _publish(output: Output, report: Report, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write one report and return its control figures."""
-    rows = build()
-    if report is reports.COMPLETENESS:
-        publish_completeness(rows, output)
-    else:
-        output.publish(report, rows)
+def _run(
+    source_dir: str,
+    output: Output,
+    publish: Callable[[Output, Report, DataFrame], DataFrame],
+    threshold: float,
+    list_length: int,
+    strict: bool,
+    date_format: str,
+) -> DataFrame:
+    """Load the source folder and hand each report to `publish`, which returns its control figures."""
+    spark = output.spark
+    shops, sales, offers = ingest_source_folder(source_dir, output, strict, date_format)
+    report_repeated_ids(shops, output, strict)
+    valid = lines.valid_lines(sales, threshold)
+    # Three reports need no more than each shop's daily sums, which can stand in for its lines.
+    days = materialize(turnover.shop_days(valid))
+
+    def completeness_list() -> DataFrame:
+        reporters = completeness.reporting_shops(days, shops)
+        output.publish(reports.COMPLETENESS_BY_DATE, completeness.with_column_per_date(reporters))
+        return completeness.reported_by_day(reporters)
+
+    contents = [
+        (reports.SALES_LINES, lambda: lines.line_report(sales, shops, threshold)),
+        (reports.PROMO_COVERAGE, lambda: promotions.coverage(valid, shops, offers)),
+        (reports.COMPLETENESS, completeness_list),
+        (reports.TURNOVER, lambda: turnover.daily_turnover(days, shops)),
+        (reports.RANKINGS, lambda: rankings.best_and_weakest(days, shops, list_length)),
+        (reports.REGISTRY, lambda: registry.clean_shops(shops)),
+        (reports.EXPANSION, lambda: network.expansion_by_year(shops)),
+        (reports.ACTIVE_SHOPS, lambda: registry.active_shops(shops)),
+        (reports.ACTIVE_COUNTS, lambda: network.active_counts(shops)),
+        (reports.FORMAT_MIX, lambda: network.format_mix(shops)),
+    ]
+
+    def build_and_publish(report: Report, build: Callable[[], DataFrame]) -> DataFrame:
+        return publish(output, report, build()).select(F.lit(f"report_{report.name}").alias("report"), "*")
+
+    with tuned_for_small_files(spark):
+        figures = run_together(spark, *(partial(build_and_publish, *entry) for entry in contents))
+    return output.write_table("run_summary", reduce(DataFrame.unionByName, figures).hint("rebalance"))
+
+
+def _control_figures(rows: DataFrame) -> list[Column]:
     net_total = F.col("net_total") if "net_total" in rows.columns else F.lit(None).cast("double")
-    return output.read_report(report, rows.schema).agg(
-        F.lit(f"report_{report.name}").alias("report"),
+    return [
         F.count("*").alias("row_count"),
-        F.count_distinct("company").alias("companies"),
+        F.size(F.collect_set("company")).cast("long").alias("companies"),
         from_cents(F.sum(to_wide_cents(net_total))).alias("net_total"),
-    )
+    ]
+
+
+def _counted_on_writing(output: Output, report: Report, rows: DataFrame) -> DataFrame:
+    seen, figures = Observation(), _control_figures(rows)
+    output.publish(report, rows, watch=lambda written: written.observe(seen, *figures))
+    values = (F.lit(seen.get[field.name]).cast(field.dataType).alias(field.name) for field in rows.agg(*figures).schema)
+    return output.spark.range(1, numPartitions=1).select(*values)
+
+
+def _counted_on_reading_back(output: Output, report: Report, rows: DataFrame) -> DataFrame:
+    output.publish(report, rows)
+    return output.read_report(report, rows.schema).agg(*_control_figures(rows))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import files, schemas
+from tillbook.functions.csv_text import ISO_DATE
 from tillbook.operators import turnover
 from tillbook.operators.lines import ANOMALY_THRESHOLD, valid_lines
 from tillbook.plans.workspace import cached, new_folder, run_together
@@ -23,70 +24,92 @@ SALES_FOLDER = "shop_sale"
 PROMOTIONS_FOLDER = "shop_promotion"
 
 
-def _load(name: str, rows: DataFrame, rejects: DataFrame, output: Output, strict: bool) -> DataFrame:
-    quarantined = output.quarantine(name, rejects)
-    if strict:
-        require_none_rejected(quarantined)
-    return output.write_table(entry_name(name), rows)
+def _load(name: str, records: DataFrame, good: DataFrame, output: Output, strict: bool) -> DataFrame:
+    """Parse `records` once, for both the quarantine and the table `name`, which gets the `good` rows."""
+    with cached(records):
+        quarantined = output.quarantine(name, rejected(records))
+        if strict:
+            require_none_rejected(quarantined)
+        return output.write_table(entry_name(name), good)
 
 
-def ingest_export(name: str, body: DataFrame, schema: StructType, output: Output, strict: bool) -> DataFrame:
+def ingest_export(
+    name: str, body: DataFrame, schema: StructType, output: Output, strict: bool, date_format: str = ISO_DATE
+) -> DataFrame:
     """Write the lines of a registry or promotions export as the typed table `name`, and return it."""
-    with cached(exports.parse_export(body, schema)) as records:
-        return _load(name, exports.accepted(records, schema), rejected(records), output, strict)
+    records = exports.parse_export(body, schema, date_format)
+    return _load(name, records, exports.accepted(records, schema), output, strict)
 
 
 def ingest_sales_folder(
     folder: str, output: Output, strict: bool, schema: StructType = schemas.LOADED_LINE
 ) -> DataFrame:
     """Write the deliveries in a drop folder as the typed table `shop_sales`, and return it."""
-    empty = sales_files.empty_deliveries(list_files(output.spark, folder))
-    with cached(sales_files.folder_records(output.spark, folder)) as records:
-        lines = sales_files.sales_lines(records, schema)
-        return _load("shop_sales", lines, rejected(records).unionByName(empty), output, strict)
+    records = sales_files.folder_records(list_files(output.spark, folder), folder)
+    return _load("shop_sales", records, sales_files.sales_lines(records, schema), output, strict)
 
 
 def ingest_source_folder(
-    source_dir: str, output: Output, strict: bool, line_schema: StructType = schemas.LOADED_LINE
+    source_dir: str, output: Output, strict: bool, date_format: str, line_schema: StructType = schemas.LOADED_LINE
 ) -> list[DataFrame]:
-    """Write the three CSV inputs as typed tables, and return the shops, the sales and the promotions."""
+    """Write the three CSV inputs as typed tables, and return the shops, the sales and the promotions.
+
+    `date_format` is that of headquarters' two exports. The tills always write ISO dates.
+    """
 
-    def body(folder: str) -> DataFrame:
-        return exports.folder_body(output.spark, files.join(source_dir, folder))
+    def export(name: str, folder: str, schema: StructType) -> DataFrame:
+        body = exports.folder_body(output.spark, files.join(source_dir, folder))
+        return ingest_export(name, body, schema, output, strict, date_format)
 
     return run_together(
         output.spark,
-        lambda: ingest_export("shops", body(REGISTRY_FOLDER), schemas.SHOP, output, strict),
+        lambda: export("shops", REGISTRY_FOLDER, schemas.SHOP),
         lambda: ingest_sales_folder(files.join(source_dir, SALES_FOLDER), output, strict, line_schema),
-        lambda: ingest_export("promotions", body(PROMOTIONS_FOLDER), schemas.PROMOTION, output, strict),
+        lambda: export("promotions", PROMOTIONS_FOLDER, schemas.PROMOTION),
     )
 
 
 def import_tables(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
     """Turn a source folder of CSV files into the folder `tables`, which the other jobs can read.
 
     Returns the sales lines. Each counts as received when its file was last written.
     """
-    _, sales, _ = ingest_source_folder(source_dir, Output.at(spark, output_dir), strict, schemas.DELIVERED_LINE)
+    output = Output.at(spark, output_dir)
+    _, sales, _ = ingest_source_folder(source_dir, output, strict, date_format, schemas.DELIVERED_LINE)
     return sales
 
 
 def load_shop_registry(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
     """Read the registry's CSV export into a typed table, keeping repeated and incomplete rows."""
     body = exports.archived_body(read_registry_archive(spark, tables_dir))
-    return ingest_export("shops", body, schemas.SHOP, Output.at(spark, output_dir), strict)
+    return ingest_export("shops", body, schemas.SHOP, Output.at(spark, output_dir), strict, date_format)
 
 
 def load_promotions(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
     """Read the CSV of promotion definitions into a typed table."""
     body = exports.archived_body(read_promotion_archive(spark, tables_dir))
-    return ingest_export("promotions", body, schemas.PROMOTION, Output.at(spark, output_dir), strict)
+    return ingest_export("promotions", body, schemas.PROMOTION, Output.at(spark, output_dir), strict, date_format)
 
 
 def load_sales_files(

@@ -48,10 +48,11 @@ def promo_price_compliance(
     output_dir: str | None = None,
     *,
     threshold: float = ANOMALY_THRESHOLD,
+    tolerance_cents: int = 0,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Show each company how many lines its shops sold at, below and above the promotional price."""
-    compliance = promotions.price_compliance(*_inputs(spark, tables_dir, threshold))
+    compliance = promotions.price_compliance(*_inputs(spark, tables_dir, threshold), tolerance_cents)
     return Output.at(spark, output_dir, file_format).publish(reports.PROMO_COMPLIANCE, compliance)
 
 

@@ -1,4 +1,4 @@
--- Lines at an offer's price in the 14 days after it, on days without another offer.
+-- Lines at an offer's price in the 14 days after it, on days without another offer, in shops that were dearer before.
 WITH offers AS (
     SELECT DISTINCT company, promo_ean, valid_from, valid_to, shelf_gross
     FROM promotions
@@ -14,4 +14,10 @@ WHERE l.sale_date - o.valid_to BETWEEN 1 AND 14
       WHERE other.company = l.company AND other.promo_ean = l.product
         AND l.sale_date BETWEEN other.valid_from AND other.valid_to
   )
+  AND 0.5 < (
+      SELECT avg((earlier.rounded_gross > l.rounded_gross)::INT)
+      FROM ${company_lines} earlier
+      WHERE earlier.company = l.company AND earlier.shop_id = l.shop_id AND earlier.product = l.product
+        AND earlier.sale_date < o.valid_from AND earlier.quantity > 0 AND earlier.unit_gross > 0
+  )
 GROUP BY ALL

@@ -7,7 +7,7 @@ shuffled and the shop-by-day grids are unfolded only at the very end.
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_bit, day_span_bits, has_day, month_of
@@ -23,51 +23,66 @@ def _reported_days(valid: DataFrame) -> DataFrame:
     return by_month.agg(F.bit_or(day_bit("sale_date")).alias("shop_days"))
 
 
-def _month_grid(valid: DataFrame, shops: DataFrame) -> DataFrame:
-    """Every reporting shop in every reported month, with the masks `shop_days` and `network_days`."""
+def reporting_shops(valid: DataFrame, shops: DataFrame) -> DataFrame:
+    """Each shop that has a company and reported on some day, with its masks in the map `days_by_month`.
+
+    `companies` counts those that list the shop, normally 1, and `company` is the last of them by name.
+    """
     owners = company_listings(shops).groupBy("shop_id").agg(
         F.max("company").alias("company"), F.count("*").cast("int").alias("companies")
     )
     by_shop = _reported_days(valid).groupBy("shop_id").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "shop_days"))).alias("days_by_month")
     )
-    reporters = materialize(by_shop.join(owners, "shop_id"))
-    calendar = (
-        reporters.select(F.explode("days_by_month").alias("month", "days"))
-        .groupBy("month")
-        .agg(F.bit_or("days").alias("network_days"))
-    )
+    return materialize(by_shop.join(owners, "shop_id"))
+
+
+def _calendar(reporters: DataFrame) -> DataFrame:
+    by_month = reporters.select(F.explode("days_by_month").alias("month", "days")).groupBy("month")
+    return by_month.agg(F.bit_or("days").alias("network_days"))
+
+
+def _month_grid(reporters: DataFrame) -> DataFrame:
+    """Every reporting shop in every reported month, with the masks `shop_days` and `network_days`."""
     return (
-        reporters.withColumn("calendar", distinct_values(calendar, F.struct("month", "network_days")))
+        reporters.withColumn("calendar", distinct_values(_calendar(reporters), F.struct("month", "network_days")))
         .select("*", F.inline("calendar"))
         .withColumn("shop_days", F.zeroifnull(F.col("days_by_month")[F.col("month")]))
     )
 
 
-def reported_by_day(valid: DataFrame, shops: DataFrame) -> DataFrame:
-    """Every reporting shop on every day that any shop reported.
+def _reported(mask: Column | str, day: Column | int) -> Column:
+    return F.when(has_day(mask, day), F.col("companies")).otherwise(0)
+
+
+def reported_by_day(reporters: DataFrame) -> DataFrame:
+    """Each of the `reporting_shops` on every day that any of them reported.
 
-    `reported` is 0 for a gap and otherwise the number of companies that list the shop, normally 1. The
-    shop is shown under the last of these by name.
+    `reported` is 0 for a gap and otherwise the number of companies that list the shop.
     """
     day = F.col("day")
     return (
-        _month_grid(valid, shops)
+        _month_grid(reporters)
         .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
         .where(has_day("network_days", day))
         .select(
             "company",
             "shop_id",
             F.date_add("month", day - 1).alias("sale_date"),
-            F.when(has_day("shop_days", day), F.col("companies")).otherwise(0).alias("reported"),
+            _reported("shop_days", day).alias("reported"),
         )
     )
 
 
-def with_column_per_date(reported: DataFrame) -> DataFrame:
-    """The result of `reported_by_day` with a row per shop and a column per date, named yyyy-MM-dd."""
-    by_date = reported.withColumn("day", F.date_format("sale_date", "yyyy-MM-dd"))
-    return by_date.groupBy("company", "shop_id").pivot("day").agg(F.first("reported"))
+def with_column_per_date(reporters: DataFrame) -> DataFrame:
+    """`reported_by_day` with a row per shop and a column per date, named yyyy-MM-dd. No row is shuffled."""
+    cells = [
+        _reported(F.col("days_by_month")[F.lit(month)], day).alias(month.replace(day=day).isoformat())
+        for month, network_days in sorted(_calendar(reporters).collect())
+        for day in range(1, 32)
+        if network_days >> (day - 1) & 1
+    ]
+    return reporters.select("company", "shop_id", *cells)
 
 
 def month_matrix(valid: DataFrame, shops: DataFrame) -> DataFrame:
@@ -76,7 +91,7 @@ def month_matrix(valid: DataFrame, shops: DataFrame) -> DataFrame:
         F.when(has_day("network_days", day), has_day("shop_days", day).cast("int")).alias(f"d{day:02d}")
         for day in range(1, 32)
     ]
-    return _month_grid(valid, shops).select("company", "shop_id", "month", *cells)
+    return _month_grid(reporting_shops(valid, shops)).select("company", "shop_id", "month", *cells)
 
 
 def against_membership(valid: DataFrame, shops: DataFrame, months: Iterable[date]) -> DataFrame:

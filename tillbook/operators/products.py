@@ -59,8 +59,8 @@ def abc_classes(valid: DataFrame, shops: DataFrame, a_pct: int = 80, b_pct: int
     by_sales = SlicedWindow(["company"], [F.desc("net_cents"), "product"])
     ranked = by_sales.running_sums(by_sales.slice(products), rank=F.lit(1), net=F.col("net_cents"))
     # Compared in whole numbers, so that a product exactly on a boundary falls on the right side of it.
-    earlier = (F.col("net") - F.col("net_cents")).cast("decimal(20, 0)") * 100
-    whole = F.col("net_all").cast("decimal(20, 0)")
+    earlier = (F.col("net") - F.col("net_cents")).cast("decimal(34, 0)") * 100
+    whole = F.col("net_all").cast("decimal(34, 0)")
     return ranked.select(
         "company",
         "product",

@@ -7,11 +7,11 @@ price first wherever single lines are not part of the result.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import amount_text, percent, round_half_even, sum_or_zero
+from tillbook.functions.money import amount_text, percent, round_half_even, sum_or_zero, to_cents
 from tillbook.operators.lines import is_dated, is_priced_sale, with_barcode_key, with_product
 from tillbook.operators.registry import attach_company, credit_to_companies
 from tillbook.plans.joins import skew_join
-from tillbook.plans.workspace import materialize
+from tillbook.plans.workspace import materialize, store
 from tillbook.schemas import PROMOTION
 
 _PRODUCT = ["company", "promo_ean"]
@@ -58,6 +58,18 @@ def _prices_charged(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -
     return credit_to_companies(by_price.agg(F.count("*").alias("lines")), shops, ["lines"])
 
 
+def _sales_summary(valid: DataFrame, promotions: DataFrame, counts: Column | bool = True) -> DataFrame:
+    """One stored pass over the sales: the number of `lines` per shop, promoted product, day and price.
+
+    All other lines, and those for which `counts` does not hold, have a null `promo_ean`. So the summary also says
+    which shops have a valid line at all. Each task's lines are counted apart, so a combination may recur.
+    """
+    wanted = F.col("promo_ean").isNotNull() & counts
+    details = (F.when(wanted, F.col(name)).alias(name) for name in ("promo_ean", "sale_date", "unit_gross"))
+    marked = mark_promoted(valid, promotions).select("shop_id", *details, F.spark_partition_id().alias("task"))
+    return store(marked.groupBy(*marked.columns).agg(F.count("*").alias("lines")).drop("task"), "promoted-lines")
+
+
 def _sellers(valid: DataFrame, shops: DataFrame) -> DataFrame:
     return credit_to_companies(valid.select("shop_id").distinct(), shops)
 
@@ -73,18 +85,12 @@ def coverage(valid: DataFrame, shops: DataFrame, promotions: DataFrame, within_p
     Sales on any date count unless `within_period` is set. The sold and the unsold rows are built apart,
     because an outer join from promotions to lines could not split the lines of a very large shop.
     """
-    lines = _promoted(valid, promotions).select("shop_id", "promo_ean", "unit_gross", "sale_date")
-    sold = skew_join(attach_company(lines, shops), promotions, _PRODUCT)
-    key, marked = ["shop_id", "promo_ean"], mark_promoted(valid, promotions)
+    summary = _sales_summary(valid, promotions)
+    sold, key = skew_join(attach_company(summary, shops), promotions, _PRODUCT), [*_PRODUCT, "shop_id"]
     if within_period:
-        sold, key = sold.where(in_period()), [*key, "valid_from", "valid_to"]
-        periods = promotion_periods(promotions).drop("company").distinct()
-        marked = skew_join(marked, periods, ["promo_ean"], "left").withColumns(
-            {name: F.when(in_period(), F.col(name)) for name in periods.columns}
-        )
-    # One short summary says both which shops have a valid line and what each of them sold.
-    summary = materialize(marked.select(*key).distinct())
-    unsold = shop_promotions(summary, shops, promotions).join(summary, key, "left_anti")
+        sold, key = sold.where(in_period()), [*_PERIOD, "shop_id"]
+    unsold = shop_promotions(summary, shops, promotions).join(sold.select(*key).distinct(), key, "left_anti")
+    sold = sold.withColumn("line", F.explode(F.sequence(F.lit(1), "lines")))
     rows = sold.withColumn("sold", F.lit(True)).unionByName(
         unsold.withColumn("sold", F.lit(False)), allowMissingColumns=True
     )
@@ -104,19 +110,26 @@ def coverage_as_text(covered: DataFrame, missing_mark: str) -> DataFrame:
     )
 
 
-def price_compliance(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Per distinct promotion and shop, the lines sold at, below and above the shelf price while it ran."""
-    charged, agreed = round_half_even("unit_gross"), round_half_even("shelf_gross")
-    sides = {"lines_at": charged == agreed, "lines_below": charged < agreed, "lines_above": charged > agreed}
+def price_compliance(valid: DataFrame, shops: DataFrame, promotions: DataFrame, tolerance_cents: int = 0) -> DataFrame:
+    """Per distinct promotion and shop, the lines sold at, below and above the shelf price while it ran.
+
+    A price within `tolerance_cents` of the shelf price counts as at it.
+    """
+    summary, excess = _sales_summary(valid, promotions), to_cents("unit_gross") - to_cents("shelf_gross")
+    sides = {
+        "lines_at": F.abs(excess) <= tolerance_cents,
+        "lines_below": excess < -tolerance_cents,
+        "lines_above": excess > tolerance_cents,
+    }
     counts = (
-        skew_join(_prices_charged(valid, shops, promotions), _offers(promotions), _PRODUCT)
+        skew_join(credit_to_companies(summary, shops, ["lines"]), _offers(promotions), _PRODUCT)
         .where(in_period())
         .groupBy(*_OFFER, "shop_id")
         .agg(*(F.sum(F.when(side, F.col("lines"))).alias(name) for name, side in sides.items()))
     )
     kept = F.col("lines_at") + F.col("lines_below")
     return (
-        shop_promotions(valid, shops, promotions.distinct())
+        shop_promotions(summary, shops, promotions.distinct())
         .join(counts, [*_OFFER, "shop_id"], "left")
         .select(*PROMOTION.names, "shop_id", *(F.zeroifnull(name).alias(name) for name in sides))
         .withColumn("kept_share", F.try_divide(kept, kept + F.col("lines_above")))
@@ -126,9 +139,9 @@ def price_compliance(valid: DataFrame, shops: DataFrame, promotions: DataFrame)
 def shop_scorecard(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per shop: its company's offers, how many it sold, and how many never above the agreed price."""
     offers = _offers(promotions)
-    prices = _prices_charged(valid.where((F.col("quantity") > 0) & F.col("unit_gross").isNotNull()), shops, offers)
+    summary = _sales_summary(valid, offers, counts=(F.col("quantity") > 0) & F.col("unit_gross").isNotNull())
     results = (
-        skew_join(prices, offers, _PRODUCT)
+        skew_join(credit_to_companies(summary, shops), offers, _PRODUCT)
         .where(in_period())
         .groupBy(*_OFFER, "shop_id")
         .agg(F.bool_and(round_half_even("unit_gross") <= round_half_even("shelf_gross")).alias("kept"))
@@ -138,7 +151,7 @@ def shop_scorecard(valid: DataFrame, shops: DataFrame, promotions: DataFrame) ->
     offered = offers.groupBy("company").agg(F.count("*").alias("offers"))
     counts = [F.zeroifnull(name).alias(name) for name in ("offers", "offers_sold", "offers_kept")]
     return (
-        skew_join(_sellers(valid, shops), offered, ["company"], "left")
+        skew_join(_sellers(summary, shops), offered, ["company"], "left")
         .join(results, ["company", "shop_id"], "left")
         .select("company", "shop_id", *counts)
         .withColumn("kept_share", F.try_divide("offers_kept", "offers_sold"))
@@ -251,7 +264,8 @@ def discount_depth(valid: DataFrame, shops: DataFrame, promotions: DataFrame, pr
 def overruns(valid: DataFrame, shops: DataFrame, promotions: DataFrame, watch_days: int = 14) -> DataFrame:
     """Shops that still charged an offer's exact shelf price in the `watch_days` after it had ended.
 
-    Days on which the company runs another promotion of the product do not count.
+    Only a shop whose price came down for the offer can have forgotten to put it back, so most of its lines from
+    before the offer must be dearer. Days on which the company runs another promotion of the product do not count.
     """
     days_after = (
         _running_offers(promotions)
@@ -260,10 +274,19 @@ def overruns(valid: DataFrame, shops: DataFrame, promotions: DataFrame, watch_da
     )
     day = [*_PRODUCT, "sale_date"]
     promoted_again = days_after.select(*day).join(_running_offers(promotions), _PRODUCT).where(in_period())
-    prices = _prices_charged(valid.where(is_priced_sale()), shops, promotions)
+    prices = store(_prices_charged(valid.where(is_priced_sale()), shops, promotions), "prices-charged")
+    excess = to_cents("unit_gross") - to_cents("shelf_gross")
+    came_down = (
+        skew_join(prices, _running_offers(promotions), _PRODUCT)
+        .where(F.col("sale_date") < F.col("valid_from"))
+        .groupBy(*_OFFER, "shop_id")
+        .agg((2 * F.sum(F.when(excess > 0, F.col("lines"))) > F.sum("lines")).alias("was_dearer"))
+        .where("was_dearer")
+    )
     return (
         skew_join(prices, days_after.join(promoted_again, day, "left_anti"), day)
-        .where(round_half_even("unit_gross") == round_half_even("shelf_gross"))
+        .where(excess == 0)
         .groupBy(*_OFFER, "shop_id")
         .agg(F.sum("lines").alias("lines"), F.max("days_over").alias("days_over"))
+        .join(came_down, [*_OFFER, "shop_id"], "left_semi")
     )

@@ -205,7 +205,8 @@ def reconciliation(sales: DataFrame, shops: DataFrame, threshold: float = ANOMAL
     }
     steps = F.array(*(F.struct(F.lit(step).alias("step"), n.alias("times")) for step, n in times_counted.items()))
     anomalous, net = is_anomaly(threshold), line_total("net")
-    cents = sum_or_zero(to_cents(F.when(~anomalous, net))) + sum_or_zero(to_wide_cents(F.when(anomalous, net)))
+    valid_cents = sum_or_zero(to_cents(F.when(~anomalous, net))).cast("decimal(38, 0)")
+    cents = valid_cents + sum_or_zero(to_wide_cents(F.when(anomalous, net)))
     by_shop = sales.groupBy("shop_id", month_of("sale_date").alias("month"), anomalous.alias("anomalous")).agg(
         F.count("*").alias("lines"), cents.alias("net_cents")
     )

@@ -45,6 +45,15 @@ TURNOVER = {
     "net_total": "Sprzedaż netto całkowita",
 }
 
+COMPANY_TURNOVER = {
+    "company": "Nazwa Spółki",
+    "shop_id": "ID Sklepu",
+    "sale_date": "Data sprzedaży",
+    "cost_total": "Wartość sprzedaży w cenie zakupu",
+    "gross_total": "Wartość sprzedaży brutto",
+    "net_total": "Wartość sprzedaży netto",
+}
+
 RANKINGS = {
     "company": "Nazwa Spółki",
     "shop_id": "ID sklepu",

@@ -3,6 +3,7 @@
     headquarters/<report>/
     companies/<report>/for_company=<name>/[for_shop=<id>/][section=<section>/]
     shops/<report>/for_company=<name>/for_shop=<id>/[section=<section>/]
+    packs/for_company=<name>/part=<report>/[for_shop=<id>/][section=<section>/]
     tables/<table>/
     quarantine/<input>/
 
@@ -10,11 +11,11 @@ A write replaces the one report or table as a whole, so a rerun leaves nothing o
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -66,6 +67,13 @@ class Report:
     """A column whose values get a folder each, below the audience's own levels."""
     addressee: str | None = None
     """A column that names the receiving shop in place of `shop_id`, and is left out of the files."""
+    company_labels: Mapping[str, str] | None = None
+    """The headings of the companies' copy, where they differ from headquarters'."""
+
+    def labels_for(self, audience: Audience) -> dict[str, str]:
+        """The column headings in one audience's copy."""
+        differ = self.company_labels and audience.folder == Audience.COMPANIES.folder
+        return dict(self.company_labels if differ else self.labels)
 
 
 def company_folder(company: Column) -> Column:
@@ -78,6 +86,21 @@ def company_folder(company: Column) -> Column:
     return F.coalesce(name, F.lit("unassigned"))
 
 
+def _folders(report: Report, audience: Audience) -> dict[str, Column]:
+    """The folder levels of one audience's copy, each with the value that names a row's folder."""
+    names = {"for_company": company_folder(F.col("company")), "for_shop": F.col(report.addressee or "shop_id")}
+    sections = {"section": F.col(report.section)} if report.section else {}
+    return {level: names[level] for level in audience.levels} | sections
+
+
+def _audience_in_pack(report: Report) -> Audience:
+    return next(audience for audience in report.audiences if audience.folder != Audience.HEADQUARTERS.folder)
+
+
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Output:
     """An output folder. Reports are written as `file_format`, 'parquet' or 'csv'; tables as Parquet."""
@@ -120,58 +143,91 @@ class Output:
         """Set aside input that a job could not use, and return it as written."""
         return self._write_parquet(self.path("quarantine", name), rows.hint("rebalance"))
 
-    def publish(self, report: Report, rows: DataFrame) -> DataFrame:
+    def publish(self, report: Report, rows: DataFrame, watch: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
         """Write every audience's copy of a report and return its rows.
 
         The report is computed once; further copies and the result are read from the first. A report with
-        a folder per shop is not read back, since listing all those folders would hold up the job.
+        a folder per shop is not read back, since listing all those folders would hold up the job. `watch`
+        sees the first copy's rows in the very tasks that write them, and may add an observation.
         """
         first, *others = report.audiences
-        self._write_copy(report, first, rows)
+        self._write_copy(report, first, rows, watch)
         if "for_shop" not in first.levels:
             rows = self.read_report(report, rows.schema)
         for audience in others:
-            self._write_copy(report, audience, rows)
+            self._write_copy(report, audience, rows, _as_is)
         return rows
 
     def read_report(self, report: Report, schema: StructType, audience: Audience | None = None) -> DataFrame:
         """A written copy of a report, by default the first, under the column names of `schema`."""
-        labelled = [StructField(report.labels.get(column.name, column.name), column.dataType) for column in schema]
+        audience = audience or report.audiences[0]
+        return self._read(report, audience, schema, [self.path(audience.folder, report.name)])
+
+    def start_packs(self, report: Report, rows: DataFrame) -> None:
+        """Replace all packs by new ones, a folder per company, that so far hold this one report."""
+        self._pack_writer(report, rows).save(self.path("packs"), partitionOverwriteMode="static")
+
+    def add_to_packs(self, report: Report, rows: DataFrame) -> None:
+        """Add a report to the packs. Several may be added at once. Rows without a company go nowhere."""
+        self._pack_writer(report, rows).save(self.path("packs"), partitionOverwriteMode="dynamic")
+
+    def read_packed(self, report: Report, schema: StructType) -> DataFrame:
+        """A report as it lies in all packs, under the column names of `schema`."""
+        packs = files.list_names(self.spark, self.path("packs"))
+        folders = (self.path("packs", pack, f"part={report.name}") for pack in packs if pack.startswith("for_company="))
+        written = [folder for folder in folders if files.is_folder(self.spark, folder)]
+        return self._read(report, _audience_in_pack(report), schema, written)
+
+    def _read(self, report: Report, audience: Audience, schema: StructType, folders: list[str]) -> DataFrame:
+        labels = report.labels_for(audience)
         reader = (
             self.spark.read.format(self.file_format)
-            .schema(StructType(labelled))
+            .schema(StructType([StructField(labels.get(c.name, c.name), c.dataType) for c in schema]))
             .options(recursiveFileLookup="true", **_FORMAT_OPTIONS[self.file_format])
             # With any other null marker than the default, CSV tells an empty field from empty quotes.
             .option("nullValue", "\0")
         )
-        path = self.path((audience or report.audiences[0]).folder, report.name)
         with tuned_for_small_files(self.spark):
-            return reader.load(files.literal(path)).toDF(*schema.names)
+            return reader.load([files.literal(folder) for folder in folders]).toDF(*schema.names)
 
     def _write_parquet(self, path: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(path)
         log.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(files.literal(path))
 
-    def _write_copy(self, report: Report, audience: Audience, rows: DataFrame) -> None:
+    def _write_copy(
+        self, report: Report, audience: Audience, rows: DataFrame, watch: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        path = self.path(audience.folder, report.name)
+        writer = self._writer(report, audience, rows, _folders(report, audience), watch)
+        with tuned_for_small_files(self.spark):
+            writer.save(path, partitionOverwriteMode="static")
+        log.info("Wrote %s", path)
+
+    def _pack_writer(self, report: Report, rows: DataFrame) -> DataFrameWriter:
+        audience = _audience_in_pack(report)
+        below = _folders(report, audience)
+        folders = {"for_company": below.pop("for_company"), "part": F.lit(report.name), **below}
+        return self._writer(report, audience, rows.where(F.col("company").isNotNull()), folders, _as_is)
+
+    def _writer(
+        self,
+        report: Report,
+        audience: Audience,
+        rows: DataFrame,
+        folders: dict[str, Column],
+        watch: Callable[[DataFrame], DataFrame],
+    ) -> DataFrameWriter:
         keys = {"for_company": "company", "for_shop": report.addressee or "shop_id"}
-        names = {"for_company": company_folder(F.col("company")), "for_shop": F.col(keys["for_shop"])}
-        folders = {level: names[level] for level in audience.levels}
-        if report.section:
-            folders["section"] = F.col(report.section)
-        writer = (
+        return (
             # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
-            rows.hint("rebalance", *(keys[level] for level in audience.levels))
+            watch(rows.hint("rebalance", *(keys[level] for level in audience.levels)))
             .withColumns(folders)
             .sortWithinPartitions(*folders, *report.order_by)
             .drop(*filter(None, [report.addressee]))
-            .withColumnsRenamed(dict(report.labels))
+            .withColumnsRenamed(report.labels_for(audience))
             .write.format(self.file_format)
             .mode("overwrite")
-            .options(partitionOverwriteMode="static", **_FORMAT_OPTIONS[self.file_format])
+            .options(**_FORMAT_OPTIONS[self.file_format])
             .partitionBy(*folders)
         )
-        path = self.path(audience.folder, report.name)
-        with tuned_for_small_files(self.spark):
-            writer.save(path)
-        log.info("Wrote %s", path)

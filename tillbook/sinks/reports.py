@@ -15,7 +15,13 @@ ACTIVE_COUNTS = Report("active_counts", [Audience.HEADQUARTERS], ["position"], l
 FORMAT_MIX = Report("format_mix", _EVERY_OFFICE, ["company", "position"], labels.FORMAT_MIX)
 
 SALES_LINES = Report("sales_lines", [Audience.SHOPS], ["sale_date"], labels.SALES_LINES, section="status")
-TURNOVER = Report("turnover", _EVERY_OFFICE, ["company", "shop_id", "sale_date"], labels.TURNOVER)
+TURNOVER = Report(
+    "turnover",
+    _EVERY_OFFICE,
+    ["company", "shop_id", "sale_date"],
+    labels.TURNOVER,
+    company_labels=labels.COMPANY_TURNOVER,
+)
 COMPLETENESS = Report("completeness", [Audience.HEADQUARTERS], ["shop_id", "sale_date"])
 COMPLETENESS_BY_DATE = Report("completeness_by_date", [Audience.HEADQUARTERS], ["shop_id"])
 RANKINGS = Report("rankings", [Audience.COMPANIES], ["rank"], labels.RANKINGS, section="side")
@@ -32,3 +38,5 @@ PROMO_COVERAGE_EXPORT = Report(
     addressee="report_shop_id",
 )
 PROMO_COMPLIANCE = Report("promo_compliance", [Audience.COMPANIES], ["shop_id", "valid_from", "promo_ean"])
+
+PACK_MANIFEST = Report("manifest", [Audience.COMPANIES], ["report"])

@@ -1,10 +1,15 @@
 """Restoring archived deliveries to folders of CSV files, to run or replay the jobs that read folders."""
 
+from collections.abc import Iterator
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import files
-from tillbook.sources.folders import storable_name
+from tillbook.sources.folders import ESCAPED_NAMES_MARKER, storable_name
 
 LINES_PER_FILE = 100_000
 
@@ -12,25 +17,26 @@ LINES_PER_FILE = 100_000
 def unpack_files(archive: DataFrame, folder: str) -> str:
     """Write each row's `content` to `folder/file_name`, from the executors, and return the folder.
 
-    Spark's writers choose their own file names, so the tasks write through Arrow's file systems. Each
-    file is renamed into place, which makes a retried or speculative task harmless.
+    Spark's writers choose their own file names, so the tasks write through PyArrow's file systems, which do
+    not see the session's Hadoop settings. Each file is renamed into place, which makes a retried or
+    speculative task harmless.
     """
     spark = archive.sparkSession
-    files.create_folder(spark, folder)
-    folder_uri = files.uri_of(spark, folder).replace("s3a://", "s3://", 1)
-
-    def write_files(batches):
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
+    if not files.exists(spark, files.join(folder, ESCAPED_NAMES_MARKER)):
+        files.create_text(spark, folder, ESCAPED_NAMES_MARKER, "")
+    folder_uri = files.arrow_uri(spark, folder)
 
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(folder_uri)
+        made = {root}
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 target = f"{root}/{name}"
                 parent = target.rpartition("/")[0]
+                if parent not in made:
+                    file_system.create_dir(parent)
+                    made.add(parent)
                 draft = f"{parent}/.{uuid4().hex}"
-                file_system.create_dir(parent)
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
                 file_system.move(draft, target)

@@ -4,26 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.csv_text import is_blank
-from tillbook.plans.joins import skew_join
-from tillbook.plans.workspace import store
-from tillbook.sources.folders import name_within, read_lines
+from tillbook.functions.csv_text import ISO_DATE, is_blank
+from tillbook.sources.folders import BLOCK_BYTES, list_files, read_blocks, without_carriage_return
 from tillbook.sources.records import parse_records
 
 
-def folder_body(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `line` for all but the first line of every file in and below a folder."""
-    lines = read_lines(spark, [folder], recursiveFileLookup="true")
-    headers = (
-        lines.groupBy("uri", "position.block")
-        .agg(F.min("position.row").alias("row"))
-        .groupBy("uri")
-        .agg(F.min(F.struct("block", "row")).alias("header_position"))
-        .withColumn("file_name", name_within(spark, folder, F.col("uri")))
+def folder_body(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`file_name` and `line` for all but the first line of every file in and below a folder.
+
+    Names that start with a dot are checksums or unfinished uploads, and no part of an export.
+    """
+    listing = list_files(spark, folder, recursive=True).where(~F.col("path").rlike(r"(^|/)\."))
+    lines = read_blocks(listing, folder, block_bytes).select(
+        "file_name", F.isnull("heading").alias("is_first"), F.posexplode(F.split("content", "\n")).alias("at", "line")
     )
-    # Stored, so that Spark sees how few they are and leaves the lines in the tasks that read them.
-    located = skew_join(lines, store(headers, "file-headers"), ["uri"])
-    return located.where(F.col("position") != F.col("header_position")).select("file_name", "line")
+    body = lines.where(~(F.col("is_first") & (F.col("at") == 0)))
+    return body.select("file_name", without_carriage_return(F.col("line")).alias("line"))
 
 
 def archived_body(archive: DataFrame) -> DataFrame:
@@ -31,10 +27,10 @@ def archived_body(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("line_no") != 1).select("file_name", "line")
 
 
-def parse_export(body: DataFrame, schema: StructType) -> DataFrame:
+def parse_export(body: DataFrame, schema: StructType, date_format: str = ISO_DATE) -> DataFrame:
     """A record, good or bad, for every line that is not blank."""
     filled = body.where(~is_blank(F.col("line")))
-    return parse_records(filled, schema, positions=range(len(schema)), width=len(schema))
+    return parse_records(filled, schema, positions=range(len(schema)), width=len(schema), date_format=date_format)
 
 
 def accepted(records: DataFrame, schema: StructType) -> DataFrame:

@@ -1,76 +1,125 @@
-"""Listing a folder and reading its text files, with every row tied to the file it came from."""
+"""Listing a folder and reading its text files, with every row tied to the file it came from.
 
-from collections.abc import Sequence
+Spark's own readers pass over empty files and over names that start with '_' or '.', always walk subfolders, and
+keep the list of files in the application. Here an executor lists the folder once, and the listing is a table from
+which many tasks read. Both go through PyArrow's file systems, which do not see the session's Hadoop settings.
+"""
+
+import io
+from collections.abc import Iterator
+from itertools import count
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import files
+from tillbook.plans.workspace import store
+
+# A larger file is read in blocks of this size, and a task gets about as much.
+BLOCK_BYTES = 16 * 1024 * 1024
+# What opening a file costs, in bytes that could be read meanwhile.
+_OPENING_BYTES = 64 * 1024
 
-# Spark hides names that start with '.' or '_', and Hadoop paths cannot hold ':'. A file whose real name
-# has one of them is stored under these escapes, and '%' is escaped so that the mapping can be undone.
+# A folder with a file of this name was laid out by this library, with `_NAME_ESCAPES` applied.
+ESCAPED_NAMES_MARKER = ".escaped-names"
+# A name must not climb out of its folder, and Hadoop paths cannot hold ':'. Escaping '%' makes this reversible.
 _NAME_ESCAPES = (
     ("%", "%", "%25"),
     (":", ":", "%3A"),
     (r"(?<![^/])\.", ".", "%2E"),
-    (r"(?<![^/])_", "_", "%5F"),
 )
 
 
 def storable_name(name: Column) -> Column:
-    """A relative file name in a form that Spark can read and that cannot point outside its folder."""
+    """A relative file name in a form that any file system takes and that cannot point outside its folder."""
     for pattern, _, escape in _NAME_ESCAPES:
         name = F.regexp_replace(name, pattern, escape)
     return name
 
 
-def name_within(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The real name, relative to `folder`, of the file at a percent-encoded URI."""
+def path_within(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The path, relative to `folder`, of the file at a percent-encoded URI."""
     root = unquote(urlsplit(files.uri_of(spark, folder)).path).rstrip("/")
     encoded_path = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    name = F.substr(path, F.lit(len(root) + 2))
-    for _, character, escape in reversed(_NAME_ESCAPES):
-        name = F.replace(name, F.lit(escape), F.lit(character))
-    return name
+    return F.substr(F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
 
 
-def received_at() -> Column:
-    """Within a scan: when the row's file was last written, in the session's time zone."""
-    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
+def as_listing(found: DataFrame, folder: str) -> DataFrame:
+    """From the `path`, `size` and `modified` time of files in `folder`, the columns that `list_files` has."""
+    name = F.col("path")
+    if files.exists(found.sparkSession, files.join(folder, ESCAPED_NAMES_MARKER)):
+        for _, character, escape in reversed(_NAME_ESCAPES):
+            name = F.replace(name, F.lit(escape), F.lit(character))
+    received_at = F.col("modified").cast("timestamp_ntz")
+    return found.select(name.alias("file_name"), received_at.alias("received_at"), "path", "size")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `is_empty` for every file in a folder and its subfolders. No file is opened.
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """Every file in a folder: its `file_name`, when it was last written (`received_at`), its `path` and `size`.
 
-    Scans pass over files of zero bytes, so the names are taken from Spark's own index of the folder.
+    The listing is stored, so all later steps and all retries see the same files. No file is opened.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal(folder))
-    indexed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    file_name = name_within(spark, folder, F.col("uri")).alias("file_name")
-    sized = scan.select(F.col("_metadata.file_path").alias("uri"), "length").select(file_name, "length")
-    return (
-        indexed.select(file_name)
-        .join(sized, "file_name", "left")
-        .select("file_name", F.col("length").isNull().alias("is_empty"))
-    )
+    folder_uri = files.arrow_uri(spark, folder)
+
+    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(folder_uri)
+        found = [info for info in file_system.get_file_info(FileSelector(root, recursive=recursive)) if info.is_file]
+        columns = {
+            "path": pa.array([info.path.removeprefix(root).lstrip("/") for info in found], pa.string()),
+            "size": pa.array([info.size for info in found], pa.int64()),
+            "modified": pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
+        }
+        yield from pa.table(columns).to_batches(max_chunksize=100_000)
 
+    found = spark.range(1, numPartitions=1).mapInArrow(list_folder, "path string, size long, modified timestamp")
+    is_marker = F.col("path").isin(ESCAPED_NAMES_MARKER, f".{ESCAPED_NAMES_MARKER}.crc")
+    return store(as_listing(found.where(~is_marker), folder), "listing")
 
-def read_lines(spark: SparkSession, paths: Sequence[str], min_bytes: int = 0, **options: str) -> DataFrame:
-    """`uri`, `received_at`, `position` and `line` for the lines of all files of at least `min_bytes`.
 
-    Large files are split over tasks. `position` orders the lines of a file. It depends only on how the
-    listed files are cut into splits, so it is the same each time the returned DataFrame is evaluated.
+def read_blocks(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The listed files in blocks of whole lines: `file_name`, `received_at`, `heading` and `content`.
+
+    A file's first block has a null `heading`, and reaches at least to its first line that is not blank. That
+    line is the `heading` of all later blocks, so each can be parsed on its own. An empty file is one empty block.
     """
-    text = spark.read.options(**options).text([files.literal(path) for path in paths], lineSep="\n")
-    block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    return text.where(F.col("_metadata.file_size") >= min_bytes).select(
-        F.col("_metadata.file_path").alias("uri"),
-        received_at(),
-        F.struct(block.alias("block"), row.alias("row")).alias("position"),
-        without_carriage_return(F.col("value")).alias("line"),
+    spark = listing.sparkSession
+    folder_uri = files.arrow_uri(spark, folder)
+
+    def read_block(file: io.BufferedReader, start: int) -> tuple[bytes | None, bytes]:
+        heading = file.readline().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}".encode())
+        while heading.isspace():
+            heading = file.readline()
+        body = file.tell()
+        if start > body:
+            file.seek(start - 1)
+            file.readline()
+        elif start == 0:
+            file.seek(0)
+        content = file.read(max(max(start + block_bytes, body) - file.tell(), 0))
+        if content and not content.endswith(b"\n"):
+            content += file.readline()
+        return heading if start else None, content
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for row, path, start in zip(count(), batch["path"].to_pylist(), batch["start"].to_pylist()):
+                with io.BufferedReader(file_system.open_input_file(f"{root}/{path}")) as file:
+                    texts = [pa.array([text], pa.binary()) for text in read_block(file, start)]
+                origin = batch.slice(row, 1).select(["file_name", "received_at"])
+                yield pa.record_batch([*origin.columns, *texts], [*origin.column_names, "heading", "content"])
+
+    work = listing.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(work // block_bytes, min(work // _OPENING_BYTES, spark.sparkContext.defaultParallelism), 1)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes))
+    return (
+        listing.withColumn("start", F.explode(starts))
+        .repartition(tasks)
+        .mapInArrow(read, "file_name string, received_at timestamp_ntz, heading binary, content binary")
+        .withColumns({name: F.col(name).cast("string") for name in ("heading", "content")})
     )
 
 

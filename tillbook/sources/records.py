@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillbook.errors import MalformedInputError
-from tillbook.functions.csv_text import null_if_missing, parse_value, split_fields
+from tillbook.functions.csv_text import ISO_DATE, null_if_missing, parse_value, split_fields
 
 
 def parse_records(
@@ -16,6 +16,7 @@ def parse_records(
     positions: Sequence[Column | int],
     width: Column | int,
     required: Collection[str] = (),
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
     """Add the columns of `schema`, read from `line`, and the `reason` why a line is bad, if it is.
 
@@ -31,7 +32,8 @@ def parse_records(
     # Passing the row through a generator keeps later filters from splitting the line again. It also cuts
     # the generated code in two; as one method it is too long for the JVM to compile and runs far slower.
     split = split.select(F.inline(F.array(F.struct("*"))))
-    typed = split.withColumns({field.name: parse_value(texts[field.name], field.dataType) for field in schema})
+    values = {field.name: parse_value(texts[field.name], field.dataType, date_format) for field in schema}
+    typed = split.withColumns(values)
     reason = F.when(F.isnull("_found"), "unclosed_quote").when(F.col("_found") != width, "wrong_field_count")
     for field in schema:
         text, value = texts[field.name], F.col(field.name)

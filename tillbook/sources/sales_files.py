@@ -4,18 +4,13 @@ Readers return *records*: `file_name`, `received_at`, `is_header`, `line`, `reas
 Every delivery has exactly one header record, and if that has a reason the file is rejected as a whole.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook import files
 from tillbook.functions.csv_text import is_blank, split_fields
-from tillbook.plans.joins import skew_join
-from tillbook.plans.workspace import store
 from tillbook.schemas import LOADED_LINE, SALES_LINE
-from tillbook.sources.folders import name_within, read_lines, received_at, without_carriage_return
+from tillbook.sources.folders import BLOCK_BYTES, read_blocks, without_carriage_return
 from tillbook.sources.records import parse_records
 
 # The names that the tills write in a file's header, for each column of a sales line.
@@ -30,9 +25,6 @@ HEADER_NAMES = {
     "sale_date": "data",
 }
 
-# Smaller files are read whole, which needs no shuffle. From this size on a file is split over tasks.
-SPLIT_FROM_BYTES = 16 * 1024 * 1024
-
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -43,40 +35,13 @@ def is_delivery(file_name: Column) -> Column:
 
 def archived_records(archive: DataFrame) -> DataFrame:
     """The records of the deliveries among rows of `file_name`, `received_at` and `content`."""
-    return _parse(_lines_of_whole_files(archive))
-
-
-def folder_records(
-    spark: SparkSession, folder: str, only: Sequence[str] = (), split_from_bytes: int = SPLIT_FROM_BYTES
-) -> DataFrame:
-    """The records of the deliveries in a drop folder, or of `only` these paths within it.
-
-    Files of zero bytes give no record, since Spark does not scan them; see `empty_deliveries`.
-    """
-    paths = list(only) or [folder]
-    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-    small_files = (
-        spark.read.options(**options)
-        .text([files.literal(path) for path in paths], wholetext=True)
-        .where(F.col("_metadata.file_size") < split_from_bytes)
-        .select(
-            name_within(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
-            received_at(),
-            F.col("value").alias("content"),
-        )
-    )
-    lines = _lines_of_whole_files(small_files)
-    large_files = read_lines(spark, paths, min_bytes=split_from_bytes, **options)
-    if not large_files.isEmpty():
-        lines = lines.unionByName(_lines_of_split_files(large_files, name_within(spark, folder, F.col("uri"))))
-    return _parse(lines)
+    deliveries = archive.where(is_delivery(F.col("file_name")))
+    return _parse(_lines(deliveries.withColumn("heading", F.lit(None).cast("string"))))
 
 
-def empty_deliveries(listing: DataFrame) -> DataFrame:
-    """Quarantine rows for the deliveries of zero bytes in a folder's listing."""
-    return listing.where(F.col("is_empty") & is_delivery(F.col("file_name"))).select(
-        "file_name", F.lit(None).cast("string").alias("line"), F.lit("empty_file").alias("reason")
-    )
+def folder_records(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The records of the deliveries among the listed files of a drop folder. No other file is opened."""
+    return _parse(_lines(read_blocks(listing.where(is_delivery(F.col("file_name"))), folder, block_bytes)))
 
 
 def sales_lines(records: DataFrame, schema: StructType = LOADED_LINE) -> DataFrame:
@@ -130,42 +95,18 @@ def _with_layout(headers: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_whole_files(contents: DataFrame) -> DataFrame:
+def _lines(blocks: DataFrame) -> DataFrame:
+    """The lines that are not blank, with their file's layout. Only a file's first block yields the header."""
     text = F.col("content")
-    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    deliveries = (
-        contents.where(is_delivery(F.col("file_name")))
-        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: ~is_blank(line)))
-        .withColumn("header", without_carriage_return(F.get("lines", 0)))
-    )
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.filter(F.split(F.coalesce(F.concat("heading", text), unmarked), "\n"), lambda line: ~is_blank(line))
+    headed = blocks.select("file_name", "received_at", F.isnull("heading").alias("is_first"), lines.alias("lines"))
     return (
-        _with_layout(deliveries)
-        .select("file_name", "received_at", "width", "positions", F.posexplode_outer("lines").alias("at", "line"))
+        _with_layout(headed.withColumn("header", without_carriage_return(F.get("lines", 0))))
+        .select("*", F.posexplode_outer("lines").alias("at", "line"))
         .withColumns({"is_header": F.zeroifnull("at") == 0, "line": without_carriage_return(F.col("line"))})
-        .drop("at")
-    )
-
-
-def _lines_of_split_files(lines: DataFrame, file_name: Column) -> DataFrame:
-    """Find each file's first non-blank line in one scan and join its layout to the lines of a second."""
-    lines = lines.withColumn("line", F.when(~is_blank(F.col("line")), F.col("line")))
-    # Grouping by the text of header-like lines only keeps this a hash aggregate of a few rows per split.
-    header_like = F.when(F.col("line").contains(HEADER_NAMES["shop_id"]), F.col("line"))
-    first = F.min(F.struct("blank", F.struct("block", "row").alias("header_position"), "header"))
-    headers = (
-        lines.groupBy("uri", "position.block", F.isnull("line").alias("blank"), header_like.alias("header"))
-        .agg(F.min("position.row").alias("row"))
-        .groupBy("uri")
-        .agg(first.alias("first"))
-        .select("uri", file_name.alias("file_name"), "first.header_position", "first.header")
-        .where(is_delivery(F.col("file_name")))
-    )
-    # Stored, so that Spark sees how few they are and leaves the lines in the tasks that read them.
-    return (
-        skew_join(lines, store(_with_layout(headers), "file-layouts"), ["uri"])
-        .withColumn("is_header", F.col("position") == F.col("header_position"))
-        .where(F.col("is_header") | F.col("line").isNotNull())
-        .select("file_name", "received_at", "width", "positions", "line", "is_header")
+        .where(F.col("is_first") | ~F.col("is_header"))
+        .drop("lines", "at", "is_first")
     )
 
 

@@ -1,20 +1,19 @@
 """Loading sales files as they land in the drop folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tillbook import files, schemas
-from tillbook.plans.workspace import cached
+from tillbook.plans.workspace import cached, store
 from tillbook.session import tuned_for_small_files
 from tillbook.sinks.output import Output
 from tillbook.sources import sales_files
 from tillbook.sources.archive import unpack_files
-from tillbook.sources.folders import list_files
+from tillbook.sources.folders import as_listing, list_files, path_within
 from tillbook.sources.records import rejected
 from tillbook.sources.tables import read_sales_archive
-from tillbook.streaming.queries import FILES_PER_BATCH, run_queries
+from tillbook.streaming.queries import FILES_PER_BATCH, file_stream, run_queries
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -29,30 +28,45 @@ def watch_sales_folder(
 ) -> DataFrame:
     """Load each new sales file in a drop folder once, and return what has been loaded for each shop.
 
-    The stream only notices files. Each batch of at most `files_per_batch` names goes to the same reader
-    that the batch jobs use, so both give the same lines.
+    The stream only notices files. Each batch of at most `files_per_batch` of them goes, as a table, to the same
+    reader that the batch jobs use. Spark's file source cannot see empty files or names that start with '_' or
+    '.', so a sweep picks those up: once per run or, with an `interval`, once per interval.
     """
     output = Output.at(spark, output_dir)
+    swept = output.stored_table("swept_files", StructType().add("path", StringType()))
+
+    def load(listing: DataFrame, batch: str) -> None:
+        with cached(sales_files.folder_records(listing, drop_dir)) as records:
+            output.quarantine(f"streamed_lines/batch={batch}", rejected(records))
+            output.write_table(f"streamed_lines/batch={batch}", sales_files.sales_lines(records))
 
-    def load(arrivals: DataFrame, batch_id: int) -> None:
-        paths = [unquote(row.uri) for row in arrivals.collect()]
-        if paths:
-            with cached(sales_files.folder_records(spark, drop_dir, only=paths)) as records:
-                output.quarantine(f"streamed_lines/batch={batch_id}", rejected(records))
-                output.write_table(f"streamed_lines/batch={batch_id}", sales_files.sales_lines(records))
-        output.quarantine("streamed_lines/batch=empty", sales_files.empty_deliveries(list_files(spark, drop_dir)))
+    def load_arrivals(arrivals: DataFrame, batch_id: int) -> None:
+        load(store(as_listing(arrivals, drop_dir), "arrivals"), str(batch_id))
+
+    def sweep() -> None:
+        unseen = list_files(spark, drop_dir).where((F.col("size") == 0) | F.col("path").rlike(r"\A[._]"))
+        new = unseen.where(sales_files.is_delivery(F.col("file_name"))).join(swept.read(), "path", "left_anti")
+        if not new.isEmpty():
+            load(new, f"sweep-{len(swept.updates())}")
+            swept.update(new)
 
     new_files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        # A late file may keep its old modification time; by default Spark would ignore it after a week.
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True, maxFileAge="36500d")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(files.literal(drop_dir))
-        .select(F.col("_metadata.file_path").alias("uri"))
+        file_stream(spark, files_per_batch)
+        .load(files.join(files.literal(drop_dir), "*.csv"), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        .select(
+            path_within(spark, drop_dir, F.col("_metadata.file_path")).alias("path"),
+            F.col("length").alias("size"),
+            F.col("modificationTime").alias("modified"),
+        )
     )
+    writers = {"streamed_lines": new_files.writeStream.foreachBatch(load_arrivals)}
+    if interval:
+        clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        writers["sweeps"] = clock.writeStream.foreachBatch(lambda *_: sweep())
+    else:
+        sweep()
     with tuned_for_small_files(spark):
-        run_queries(output, interval, streamed_lines=new_files.writeStream.foreachBatch(load))
+        run_queries(output, interval, **writers)
     return deliveries_by_shop(output.read_table("streamed_lines", schemas.LOADED_LINE))
 
 
