@@ -6,6 +6,7 @@ so nothing is shuffled.
 """
 
 import heapq
+from bisect import insort
 from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
@@ -83,15 +84,17 @@ def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Deal items, by index, into windows of at most `capacity`. No item may be longer than that.
 
-    The count of windows starts at its lower bound, and rises by the overflow whenever a window is too full.
+    The count of windows starts at its lower bound, and rises whenever a window stays too full: by the overflow,
+    or by an eighth of its rise so far if that is more, which keeps the attempts few.
     """
-    windows = -(-sum(lengths) // capacity)
+    windows = lower_bound = -(-sum(lengths) // capacity)
     while True:
         partition = karmarkar_karp(lengths, windows)
+        _even_out(partition, lengths, capacity)
         overflow = sum(max(load - capacity, 0) for load, _ in partition)
         if not overflow:
             return [items for _, items in partition]
-        windows += max(1, overflow // capacity)
+        windows += max(-(-overflow // capacity), (windows - lower_bound) // 8)
 
 
 def karmarkar_karp(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
@@ -123,6 +126,23 @@ def karmarkar_karp(lengths: Sequence[int], windows: int) -> list[tuple[int, list
     return queue[0][3] if queue else []
 
 
+def _even_out(partition: list[tuple[int, list[int]]], lengths: Sequence[int], capacity: int) -> None:
+    """Difference each overfull window once more, with the lightest partner with which that makes both fit."""
+    partition.sort()
+    while partition and partition[-1][0] > capacity:
+        load, items = partition[-1]
+        for partner, (other_load, other_items) in enumerate(partition):
+            if load + other_load > 2 * capacity:
+                return
+            both = items + other_items
+            halves = karmarkar_karp([lengths[item] for item in both], 2)
+            if max(halves)[0] <= capacity:
+                del partition[-1], partition[partner]
+                for half_load, half in halves:
+                    insort(partition, (half_load, [both[index] for index in half]))
+                break
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer, capacity: int) -> Iterator[_Piece]:
     for batch in batches:
         for rows, ids, offsets in tokenizer.encode(batch["text"]):
