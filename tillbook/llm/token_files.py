@@ -89,7 +89,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     files.create_folder(spark, files.join(folder, "shards"))
-    shards_uri = files.uri_of(spark, files.join(folder, "shards"))
+    shards_uri = files.arrow_uri(spark, files.join(folder, "shards"))
     id_type = np.dtype("<u2" if tokenizer.largest_id < 1 << 16 else "<u4")
     shared = spark.sparkContext.broadcast(tokenizer)
 
@@ -126,7 +126,7 @@ def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int]
     The ids are little-endian unsigned 32-bit integers. With `between`, only the documents with ids in that
     range, ends included, are read.
     """
-    shards_uri = files.uri_of(spark, files.join(folder, "shards"))
+    shards_uri = files.arrow_uri(spark, files.join(folder, "shards"))
     manifest = read_manifest(spark, folder)
     if between:
         manifest = manifest.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))
@@ -136,7 +136,8 @@ def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int]
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with file_system.open_input_file(files.join(root, entry["file"])) as file:
                 shard = TokenShard(file)
-                yield from _read_documents(shard, entry["start"], *(shard.find(*between) if between else (0, len(shard))))
+                first, end = shard.find(*between) if between else (0, len(shard))
+                yield from _read_documents(shard, entry["start"], first, end)
 
     a_task_each = manifest.repartitionByRange(max(manifest.count(), 1), "file")
     return a_task_each.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
