@@ -4,6 +4,8 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,8 +121,9 @@ def test_feeds_exactly_on_the_limit_are_linked_even_if_they_share_only_their_mos
     assert rows_of(mirrors.mirrored_groups(sales_of(spark, by_shop))) == expected
 
 
-def test_many_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
-    by_shop = {shop_id: {*range(60), 1000 + shop_id} for shop_id in range(300)}
+@pytest.mark.parametrize("shift", [0, 6, 20], ids=["one feed", "two feeds 80% alike", "two feeds half alike"])
+def test_many_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch, shift):
+    by_shop = {n: {*range(n % 2 * shift, n % 2 * shift + 60), 1000 + n} for n in range(300)}
     compared, overlaps = [], ShopSets.overlaps
 
     def counting_overlaps(sets, pairs):
@@ -128,7 +131,7 @@ def test_many_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
         return overlaps(sets, pairs)
 
     monkeypatch.setattr(ShopSets, "overlaps", counting_overlaps)
-    assert rows_of(mirrors.mirrored_groups(sales_of(spark, by_shop))) == [(n, 0, 300, 299) for n in range(300)]
+    assert rows_of(mirrors.mirrored_groups(sales_of(spark, by_shop))) == groups_by_brute_force(by_shop)
     assert sum(compared) < 4 * len(by_shop)
 
 
@@ -158,3 +161,15 @@ def test_peers_are_close_to_the_true_best(spark, awkward_tables, scale):
     tables = awkward_tables if scale == "awkward" else sample_tables(scale)
     sold = f"SELECT shop_id, product FROM ({sql_definition('all_lines')}) WHERE quantity > 0 AND product IS NOT NULL"
     assert_good_peers(jobs.similar_shops(spark, tables), sets_from(sold, tables))
+
+
+def test_peers_stay_close_to_the_true_best_among_ten_thousand_shops(spark):
+    rng = np.random.default_rng(1)
+    tastes = rng.normal(size=(10_000, 4)) @ rng.normal(size=(4, 600)) / 2 - np.log(np.arange(1, 601))
+    sells = np.argsort(np.argsort(-tastes - rng.gumbel(size=tastes.shape))) < rng.integers(10, 50, (10_000, 1))
+    lines = spark.createDataFrame(pa.table(dict(zip(["shop_id", "ean"], sells.nonzero()))))
+    result = peers.nearest_peers(lines.withColumns({"ean": F.col("ean").cast("string"), "quantity": F.lit(1.0)}))
+    sample, sizes = np.arange(0, 10_000, 20), sells.sum(axis=1)
+    shared = sells[sample].astype(float) @ sells.T
+    best = np.sort(shared / (sizes[sample, None] + sizes - shared))[:, -6:-1]
+    assert result.where("shop_id % 20 = 0").agg(F.sum("jaccard")).first()[0] >= 0.9 * best.sum()

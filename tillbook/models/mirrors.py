@@ -4,7 +4,10 @@
    all of them are linked to each other, and a feed that is copied a million times costs a million checks.
 2. Linked shops must share two of their rarer lines that also fall in the same hash part. Only cliques with
    such a pair of lines in common are compared, which extends prefix filtering (Chaudhuri et al., 2006).
-3. Groups are the connected components of the linked cliques.
+3. Two such cliques are compared by their centres. Members are grouped in *rings* by their distance from the
+   centre, and the triangle inequality again links or separates whole rings. Shops are compared singly only if
+   their rings straddle the limit.
+4. Groups are the connected components of the linked cliques.
 
 Min-hashes only propose what to compare. Every link follows from counted overlaps, and none can be missed.
 """
@@ -39,16 +42,25 @@ def mirrored_groups(sales: DataFrame, min_overlap_pct: int = 70) -> DataFrame:
     lines = sales.dropna(subset=FEED_COLUMNS).withColumn("member", F.xxhash64(*FEED_COLUMNS))
     feeds = ShopSets.of(lines, hashes=_BANDS * _HASHES_PER_BAND)
     shops = store(_with_cliques(feeds, min_overlap_pct), "cliques")
-    links = feeds.overlaps(_candidates(feeds.members, shops, min_overlap_pct)).where(_reaches(min_overlap_pct))
-    return _groups(shops, store(links, "links"))
+    ring_pairs = store(_ring_pairs(feeds, shops, min_overlap_pct), "ring-pairs")
+    undecided = _members_of(ring_pairs.where(~F.col("all_linked")), shops, min_overlap_pct)
+    links = feeds.overlaps(undecided).where(_reaches(min_overlap_pct))
+    return _groups(shops, ring_pairs.where("all_linked"), store(links, "links"))
 
 
-def _reaches(overlap_pct: float) -> Column:
+def _reaches(overlap_pct: Column | float) -> Column:
     return F.col("intersection") * 100 >= F.col("union") * overlap_pct
 
 
+def _as_peers(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"peer_{name.removeprefix('shop_')}" for name in rows.columns))
+
+
 def _with_cliques(feeds: ShopSets, min_overlap_pct: int) -> DataFrame:
-    """`shop_id`, `size` and `clique`: the lowest shop found within half the linking distance, or itself."""
+    """`shop_id`, `size` and `clique`: the lowest shop found within half the linking distance, or itself.
+
+    `ring` is the distance from that shop's feed, in percent and rounded up.
+    """
     bands = [F.xxhash64(F.slice("minima", 1 + band * _HASHES_PER_BAND, _HASHES_PER_BAND)) for band in range(_BANDS)]
     buckets = feeds.summaries.select("shop_id", F.explode(F.array("checksum", *bands)).alias("bucket"))
     proposals = (
@@ -60,11 +72,12 @@ def _with_cliques(feeds: ShopSets, min_overlap_pct: int) -> DataFrame:
     centres = (
         feeds.overlaps(proposals)
         .where(_reaches((100 + min_overlap_pct) / 2))
+        .withColumn("ring", F.ceil((F.col("union") - F.col("intersection")) * 100 / F.col("union")))
         .groupBy("shop_id")
-        .agg(F.min("peer_id").alias("centre"))
+        .agg(F.min("peer_id").alias("centre"), F.min_by("ring", "peer_id").alias("ring"))
     )
-    placed = feeds.summaries.join(centres, "shop_id", "left")
-    return placed.select("shop_id", "size", F.coalesce("centre", "shop_id").alias("clique"))
+    placed = feeds.summaries.join(centres, "shop_id", "left").fillna({"ring": 0})
+    return placed.select("shop_id", "size", F.coalesce("centre", "shop_id").alias("clique"), "ring")
 
 
 def _parts(size: Column) -> Column:
@@ -101,8 +114,8 @@ def _telling_lines(feeds: DataFrame, shops: DataFrame, min_overlap_pct: int) ->
     return skew_join(shared, limits, ["shop_id"]).where(F.col("commonness") <= F.col("limit"))
 
 
-def _candidates(feeds: DataFrame, shops: DataFrame, min_overlap_pct: int) -> DataFrame:
-    """Pairs of shops of different cliques, among which are all that are linked."""
+def _touching_cliques(feeds: DataFrame, shops: DataFrame, min_overlap_pct: int) -> DataFrame:
+    """Pairs of `clique` and `peer_clique`, among which are all that have a link between them."""
     # A feed has a part for every few lines, so these lists stay short however large the feed is.
     parts = (
         _telling_lines(feeds, shops, min_overlap_pct)
@@ -115,22 +128,39 @@ def _candidates(feeds: DataFrame, shops: DataFrame, min_overlap_pct: int) -> Dat
         .select("clique", F.xxhash64("first", "second").alias("signature"))
         .distinct()
     )
-    touching = (
+    return (
         skew_join(signatures, signatures.withColumnRenamed("clique", "peer_clique"), ["signature"])
         .where(F.col("clique") < F.col("peer_clique"))
         .select("clique", "peer_clique")
         .distinct()
     )
-    peers = shops.withColumnsRenamed({"shop_id": "peer_id", "size": "peer_size", "clique": "peer_clique"})
+
+
+def _ring_pairs(feeds: ShopSets, shops: DataFrame, min_overlap_pct: int) -> DataFrame:
+    """The rings of different cliques that may have a link, and whether their `members` are `all_linked`."""
+    touching = _touching_cliques(feeds.members, shops, min_overlap_pct)
+    centres = feeds.overlaps(touching.withColumns({"shop_id": F.col("clique"), "peer_id": F.col("peer_clique")}))
+    rings = shops.groupBy("clique", "ring").agg(F.count("*").alias("members"))
+    slack = F.col("ring") + F.col("peer_ring")
+    return (
+        skew_join(skew_join(centres, rings, ["clique"]), _as_peers(rings), ["peer_clique"])
+        .where(_reaches(min_overlap_pct - slack))
+        .select(*rings.columns, *_as_peers(rings).columns, _reaches(min_overlap_pct + slack).alias("all_linked"))
+    )
+
+
+def _members_of(ring_pairs: DataFrame, shops: DataFrame, min_overlap_pct: int) -> DataFrame:
+    """The pairs of shops in pairs of rings, except those that differ too much in size to be linked."""
     return (
-        skew_join(skew_join(touching, shops, ["clique"]), peers, ["peer_clique"])
+        skew_join(skew_join(ring_pairs, shops, ["clique", "ring"]), _as_peers(shops), ["peer_clique", "peer_ring"])
         .where(F.least("size", "peer_size") * 100 >= F.greatest("size", "peer_size") * min_overlap_pct)
         .select("shop_id", "peer_id", "clique", "peer_clique")
     )
 
 
-def _groups(shops: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links, "clique", "peer_clique").withColumnRenamed("node", "clique")
+def _groups(shops: DataFrame, ring_links: DataFrame, links: DataFrame) -> DataFrame:
+    clique_links = links.select("clique", "peer_clique").union(ring_links.select("clique", "peer_clique"))
+    components = connected_components(clique_links, "clique", "peer_clique").withColumnRenamed("node", "clique")
     cliques = (
         shops.groupBy("clique")
         .agg(F.count("*").alias("clique_size"), F.min("shop_id").alias("lowest"))
@@ -142,9 +172,17 @@ def _groups(shops: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.min("lowest").alias("group_id"), F.sum("clique_size").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    outside_links = links.select(F.explode(F.array("shop_id", "peer_id")).alias("shop_id")).groupBy("shop_id").count()
+    single = links.select(F.explode(F.array("shop_id", "peer_id")).alias("shop_id")).groupBy("shop_id").count()
+    whole_rings = (
+        ring_links.select("clique", "ring", "peer_members")
+        .union(ring_links.select("peer_clique", "peer_ring", "members"))
+        .groupBy("clique", "ring")
+        .agg(F.sum("peer_members").alias("in_rings"))
+    )
+    link_count = F.col("clique_size") - 1 + F.zeroifnull("in_rings") + F.zeroifnull("count")
+    grouped = skew_join(shops, skew_join(cliques, groups, ["component"]), ["clique"])
     return (
-        skew_join(shops, skew_join(cliques, groups, ["component"]), ["clique"])
-        .join(outside_links, "shop_id", "left")
-        .select("shop_id", "group_id", "group_size", (F.col("clique_size") - 1 + F.zeroifnull("count")).alias("links"))
+        skew_join(grouped, whole_rings, ["clique", "ring"], "left")
+        .join(single, "shop_id", "left")
+        .select("shop_id", "group_id", "group_size", link_count.alias("links"))
     )

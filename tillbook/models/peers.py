@@ -1,13 +1,11 @@
 """Each shop's most similar shops by assortment, found without comparing all pairs.
 
 Shops are sorted by their min-hashes in several different orders, and those that end up side by side become
-candidates (as in LSH Forest; Bawa et al., 2005). The peers of each shop's peers are tried next (NN-Descent;
-Dong et al., 2011). The work grows in step with the number of shops, even if a third of them are alike. The
-search may miss a best peer, but every similarity that it reports is exact.
+candidates (as in LSH Forest; Bawa et al., 2005). The peers of each shop's peers are tried next, pass after pass
+until that stops paying (NN-Descent; Dong et al., 2011). The work of a pass grows in step with the number of shops,
+even if a third of them are alike. The search may miss a best peer, but every similarity that it reports is exact.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +13,31 @@ from tillbook.operators.lines import with_product
 from tillbook.plans.joins import skew_join
 from tillbook.plans.sets import ShopSets
 from tillbook.plans.windows import SlicedWindow, top_k
-from tillbook.plans.workspace import store
+from tillbook.plans.workspace import materialize, store
 
 _PAIR = ["shop_id", "peer_id"]
 _HASHES_PER_ORDER = 4
 
 
-def nearest_peers(sales: DataFrame, peers: int = 5, orders: int = 16) -> DataFrame:
-    """Up to `peers` other shops per shop, with their `rank` and the `jaccard` of the two assortments."""
-
-    def keep_best(scored: DataFrame) -> DataFrame:
-        return top_k(scored, ["shop_id"], [F.desc("jaccard"), "peer_id"], peers)
+def nearest_peers(sales: DataFrame, peers: int = 5, orders: int = 16, min_gain: float = 0.005) -> DataFrame:
+    """Up to `peers` other shops per shop, with their `rank` and the `jaccard` of the two assortments.
 
-    assortments = ShopSets.of(with_product(sales.where(F.col("quantity") > 0), "member"), hashes=orders).packed()
-    best = keep_best(_score(_side_by_side(assortments.summaries, orders), assortments))
-    for refinement in range(_refinements(assortments.summaries.count())):
-        known = store(best.drop("rank"), "peers")
-        candidates = _peers_of_peers(known)
-        if refinement == 0:
-            candidates = candidates.unionByName(_for_shops_without_peers(assortments.members, known))
-        best = keep_best(known.unionByName(_score(candidates, assortments)).distinct())
-    return best.select("shop_id", "peer_id", "rank", "jaccard")
+    The search ends with the first pass that raises the sum of all similarities by no more than the share `min_gain`.
+    """
 
+    def keep_best(scored: DataFrame) -> tuple[DataFrame, float]:
+        best = store(top_k(scored, ["shop_id"], [F.desc("jaccard"), "peer_id"], peers), "peers")
+        return best, best.agg(F.sum("jaccard")).first()[0] or 0.0
 
-def _refinements(shops: int) -> int:
-    """A larger network hides closer peers, so it gets one more pass for each tenfold in size."""
-    return max(1, math.ceil(math.log10(max(shops, 1))) - 2)
+    assortments = ShopSets.of(with_product(sales.where(F.col("quantity") > 0), "member"), hashes=orders).packed()
+    known, total = keep_best(_score(_side_by_side(assortments.summaries, orders), assortments))
+    candidates = _peers_of_peers(known, peers).unionByName(_for_shops_without_peers(assortments.members, known))
+    while True:
+        before, untried = total, candidates.join(known, _PAIR, "left_anti")
+        known, total = keep_best(known.drop("rank").unionByName(_score(untried, assortments)).distinct())
+        if total <= before * (1 + min_gain):
+            return known.select("shop_id", "peer_id", "rank", "jaccard")
+        candidates = _peers_of_peers(known, peers)
 
 
 def _score(candidates: DataFrame, assortments: ShopSets) -> DataFrame:
@@ -61,10 +58,12 @@ def _side_by_side(summaries: DataFrame, orders: int) -> DataFrame:
     return lineup.with_next(lined_up, "peer_id", F.col("shop_id")).select(*_PAIR).dropna()
 
 
-def _peers_of_peers(known: DataFrame) -> DataFrame:
-    first_step = known.select("shop_id", F.col("peer_id").alias("via"))
-    second_step = known.select(F.col("shop_id").alias("via"), "peer_id")
-    return skew_join(first_step, second_step, ["via"]).select(*_PAIR)
+def _peers_of_peers(known: DataFrame, peers: int) -> DataFrame:
+    """Shops two steps away. A step leads to a peer, or back to one of the closest shops that have it as a peer."""
+    reversed_pairs = known.select("peer_id", "shop_id", "jaccard").toDF(*_PAIR, "jaccard")
+    admirers = top_k(reversed_pairs, ["shop_id"], [F.desc("jaccard"), F.xxhash64(*_PAIR)], peers)
+    steps = materialize(known.select(*_PAIR).union(admirers.select(*_PAIR)).distinct())
+    return skew_join(steps.toDF("shop_id", "via"), steps.toDF("via", "peer_id"), ["via"]).select(*_PAIR)
 
 
 def _for_shops_without_peers(members: DataFrame, known: DataFrame) -> DataFrame:
