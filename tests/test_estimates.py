@@ -166,6 +166,13 @@ def test_promotions_that_only_divert_purchases_add_nothing(spark):
     valid, shops = valid_lines(frame(spark, "shop_sales", lines)), frame(spark, "shops", map(shop, range(20)))
     effects = incremental_effects(valid, shops, frame(spark, "promotions", promotions)).toPandas()
     assert (effects.extra_net > 0).all() and abs(effects.incremental_net.sum()) < 0.2 * effects.extra_net.sum()
+    assert effects.displacement_reliable.all() and effects.displacement_low.min() > 0.7
+
+
+def test_a_small_network_is_told_that_displacement_cannot_be_estimated(spark):
+    effects = jobs.promo_incremental_effect(spark, sample_tables("sf0.01")).toPandas()
+    assert not effects.displacement_reliable.any()
+    assert (effects.displacement_high - effects.displacement_low).min() > 0.25
 
 
 def test_overlapping_promotions_share_one_effect(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import day, frame, in_order, read_output, rows_of, run_sql, sale, sample_tables, shop, write_tables
 from tillbook import jobs
-from tillbook.models import departures, formats, segments
+from tillbook.models import departures, formats, line_scores, segments
 from tillbook.sources.tables import read_sales, read_shops
 
 UNIQUE_SHOPS = "(FROM shops QUALIFY count(shop_id) OVER (PARTITION BY shop_id) = 1)"
@@ -115,6 +115,20 @@ def test_planted_errors_stand_out_and_shop_habits_do_not(spark, tmp_path):
     assert rows_of(scored.where("is_unusual"), "source_file", "reason") == sorted(zip(errors, errors))
 
 
+def test_the_price_of_a_rare_product_is_judged_by_a_wider_norm_or_marked(spark):
+    def scored(lines):
+        sales = frame(spark, "shop_sales", lines)
+        norms = line_scores.product_norms(sales)
+        return line_scores.score_lines(sales, norms, line_scores.shop_habits(sales, norms))
+
+    common = [sale(1), sale(1, ean="18", unit_cost=30.0, unit_net=50.0, unit_gross=61.5)] * 20
+    rare = [sale(1, ean="1"), sale(1, ean="2", unit_gross=61.5), sale(1, ean="3", unit_cost=None)]
+    judged = scored(common + rare).where("length(ean) = 1 AND price_z IS NOT NULL")
+    expected = [("1", "cost", None), ("2", "cost", "high_price"), ("3", "network", None)]
+    assert rows_of(judged, "ean", "price_basis", "reason") == expected
+    assert rows_of(scored(rare[:1]), "price_basis", "price_z") == [("not_judged", None)]
+
+
 def test_every_awkward_line_gets_one_finite_score(spark, awkward_tables):
     sales, scored = read_sales(spark, awkward_tables), jobs.learned_line_anomalies(spark, awkward_tables)
     assert rows_of(scored, *sales.columns) == rows_of(sales)

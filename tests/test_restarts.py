@@ -77,7 +77,7 @@ def stored_rows(folder):
     return sum(pq.read_metadata(path).num_rows for path in folder.glob("tables/**/data/*/*.parquet"))
 
 
-@pytest.mark.parametrize("name, most_rows", zip(TABLE_UPDATES, [4, 4, 3, 1]))
+@pytest.mark.parametrize("name, most_rows", list(zip(TABLE_UPDATES, [4, 4, 3, 1])))
 def test_a_later_run_takes_in_what_is_new_and_writes_no_more(spark, tmp_path, name, most_rows):
     february, march = datetime(2024, 2, 5), datetime(2024, 3, 5)
     rows = {

@@ -1,5 +1,8 @@
 """The business rules at their boundaries, with results worked out by hand."""
 
+import itertools
+import math
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -79,10 +82,37 @@ def test_a_product_that_starts_exactly_on_a_boundary_is_in_the_next_class(valid,
     assert rows_of(classes, "product", "abc") == list(enumerate("AABBC"))
 
 
-def test_only_a_pause_in_a_regular_product_is_a_stockout(valid):
-    sold = {"1": range(1, 31), "2": [*range(1, 11), *range(16, 31)], "3": range(1, 31, 3)}
+def test_only_a_pause_in_a_regular_product_is_a_stockout_even_if_it_still_lasts(valid):
+    sold = {"1": range(1, 31), "2": [*range(1, 11), *range(16, 31)], "3": range(1, 31, 3), "4": range(1, 16)}
     lines = valid([sale(1, ean=ean, sale_date=day(number)) for ean, days in sold.items() for number in days])
-    assert rows_of(products.stockouts(lines).drop("chance")) == [(1, 2, day(10), day(16), 5, 25.0)]
+    assert rows_of(products.stockouts(lines)) == [
+        (1, 2, day(10), day(16), 5, pytest.approx(1 / math.comb(30, 5)), 25.0),
+        (1, 4, day(15), None, 15, pytest.approx(1 / math.comb(30, 15)), 75.0),
+    ]
+
+
+def test_among_thousands_of_random_pauses_only_planted_stockouts_are_found(valid):
+    rng, planted = random.Random(1), {(1, 0): range(20, 50), (2, 0): range(60, 90)}
+    lines = [
+        sale(shop_id, ean=str(product), sale_date=day(1) + timedelta(n))
+        for shop_id, product, n in itertools.product(range(30), range(40), range(90))
+        if rng.random() < 0.7 / (1 + product / 4) and n not in planted.get((shop_id, product), ())
+    ]
+    assert rows_of(products.stockouts(valid(lines)), "shop_id", "product") == list(planted)
+
+
+def test_mistyped_prices_do_not_move_inflation(valid, registry):
+    lines = [
+        sale(shop_id, sale_date=day(number, month), unit_gross=price * (10 if number == shop_id == month == 1 else 1))
+        for shop_id, number, (month, price) in itertools.product((1, 2), (1, 2, 3), [(1, 5.0), (2, 5.1)])
+    ]
+    assert rows_of(prices.inflation(valid(lines), registry([shop(1), shop(2)])), "fisher") == [(pytest.approx(102),)]
+
+
+def test_an_absurd_total_on_a_valid_line_fails_nothing(valid, registry):
+    lines = valid([sale(1, unit_gross=None, quantity=1e18), sale(2)])
+    daily = turnover.daily_turnover(lines, registry([shop(1), shop(2)]))
+    assert rows_of(daily, "shop_id", "net_total") == [(1, 5e18), (2, 5.0)]
 
 
 def test_inflation_ignores_a_shift_of_sales_to_a_dearer_shop(valid, registry):

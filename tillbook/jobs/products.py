@@ -46,9 +46,15 @@ def assortment_gaps(spark: SparkSession, tables_dir: str, *, threshold: float =
     return products.missing_staples(read_valid(spark, tables_dir, threshold), read_shops(spark, tables_dir))
 
 
-def probable_stockouts(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """When a shop was most likely out of a product that it normally sells, and the sales that this cost."""
-    return products.stockouts(read_valid(spark, tables_dir, threshold))
+def probable_stockouts(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    threshold: float = ANOMALY_THRESHOLD,
+    false_discovery_rate: float = products.FALSE_DISCOVERY_RATE,
+) -> DataFrame:
+    """When a shop was, or still is, most likely out of a product that it normally sells, and what that cost."""
+    return products.stockouts(read_valid(spark, tables_dir, threshold), false_discovery_rate)
 
 
 def price_changes(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:

@@ -1,8 +1,12 @@
--- Price indices over the products that a shop sold in two months running.
-WITH prices AS (
-    SELECT shop_id, product, month, sum(unit_gross * quantity) / sum(quantity) AS price, sum(quantity) AS sold
+-- Price indices over the products that a shop sold in two months running, without mistyped prices.
+WITH plausible AS (
+    SELECT *, median(unit_gross) OVER (PARTITION BY product) AS usual
     FROM ${valid_lines}
-    WHERE quantity > 0 AND unit_gross > 0
+    WHERE quantity > 0 AND unit_gross > 0 AND sale_date IS NOT NULL
+    QUALIFY unit_gross <= 3 * usual AND 3 * unit_gross >= usual
+), prices AS (
+    SELECT shop_id, product, month, sum(unit_gross * quantity) / sum(quantity) AS price, sum(quantity) AS sold
+    FROM plausible
     GROUP BY ALL
 )
 SELECT s.company, n.month, count(*) AS matched_prices,

@@ -1,4 +1,4 @@
--- Pauses in a shop's sales of a product that have a chance of under 0.1%.
+-- Pauses in a shop's sales of a product, open ones too, that stand out at a false discovery rate of 5%.
 WITH sold AS (
     SELECT shop_id, product, sale_date, coalesce(sum(net), 0) AS net
     FROM ${valid_lines}
@@ -9,15 +9,19 @@ WITH sold AS (
            count(*) OVER item AS days_sold, sum(net) OVER item AS item_net
     FROM sold
     WINDOW item AS (PARTITION BY shop_id, product)
-    QUALIFY days_sold >= 10 AND back_on IS NOT NULL
 ), measured AS (
-    SELECT p.*, (count(*) FILTER (sale_date > last_sold AND sale_date < back_on))::INT AS missed_days,
-           count(*) FILTER (sale_date <= last_sold OR sale_date >= back_on) AS other_days
+    SELECT p.*, count(*) AS days,
+           (count(*) FILTER (sale_date > last_sold AND (back_on IS NULL OR sale_date < back_on)))::INT AS missed_days
     FROM pauses p
     JOIN (SELECT DISTINCT shop_id, sale_date FROM sold) USING (shop_id)
     GROUP BY ALL
+), tested AS (
+    SELECT shop_id, product, last_sold, back_on, missed_days,
+           list_product([(days - missed_days - i) / (days - i) FOR i IN range(days_sold)]) AS chance,
+           item_net::DOUBLE / (days - missed_days) * missed_days AS lost_net
+    FROM measured
+)
+FROM tested
+WHERE chance <= (
+    SELECT max(chance) FROM (FROM tested QUALIFY chance <= 0.05 * cume_dist() OVER (ORDER BY chance))
 )
-SELECT shop_id, product, last_sold, back_on, missed_days, (1 - days_sold / (other_days + 1)) ^ missed_days AS chance,
-       item_net::DOUBLE / other_days * missed_days AS lost_net
-FROM measured
-WHERE chance < 0.001

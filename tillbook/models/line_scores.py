@@ -3,6 +3,8 @@
 Each measure is taken as a logarithm, so ten times too much and ten times too little count alike. A product's
 norm is its median and spread, which the errors being looked for cannot move. A shop's habit is how far it
 usually lies from those norms, so a wholesaler's quantities and a dear shop's prices are not held against it.
+A product with too few lines borrows wider norms: the network's quantity and margin, and a price that follows from
+the line's own cost or, lacking that, the spread of all prices.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ _USUAL_SPREADS = {"quantity": 0.6, "price": 0.1, "margin": 0.1}
 # Spreads relative to those: the least for a product that never varies, and that of a borrowed norm.
 _NARROWEST = 0.75
 _BORROWED = 1.5
+# The spread of a price that is inferred from cost and VAT, wider than that of the margin it rests on.
+_INFERRED_PRICE_SPREAD = 0.2
 # The usual spreads, and the assumption that a shop has no habit, weigh as much as this many lines.
 _PRIOR_LINES = 10
 # With fewer lines than this, a median cannot tell the error from the rule.
@@ -28,6 +32,7 @@ _BIN_WIDTH = 0.01
 _PERCENTILES = [0.16, 0.5, 0.84]
 # Lines without a usable barcode are scored together, under this key. They have no price in common.
 _NO_PRODUCT = -1
+_PRICE_NORM = "struct<basis: string, centre: double, spread: double>"
 
 
 def _measured(sales: DataFrame) -> DataFrame:
@@ -75,17 +80,29 @@ def product_norms(sales: DataFrame) -> DataFrame:
 
 
 def _against_norms(sales: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add each measure's `<measure>_gap` from its norm. Rare products borrow the network's, except for price."""
-    borrowed = ["quantity", "margin"]
-    network = norms.agg(F.struct(*(F.avg(f"{name}_centre").alias(name) for name in borrowed))).scalar()
-    lines = skew_join(_measured(sales), norms, ["product"], "left").withColumn("network", network)
-    for name in borrowed:
-        lines = lines.withColumns(
-            {
-                f"{name}_centre": F.coalesce(f"{name}_centre", F.col("network")[name]),
-                f"{name}_spread": F.coalesce(f"{name}_spread", F.lit(_USUAL_SPREADS[name] * _BORROWED)),
-            }
-        )
+    """Add each measure's `<measure>_gap` from its norm, own or borrowed, and the `price_basis` that was used."""
+    centres = [F.avg(f"{name}_centre").alias(name) for name in _USUAL_SPREADS]
+    summary = norms.agg(F.struct(*centres, F.stddev("price_centre").alias("price_spread"))).scalar()
+    lines = skew_join(_measured(sales), norms, ["product"], "left").withColumn("network", summary)
+    inferred = F.log("unit_cost") + F.col("network.margin") + F.log1p(F.zeroifnull("vat_rate") / 100)
+    price_norms = {
+        "product": (F.col("price_centre"), F.col("price_spread")),
+        "cost": (inferred, F.lit(_INFERRED_PRICE_SPREAD)),
+        "network": (F.col("network.price"), F.hypot("network.price_spread", F.lit(_INFERRED_PRICE_SPREAD))),
+    }
+    choices = (
+        F.when(F.isnotnull(centre + spread), F.struct(F.lit(basis), centre, spread).cast(_PRICE_NORM))
+        for basis, (centre, spread) in price_norms.items()
+    )
+    used = {
+        "price_basis": F.when(F.isnotnull("log_price"), F.coalesce("norm.basis", F.lit("not_judged"))),
+        "price_centre": F.col("norm.centre"),
+        "price_spread": F.col("norm.spread"),
+    }
+    for name in ("quantity", "margin"):
+        used[f"{name}_centre"] = F.coalesce(f"{name}_centre", F.col("network")[name])
+        used[f"{name}_spread"] = F.coalesce(f"{name}_spread", F.lit(_USUAL_SPREADS[name] * _BORROWED))
+    lines = lines.withColumn("norm", F.coalesce(*choices)).withColumns(used)
     return lines.withColumns({f"{name}_gap": F.col(f"log_{name}") - F.col(f"{name}_centre") for name in _USUAL_SPREADS})
 
 
@@ -98,7 +115,8 @@ def shop_habits(sales: DataFrame, norms: DataFrame) -> DataFrame:
 def score_lines(sales: DataFrame, norms: DataFrame, habits: DataFrame, unusual_from: float = UNUSUAL_FROM) -> DataFrame:
     """Every line with each measure's deviation in spreads, the largest of them as `score`, and its `reason`.
 
-    A measure that has no norm or no value is null, and a line with only such measures scores 0.
+    A measure that has no norm or no value is null, and a line with only such measures scores 0. `price_basis`
+    says what a price was held against: its 'product', its 'cost', the 'network', or nothing ('not_judged').
     """
     deviations = {
         f"{name}_z": (F.col(f"{name}_gap") - F.zeroifnull(f"{name}_habit")) / F.col(f"{name}_spread")
@@ -117,6 +135,7 @@ def score_lines(sales: DataFrame, norms: DataFrame, habits: DataFrame, unusual_f
         .select(
             *sales.columns,
             *deviations,
+            "price_basis",
             "score",
             is_unusual.alias("is_unusual"),
             F.when(is_unusual, F.coalesce(*reasons)).alias("reason"),

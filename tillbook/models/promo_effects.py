@@ -6,7 +6,7 @@
 * *Overlap.* A day on which several promotions of a product run is shared equally among them.
 * *Displacement.* Control sales fall below their usual level on days when promotions pull hard. One slope, fitted over
   all shops net of their trend and weekdays, says how many other units each extra promoted unit replaces. It takes
-  hundreds of shops to pin that slope down; for a small network, trust the `extra_*` figures more.
+  hundreds of shops to pin that slope down, so it comes with a confidence interval and a verdict on it.
 
 The lines are read once. The baselines come from a small panel of companies, promoted products and days.
 """
@@ -28,6 +28,9 @@ _DAY = ["company", "sale_date"]
 _MEASURES = ["quantity", "net", "margin"]
 # A company's usual ratio is pulled towards the network's as if by this many of its own days.
 _PRIOR_DAYS = 3
+# A 95% interval reaches this many standard errors to each side. Displacement is known if that is 0.25 at most.
+_STANDARD_ERRORS = 1.96
+_RELIABLE_WITHIN = 0.25
 
 
 def incremental_effects(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -36,19 +39,24 @@ def incremental_effects(valid: DataFrame, shops: DataFrame, promotions: DataFram
     `extra_*` is the promoted product's gain over its baseline, `displaced_*` is what other products lost,
     and `incremental_*` is the difference. Margin is net sales less cost, over lines that state both. The
     estimates are null if the promotion has no trading day or its product has no day without a promotion.
+
+    `displacement` is the network's slope, with a 95% interval from `displacement_low` to `displacement_high`.
+    Unless it is `displacement_reliable`, the data cannot tell, and only the `extra_*` figures should be used.
     """
     periods = promotion_periods(promotions)
     by_shop = store(_sales_by_shop(valid, shops, periods), "promoted-sales")
     promoted_days = store(_with_baselines(_panel(by_shop, periods)).where(F.col("running") > 0), "promoted-days")
     pull = F.greatest(F.col("quantity") - F.col("baseline_quantity"), F.lit(0)) / F.col("control")
-    taken = F.when(F.isnotnull("baseline_quantity"), _displacement(by_shop, promoted_days) * pull)
+    taken = F.when(F.isnotnull("baseline_quantity"), F.col("slope.displacement") * pull)
     # Without the promotion, control sales and so the baseline would have been higher by the share it took.
     baselines = {name: F.col(f"baseline_{name}") * (1 + F.col("taken")) for name in _MEASURES}
     money = {}
     for name in ("net", "margin"):
         extra, displaced = F.rint(F.col(name) - baselines[name]), F.rint(F.col("taken") * F.col(f"other_{name}"))
         money |= {f"extra_{name}": extra, f"displaced_{name}": displaced, f"incremental_{name}": extra - displaced}
-    return periods.join(_totals(promoted_days, periods).withColumn("taken", taken), _PROMOTION, "left").select(
+    totals = periods.join(_totals(promoted_days, periods), _PROMOTION, "left")
+    totals = totals.withColumn("slope", _displacement(by_shop, promoted_days)).withColumn("taken", taken)
+    return totals.select(
         *_PROMOTION,
         F.zeroifnull("days").cast("int").alias("days"),
         F.zeroifnull("shared_days").cast("int").alias("shared_days"),
@@ -56,6 +64,7 @@ def incremental_effects(valid: DataFrame, shops: DataFrame, promotions: DataFram
         baselines["quantity"].alias("baseline_quantity"),
         (F.col("quantity") - baselines["quantity"]).alias("extra_quantity"),
         *(round_half_even(from_cents(cents)).alias(name) for name, cents in money.items()),
+        "slope.*",
     )
 
 
@@ -140,19 +149,19 @@ def _pull_on_each_shop(by_shop: DataFrame, promoted_days: DataFrame) -> DataFram
 
 
 def _displacement(by_shop: DataFrame, promoted_days: DataFrame) -> Column:
-    """Scalar subquery: the units of other products, from 0 to 1, that an extra promoted unit replaces.
+    """Scalar subquery: the units of other products, from 0 to 1, that an extra promoted unit replaces, as a struct.
 
     It is the fall in a shop's control sales over the rise in its extra sales, each as far as it goes with the pull
     elsewhere (an instrumental-variable estimate). A shop is compared only with its own surrounding week, so shops
-    that start or stop reporting do not bend the slope.
+    that start or stop reporting do not bend the slope. A company's shops share each day's pull and its luck, so the
+    standard error takes a company's day as one observation.
     """
     shop = Window.partitionBy("company", "shop_id")
     same_weekday = Window.partitionBy("company", "shop_id", F.weekday("sale_date"))
     day = F.unix_date("sale_date")
     week_around = shop.orderBy(day).rangeBetween(-3, 3)
     pull, control, usual = F.col("pull"), F.col("control"), F.col("usual")
-    slope = F.try_divide(F.sum(pull * (F.col("expected") - control)), F.sum(pull * F.col("extra")))
-    return (
+    company_days = (
         _pull_on_each_shop(by_shop, promoted_days)
         .where(pull.isNotNull())
         .withColumn("has_week_around", day.between(F.min(day).over(shop) + 3, F.max(day).over(shop) - 3))
@@ -162,6 +171,24 @@ def _displacement(by_shop: DataFrame, promoted_days: DataFrame) -> Column:
         .withColumn("pull", pull - F.avg(pull).over(week_around))
         .where("has_week_around")
         .withColumn("pull", pull - F.avg(pull).over(same_weekday))
-        .agg(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)))
-        .scalar()
+        .groupBy(*_DAY)
+        .agg(F.sum(pull * (F.col("expected") - control)).alias("fall"), F.sum(pull * F.col("extra")).alias("rise"))
+    )
+    fall, rise = F.col("fall"), F.col("rise")
+    slope = F.try_divide(F.sum(fall), F.sum(rise))
+    residuals = F.sum(fall * fall) - 2 * slope * F.sum(fall * rise) + slope * slope * F.sum(rise * rise)
+    # If promotions do not clearly raise extra sales in the first place, the ratio says nothing.
+    pulls = F.sum(rise) > _STANDARD_ERRORS * F.sqrt(F.sum(rise * rise))
+    reach = F.when(pulls, _STANDARD_ERRORS * F.sqrt(F.abs(residuals)) / F.sum(rise))
+
+    def within_bounds(value: Column, unknown: float) -> Column:
+        return F.least(F.greatest(F.coalesce(value, F.lit(unknown)), F.lit(0.0)), F.lit(1.0))
+
+    estimate = within_bounds(slope, 0.0)
+    fitted = F.struct(
+        estimate.alias("displacement"),
+        within_bounds(estimate - reach, 0.0).alias("displacement_low"),
+        within_bounds(estimate + reach, 1.0).alias("displacement_high"),
+        F.coalesce(reach <= _RELIABLE_WITHIN, F.lit(False)).alias("displacement_reliable"),
     )
+    return materialize(company_days.agg(fitted)).scalar()

@@ -29,6 +29,11 @@ def _exact_medians(rows: DataFrame, group: Sequence[str], value: str, min_rows:
     )
 
 
+def _is_off_median(factor: float) -> Column:
+    price, median = F.col("unit_gross"), F.col("median")
+    return (price > factor * median) | (factor * price < median)
+
+
 def mistyped_prices(sales: DataFrame, min_lines: int = 20, factor: float = 3) -> DataFrame:
     """Lines priced more than `factor` times above or below their product's median price of the month."""
     price, median = F.col("unit_gross"), F.col("median")
@@ -37,7 +42,7 @@ def mistyped_prices(sales: DataFrame, min_lines: int = 20, factor: float = 3) ->
     medians = store(_exact_medians(lines, _PRODUCT_MONTH, "unit_gross", min_lines), "median-prices")
     return (
         skew_join(lines, medians, _PRODUCT_MONTH)
-        .where((price > factor * median) | (factor * price < median))
+        .where(_is_off_median(factor))
         .select("shop_id", "product", "sale_date", "quantity", "unit_gross", median.alias("median_gross"))
     )
 
@@ -63,18 +68,16 @@ def changes(valid: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_takings(valid: DataFrame) -> DataFrame:
+def _monthly_takings(lines: DataFrame) -> DataFrame:
     """The unrounded amount `charged` and the `quantity` sold, per shop, product and month."""
-    return (
-        with_product(valid.where(is_dated() & is_priced_sale()))
-        .groupBy("shop_id", "product", month_of("sale_date").alias("month"))
-        .agg(F.sum(F.col("unit_gross") * F.col("quantity")).alias("charged"), F.sum("quantity").alias("quantity"))
+    return lines.groupBy("shop_id", "product", month_of("sale_date").alias("month")).agg(
+        F.sum(F.col("unit_gross") * F.col("quantity")).alias("charged"), F.sum("quantity").alias("quantity")
     )
 
 
 def index_by_shop(valid: DataFrame, min_shops: int = 3) -> DataFrame:
     """What each shop charged in a month, with the same goods at the network's average prices as 100."""
-    by_shop = _monthly_takings(valid)
+    by_shop = _monthly_takings(with_product(valid.where(is_dated() & is_priced_sale())))
     network = (
         by_shop.groupBy(*_PRODUCT_MONTH)
         .agg((F.sum("charged") / F.sum("quantity")).alias("network_price"), F.count("*").alias("shops"))
@@ -88,12 +91,16 @@ def index_by_shop(valid: DataFrame, min_shops: int = 3) -> DataFrame:
     )
 
 
-def inflation(valid: DataFrame, shops: DataFrame) -> DataFrame:
+def inflation(valid: DataFrame, shops: DataFrame, mistyped_factor: float = 3) -> DataFrame:
     """Each company's prices against the month before, as 100, over what the same shop sold in both months.
 
     `laspeyres` weighs prices by the earlier month's quantities and `paasche` by the later month's. Shoppers
     move to what gets cheaper, so the first overstates and the second understates; `fisher` lies between.
+    Lines more than `mistyped_factor` times off their product's median price are typing errors and are left out.
     """
+    lines = with_product(valid.where(is_dated() & is_priced_sale()))
+    medians = store(_exact_medians(lines, ["product"], "unit_gross", min_rows=1), "median-prices")
+    plausible = skew_join(lines, medians, ["product"]).where(~_is_off_median(mistyped_factor))
     history = Window.partitionBy("shop_id", "product").orderBy("month")
     now, before = F.col("now"), F.col("before")
     baskets = {
@@ -103,7 +110,7 @@ def inflation(valid: DataFrame, shops: DataFrame) -> DataFrame:
         "new_at_new": now["charged"],
     }
     by_shop = (
-        _monthly_takings(valid)
+        _monthly_takings(plausible)
         .withColumn("now", F.struct("month", "charged", "quantity"))
         .withColumn("before", F.lag(now).over(history))
         .where(before["month"] == F.add_months("month", -1))

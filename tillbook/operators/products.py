@@ -12,6 +12,9 @@ from tillbook.plans.joins import skew_join
 from tillbook.plans.windows import SlicedWindow, top_k
 from tillbook.plans.workspace import materialize
 
+# The expected share of reported stockouts that are mere chance.
+FALSE_DISCOVERY_RATE = 0.05
+
 
 def _net_by_shop_and_product(valid: DataFrame) -> DataFrame:
     return with_product(valid).groupBy("shop_id", "product").agg(*summed("net_cents"))
@@ -102,11 +105,12 @@ def missing_staples(valid: DataFrame, shops: DataFrame) -> DataFrame:
     )
 
 
-def stockouts(valid: DataFrame, min_days_sold: int = 10, max_chance: float = 0.001) -> DataFrame:
-    """Pauses between two sales of a product that are too long to be chance, given how often the shop sells it.
+def stockouts(valid: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+    """Pauses in a shop's sales of a product that are too long to be chance. `back_on` is null while one lasts.
 
-    Only the shop's own trading days count. With the pause left out, the product sold on some share of them;
-    `chance` is that of missing so many in a row at that rate, and `lost_net` what they would have brought.
+    Only the shop's own trading days count. `chance` is that of so long a pause if the product's sale days fell
+    on them at random. Every sale day starts a pause to test, so the limit on `chance` is set by the
+    Benjamini-Hochberg procedure. `lost_net` is what the missed days would have brought at the rate of the others.
     """
     sold = materialize(
         with_product(valid.where(is_dated() & (F.col("quantity") > 0)))
@@ -116,20 +120,22 @@ def stockouts(valid: DataFrame, min_days_sold: int = 10, max_chance: float = 0.0
     shop, item = Window.partitionBy("shop_id"), Window.partitionBy("shop_id", "product")
     numbering = {"day_no": F.row_number().over(shop.orderBy("sale_date")), "trading_days": F.count("*").over(shop)}
     calendar = sold.select("shop_id", "sale_date").distinct().withColumns(numbering)
-    other_days = F.col("trading_days") - F.col("missed_days")
-    # One day is added so that a product that otherwise sold on every day does not get a chance of 0.
-    chance = F.pow(1 - F.col("days_sold") / (other_days + 1), F.col("missed_days"))
-    return (
+    days, missed, days_sold = F.col("trading_days"), F.col("missed_days"), F.col("days_sold")
+    next_day_no = F.coalesce(F.lead("day_no").over(item.orderBy("sale_date")), days + 1)
+    # The share of all choices of the sale days that leave the missed days out. It is symmetric in the two.
+    fewer, more = F.least(missed, days_sold), F.greatest(missed, days_sold)
+    chance = F.aggregate(F.sequence(F.lit(0), fewer - 1), F.lit(1.0), lambda p, i: p * (days - more - i) / (days - i))
+    pauses = materialize(
         skew_join(sold, calendar, ["shop_id", "sale_date"])
         .withColumns(
             {
                 "back_on": F.lead("sale_date").over(item.orderBy("sale_date")),
-                "missed_days": F.lead("day_no").over(item.orderBy("sale_date")) - F.col("day_no") - 1,
+                "missed_days": (next_day_no - F.col("day_no") - 1).cast("int"),
                 "days_sold": F.count("*").over(item),
                 "item_cents": F.sum("net_cents").over(item),
             }
         )
-        .where((F.col("days_sold") >= min_days_sold) & (chance < max_chance))
+        .where((missed > 0) & (chance <= false_discovery_rate))
         .select(
             "shop_id",
             "product",
@@ -137,6 +143,11 @@ def stockouts(valid: DataFrame, min_days_sold: int = 10, max_chance: float = 0.0
             "back_on",
             "missed_days",
             chance.alias("chance"),
-            (from_cents("item_cents") / other_days * F.col("missed_days")).alias("lost_net"),
+            (from_cents("item_cents") / (days - missed) * missed).alias("lost_net"),
         )
     )
+    ascending = SlicedWindow(["family"], ["chance"])
+    counts = ascending.slice(pauses.groupBy(F.lit("pauses").alias("family"), "chance").count())
+    ranked = ascending.running_sums(counts, rank=F.col("count"))
+    passing = ranked.where(F.col("chance") * sold.count() <= false_discovery_rate * F.col("rank"))
+    return pauses.where(F.col("chance") <= passing.agg(F.max("chance")).scalar())
