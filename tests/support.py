@@ -126,9 +126,8 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
     """Run a statement in DuckDB over a tables folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(tables_dir) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(tables_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
