@@ -70,11 +70,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that becomes visible only once it is complete."""
+    """`create_file` for text."""
+    create_file(spark, folder, name, text.encode())
+
+
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create a small file that becomes visible only once it is complete."""
     file_system, draft = _resolve(spark, join(folder, f".{uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     _, final = _resolve(spark, join(folder, name))

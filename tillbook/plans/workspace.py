@@ -1,11 +1,14 @@
 """Intermediate results, kept in the folder that the cluster names in `spark.checkpoint.dir`."""
 
+import io
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), "tillbook", f"{purpose}-{uuid4().hex}")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library, unless it has been sent to the executors or came in an archive itself."""
+    package, name = Path(files.__file__).parent, "tillbook.zip"
+    if not package.is_dir() or any(sent.endswith(f"/{name}") for sent in spark.sparkContext.listFiles):
+        return
+    with ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = new_folder(spark, "library")
+    files.create_file(spark, folder, name, content.getvalue())
+    spark.sparkContext.addPyFile(files.uri_of(spark, files.join(folder, name)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, into a reliable checkpoint that outlives any executor."""
     shared_folder(rows.sparkSession)
