@@ -21,7 +21,7 @@ from tillbook.llm import (
 )
 from tillbook.llm.document_tokens import DocumentTokenizer
 from tillbook.llm.frames import settle
-from tillbook.plans.workspace import new_folder
+from tillbook.plans.workspace import new_folder, ship_library
 from tillbook.sources.tables import entry_name
 
 QUALITY_THRESHOLD = 0.3
@@ -31,7 +31,8 @@ END_ID = 2
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: `documents`, `labels`, `embeddings` or `pages`."""
+    """Open `documents`, `labels`, `embeddings` or `pages` for the operators, whose code the executors then need."""
+    ship_library(spark)
     return spark.read.parquet(files.literal(files.join(tables_dir, entry_name(name))))
 
 
