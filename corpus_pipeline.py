@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tillbook.llm import exact_dedup, language, passages, simhash
 from tillbook.llm.frames import settle
 from tillbook.llm.queries import describe_packing, read_table
+from tillbook.plans.workspace import ship_library
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are near none or have no letter."""
+    ship_library(spark)
     return language.drop_unidentified(docs, language.fit_language_model(docs))
 
 
@@ -24,6 +26,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose SimHashes over three-word shingles chain within three bits, keep the row with the smallest id."""
+    ship_library(spark)
     return simhash.drop_near_copies(docs)
 
 
@@ -32,12 +35,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document with no text left is dropped.
     """
+    ship_library(spark)
     remaining = passages.remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
     return remaining.where(F.col("n_chars") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack into sequences of 4,096 ids: one row per piece of a document, with its place and its ids."""
+    ship_library(spark)
     return describe_packing(docs)
 
 
