@@ -36,7 +36,7 @@ def test_links_equal_brute_force(spark, tile_size):
     borderline = [at_cosine(rng, base, 0.9 + side * 1e-10) for base in bases for side in (1, -1)]
     vectors = [vector.tolist() for vector in [*bases, *chain, *borderline, *[bases[1]] * 60]]
     vectors += [at_cosine(rng, bases[2], 0.99).tolist() for _ in range(40)]
-    vectors += [None, [], [0.0] * 16, [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [1.0, 0.0], [3.0, -0.0]] * 2
+    vectors += [None, [], [0.0] * 16, [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0, 0.0], [3.0, -0.0]] * 2
     rows = [*enumerate(vectors), (5, vectors[5]), (6, vectors[7]), (None, vectors[8]), (None, [1.0, 2.0, 3.0])]
     result = find_near_vectors(documents(spark, rows, SCHEMA), tile_size=tile_size)
     assert bag(result) == bag(plain_near_vectors(rows))

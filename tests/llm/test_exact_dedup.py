@@ -9,7 +9,7 @@ from tillbook.llm.exact_dedup import drop_exact_copies, find_exact_copies
 
 LONG = "long " * 400_000
 TEXTS = [*ODD_TEXTS, *["hot"] * 60, *ODD_TEXTS, "Hot", "hot ", "é", "é", LONG, LONG + "!", LONG]
-ROWS = [*enumerate(TEXTS), (500, "twice"), (500, "twice"), (500, "same id"), (None, "hot"), (None, "no id"), (501, None)]
+ROWS = [*enumerate(TEXTS), *[(500, "twice")] * 2, (500, "same id"), (None, "hot"), (None, "no id"), (501, None)]
 
 
 def copies_of(text):
@@ -22,8 +22,9 @@ def keep_id(text):
 
 def test_every_row_names_the_largest_id_of_its_text(spark):
     expected = [
-        (doc_id, keep_id(text), len(copies_of(text)), doc_id == keep_id(text), sha256((text or "").encode()).hexdigest())
+        (doc_id, keep_id(text), len(copies_of(text)), doc_id == keep_id(text), sha256(data).hexdigest())
         for doc_id, text in ROWS
+        for data in [(text or "").encode()]
     ]
     assert bag(find_exact_copies(documents(spark, ROWS, partitions=5), salts=2)) == bag(expected)
 

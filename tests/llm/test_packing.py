@@ -39,7 +39,8 @@ def test_pieces_hold_every_id_once_and_fill_sequences_without_gaps(spark, tokeni
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 120)) for _ in range(150)), prose(rng, 20_000), "a " * 255]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
-    pieces = pack_documents(documents(spark, rows), tokenizer, capacity=256, sequences_per_pool=40).collect()
+    packed = pack_documents(documents(spark, rows), tokenizer, capacity=256, sequences_per_pool=40)
+    pieces = packed.coalesce(1).collect()
 
     placed = [(p.doc_id, p.doc_tokens, at, value) for p in pieces for at, value in enumerate(ids_of(p), p.start)]
     encoded = [(doc_id, library_ids(text)) for doc_id, text in rows]

@@ -60,6 +60,12 @@ def test_a_passage_in_most_documents_is_settled_over_several_passes(spark, windo
     assert found(spark, rows, min_length=window, max_documents=24) == bag(plain_passages(rows, window))
 
 
+def test_texts_that_repeat_themselves_for_megabytes(spark):
+    line = prose(random.Random(6), 40)
+    rows = [(3, f"start {line * 5000} end"), (2, line[:150]), (4, f"{line * 3000} end"), (1, line[100:])]
+    assert found(spark, rows) == bag(plain_passages(rows))
+
+
 def test_routing_leaves_unique_text_out_and_spreads_a_hot_passage(spark):
     rng = random.Random(3)
     passage = rng.randbytes(200)

@@ -49,7 +49,8 @@ def test_queries_match_their_definitions(spark, tables, query, statement, table)
 
 
 def test_quality_scores_on_held_out_documents(spark, tables, texts):
-    scores, labels = queries.quality_scores(spark, tables).collect(), dict(rows_in(tables, "labels", "doc_id", "quality"))
+    scores = queries.quality_scores(spark, tables).collect()
+    labels = dict(rows_in(tables, "labels", "doc_id", "quality"))
     assert bag(row[:2] for row in scores) == bag((n, crc32(str(n).encode()) % 5 == 0) for n, _ in texts)
     for label in (0, 1):
         verdicts = [row.predicted for row in scores if row.held_out and labels.get(row.doc_id) == label]
@@ -57,7 +58,8 @@ def test_quality_scores_on_held_out_documents(spark, tables, texts):
 
 
 def test_languages_of_held_out_documents(spark, tables):
-    found, labels = queries.document_languages(spark, tables).collect(), dict(rows_in(tables, "documents", "doc_id", "lang"))
+    found = queries.document_languages(spark, tables).collect()
+    labels = dict(rows_in(tables, "documents", "doc_id", "lang"))
     assert bag(row[:2] for row in found) == bag((n, crc32(str(n).encode()) % 3 == 1) for n in labels)
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) > 0.99
     assert np.mean([row.rejected for row in found]) < 0.01

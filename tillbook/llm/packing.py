@@ -8,12 +8,11 @@ so nothing is shuffled.
 import heapq
 from bisect import insort
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +51,11 @@ def pack_documents(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_ids = count(TaskContext.get().partitionId() << 32)
+        if not (first := next(batches, None)):
+            return
+        sequence_ids = count(first["partition"][0].as_py() << 32)
         pool, size = [], 0
-        for piece in _pieces(batches, shared.value, capacity):
+        for piece in _pieces(chain([first], batches), shared.value, capacity):
             pool.append(piece)
             size += piece.length
             if size >= sequences_per_pool * capacity:
@@ -64,7 +65,8 @@ def pack_documents(
             yield _place(pool, capacity, sequence_ids)
 
     # In a fixed order, a retried task forms the same sequences.
-    return ids_and_texts(docs, id_column, text_column).sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
+    ordered = ids_and_texts(docs, id_column, text_column).sortWithinPartitions("doc_id", "text")
+    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

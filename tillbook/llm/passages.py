@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import flat_bytes, offsets_of, portions, python_values, ranges, runs, whole_groups
+from tillbook.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    portions,
+    python_values,
+    ranges,
+    runs,
+    whole_groups,
+)
 from tillbook.llm.frames import ids_and_texts, settle, whole_row
 from tillbook.llm.passage_routing import MAX_WINDOWS_PER_PIECE, PIECE_KEY, route_windows
 from tillbook.llm.suffix_array import suffix_arrays
@@ -30,7 +39,7 @@ MAX_DOCUMENTS = 256
 _ANCHOR_SHARE = 0.56
 _SHARD_BYTES_HELD = 24 << 20
 _BYTES_SORTED_AT_ONCE = 1 << 20
-_REPEATED, _UNDECIDED = 1, 2
+_VERDICTS = "doc_id long, variant long, start long, end long, data binary"
 
 
 def find_repeated_passages(
@@ -48,7 +57,7 @@ def find_repeated_passages(
     change the result. No rows give no rows.
     """
     marked = _with_removed_runs(ids_and_texts(docs, id_column, text_column), min_length, max_documents)
-    kept = F.coalesce(_remainder(b"".join), F.col("text").cast("binary"))
+    kept = _remainder(F.col("text"), b"".join)
     return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "removed", kept.alias("kept"))
 
 
@@ -61,8 +70,7 @@ def remove_repeated_passages(
     One without a repeated passage, null included, is left as it is.
     """
     marked = _with_removed_runs(ids_and_texts(docs, id_column, text_column, whole_row()), min_length, MAX_DOCUMENTS)
-    cut = _remainder(lambda parts: "".join(part.decode(errors="ignore") for part in parts).encode())
-    text = F.coalesce(cut.cast("string"), F.col("row")[text_column])
+    text = _remainder(F.col("row")[text_column], _join_whole_characters).cast("string")
     return marked.select(F.col("row").withField(text_column, text).alias("row")).select("row.*")
 
 
@@ -80,7 +88,8 @@ def _with_removed_runs(rows: DataFrame, window: int, max_documents: int) -> Data
     ends = F.filter("ends", lambda end, i: F.coalesce(end < F.get("starts", i + 1), F.lit(True)))
     runs_removed = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     merged = gathered.select("doc_id", "variant", runs_removed.alias("removed"))
-    return skew_join(rows, merged, ["doc_id", "variant"], "left").withColumn("removed", F.coalesce("removed", F.array()))
+    marked = skew_join(rows, merged, ["doc_id", "variant"], "left")
+    return marked.withColumn("removed", F.coalesce("removed", F.array()))
 
 
 def _pieces(rows: DataFrame, window: int) -> DataFrame:
@@ -98,13 +107,14 @@ def _repeated_spans(pieces: DataFrame, window: int, max_documents: int) -> Itera
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for regions in whole_groups(batches, ["shard"], _SHARD_BYTES_HELD):
-            yield from (_judge_shards(shards, window) for shards in _shards_of_like_size(regions))
+            for shards in _shards_of_like_size(regions):
+                yield from _judge_shards(shards, window)
 
     anchor_length = max(1, round(_ANCHOR_SHARE * window))
     for seed in count():
         regions = route_windows(pieces, window, anchor_length, max_documents, seed)
         shards = regions.repartition("shard").sortWithinPartitions("shard")
-        verdicts = settle(shards.mapInArrow(judge, "doc_id long, variant long, start long, end long, data binary"), "spans")
+        verdicts = settle(shards.mapInArrow(judge, _VERDICTS), "spans")
         yield verdicts.where(F.col("data").isNull()).drop("data")
         pieces = verdicts.where(F.col("data").isNotNull()).select(*PIECE_KEY, "data")
         if pieces.isEmpty():
@@ -124,46 +134,78 @@ def _shards_of_like_size(regions: pa.Table) -> Iterator[pa.Table]:
         yield regions.take(ranges(starts[order[first:end]], counts[order[first:end]]))
 
 
-def _judge_shards(regions: pa.Table, window: int) -> pa.RecordBatch:
-    """The spans of windows that an earlier document has, and with their `data` those still undecided."""
-    data, offsets = flat_bytes(regions["data"])
-    doc_id, variant, start, crowded = (regions[name].to_numpy() for name in [*PIECE_KEY, "crowded"])
-    region = np.arange(len(regions)).repeat(np.diff(offsets))
-    shard_starts, _ = runs(regions["shard"].to_numpy())
-    order = suffix_arrays(data, np.append(offsets[shard_starts], len(data)))
-    order = order[order + window <= offsets[1:][region[order]]]
-
-    equal_starts, equal_sizes = runs(np.ndarray(len(data) - window + 1, f"S{window}", data, strides=1)[order])
-    owner = doc_id[region[order]]
-    earliest = np.minimum.reduceat(owner, equal_starts).repeat(equal_sizes)
-    verdict = np.zeros(len(data), np.int8)
-    verdict[order] = np.where(earliest < owner, _REPEATED, _UNDECIDED * crowded[region[order]])
-
-    at, windows = runs(verdict, region)
-    at, lengths = at[verdict[at] != 0], windows[verdict[at] != 0] + window - 1
-    own, undecided = region[at], verdict[at] == _UNDECIDED
-    span_start = start[own] + at - offsets[own]
-    carried = [data[first : first + n].tobytes() if keep else None for first, n, keep in zip(at, lengths, undecided)]
-    return pa.record_batch(
-        {
-            "doc_id": doc_id[own],
-            "variant": variant[own],
-            "start": span_start,
-            "end": span_start + lengths,
-            "data": pa.array(carried, pa.binary()),
-        }
-    )
-
+def _judge_shards(regions: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
+    """The `verdicts` on whole shards.
 
-def _remainder(join: Callable[[Iterable[bytes]], bytes]) -> Column:
-    """What `join` makes of the bytes of `text` between its `removed` runs; null if there are none."""
+    A shard that is too large to sort at once, because a text keeps repeating itself, is worked off in portions
+    from its earliest document on. One occurrence of each window seen so far is carried along as a witness.
+    """
+    regions = regions.sort_by([("shard", "ascending"), ("doc_id", "ascending")])
+    witnesses = regions.slice(0, 0)
+    for first, end in portions(flat_bytes(regions["data"])[1], _BYTES_SORTED_AT_ONCE):
+        portion = pa.concat_tables([witnesses, regions[first:end]], promote_options="default")
+        lined_up = _SortedWindows(portion, window)
+        yield from lined_up.verdicts(from_region=len(witnesses)).to_batches()
+        if end < len(regions):
+            witnesses = lined_up.first_occurrences()
+
+
+class _SortedWindows:
+    """The windows of some regions in the order of their shards' suffix arrays, where equal ones are neighbours."""
+
+    def __init__(self, regions: pa.Table, window: int):
+        self._regions, self._window = regions.drop_columns("data"), window
+        self._data, self._offsets = data, offsets = flat_bytes(regions["data"])
+        self._region_at = np.arange(len(regions)).repeat(np.diff(offsets))
+        shard_starts, _ = runs(regions["shard"].to_numpy())
+        order = suffix_arrays(data, np.append(offsets[shard_starts], len(data)))
+        self._order = order[order + window <= offsets[1:][self._region_at[order]]]
+        windows = np.ndarray(len(data) - window + 1, f"S{window}", data, strides=1)
+        self._equal_starts, self._equal_sizes = runs(windows[self._order])
+
+    def verdicts(self, from_region: int) -> pa.Table:
+        """The spans of windows that an earlier document has and, with their `data`, those still undecided."""
+        region = self._region_at[self._order]
+        owner, crowded = (self._regions[name].to_numpy()[region] for name in ("doc_id", "crowded"))
+        repeated = np.minimum.reduceat(owner, self._equal_starts).repeat(self._equal_sizes) < owner
+        judged = region >= from_region
+        removed = self._spans(self._order[judged & repeated], with_data=False)
+        undecided = self._spans(self._order[judged & crowded & ~repeated], with_data=True)
+        return pa.concat_tables([removed, undecided]).select([*PIECE_KEY, "end", "data"])
+
+    def first_occurrences(self) -> pa.Table:
+        """Regions in which each distinct window starts once, where it first occurs."""
+        spans = self._spans(np.minimum.reduceat(self._order, self._equal_starts), with_data=True)
+        return spans.select([*PIECE_KEY, "data", "shard", "crowded"])
+
+    def _spans(self, window_starts: np.ndarray, with_data: bool) -> pa.Table:
+        """The parts of the regions that consecutive ones of these windows cover."""
+        chosen = np.zeros(len(self._data), bool)
+        chosen[window_starts] = True
+        at, windows = runs(chosen, self._region_at)
+        at, lengths = at[chosen[at]], windows[chosen[at]] + self._window - 1
+        own = self._regions.take(self._region_at[at])
+        start = own["start"].to_numpy() + at - self._offsets[self._region_at[at]]
+        data = binary_array(self._data[ranges(at, lengths)], offsets_of(lengths)) if with_data else [None] * len(at)
+        columns = {"start": start, "end": start + lengths, "data": pa.array(data, pa.binary())}
+        return pa.table(dict(zip(own.column_names, own.columns)) | columns)
+
+
+def _join_whole_characters(parts: Iterable[bytes]) -> bytes:
+    return "".join(part.decode(errors="ignore") for part in parts).encode()
+
+
+def _remainder(text: Column, join: Callable[[Iterable[bytes]], bytes]) -> Column:
+    """What `join` makes of the bytes between a text's `removed` runs. A text without any stays in the JVM."""
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         kept = [
-            text and join(text[first:end] for first, end in zip([0, *own_ends], [*own_starts, len(text)]))
-            for text, own_starts, own_ends in zip(*map(python_values, (texts, starts, ends)))
+            data and join(data[first:end] for first, end in zip([0, *own_ends], [*own_starts, len(data)]))
+            for data, own_starts, own_ends in zip(*map(python_values, (texts, starts, ends)))
         ]
         return pa.array(kept, pa.binary())
 
-    return cut(F.when(F.size("removed") > 0, F.col("text").cast("binary")), "removed.start", "removed.end")
+    affected = F.when(F.size("removed") > 0, text.cast("binary"))
+    # Otherwise the optimizer would copy the call into each filter on its result.
+    return F.coalesce(cut.asNondeterministic()(affected, "removed.start", "removed.end"), text.cast("binary"))
