@@ -168,8 +168,9 @@ def test_promo_price_overruns_ignore_a_shop_whose_price_never_changed(run):
 
 
 def test_product_sales(run):
-    sales = [sale(1, quantity=3.0, unit_gross=6.0), sale(2, ean=" 017", quantity=-1.0, unit_gross=6.0), sale(1, ean="x")]
-    assert run("product_sales", sales) == [("North", JANUARY, 17, 2, 2, 3.0, 6.0, 12.0, 10.0, 50.0)]
+    sales = [sale(1, quantity=3.0, unit_gross=6.0), sale(2, ean=" 017", quantity=-1.0, unit_gross=6.0)]
+    found = run("product_sales", [*sales, sale(1, ean="x")])
+    assert found == [("North", JANUARY, 17, 2, 2, 3.0, 6.0, 12.0, 10.0, 50.0)]
 
 
 def test_top_products(run):
