@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import binary_array, flat_bytes, offsets_of, portions, ranges, runs, stable_order
+from tillbook.llm.arrays import binary_array, flat_bytes, offsets_of, portions, runs, stable_order
 from tillbook.llm.frames import settle
 
 PIECE_KEY = ["doc_id", "variant", "start"]
@@ -27,16 +27,17 @@ MAX_WINDOWS_PER_PIECE = 1 << 15
 _ANCHORS_AT_ONCE = 300_000
 _ANCHORS_PER_BUCKET = 1_500_000
 _WINDOWS_PER_HASH_STEP = 1 << 15
-_REGION_BYTES_AT_ONCE = 1 << 20
 _HOME_BYTES = 1024
 _MAX_DOCUMENTS_PER_PORTION = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # A stretch of `windows` consecutive windows from position `at` of a piece, with its anchor or with its shard.
-_STRETCH = [("at", "<u2"), ("windows", "<u2"), ("crowded", "?")]
-_ANCHORED = np.dtype([("anchor", "<u4"), *_STRETCH, ("start", "<u4"), ("variant", "<u4"), ("doc_id", "<i8")])
+_PIECE = [("start", "<u4"), ("variant", "<u4"), ("doc_id", "<i8")]
+_STRETCH = [("at", "<u2"), ("windows", "<u2"), ("crowded", "?"), *_PIECE]
+_ANCHORED = np.dtype([("anchor", "<u4"), *_STRETCH])
 _ROUTED = np.dtype([*_STRETCH, ("shard", "<i8")])
-_KEY_SCHEMA = "doc_id long, variant long, start long"
+_PACKED = "bucket int, stretches binary"
+_ROUTES = "doc_id long, variant long, start long, at int, windows int, shard long, crowded boolean"
 
 
 def route_windows(pieces: DataFrame, window: int, anchor_length: int, max_documents: int, seed: int) -> DataFrame:
@@ -50,21 +51,30 @@ def route_windows(pieces: DataFrame, window: int, anchor_length: int, max_docume
     buckets = int(size / bytes_per_anchor / _ANCHORS_PER_BUCKET) + 1
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in _portions_of(map(_without_repeats, batches), int(_ANCHORS_AT_ONCE * bytes_per_anchor)):
-            yield _by_bucket(*_set_crowds_apart(*_anchored_stretches(portion, window, anchor_length, seed)), buckets)
+        for batch in map(_without_repeats, batches):
+            for first, end in portions(flat_bytes(batch["data"])[1], int(_ANCHORS_AT_ONCE * bytes_per_anchor)):
+                found = _anchored_stretches(batch[first:end], window, anchor_length, seed)
+                stretches, anchors = _set_crowds_apart(*found)
+                # One half of an anchor picks the bucket and the other is sent. A collision only costs work.
+                stretches["anchor"] = anchors.astype(np.uint32)
+                yield _pack(stretches, anchors, buckets)
 
-    def assign(bucket: pa.Table) -> pa.Table:
-        return _assign_shards(flat_bytes(bucket["stretches"])[0].view(_ANCHORED), max_documents, seed)
+    def assign(packed: pa.Table) -> pa.Table:
+        routed = _assign_shards(_unpack(packed, _ANCHORED), max_documents, seed)
+        return pa.table(_pack(routed, _mix(*(routed[name] for name in PIECE_KEY)), buckets))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_regions(portion, window) for portion in _portions_of(batches, _REGION_BYTES_AT_ONCE))
+    def join_up(packed: pa.Table) -> pa.Table:
+        return _regions(_unpack(packed, _ROUTED))
+
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(buckets, "bucket").groupBy("bucket")
 
     # In a fixed order, a retried task forms the same portions and so finds the same crowds.
-    anchored = pieces.sortWithinPartitions(*PIECE_KEY).mapInArrow(anchor, "bucket long, stretches binary")
-    routes = settle(anchored.groupBy("bucket").applyInArrow(assign, f"{_KEY_SCHEMA}, stretches binary"), "routes")
-    by_piece = routes.groupBy(*PIECE_KEY).agg(F.listagg("stretches").alias("stretches"))
-    routed = pieces.dropDuplicates(PIECE_KEY).join(by_piece, PIECE_KEY)
-    return routed.mapInArrow(cut, f"{_KEY_SCHEMA}, data binary, shard long, crowded boolean")
+    by_anchor = by_bucket(pieces.sortWithinPartitions(*PIECE_KEY).mapInArrow(anchor, _PACKED))
+    routes = settle(by_bucket(by_anchor.applyInArrow(assign, _PACKED)).applyInArrow(join_up, _ROUTES), "routes")
+    data = F.substring("data", F.col("at") + 1, F.col("windows") + window - 1)
+    regions = pieces.dropDuplicates(PIECE_KEY).join(routes, PIECE_KEY)
+    return regions.withColumns({"start": F.col("start") + F.col("at"), "data": data}).drop("at", "windows")
 
 
 def window_anchors(data: np.ndarray, window: int, anchor_length: int, seed: int) -> np.ndarray:
@@ -98,10 +108,6 @@ def _without_repeats(pieces: pa.RecordBatch) -> pa.RecordBatch:
     return pieces if len(distinct) == len(pieces) else pieces.take(distinct)
 
 
-def _portions_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    return (batch[first:end] for batch in batches for first, end in portions(flat_bytes(batch["data"])[1], size))
-
-
 def _anchored_stretches(pieces: pa.RecordBatch, window: int, anchor_length: int, seed: int) -> tuple[np.ndarray, ...]:
     """The stretches of consecutive windows that share an anchor, and the anchor of each."""
     data, offsets = flat_bytes(pieces["data"])
@@ -149,18 +155,21 @@ def _documents_per_anchor(anchors: np.ndarray, doc_ids: np.ndarray) -> np.ndarra
     return np.diff(document_starts.searchsorted(starts), append=len(document_starts)).repeat(sizes)
 
 
-def _by_bucket(stretches: np.ndarray, anchors: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Half of an anchor picks the bucket and the other half is sent. A collision costs work but changes no result."""
-    stretches["anchor"] = anchors.astype(np.uint32)
-    bucket = (anchors >> np.uint64(32)).astype(np.int64) * buckets >> 32
+def _pack(stretches: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Deal stretches into buckets by the upper half of their hashes. Each bucket's travel as one value."""
+    bucket = ((hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32).astype(np.int32)
     order = stable_order(bucket)
     starts, sizes = runs(bucket[order])
     packed = binary_array(stretches.take(order), offsets_of(sizes))
     return pa.record_batch({"bucket": bucket[order[starts]], "stretches": packed})
 
 
-def _assign_shards(stretches: np.ndarray, max_documents: int, seed: int) -> pa.Table:
-    """From all stretches of some anchors, those that need a shard, gathered by piece."""
+def _unpack(packed: pa.Table, layout: np.dtype) -> np.ndarray:
+    return flat_bytes(packed["stretches"])[0].view(layout)
+
+
+def _assign_shards(stretches: np.ndarray, max_documents: int, seed: int) -> np.ndarray:
+    """From all stretches of some anchors, those that need a shard, each with its shard."""
     order = stable_order(stretches["anchor"])
     _, sizes = runs(stretches["anchor"][order])
     stretches = stretches.take(order[(sizes > 1).repeat(sizes) | stretches["crowded"][order]])
@@ -174,42 +183,36 @@ def _assign_shards(stretches: np.ndarray, max_documents: int, seed: int) -> pa.T
     salts = 1 << np.ceil(np.log2(np.maximum(documents / max_documents, 1))).astype(np.uint64)
     salt = _mix(np.array([seed]), stretches["doc_id"]) % salts
     routed = np.empty(len(stretches), _ROUTED)
-    routed["at"], routed["windows"] = stretches["at"], stretches["windows"]
+    for name, _ in _STRETCH:
+        routed[name] = stretches[name]
     routed["crowded"] = np.logical_or.reduceat(stretches["crowded"], starts).repeat(sizes) | (salts > 1)
     routed["shard"] = _mix(_mix(stretches["doc_id"][starts], home[starts]).repeat(sizes), salt).view(np.int64)
-
     (needed,) = (((documents > 1) | routed["crowded"]) & (routed["windows"] > 0)).nonzero()
-    needed = needed[np.lexsort([stretches[name][needed] for name in reversed(PIECE_KEY)])]
-    keys = {name: stretches[name][needed].astype(np.int64) for name in PIECE_KEY}
-    starts, sizes = runs(*keys.values())
-    packed = binary_array(routed.take(needed), offsets_of(sizes))
-    return pa.table({**{name: key[starts] for name, key in keys.items()}, "stretches": packed})
-
-
-def _regions(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Join each piece's adjacent stretches that go to the same shard, and cut out their bytes."""
-    packed, packed_offsets = flat_bytes(pieces["stretches"])
-    routed = packed.view(_ROUTED)
-    piece = np.arange(len(pieces)).repeat(np.diff(packed_offsets) // _ROUTED.itemsize)
-    data, offsets = flat_bytes(pieces["data"])
-    # Repeats of a row in different tasks report the same windows, so each position is marked, not each stretch.
-    stretch_at = np.full(len(data), -1)
-    stretch_at[ranges(offsets[piece] + routed["at"], routed["windows"])] = np.arange(len(routed)).repeat(routed["windows"])
-    at, windows = runs(stretch_at)
-    at, windows = at[stretch_at[at] >= 0], windows[stretch_at[at] >= 0]
-    routed, piece = routed.take(stretch_at[at]), piece[stretch_at[at]]
-
-    skipped = at - offsets_of(windows)[:-1]
-    first, _ = runs(piece, skipped, routed["shard"], routed["crowded"])
-    lengths = np.add.reduceat(windows, first) + window - 1
-    at, piece, routed = at[first], piece[first], routed.take(first)
-    return pa.record_batch(
+    # Side by side, the stretches of a document compress well in the shuffle.
+    return routed.take(needed[routed["doc_id"][needed].argsort()])
+
+
+def _regions(routed: np.ndarray) -> pa.Table:
+    """From all routed stretches of some pieces, the maximal runs of windows that go to one shard."""
+    routed = routed.take(np.lexsort([routed[name] for name in ["at", *PIECE_KEY]]))
+    _, sizes = runs(*(routed[name] for name in PIECE_KEY))
+    # The pieces are laid out along one line, with gaps between them.
+    origin = np.arange(len(sizes)).repeat(sizes) * 2 * MAX_WINDOWS_PER_PIECE
+    first = origin + routed["at"]
+    end = first + routed["windows"]
+    # Repeats of a row in different tasks report the same windows. Only the first report of each counts.
+    first[1:] = np.maximum(first[1:], np.maximum.accumulate(end)[:-1])
+    (fresh,) = (first < end).nonzero()
+    routed, origin, first, windows = routed.take(fresh), origin[fresh], first[fresh], (end - first)[fresh]
+
+    skipped = first - offsets_of(windows)[:-1]
+    heads, _ = runs(skipped, routed["shard"], routed["crowded"])
+    return pa.table(
         {
-            "doc_id": pieces["doc_id"].take(piece),
-            "variant": pieces["variant"].take(piece),
-            "start": pieces["start"].to_numpy()[piece] + at - offsets[piece],
-            "data": binary_array(data[ranges(at, lengths)], offsets_of(lengths)),
-            "shard": routed["shard"].copy(),
-            "crowded": routed["crowded"].copy(),
+            **{name: routed[name][heads].astype(np.int64) for name in PIECE_KEY},
+            "at": (first - origin)[heads].astype(np.int32),
+            "windows": np.add.reduceat(windows, heads).astype(np.int32),
+            "shard": routed["shard"][heads],
+            "crowded": routed["crowded"][heads],
         }
     )
