@@ -221,6 +221,24 @@ def test_with_an_interval_a_stream_keeps_watching_until_it_is_stopped(spark, del
     assert_matches_definition(watching.result(), "stream_daily_turnover", tables)
 
 
+def test_a_watched_folder_is_swept_while_the_stream_runs(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(streaming.watch_sales_folder, spark, f"{tmp_path}/drop", tmp_path, interval="1 second")
+        while len(spark.streams.active) < 2 and not watching.done():
+            time.sleep(0.1)
+        for name in ("a.csv", "_b.csv"):
+            (tmp_path / "draft").write_text(f"{awkward.HEADER}\n1,17,1,23,3,6.15,5,2024-01-02")
+            (tmp_path / "draft").replace(tmp_path / "drop" / name)
+        commits = ["tables/swept_files/commits/000000000_update.json", "progress/streamed_lines/commits/0"]
+        deadline = time.monotonic() + 120
+        while not all((tmp_path / commit).exists() for commit in commits) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert rows_of(watching.result(), "files", "lines") == [(2, 2)]
+
+
 def test_streamed_files_equal_the_batch_load_despite_a_stop(spark, awkward_tables, tmp_path):
     archive, folder = read_sales_archive(spark, awkward_tables), str(tmp_path / "drop")
     unpack_files(archive.where("file_name < 'm'"), folder)

@@ -58,7 +58,7 @@ def test_blocks_shorter_than_a_line_lose_and_repeat_nothing(spark, monkeypatch,
 
 
 def test_every_delivery_in_a_real_folder_is_loaded_once_under_its_own_name(spark, tmp_path):
-    names, folder = [".a.csv", "_b.csv", "c%25.csv", "d+[1] e.csv"], tmp_path / "in"
+    names, folder = [".a.csv", "_b.csv", "c%25.csv", "d+[1] 10:30.csv"], tmp_path / "in"
     (folder / "old").mkdir(parents=True)
     for name in [*names, "old/f.csv"]:
         (folder / name).write_text(f"{awkward.HEADER}\n1,17,1,23,3,6.15,5,2024-01-02")

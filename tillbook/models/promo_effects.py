@@ -6,7 +6,7 @@
 * *Overlap.* A day on which several promotions of a product run is shared equally among them.
 * *Displacement.* Control sales fall below their usual level on days when promotions pull hard. One slope, fitted over
   all shops net of their trend and weekdays, says how many other units each extra promoted unit replaces. It takes
-  hundreds of shops to pin that slope down, so it comes with a confidence interval and a verdict on it.
+  hundreds of shops to pin that slope down, so it comes with a confidence interval and a reliability flag.
 
 The lines are read once. The baselines come from a small panel of companies, promoted products and days.
 """

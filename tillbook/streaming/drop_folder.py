@@ -30,7 +30,7 @@ def watch_sales_folder(
 
     The stream only notices files. Each batch of at most `files_per_batch` of them goes, as a table, to the same
     reader that the batch jobs use. Spark's file source cannot see empty files or names that start with '_' or
-    '.', so a sweep picks those up: once per run or, with an `interval`, once per interval.
+    '.', so a sweep picks those up: at the start and, with an `interval`, once per interval.
     """
     output = Output.at(spark, output_dir)
     swept = output.stored_table("swept_files", StructType().add("path", StringType()))
@@ -43,16 +43,20 @@ def watch_sales_folder(
     def load_arrivals(arrivals: DataFrame, batch_id: int) -> None:
         load(store(as_listing(arrivals, drop_dir), "arrivals"), str(batch_id))
 
-    def sweep() -> None:
-        unseen = list_files(spark, drop_dir).where((F.col("size") == 0) | F.col("path").rlike(r"\A[._]"))
+    def sweep(listing: DataFrame) -> None:
+        unseen = listing.where((F.col("size") == 0) | F.col("path").rlike(r"\A[._]"))
         new = unseen.where(sales_files.is_delivery(F.col("file_name"))).join(swept.read(), "path", "left_anti")
         if not new.isEmpty():
             load(new, f"sweep-{len(swept.updates())}")
             swept.update(new)
 
+    at_start = list_files(spark, drop_dir)
+    sweep(at_start)
+    # A pattern keeps Spark out of the subfolders, but Hadoop cannot match one against a name with a colon.
+    pattern = ["*.csv"] if at_start.where(F.col("path").contains(":")).isEmpty() else []
     new_files = (
         file_stream(spark, files_per_batch)
-        .load(files.join(files.literal(drop_dir), "*.csv"), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        .load(files.join(files.literal(drop_dir), *pattern), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
         .select(
             path_within(spark, drop_dir, F.col("_metadata.file_path")).alias("path"),
             F.col("length").alias("size"),
@@ -62,9 +66,7 @@ def watch_sales_folder(
     writers = {"streamed_lines": new_files.writeStream.foreachBatch(load_arrivals)}
     if interval:
         clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-        writers["sweeps"] = clock.writeStream.foreachBatch(lambda *_: sweep())
-    else:
-        sweep()
+        writers["sweeps"] = clock.writeStream.foreachBatch(lambda *_: sweep(list_files(spark, drop_dir)))
     with tuned_for_small_files(spark):
         run_queries(output, interval, **writers)
     return deliveries_by_shop(output.read_table("streamed_lines", schemas.LOADED_LINE))
