@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's quality score and verdict. A fifth of the documents is held out from learning."""
+    """Every document's quality score and predicted label. A fifth of the documents is held out from learning."""
     held_out = _in_fold(folds=5, fold=0)
     statistics = settle(quality.document_statistics(read_table(spark, tables_dir, "documents")), "statistics")
     model = quality.fit_quality_model(statistics, read_table(spark, tables_dir, "labels").where(~held_out))
