@@ -23,6 +23,11 @@ def test_word_by_word_equals_the_library_on_whole_texts(tokenizer, library_ids,
     assert encode(tokenizer, texts) == list(map(library_ids, texts))
 
 
+def test_every_letter_of_the_european_scripts_equals_the_library(tokenizer, library_ids):
+    texts = [f"{letter} a{letter}{letter}Z" for letter in map(chr, range(0x530))]
+    assert encode(tokenizer, texts) == list(map(library_ids, texts))
+
+
 def test_forgetting_words_changes_no_id(tokenizer, library_ids, monkeypatch):
     monkeypatch.setattr(chunks, "_MAX_REMEMBERED_CHUNKS", 50)
     monkeypatch.setattr(chunks, "_PORTION_BYTES", 300)

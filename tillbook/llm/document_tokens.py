@@ -1,7 +1,7 @@
 """Documents as token ids, by a tokenizer file of the `tokenizers` library."""
 
 import json
-import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -25,6 +25,11 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# One word of Latin or Cyrillic letters. All that those steps do to it is lower-case it and spell out its bytes.
+_PLAIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+)")
+# The byte-level alphabet: a visible Latin-1 character stands for itself, and the others take the next free ones.
+_INVISIBLE_BYTES = [value for value in range(256) if chr(value) == " " or not chr(value).isprintable()]
+_BYTE_SPELLING = {value: 256 + index for index, value in enumerate(_INVISIBLE_BYTES)}
 
 
 class DocumentTokenizer:
@@ -36,7 +41,8 @@ class DocumentTokenizer:
     def __init__(self, definition: str, end_id: int):
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._encoder = ChunkEncoder(_Library(definition), may_cut=_treats_words_separately(json.loads(definition)))
+        by_words = _treats_words_separately(json.loads(definition))
+        self._encoder = ChunkEncoder(_Library(definition, by_words), may_cut=by_words)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int) -> "DocumentTokenizer":
@@ -52,17 +58,24 @@ class DocumentTokenizer:
 class _Library:
     """The library's tokenizer, built in the process that uses it."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_words: bool):
         self._definition = definition
+        self._by_words = by_words
 
     def __call__(self, chunks: list[bytes]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast([chunk.decode() for chunk in chunks], add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        tokenizer, model = self._tokenizer, self._tokenizer.model
+
+        def encode(text: str) -> list[int]:
+            if self._by_words and (word := _PLAIN_WORD.fullmatch(text)):
+                # Straight to the model, since the steps before it take twice as long as the merging itself.
+                spelling = word[1].lower().encode().decode("latin-1").translate(_BYTE_SPELLING)
+                return [token.id for token in model.tokenize(spelling)]
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        return [encode(chunk.decode()) for chunk in chunks]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -72,8 +85,8 @@ class _Library:
 def _treats_words_separately(definition: dict) -> bool:
     def stays_whole(added: dict) -> bool:
         spelling = np.frombuffer(added["content"].encode(), np.uint8)
-        plain = not (added["normalized"] or added["single_word"]) and " " not in added["content"]
-        return plain and len(cut_points(spelling, np.array([0, len(spelling)]))) == 2
+        plain = not (added["normalized"] or added["single_word"]) and re.fullmatch(r"<\S+>", added["content"])
+        return bool(plain) and len(cut_points(spelling, np.array([0, len(spelling)]))) == 2
 
     return (
         definition["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
