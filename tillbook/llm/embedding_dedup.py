@@ -12,6 +12,7 @@ square of their number. A task returns link counts and a spanning forest, never
 stored before the next begins, so that the shuffle on disk stays a fixed multiple of the input.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -124,7 +125,8 @@ def _compare_in_waves(nodes: DataFrame, threshold: float, tile_size: int) -> Ite
     def compare(pair: pa.Table) -> pa.Table:
         return _compare_tiles(pair, threshold)
 
-    tiles = nodes.count() // tile_size + 1
+    # At least so many that their pairs give every core a task.
+    tiles = max(nodes.count() // tile_size, math.isqrt(2 * nodes.sparkSession.sparkContext.defaultParallelism)) + 1
     tiled = nodes.select("node", "copies", "vector", F.pmod(F.xxhash64("node"), F.lit(tiles)).alias("tile"))
     distances = range(tiles // 2 + 1)
     for first in distances[::_DISTANCES_PER_WAVE]:
