@@ -44,11 +44,13 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert bag(components(link_fingerprints(fingerprints, max_bucket=24))) == bag(expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark, rows):
+def test_one_whole_row_of_each_group_stays_after_one_shuffle(spark, configure, rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     expected = {row for row, (doc_id, _, component) in zip(rows, plain_near_copies(rows)) if doc_id == component}
     assert kept.columns == docs.columns
+    assert "Exchange hashpartitioning(cast" not in kept._jdf.queryExecution().executedPlan().toString()
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 

@@ -113,7 +113,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, max_bucket:
 
 def _row_key() -> Column:
     """Tells rows apart unless they are repeats. As a struct it matches in a join even if the id is null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # Typed as it comes back from a stored table, or a join would cast it and shuffle the rows a second time.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
 def _members(rows: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
