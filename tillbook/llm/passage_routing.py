@@ -25,7 +25,7 @@ PIECE_KEY = ["doc_id", "variant", "start"]
 MAX_WINDOWS_PER_PIECE = 1 << 15
 
 _ANCHORS_AT_ONCE = 300_000
-_ANCHORS_PER_BUCKET = 1_500_000
+_ANCHORS_PER_BUCKET = 1_000_000
 _WINDOWS_PER_HASH_STEP = 1 << 15
 _HOME_BYTES = 1024
 _MAX_DOCUMENTS_PER_PORTION = 16

@@ -38,7 +38,7 @@ MAX_DOCUMENTS = 256
 # Longer anchors match by chance less often; shorter ones are shared by more neighbouring windows.
 _ANCHOR_SHARE = 0.56
 _SHARD_BYTES_HELD = 24 << 20
-_BYTES_SORTED_AT_ONCE = 1 << 20
+_BYTES_SORTED_AT_ONCE = 1 << 19
 _VERDICTS = "doc_id long, variant long, start long, end long, data binary"
 
 
