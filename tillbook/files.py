@@ -44,6 +44,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a file in bytes."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, hadoop_path = _resolve(spark, folder)
