@@ -29,6 +29,8 @@ BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Open `documents`, `labels`, `embeddings` or `pages` for the operators, whose code the executors then need."""
@@ -36,10 +38,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.literal(files.join(tables_dir, entry_name(name))))
 
 
+def spread_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open `documents` for heavy work on each text, so that every core gets a share.
+
+    Spark cannot split a row group. A table that is one file of no more than that size is therefore dealt out
+    by a shuffle, which this bound keeps small. Any other is read as it lies.
+    """
+    docs, path = read_table(spark, tables_dir, "documents"), files.join(tables_dir, entry_name("documents"))
+    if files.is_folder(spark, path) or files.file_size(spark, path) > _ROW_GROUP_BYTES:
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism)
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score and predicted label. A fifth of the documents is held out from learning."""
     held_out = _in_fold(folds=5, fold=0)
-    statistics = settle(quality.document_statistics(read_table(spark, tables_dir, "documents")), "statistics")
+    statistics = settle(quality.document_statistics(spread_documents(spark, tables_dir)), "statistics")
     model = quality.fit_quality_model(statistics, read_table(spark, tables_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     scores = quality.score_quality(statistics, model)
@@ -66,14 +80,14 @@ def archived_pages(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash, in hex, and its group of near copies."""
-    copies = simhash.find_near_copies(read_table(spark, tables_dir, "documents"))
+    copies = simhash.find_near_copies(spread_documents(spark, tables_dir))
     return copies.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-level tokens, with digests of its ids and of what they decode to."""
     bpe = byte_bpe.ByteBpe.from_file(spark, _tokenizer_path(tokenizer_dir, BYTE_RANKS_FILE))
-    return byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), bpe, round_trip=True).select(
+    return byte_bpe.encode_documents(spread_documents(spark, tables_dir), bpe, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -107,7 +121,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's predicted language. A third of the documents is held out from learning."""
     held_out = _in_fold(folds=3, fold=1)
-    docs = read_table(spark, tables_dir, "documents")
+    docs = spread_documents(spark, tables_dir)
     predictions = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
