@@ -4,12 +4,14 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 return the columns of `documents`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import exact_dedup, language, passages, simhash
-from tillbook.llm.frames import settle
-from tillbook.llm.queries import describe_packing, read_table
+from tillbook.llm.progress import Progress
+from tillbook.llm.queries import describe_packing, spread_documents
 from tillbook.plans.workspace import ship_library
 
 
@@ -55,9 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result in the shared folder. No rows give no pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each one's result as Parquet. No rows give no pieces.
+
+    Results go to the cluster's shared folder, or to `work_dir`. There, a rerun on the same documents goes on after
+    the last stage that finished, so take a new `work_dir` when a stage or the tokenizer has changed.
+    """
+    docs = spread_documents(spark, sf_dir)
+    progress = Progress.of(docs, work_dir)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        docs = progress.result(name, partial(stage, spark, docs, sf_dir))
     return docs
