@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import bag, documents, prose
@@ -40,6 +41,26 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, library_ids, tmp_pa
     assert packed == {doc_id: library_ids(text) for doc_id, text in expected.items()}
 
 
+def test_a_run_that_was_cut_short_goes_on_after_its_last_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise TimeoutError
+            return docs.withColumn("doc_id", docs.doc_id + 1)
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    documents(spark, [(10, "text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(TimeoutError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+    resumed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+    assert bag(resumed.select("doc_id")) == bag([(12,)]) and calls == ["first", "second", "second"]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
