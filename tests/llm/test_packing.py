@@ -2,6 +2,7 @@ import random
 from itertools import accumulate, groupby
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,6 +14,15 @@ def ids_of(row):
     return np.frombuffer(row.ids, "<u4").tolist()
 
 
+def assert_packed(pieces, encoded, capacity):
+    placed = [(p.doc_id, p.doc_tokens, at, value) for p in pieces for at, value in enumerate(ids_of(p), p.start)]
+    assert bag(placed) == bag((doc_id, len(ids), *entry) for doc_id, ids in encoded for entry in enumerate(ids))
+    assert all(0 < p.length == len(ids_of(p)) for p in pieces)
+    for _, sequence in groupby(sorted(pieces, key=lambda p: (p.sequence_id, p.offset)), lambda p: p.sequence_id):
+        offsets, lengths = zip(*((p.offset, p.length) for p in sequence))
+        assert offsets == tuple(accumulate(lengths[:-1], initial=0)) and sum(lengths) <= capacity
+
+
 def test_differencing_gives_the_textbook_partitions():
     assert sorted(load for load, _ in karmarkar_karp([8, 7, 6, 5, 4], 2)) == [14, 16]
     assert sorted(load for load, _ in karmarkar_karp([8, 7, 6, 5, 4], 3)) == [8, 11, 11]
@@ -40,14 +50,26 @@ def test_pieces_hold_every_id_once_and_fill_sequences_without_gaps(spark, tokeni
     texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 120)) for _ in range(150)), prose(rng, 20_000), "a " * 255]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     packed = pack_documents(documents(spark, rows), tokenizer, capacity=256, sequences_per_pool=40)
-    pieces = packed.coalesce(1).collect()
+    assert_packed(packed.coalesce(1).collect(), [(doc_id, library_ids(text)) for doc_id, text in rows], capacity=256)
 
-    placed = [(p.doc_id, p.doc_tokens, at, value) for p in pieces for at, value in enumerate(ids_of(p), p.start)]
-    encoded = [(doc_id, library_ids(text)) for doc_id, text in rows]
-    assert bag(placed) == bag((doc_id, len(ids), *entry) for doc_id, ids in encoded for entry in enumerate(ids))
-    for _, sequence in groupby(sorted(pieces, key=lambda p: (p.sequence_id, p.offset)), lambda p: p.sequence_id):
-        offsets, lengths = zip(*((p.offset, p.length) for p in sequence))
-        assert offsets == tuple(accumulate(lengths[:-1], initial=0)) and sum(lengths) <= 256
+
+@pytest.mark.parametrize("max_padding, sequences", [(0, 101), (0.02, 103), (0.25, 135), (0.5, 200)])
+def test_documents_that_cannot_share_a_sequence_are_cut_as_far_as_needed(
+    spark, tokenizer, library_ids, max_padding, sequences
+):
+    rng = random.Random(1)
+    rows = [(doc_id, " ".join(rng.choices("abcdefgh", k=128))) for doc_id in range(200)]
+    docs = documents(spark, rows, partitions=1)
+    pieces = pack_documents(docs, tokenizer, capacity=256, max_padding=max_padding).collect()
+    assert_packed(pieces, [(doc_id, library_ids(text)) for doc_id, text in rows], capacity=256)
+    assert len({piece.sequence_id for piece in pieces}) == sequences
+    assert sum(piece.length == piece.doc_tokens == 129 for piece in pieces) == sequences
+
+
+@pytest.mark.parametrize("max_padding", [-0.1, 1])
+def test_an_impossible_share_of_padding_is_refused(spark, tokenizer, max_padding):
+    with pytest.raises(ValueError, match="padding"):
+        pack_documents(documents(spark, []), tokenizer, max_padding=max_padding)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):

@@ -1,11 +1,14 @@
 """Packing documents into training sequences by Karmarkar-Karp multiway differencing.
 
-A document is cut only where it fills a whole sequence. What is left of each is pooled, and a pool is split
-into windows of nearly equal size. Every task tokenizes and packs its own documents, a bounded pool at a time,
-so nothing is shuffled.
+A document is first cut where it fills a whole sequence. What is left of each is pooled, and a pool is split
+into windows of nearly equal size. Some lengths fit badly however they are dealt, such as a little over half a
+sequence each; only then are the pieces of the lightest windows cut again, to fill the gaps of the others.
+
+Every task tokenizes and packs its own documents, a bounded pool at a time, so nothing is shuffled.
 """
 
 import heapq
+import math
 from bisect import insort
 from collections.abc import Iterator, Sequence
 from itertools import chain, count
@@ -21,6 +24,7 @@ from tillbook.llm.document_tokens import DocumentTokenizer
 from tillbook.llm.frames import ids_and_texts
 
 CAPACITY = 4096
+MAX_PADDING = 0.02
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 
@@ -32,6 +36,12 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def cut(self, at: int) -> tuple["_Piece", "_Piece"]:
+        """The first `at` ids, and the rest."""
+        border = at * TOKEN_ID.itemsize
+        head = self._replace(length=at, ids=self.ids[:border])
+        return head, self._replace(start=self.start + at, length=self.length - at, ids=self.ids[border:])
+
 
 def pack_documents(
     docs: DataFrame,
@@ -40,6 +50,7 @@ def pack_documents(
     text_column: str = "text",
     capacity: int = CAPACITY,
     sequences_per_pool: int = 1024,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `capacity` ids.
 
@@ -47,7 +58,12 @@ def pack_documents(
     little-endian unsigned 32-bit integers. It lies at `offset` in `sequence_id`; sequences have no gaps, and
     their ids are unique but not consecutive. A null or empty text is the end id alone. Every input row is
     packed, whether or not its id is null or repeated. No rows give no pieces.
+
+    Whatever the lengths, a pool leaves at most the share `max_padding` of its sequences unused, plus less than one
+    sequence. A higher share cuts fewer documents.
     """
+    if not 0 <= max_padding < 1:
+        raise ValueError("The share of padding must be at least 0 and below 1")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,10 +75,10 @@ def pack_documents(
             pool.append(piece)
             size += piece.length
             if size >= sequences_per_pool * capacity:
-                yield _place(pool, capacity, sequence_ids)
+                yield _place(_arrange(pool, capacity, max_padding), sequence_ids)
                 pool, size = [], 0
         if pool:
-            yield _place(pool, capacity, sequence_ids)
+            yield _place(_arrange(pool, capacity, max_padding), sequence_ids)
 
     # In a fixed order, a retried task forms the same sequences.
     ordered = ids_and_texts(docs, id_column, text_column).sortWithinPartitions("doc_id", "text")
@@ -154,11 +170,37 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer, cap
                     yield _Piece(doc_id, start, len(piece), len(own), piece.tobytes())
 
 
-def _place(pool: list[_Piece], capacity: int, sequence_ids: Iterator[int]) -> pa.RecordBatch:
+def _arrange(pool: list[_Piece], capacity: int, max_padding: float) -> list[list[_Piece]]:
+    """The pieces of each of a pool's sequences."""
     partial = [piece for piece in pool if piece.length < capacity]
     windows = fill_windows([piece.length for piece in partial], capacity)
     sequences = [[piece] for piece in pool if piece.length == capacity]
     sequences += [[partial[index] for index in sorted(window)] for window in windows]
+    surplus = len(sequences) - math.ceil(_load(pool) / (capacity * (1 - max_padding)))
+    return _dissolve_lightest(sequences, surplus, capacity) if surplus > 0 else sequences
+
+
+def _dissolve_lightest(sequences: list[list[_Piece]], surplus: int, capacity: int) -> list[list[_Piece]]:
+    """Give up the `surplus` lightest sequences, and cut their pieces to fit the others' gaps, widest first."""
+    by_load = sorted(sequences, key=_load)
+    loose, kept = list(chain.from_iterable(by_load[:surplus])), by_load[surplus:]
+    for sequence in kept:
+        gap = capacity - _load(sequence)
+        while loose and gap:
+            piece = loose.pop()
+            if piece.length > gap:
+                piece, rest = piece.cut(gap)
+                loose.append(rest)
+            sequence.append(piece)
+            gap -= piece.length
+    return kept
+
+
+def _load(pieces: list[_Piece]) -> int:
+    return sum(piece.length for piece in pieces)
+
+
+def _place(sequences: list[list[_Piece]], sequence_ids: Iterator[int]) -> pa.RecordBatch:
     placed = []
     for sequence, sequence_id in zip(sequences, sequence_ids):
         offset = 0
