@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import bag, documents, plain_near_vectors
-from tillbook.llm.embedding_dedup import Quantised, candidate_pairs, find_near_vectors
+from tillbook.llm.embedding_dedup import Quantised, candidates, find_near_vectors
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -21,7 +22,8 @@ def test_the_bound_keeps_every_link_and_little_else(dimensions):
     vectors = np.array([*bases, *(at_cosine(rng, base, 0.9 + 1e-9) for base in bases)])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = np.triu(units @ units.T, 1)
-    pairs = np.hstack(list(candidate_pairs(Quantised.of(units), range(300), range(300), 0.9)))
+    found = candidates(Quantised.of(units), range(300), range(300), 0.9)
+    pairs = np.array([(one, other) for one, others in found for other in others]).T
     assert set(zip(*(cosines >= 0.9).nonzero())) <= set(zip(*pairs))
     assert cosines[tuple(pairs)].min() > 0.8
 
@@ -42,6 +44,17 @@ def test_links_equal_brute_force(spark, tile_size):
     assert bag(result) == bag(plain_near_vectors(rows))
 
 
+def test_a_cluster_of_a_third_of_all_vectors_has_every_link_counted(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 512))
+    vectors[:1000] = vectors[0] + 0.33 * rng.normal(size=(1000, 512))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    assert bag(find_near_vectors(table).select("vec_id", "n_links")) == bag(enumerate(expected))
+    assert expected.max() > 500 and len(set(expected)) > 100
+
+
 def test_extreme_magnitudes_keep_their_direction(spark):
     rows = [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (3, [1e300, -1e300])]
     expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]

@@ -33,7 +33,7 @@ _LARGEST_CODE = 127
 _ROUNDING_MARGIN = 1e-5
 _DISTANCES_PER_WAVE = 8
 _ROWS_PER_PRODUCT = 128
-_VALUES_PER_RECHECK = 1 << 20
+_VALUES_PER_RECHECK = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -94,8 +94,8 @@ def find_near_vectors(
     )
 
 
-def candidate_pairs(quantised: Quantised, rows: range, columns: range, threshold: float) -> Iterator[np.ndarray]:
-    """In portions, as two rows of indices: the pairs of a row and a later column whose bound reaches `threshold`."""
+def candidates(quantised: Quantised, rows: range, columns: range, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row that may link, with the later columns for which its bound reaches `threshold`."""
     # Integer products are exact in floating point while their sums fit the mantissa, and BLAS is far faster there.
     exact = np.float32 if quantised.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
     codes, scale, error = quantised.codes.astype(exact), quantised.scale, quantised.error
@@ -107,10 +107,12 @@ def candidate_pairs(quantised: Quantised, rows: range, columns: range, threshold
         others = slice(max(columns.start, first + 1), columns.stop)
         products = codes[own] @ codes[others].T
         products *= scale[others].astype(exact)
-        row, column = np.divmod(np.flatnonzero(products >= bar[own, None]), max(products.shape[1], 1))
-        one, other = row + own.start, column + others.start
-        possible = products[row, column] * scale[one] + (1 + error[one]) * error[other] >= needed[one]
-        yield np.array([one, other])[:, possible & (one < other)]
+        swept = products >= bar[own, None]
+        for row in np.flatnonzero(swept.any(axis=1)).tolist():
+            (column,) = swept[row].nonzero()
+            one, other = row + own.start, column + others.start
+            possible = products[row].take(column) * scale[one] + (1 + error[one]) * error.take(other) >= needed[one]
+            yield one, other[possible & (one < other)]
 
 
 def _has_direction(vector: Column) -> Column:
@@ -152,12 +154,14 @@ def _compare_tiles(pair: pa.Table, threshold: float) -> pa.Table:
 
     links, root = np.zeros(len(node), np.int64), np.arange(len(node))
     at_once = _VALUES_PER_RECHECK // values.shape[1] + 1
-    for candidates in candidate_pairs(Quantised.of(values / norms[:, None]), rows, columns, threshold):
-        for start in range(0, candidates.shape[1], at_once):
-            one, other = candidates[:, start : start + at_once]
-            near = np.einsum("ij,ij->i", values[one], values[other]) / (norms[one] * norms[other]) >= threshold
-            one, other = one[near], other[near]
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            root = smallest_reachable(root, one, other)
+    for one, others in candidates(Quantised.of(values / norms[:, None]), rows, columns, threshold):
+        # A member of a large cluster has thousands of candidates. In portions, they stay in the processor's cache.
+        dots = np.empty(len(others))
+        for start in range(0, len(others), at_once):
+            dots[start : start + at_once] = values.take(others[start : start + at_once], axis=0) @ values[one]
+        near = others[dots / (norms[one] * norms[others]) >= threshold]
+        links[one] += copies[near].sum()
+        links[near] += copies[one]
+        apart = near[root[near] != root[one]]
+        root = smallest_reachable(root, np.full(len(apart), one), apart)
     return pa.table({"node": node, "links": links, "root": node[root]}).filter(links > 0)
