@@ -144,16 +144,32 @@ def _link_buckets(tables: DataFrame, radius: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in whole_groups(batches, ["bucket", "mask"], _TABLE_BYTES_AT_ONCE):
             values = entries["fingerprint"].to_numpy()
-            starts, sizes = runs(entries["bucket"].to_numpy(), entries["mask"].to_numpy())
-            bucket_end = (starts + sizes).repeat(sizes)
-            active, root = np.arange(len(values)), np.arange(len(values))
-            # All buckets at once: compare each entry with the one `step` places on, while that is in its bucket.
-            for step in range(1, sizes.max()):
-                active = active[active + step < bucket_end[active]]
-                near = active[np.bitwise_count((values[active] ^ values[active + step]).view(np.uint64)) <= radius]
-                root = smallest_reachable(root, near, near + step)
+            buckets = runs(entries["bucket"].to_numpy(), entries["mask"].to_numpy())
+            root = np.arange(len(values))
+            for one, other in _near_entries(values.view(np.uint64), *buckets, radius):
+                root = smallest_reachable(root, one, other)
             hanging = root != np.arange(len(values))
             node, smallest = spanning_stars(values[hanging], values[root[hanging]])
             yield pa.record_batch({"node": node, "root": smallest})
 
     return tables.repartition("bucket", "mask").sortWithinPartitions("bucket", "mask").mapInArrow(link, LINKS)
+
+
+def _near_entries(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """As two rows of indices, the entries of one bucket that lie within `radius`.
+
+    They come in portions of about as many links as there are entries, since joining any portion costs that much.
+    """
+    later = (starts + sizes - 1).repeat(sizes) - np.arange(len(values))
+    # All buckets at once: each entry meets the one `step` places on. In this order, those that have one come first.
+    order = np.argsort(-later, kind="stable")
+    ordered, reaching = values[order], np.bincount(later)[::-1].cumsum()[::-1].tolist()
+    found, held = [], 0
+    for step, active in enumerate(reaching[1:], 1):
+        entries = order[:active]
+        near = entries.compress(np.bitwise_count(ordered[:active] ^ values[step:].take(entries)) <= radius)
+        found.append([near, near + step])
+        held += len(near)
+        if held >= len(values) or step == len(reaching) - 1:
+            yield np.hstack(found)
+            found, held = [], 0
