@@ -11,6 +11,7 @@ A write replaces the one report or table as a whole, so a rerun leaves nothing o
 """
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
@@ -22,12 +23,17 @@ from pyspark.sql.types import StructField, StructType
 from tillbook import files
 from tillbook.plans.workspace import new_folder
 from tillbook.session import tuned_for_small_files
+from tillbook.sinks import shop_files
 from tillbook.sinks.stored_table import Merge, StoredTable, keeping_all
 
 log = logging.getLogger(__name__)
 
 # Letters of the Polish alphabet that are not ASCII, and what stands for them in folder names.
 _ACCENTED, _UNACCENTED = "ąćęłńóśźżĄĆĘŁŃÓŚŹŻ", "acelnoszzACELNOSZZ"
+_NOT_IN_NAMES, _NAME_LENGTH, _NO_COMPANY = "[^A-Za-z0-9]+", 60, "unassigned"
+
+# Spark cuts up a partition that is too large, and each cut adds a file for all its shops. Small ones it merges.
+_MIN_SHOP_PARTITIONS = 200
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -81,9 +87,22 @@ def company_folder(company: Column) -> Column:
 
     The hash separates names that differ only in case, accents, spaces or punctuation.
     """
-    plain = F.regexp_replace(F.translate(company, _ACCENTED, _UNACCENTED), "[^A-Za-z0-9]+", "-")
-    name = F.concat(F.left(plain, F.lit(60)), F.lit("-"), F.lower(F.hex(F.xxhash64(company))))
-    return F.coalesce(name, F.lit("unassigned"))
+    plain = F.regexp_replace(F.translate(company, _ACCENTED, _UNACCENTED), _NOT_IN_NAMES, "-")
+    name = F.concat(F.left(plain, F.lit(_NAME_LENGTH)), F.lit("-"), F.lower(F.hex(F.xxhash64(company))))
+    return F.coalesce(name, F.lit(_NO_COMPANY))
+
+
+def _deferred_company_folder(company: Column) -> tuple[Column, Callable[[bytes | None], str]]:
+    """`company_folder` in two halves: a key that is cheap for every row, and its spelling, needed once per folder."""
+
+    def spell(key: bytes | None) -> str:
+        if key is None:
+            return _NO_COMPANY
+        digest, _, name = key.decode(errors="replace").partition(" ")
+        plain = re.sub(_NOT_IN_NAMES, "-", name.translate(str.maketrans(_ACCENTED, _UNACCENTED)))
+        return f"{plain[:_NAME_LENGTH]}-{digest.lower()}"
+
+    return F.concat(F.hex(F.xxhash64(company)), F.lit(" "), company).cast("binary"), spell
 
 
 def _folders(report: Report, audience: Audience) -> dict[str, Column]:
@@ -199,7 +218,7 @@ class Output:
         self, report: Report, audience: Audience, rows: DataFrame, watch: Callable[[DataFrame], DataFrame]
     ) -> None:
         path = self.path(audience.folder, report.name)
-        writer = self._writer(report, audience, rows, _folders(report, audience), watch)
+        writer = self._writer(report, audience, rows, path, _folders(report, audience), watch)
         with tuned_for_small_files(self.spark):
             writer.save(path, partitionOverwriteMode="static")
         log.info("Wrote %s", path)
@@ -208,26 +227,40 @@ class Output:
         audience = _audience_in_pack(report)
         below = _folders(report, audience)
         folders = {"for_company": below.pop("for_company"), "part": F.lit(report.name), **below}
-        return self._writer(report, audience, rows.where(F.col("company").isNotNull()), folders, _as_is)
+        addressed = rows.where(F.col("company").isNotNull())
+        return self._writer(report, audience, addressed, self.path("packs"), folders, _as_is)
 
     def _writer(
         self,
         report: Report,
         audience: Audience,
         rows: DataFrame,
+        path: str,
         folders: dict[str, Column],
         watch: Callable[[DataFrame], DataFrame],
     ) -> DataFrameWriter:
-        keys = {"for_company": "company", "for_shop": report.addressee or "shop_id"}
-        return (
+        columns = {"for_company": "company", "for_shop": report.addressee or "shop_id"}
+        partitioning = [columns[level] for level in audience.levels]
+        if "for_shop" in audience.levels:
+            partitioning.insert(0, max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SHOP_PARTITIONS))
+        options, by_tasks = _FORMAT_OPTIONS[self.file_format], self._is_opened_by_tasks(audience)
+        order, spellings = list(folders), dict.fromkeys(folders, lambda value: value)
+        if by_tasks:
+            company, spellings["for_company"] = _deferred_company_folder(F.col("company"))
+            folders = folders | {"for_company": company}
+            # Only Spark's writer needs the order of the folders. Starting from the shop's number sorts faster.
+            order.sort(key=lambda level: level != "for_shop")
+        arranged = (
             # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
-            watch(rows.hint("rebalance", *(keys[level] for level in audience.levels)))
+            watch(rows.hint("rebalance", *partitioning))
             .withColumns(folders)
-            .sortWithinPartitions(*folders, *report.order_by)
+            .sortWithinPartitions(*order, *report.order_by)
             .drop(*filter(None, [report.addressee]))
             .withColumnsRenamed(report.labels_for(audience))
-            .write.format(self.file_format)
-            .mode("overwrite")
-            .options(**_FORMAT_OPTIONS[self.file_format])
-            .partitionBy(*folders)
         )
+        if by_tasks:
+            arranged = shop_files.written_by_tasks(arranged, path, spellings, self.file_format, options)
+        return arranged.write.format(self.file_format).mode("overwrite").options(**options).partitionBy(*folders)
+
+    def _is_opened_by_tasks(self, audience: Audience) -> bool:
+        return "for_shop" in audience.levels and shop_files.is_mounted(self.spark, self.root)
