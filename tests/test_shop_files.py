@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, sale, shop
+from tests.support import day, frame, rows_of, sale, shop
 from tests.test_sinks import ODD_NAMES
 from tillbook.operators.lines import line_report
 from tillbook.sinks import reports, shop_files
@@ -53,3 +53,12 @@ def test_a_shop_of_many_batches_is_written_whole_and_in_order(spark, configure,
     Output.at(spark, tmp_path).publish(Report("lines", [Audience.SHOPS], ["value"]), rows)
     values = [pq.ParquetFile(part).read()["value"].to_pylist() for part in sorted(shop_files_in(tmp_path))]
     assert values == [list(range(-598, 1, 2)), list(range(-599, 0, 2))]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_packed_lines_read_back_unchanged_and_are_listed_by_tasks(spark, lines, tmp_path, file_format):
+    output = Output.at(spark, tmp_path, file_format)
+    output.start_packs(reports.SALES_LINES, lines)
+    shop_files_in(tmp_path)[0].with_name(".draft").write_text("half written")
+    packed = output.read_packed(reports.SALES_LINES, lines.schema)
+    assert rows_of(packed) == rows_of(lines.where("company IS NOT NULL")) and not packed.inputFiles()

@@ -37,12 +37,12 @@ def company_report_packs(
     output = Output.at(spark, output_dir, file_format)
     shops, sales, offers = (read(spark, tables_dir) for read in (read_shops, read_sales, read_promotions))
     valid = lines.valid_lines(sales, threshold)
-    days = materialize(turnover.shop_days(valid))
-    compliance = promotions.price_compliance(valid, shops, offers, tolerance_cents)
+    days, promoted = materialize(turnover.shop_days(valid)), promotions.sales_summary(valid, offers)
+    compliance = promotions.price_compliance(valid, shops, offers, tolerance_cents, summary=promoted)
     contents = {
         "report_registry": (reports.REGISTRY, registry.clean_shops(shops)),
         "report_sales_lines": (reports.SALES_LINES, lines.line_report(sales, shops, threshold)),
-        "report_promo_coverage": (reports.PROMO_COVERAGE, promotions.coverage(valid, shops, offers)),
+        "report_promo_coverage": (reports.PROMO_COVERAGE, promotions.coverage(valid, shops, offers, summary=promoted)),
         "promo_price_compliance": (reports.PROMO_COMPLIANCE, compliance),
         "report_turnover": (reports.TURNOVER, turnover.daily_turnover(days, shops)),
         "report_rankings": (reports.RANKINGS, rankings.best_and_weakest(days, shops, list_length)),
@@ -54,7 +54,10 @@ def company_report_packs(
         output.start_packs(*first)
         run_together(spark, *(partial(output.add_to_packs, *entry) for entry in others))
 
-    packed = (_figures(name, output.read_packed(report, rows.schema)) for name, (report, rows) in contents.items())
+    packed = (
+        _figures(name, output.read_packed(report, rows.schema, only={"company", "net_total", "lines_above"}))
+        for name, (report, rows) in contents.items()
+    )
     expected = shops.select("company").dropna().distinct().withColumn("report", F.explode(F.lit(list(contents))))
     manifest = expected.join(reduce(DataFrame.union, packed), ["company", "report"], "left").fillna({"row_count": 0})
     output.add_to_packs(reports.PACK_MANIFEST, manifest)

@@ -58,7 +58,7 @@ def _prices_charged(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -
     return credit_to_companies(by_price.agg(F.count("*").alias("lines")), shops, ["lines"])
 
 
-def _sales_summary(valid: DataFrame, promotions: DataFrame, counts: Column | bool = True) -> DataFrame:
+def sales_summary(valid: DataFrame, promotions: DataFrame, counts: Column | bool = True) -> DataFrame:
     """One stored pass over the sales: the number of `lines` per shop, promoted product, day and price.
 
     All other lines, and those for which `counts` does not hold, have a null `promo_ean`. So the summary also says
@@ -79,13 +79,20 @@ def shop_promotions(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -
     return skew_join(_sellers(valid, shops), promotions, ["company"]).select(*PROMOTION.names, "shop_id")
 
 
-def coverage(valid: DataFrame, shops: DataFrame, promotions: DataFrame, within_period: bool = False) -> DataFrame:
+def coverage(
+    valid: DataFrame,
+    shops: DataFrame,
+    promotions: DataFrame,
+    within_period: bool = False,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """Each shop's lines of every product its company promotes, or one row with `sold` false for none.
 
     Sales on any date count unless `within_period` is set. The sold and the unsold rows are built apart,
     because an outer join from promotions to lines could not split the lines of a very large shop.
+    A caller that already has the `sales_summary` of these lines and promotions may pass it as `summary`.
     """
-    summary = _sales_summary(valid, promotions)
+    summary = sales_summary(valid, promotions) if summary is None else summary
     sold, key = skew_join(attach_company(summary, shops), promotions, _PRODUCT), [*_PRODUCT, "shop_id"]
     if within_period:
         sold, key = sold.where(in_period()), [*_PERIOD, "shop_id"]
@@ -110,12 +117,19 @@ def coverage_as_text(covered: DataFrame, missing_mark: str) -> DataFrame:
     )
 
 
-def price_compliance(valid: DataFrame, shops: DataFrame, promotions: DataFrame, tolerance_cents: int = 0) -> DataFrame:
+def price_compliance(
+    valid: DataFrame,
+    shops: DataFrame,
+    promotions: DataFrame,
+    tolerance_cents: int = 0,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """Per distinct promotion and shop, the lines sold at, below and above the shelf price while it ran.
 
-    A price within `tolerance_cents` of the shelf price counts as at it.
+    A price within `tolerance_cents` of the shelf price counts as at it. `summary` is as for `coverage`.
     """
-    summary, excess = _sales_summary(valid, promotions), to_cents("unit_gross") - to_cents("shelf_gross")
+    summary = sales_summary(valid, promotions) if summary is None else summary
+    excess = to_cents("unit_gross") - to_cents("shelf_gross")
     sides = {
         "lines_at": F.abs(excess) <= tolerance_cents,
         "lines_below": excess < -tolerance_cents,
@@ -139,7 +153,7 @@ def price_compliance(valid: DataFrame, shops: DataFrame, promotions: DataFrame,
 def shop_scorecard(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per shop: its company's offers, how many it sold, and how many never above the agreed price."""
     offers = _offers(promotions)
-    summary = _sales_summary(valid, offers, counts=(F.col("quantity") > 0) & F.col("unit_gross").isNotNull())
+    summary = sales_summary(valid, offers, counts=(F.col("quantity") > 0) & F.col("unit_gross").isNotNull())
     results = (
         skew_join(credit_to_companies(summary, shops), offers, _PRODUCT)
         .where(in_period())

@@ -12,7 +12,7 @@ A write replaces the one report or table as a whole, so a rerun leaves nothing o
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
 
@@ -116,6 +116,14 @@ def _audience_in_pack(report: Report) -> Audience:
     return next(audience for audience in report.audiences if audience.folder != Audience.HEADQUARTERS.folder)
 
 
+def _labelled(schema: StructType, labels: Mapping[str, str]) -> StructType:
+    return StructType([StructField(labels.get(c.name, c.name), c.dataType) for c in schema])
+
+
+def _narrowed(schema: StructType, only: Container[str] | None) -> StructType:
+    return StructType([c for c in schema if only is None or c.name in only])
+
+
 def _as_is(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -190,18 +198,27 @@ class Output:
         """Add a report to the packs. Several may be added at once. Rows without a company go nowhere."""
         self._pack_writer(report, rows).save(self.path("packs"), partitionOverwriteMode="dynamic")
 
-    def read_packed(self, report: Report, schema: StructType) -> DataFrame:
-        """A report as it lies in all packs, under the column names of `schema`."""
-        packs = files.list_names(self.spark, self.path("packs"))
-        folders = (self.path("packs", pack, f"part={report.name}") for pack in packs if pack.startswith("for_company="))
+    def read_packed(self, report: Report, schema: StructType, only: Container[str] | None = None) -> DataFrame:
+        """A report as it lies in all packs, under the column names of `schema`: all, or those that are in `only`."""
+        audience, wanted = _audience_in_pack(report), _narrowed(schema, only)
+        folders = (files.join(pack, f"part={report.name}") for pack in self._company_folders(self.path("packs")))
         written = [folder for folder in folders if files.is_folder(self.spark, folder)]
-        return self._read(report, _audience_in_pack(report), schema, written)
+        if self._is_opened_by_tasks(audience):
+            return self._read_by_tasks(report, audience, wanted, written)
+        return self._read(report, audience, schema, written).drop(*set(schema.names) - set(wanted.names))
+
+    def _company_folders(self, path: str) -> list[str]:
+        names = files.list_names(self.spark, path)
+        return [files.join(path, name) for name in names if name.startswith("for_company=")]
+
+    def _read_by_tasks(self, report: Report, audience: Audience, schema: StructType, folders: list[str]) -> DataFrame:
+        labelled = _labelled(schema, report.labels_for(audience))
+        return shop_files.read_by_tasks(self.spark, folders, labelled, self.file_format).toDF(*schema.names)
 
     def _read(self, report: Report, audience: Audience, schema: StructType, folders: list[str]) -> DataFrame:
-        labels = report.labels_for(audience)
         reader = (
             self.spark.read.format(self.file_format)
-            .schema(StructType([StructField(labels.get(c.name, c.name), c.dataType) for c in schema]))
+            .schema(_labelled(schema, report.labels_for(audience)))
             .options(recursiveFileLookup="true", **_FORMAT_OPTIONS[self.file_format])
             # With any other null marker than the default, CSV tells an empty field from empty quotes.
             .option("nullValue", "\0")

@@ -1,10 +1,11 @@
-"""Writing a folder per shop on a mounted file system.
+"""Writing and reading a folder per shop on a mounted file system.
 
 There, Hadoop starts a `chmod` process for every folder, file and checksum file, which takes many times longer than
 writing a shop's rows. So Spark groups and sorts the rows as ever, and its tasks open the files through PyArrow.
+Tasks list the folders too, as Spark's readers would gather the name of every file in the application.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import Any
@@ -14,16 +15,20 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow import csv
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook import files
 
 # Spark's name for the folder of a missing value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _BATCHES_PER_ROW_GROUP = 16
+_TASKS_PER_CORE = 2
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
@@ -83,3 +88,53 @@ def written_by_tasks(
         yield from ()
 
     return rows.mapInArrow(write_files, rows.schema)
+
+
+def read_by_tasks(spark: SparkSession, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
+    """The columns of `schema`, found by name, from all files below a few folders that hold a folder per shop."""
+    is_csv = file_format == "csv"
+    stored = StructType([StructField(c.name, StringType() if is_csv else c.dataType) for c in schema])
+    arrow_schema, names = to_arrow_schema(stored), schema.names
+    places = [FileSystem.from_uri(files.arrow_uri(spark, folder)) for folder in folders]
+    if not places:
+        return spark.createDataFrame([], schema)
+    file_system = places[0][0]
+
+    def entries(parents: DataFrame, recursive: bool) -> DataFrame:
+        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                paths = [
+                    info.path
+                    for parent in batch["path"].to_pylist()
+                    for info in file_system.get_file_info(FileSelector(parent, recursive=recursive))
+                    if info.is_file == recursive and not info.base_name.startswith((".", "_"))
+                ]
+                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+        tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        return parents.mapInArrow(list_entries, "path string").repartition(tasks, "path")
+
+    def read_file(file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        if not is_csv:
+            return pq.ParquetFile(file).iter_batches(columns=names, use_threads=False)
+        as_text = csv.ConvertOptions(
+            column_types=arrow_schema,
+            include_columns=names,
+            check_utf8=False,
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        )
+        multi_line = csv.ParseOptions(newlines_in_values=True)
+        return csv.open_csv(file, csv.ReadOptions(use_threads=False), multi_line, as_text)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with file_system.open_input_file(path) as file:
+                for rows in read_file(file):
+                    yield pa.record_batch([rows[name] for name in names], schema=arrow_schema)
+
+    tops = spark.range(1, numPartitions=1).select(F.explode(F.lit([path for _, path in places])).alias("path"))
+    shop_folders = entries(tops.repartition(len(places)), recursive=False)
+    found = entries(shop_folders, recursive=True).mapInArrow(read_files, stored)
+    return found.select(*(found[at].cast(c.dataType).alias(c.name) for at, c in enumerate(schema)))
