@@ -62,3 +62,13 @@ def test_packed_lines_read_back_unchanged_and_are_listed_by_tasks(spark, lines,
     shop_files_in(tmp_path)[0].with_name(".draft").write_text("half written")
     packed = output.read_packed(reports.SALES_LINES, lines.schema)
     assert rows_of(packed) == rows_of(lines.where("company IS NOT NULL")) and not packed.inputFiles()
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+@pytest.mark.parametrize("mounted", [True, False])
+def test_control_columns_are_read_back_from_every_shop(spark, lines, tmp_path, monkeypatch, file_format, mounted):
+    output, columns = Output.at(spark, tmp_path, file_format), ["company", "net_total"]
+    output.publish(reports.SALES_LINES, lines)
+    monkeypatch.setattr(shop_files, "is_mounted", lambda *_: mounted)
+    found = output.read_report(reports.SALES_LINES, lines.schema, only=columns)
+    assert rows_of(found) == rows_of(lines, *columns) and bool(found.inputFiles()) != mounted

@@ -131,4 +131,4 @@ def _counted_on_writing(output: Output, report: Report, rows: DataFrame) -> Data
 
 def _counted_on_reading_back(output: Output, report: Report, rows: DataFrame) -> DataFrame:
     output.publish(report, rows)
-    return output.read_report(report, rows.schema).agg(*_control_figures(rows))
+    return output.read_report(report, rows.schema, only={"company", "net_total"}).agg(*_control_figures(rows))

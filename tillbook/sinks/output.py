@@ -185,10 +185,15 @@ class Output:
             self._write_copy(report, audience, rows, _as_is)
         return rows
 
-    def read_report(self, report: Report, schema: StructType, audience: Audience | None = None) -> DataFrame:
-        """A written copy of a report, by default the first, under the column names of `schema`."""
-        audience = audience or report.audiences[0]
-        return self._read(report, audience, schema, [self.path(audience.folder, report.name)])
+    def read_report(
+        self, report: Report, schema: StructType, audience: Audience | None = None, only: Container[str] | None = None
+    ) -> DataFrame:
+        """A written copy of a report, by default the first, with the columns of `schema`, or those also in `only`."""
+        audience, wanted = audience or report.audiences[0], _narrowed(schema, only)
+        path = self.path(audience.folder, report.name)
+        if self._is_opened_by_tasks(audience) and (companies := self._company_folders(path)):
+            return self._read_by_tasks(report, audience, wanted, companies)
+        return self._read(report, audience, schema, [path]).drop(*set(schema.names) - set(wanted.names))
 
     def start_packs(self, report: Report, rows: DataFrame) -> None:
         """Replace all packs by new ones, a folder per company, that so far hold this one report."""
