@@ -72,3 +72,7 @@ def test_control_columns_are_read_back_from_every_shop(spark, lines, tmp_path, m
     monkeypatch.setattr(shop_files, "is_mounted", lambda *_: mounted)
     found = output.read_report(reports.SALES_LINES, lines.schema, only=columns)
     assert rows_of(found) == rows_of(lines, *columns) and bool(found.inputFiles()) != mounted
+
+
+def test_a_shops_csv_is_one_file_with_the_bytes_that_spark_would_write(lines, tmp_path, monkeypatch):
+    assert_as_spark_writes(lines, "csv", lambda part: part.read_bytes(), tmp_path, monkeypatch)
