@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, rows_of, sale, shop
+from tests.support import day, frame, promotion, rows_of, sale, shop, write_tables
 from tests.test_sinks import ODD_NAMES
+from tillbook import jobs
 from tillbook.operators.lines import line_report
 from tillbook.sinks import reports, shop_files
 from tillbook.sinks.output import Audience, Output, Report
@@ -76,3 +77,13 @@ def test_control_columns_are_read_back_from_every_shop(spark, lines, tmp_path, m
 
 def test_a_shops_csv_is_one_file_with_the_bytes_that_spark_would_write(lines, tmp_path, monkeypatch):
     assert_as_spark_writes(lines, "csv", lambda part: part.read_bytes(), tmp_path, monkeypatch)
+
+
+def test_a_rerun_of_the_coverage_leaves_one_file_for_each_shop_that_still_sells(spark, tmp_path_factory):
+    out = tmp_path_factory.mktemp("out")
+    for sellers in ([1, 2, 3], [2], []):
+        rows = {"shops": [shop(1), shop(2), shop(3)], "shop_sales": [sale(n) for n in sellers]}
+        tables = write_tables(tmp_path_factory.mktemp("tables"), promotions=[promotion()], **rows)
+        jobs.report_promo_coverage(spark, tables, out)
+        assert sorted(part.parent.name for part in shop_files_in(out)) == [f"for_shop={n}" for n in sellers]
+        assert (out / "companies/promo_coverage/_SUCCESS").exists()
