@@ -48,6 +48,15 @@ def test_the_coverage_export_has_eleven_labelled_columns_per_shop(spark, tmp_pat
         assert header == list(labels.PROMO_COVERAGE.values())[:11] and rows == [offer + sold]
 
 
+def test_one_companys_price_compliance_is_sorted_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = {"shops": [shop(n) for n in range(200)], "shop_sales": [sale(n) for n in range(200)]}
+    tables = write_tables(tmp_path, promotions=[promotion()], **rows)
+    written = jobs.promo_price_compliance(spark, tables, tmp_path / "out")
+    sizes = [size for _, size in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 50
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = Output.at(spark, tmp_path).stored_table("numbers", spark.range(0).schema)

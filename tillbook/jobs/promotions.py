@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.jobs.inputs import read_valid
 from tillbook.operators import promotions
 from tillbook.operators.lines import ANOMALY_THRESHOLD
+from tillbook.session import tuned_for_repetitive_rows
 from tillbook.sinks import labels, reports
 from tillbook.sinks.output import Output
 from tillbook.sources.tables import read_promotions, read_shops
@@ -53,7 +54,8 @@ def promo_price_compliance(
 ) -> DataFrame:
     """Show each company how many lines its shops sold at, below and above the promotional price."""
     compliance = promotions.price_compliance(*_inputs(spark, tables_dir, threshold), tolerance_cents)
-    return Output.at(spark, output_dir, file_format).publish(reports.PROMO_COMPLIANCE, compliance)
+    with tuned_for_repetitive_rows(spark):
+        return Output.at(spark, output_dir, file_format).publish(reports.PROMO_COMPLIANCE, compliance)
 
 
 def promo_shop_scorecard(spark: SparkSession, tables_dir: str, *, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:

@@ -51,3 +51,11 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
     return with_defaults(spark, settings)
+
+
+def tuned_for_repetitive_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, suit the session to rows that mostly repeat each other, such as every promotion for every shop.
+
+    Spark sizes tasks by compressed bytes, and such rows take some thirty times as much memory once they are sorted.
+    """
+    return with_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"})

@@ -75,6 +75,8 @@ class Report:
     """A column that names the receiving shop in place of `shop_id`, and is left out of the files."""
     company_labels: Mapping[str, str] | None = None
     """The headings of the companies' copy, where they differ from headquarters'."""
+    spread_by: Sequence[str] = ()
+    """Columns by which a large folder's rows are dealt out to many tasks, and so to many files."""
 
     def labels_for(self, audience: Audience) -> dict[str, str]:
         """The column headings in one audience's copy."""
@@ -262,7 +264,7 @@ class Output:
         watch: Callable[[DataFrame], DataFrame],
     ) -> DataFrameWriter:
         columns = {"for_company": "company", "for_shop": report.addressee or "shop_id"}
-        partitioning = [columns[level] for level in audience.levels]
+        partitioning = [*(columns[level] for level in audience.levels), *report.spread_by]
         if "for_shop" in audience.levels:
             partitioning.insert(0, max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SHOP_PARTITIONS))
         options, by_tasks = _FORMAT_OPTIONS[self.file_format], self._is_opened_by_tasks(audience)

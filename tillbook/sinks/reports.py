@@ -37,6 +37,8 @@ PROMO_COVERAGE_EXPORT = Report(
     labels.PROMO_COVERAGE,
     addressee="report_shop_id",
 )
-PROMO_COMPLIANCE = Report("promo_compliance", [Audience.COMPANIES], ["shop_id", "valid_from", "promo_ean"])
+PROMO_COMPLIANCE = Report(
+    "promo_compliance", [Audience.COMPANIES], ["shop_id", "valid_from", "promo_ean"], spread_by=["shop_id"]
+)
 
 PACK_MANIFEST = Report("manifest", [Audience.COMPANIES], ["report"])
