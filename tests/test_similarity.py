@@ -13,6 +13,7 @@ from tests.support import frame, in_order, rows_of, run_sql, sale, sample_tables
 from tillbook import jobs
 from tillbook.definitions import sql_definition
 from tillbook.models import mirrors, peers
+from tillbook.plans import gap_codes
 from tillbook.plans.components import connected_components
 from tillbook.plans.sets import ShopSets
 
@@ -86,6 +87,35 @@ def test_overlaps_are_exact_whichever_sets_are_packed(spark, array_limit):
     assert rows_of(result) == [row for row in sizes if row[2]]
 
 
+def test_a_packed_set_takes_about_a_byte_for_each_member(spark):
+    rows = spark.range(30_000).selectExpr("id % 100 AS shop_id", "xxhash64(pmod(hash(id), 3000)) AS member")
+    sets = ShopSets.of(rows, hashes=1).packed()
+    assert sets.arrays.toArrow()["members"].nbytes < 1.3 * sets.members.count()
+
+
+def test_gap_codes_keep_gaps_of_every_width(spark):
+    rng = random.Random(3)
+    pool = [*range(1, 300), *(128**width + step for width in range(2, 6) for step in (-1, 0, 1))]
+    pairs = [[sorted(rng.sample(pool, rng.choice([1, 2, 150, len(pool)]))) for _ in range(2)] for _ in range(700)]
+    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n long, a array<long>, b array<long>")
+    counted = gap_codes.count_shared(gap_codes.encoded(gap_codes.encoded(rows.coalesce(1), "a"), "b"), "a", "b", "both")
+    assert rows_of(counted) == [(n, len({*a} & {*b})) for n, (a, b) in enumerate(pairs)]
+
+
+def test_the_last_pass_of_the_peer_search_does_not_repeat_the_earlier_ones(spark, monkeypatch):
+    rng = random.Random(11)
+    by_shop = {n: set(rng.sample(range(n, n + 60), 30)) for n in range(300)}
+    compared, overlaps = [], ShopSets.overlaps
+
+    def counting_overlaps(sets, pairs):
+        compared.append(pairs.count())
+        return overlaps(sets, pairs)
+
+    monkeypatch.setattr(ShopSets, "overlaps", counting_overlaps)
+    assert_good_peers(peers.nearest_peers(sales_of(spark, by_shop)), by_shop)
+    assert compared[-1] < compared[1] / 3
+
+
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     rng = random.Random(5)
     nodes = rng.sample(range(-2000, 2000), 900)

@@ -3,7 +3,8 @@
 Shops are sorted by their min-hashes in several different orders, and those that end up side by side become
 candidates (as in LSH Forest; Bawa et al., 2005). The peers of each shop's peers are tried next, pass after pass
 until that stops paying (NN-Descent; Dong et al., 2011). The work of a pass grows in step with the number of shops,
-even if a third of them are alike. The search may miss a best peer, but every similarity that it reports is exact.
+even if a third of them are alike, and a pass follows only the paths that the one before it opened. The search may
+miss a best peer, but every similarity that it reports is exact.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from tillbook.operators.lines import with_product
 from tillbook.plans.joins import skew_join
 from tillbook.plans.sets import ShopSets
 from tillbook.plans.windows import SlicedWindow, top_k
-from tillbook.plans.workspace import materialize, store
+from tillbook.plans.workspace import store
 
 _PAIR = ["shop_id", "peer_id"]
 _HASHES_PER_ORDER = 4
@@ -30,20 +31,27 @@ def nearest_peers(sales: DataFrame, peers: int = 5, orders: int = 16, min_gain:
         return best, best.agg(F.sum("jaccard")).first()[0] or 0.0
 
     assortments = ShopSets.of(with_product(sales.where(F.col("quantity") > 0), "member"), hashes=orders).packed()
-    known, total = keep_best(_score(_side_by_side(assortments.summaries, orders), assortments))
-    candidates = _peers_of_peers(known, peers).unionByName(_for_shops_without_peers(assortments.members, known))
+    known, total = keep_best(_score(_unordered(_side_by_side(assortments.summaries, orders)), assortments))
+    steps = _steps(known, peers, earlier=known.limit(0))
+    candidates = _peers_of_peers(steps).unionByName(_for_shops_without_peers(assortments.members, known))
     while True:
-        before, untried = total, candidates.join(known, _PAIR, "left_anti")
-        known, total = keep_best(known.drop("rank").unionByName(_score(untried, assortments)).distinct())
+        before, untried = total, _unordered(candidates).join(_unordered(known), _PAIR, "left_anti")
+        known, total = keep_best(known.drop("rank").unionByName(_score(untried, assortments)))
         if total <= before * (1 + min_gain):
             return known.select("shop_id", "peer_id", "rank", "jaccard")
-        candidates = _peers_of_peers(known, peers)
+        steps = _steps(known, peers, earlier=steps)
+        candidates = _peers_of_peers(steps)
 
 
-def _score(candidates: DataFrame, assortments: ShopSets) -> DataFrame:
-    """The `jaccard` of each pair, worked out once and returned for both of its shops."""
-    pairs = candidates.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
-    overlaps = assortments.overlaps(pairs.where(F.col("shop_id") != F.col("peer_id")).distinct())
+def _unordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of two different shops once, the lower id first."""
+    ascending = pairs.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
+    return ascending.where(F.col("shop_id") != F.col("peer_id")).distinct()
+
+
+def _score(pairs: DataFrame, assortments: ShopSets) -> DataFrame:
+    """The `jaccard` of each unordered pair, worked out once and returned for both of its shops."""
+    overlaps = assortments.overlaps(pairs)
     swapped = F.struct(F.col("peer_id").alias("shop_id"), F.col("shop_id").alias("peer_id"))
     jaccard = F.col("intersection") / F.col("union")
     return overlaps.select(F.inline(F.array(F.struct(*_PAIR), swapped)), jaccard.alias("jaccard"))
@@ -58,12 +66,22 @@ def _side_by_side(summaries: DataFrame, orders: int) -> DataFrame:
     return lineup.with_next(lined_up, "peer_id", F.col("shop_id")).select(*_PAIR).dropna()
 
 
-def _peers_of_peers(known: DataFrame, peers: int) -> DataFrame:
-    """Shops two steps away. A step leads to a peer, or back to one of the closest shops that have it as a peer."""
+def _steps(known: DataFrame, peers: int, earlier: DataFrame) -> DataFrame:
+    """A step leads to a peer, or back to one of the closest shops that have it as a peer.
+
+    It `is_new` unless it is among the `earlier` steps.
+    """
     reversed_pairs = known.select("peer_id", "shop_id", "jaccard").toDF(*_PAIR, "jaccard")
     admirers = top_k(reversed_pairs, ["shop_id"], [F.desc("jaccard"), F.xxhash64(*_PAIR)], peers)
-    steps = materialize(known.select(*_PAIR).union(admirers.select(*_PAIR)).distinct())
-    return skew_join(steps.toDF("shop_id", "via"), steps.toDF("via", "peer_id"), ["via"]).select(*_PAIR)
+    steps = known.select(*_PAIR).union(admirers.select(*_PAIR)).distinct()
+    marked = steps.join(earlier.select(*_PAIR, F.lit(False).alias("is_new")), _PAIR, "left")
+    return store(marked.fillna({"is_new": True}), "peer-steps")
+
+
+def _peers_of_peers(steps: DataFrame) -> DataFrame:
+    """Shops two steps away, at least one of them new. Lists only improve, so a pair that lost once cannot win later."""
+    paths = skew_join(steps.toDF("shop_id", "via", "is_new"), steps.toDF("via", "peer_id", "next_is_new"), ["via"])
+    return paths.where(F.col("is_new") | F.col("next_is_new")).select(*_PAIR)
 
 
 def _for_shops_without_peers(members: DataFrame, known: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.plans import gap_codes
 from tillbook.plans.joins import skew_join
+from tillbook.plans.windows import SlicedWindow
 from tillbook.plans.workspace import store
 
 
@@ -18,8 +20,7 @@ class ShopSets:
     summaries: DataFrame
     """Each set's `size`, an order-free `checksum`, and its `minima` under several hash functions."""
     arrays: DataFrame | None = None
-    """The `members` of each set of at most `array_limit`, as one array."""
-    array_limit: int = 0
+    """The `members` as `gap_codes`: a row for each `piece` of a large set, and one with a null piece for a small."""
 
     @classmethod
     def of(cls, rows: DataFrame, hashes: int) -> "ShopSets":
@@ -36,46 +37,76 @@ class ShopSets:
         return cls(members, store(summaries, "set-summaries"))
 
     def packed(self, array_limit: int = 4096) -> "ShopSets":
-        """The same sets with the small ones also held as arrays, which pays if each is compared many times."""
-        small = self.summaries.where(F.col("size") <= array_limit)
-        members = skew_join(self.members, small, ["shop_id"], "left_semi")
-        arrays = members.groupBy("shop_id").agg(F.collect_list("member").alias("members"))
-        return replace(self, arrays=store(arrays, "set-arrays"), array_limit=array_limit)
+        """The same sets also held as arrays, which pays if each is compared many times.
+
+        Members are numbered from the most common on, so a set's numbers lie close together and take about a byte
+        each. A set that might take more than `array_limit` bytes is cut into pieces by ranges of numbers.
+        """
+        by_frequency = SlicedWindow(["everything"], [F.desc("count"), "member"])
+        counted = by_frequency.slice(self.members.groupBy("member").count().withColumn("everything", F.lit(True)))
+        numbers = store(by_frequency.running_sums(counted, number=F.lit(1)).select("member", "number"), "set-numbers")
+        width = gap_codes.width(numbers.count())
+        large = store(self.summaries.where(F.col("size") * width > array_limit).select("shop_id", "size"), "large-sets")
+        piece = F.when(F.col("size").isNotNull(), F.floor(F.col("number") / max(array_limit - width + 1, 1)))
+        arrays = (
+            skew_join(skew_join(self.members, numbers, ["member"]), large, ["shop_id"], "left")
+            .groupBy("shop_id", piece.alias("piece"))
+            .agg(F.sort_array(F.collect_list("number")).alias("members"))
+        )
+        return replace(self, arrays=store(gap_codes.encoded(arrays, "members"), "set-arrays"))
 
     def overlaps(self, pairs: DataFrame) -> DataFrame:
         """For distinct pairs of `shop_id` and `peer_id`, the exact sizes of their `intersection` and `union`.
 
         Pairs that share nothing are left out.
         """
-        sized = store(_on_both_sides(pairs, self.summaries, "size"), "set-pairs")
-        both_packed = F.greatest("size", "peer_size") <= self.array_limit
-        shared = self._intersect_rows(sized.where(~both_packed))
-        if self.arrays is not None:
-            shared = shared.unionByName(self._intersect_arrays(sized.where(both_packed)))
+        sized = _on_both_sides(pairs, self.summaries, "size")
+        if self.arrays is None:
+            shared = self._intersect_rows(store(sized, "set-pairs"))
+        else:
+            shared = self._intersect_arrays(sized)
         union = F.col("size") + F.col("peer_size") - F.col("intersection")
         return shared.select(*pairs.columns, "intersection", union.alias("union"))
 
     def _intersect_arrays(self, sized: DataFrame) -> DataFrame:
-        # Through a generator, so that the filter does not intersect the arrays a second time.
-        intersection = F.explode(F.array(F.size(F.array_intersect("members", "peer_members"))))
-        counted = _on_both_sides(sized, self.arrays, "members").withColumn("intersection", intersection)
-        return counted.where(F.col("intersection") > 0).select(*sized.columns, "intersection")
+        """Send the smaller set to the larger. Hash joins let the pairs stream past, where others would sort them."""
+        smaller = self.arrays.toDF("smaller", "sought_piece", "sought").hint("shuffle_hash")
+        larger = self.arrays.toDF("larger", "held_piece", "held").hint("shuffle_hash")
+        met = (
+            _oriented(sized)
+            .join(smaller, "smaller")
+            .drop("smaller")
+            .join(larger, "larger")
+            .where(F.coalesce(F.col("sought_piece") == F.col("held_piece"), F.lit(True)))
+            .select(*sized.columns, "sought", "held")
+        )
+        return (
+            gap_codes.count_shared(met, "sought", "held", "intersection")
+            .where(F.col("intersection") > 0)
+            .groupBy(*sized.columns)
+            .agg(F.sum("intersection").alias("intersection"))
+        )
 
     def _intersect_rows(self, sized: DataFrame) -> DataFrame:
         """Look up each member of the smaller set in the larger, so a huge set costs its partners nothing."""
-        is_smaller = F.col("size") <= F.col("peer_size")
-        oriented = sized.withColumns(
-            {
-                "smaller": F.when(is_smaller, F.col("shop_id")).otherwise(F.col("peer_id")),
-                "larger": F.when(is_smaller, F.col("peer_id")).otherwise(F.col("shop_id")),
-            }
-        )
+        oriented = _oriented(sized)
         sought = skew_join(self.members.toDF("smaller", "member"), oriented, ["smaller"])
         held = skew_join(self.members.toDF("larger", "member"), oriented.select("larger").distinct(), ["larger"])
         found = skew_join(sought, held, ["larger", "member"])
         return found.groupBy(*sized.columns).agg(F.count("*").alias("intersection"))
 
 
+def _oriented(sized: DataFrame) -> DataFrame:
+    """Add which shop of each pair has the `smaller` set and which the `larger`."""
+    is_smaller = F.col("size") <= F.col("peer_size")
+    return sized.withColumns(
+        {
+            "smaller": F.when(is_smaller, F.col("shop_id")).otherwise(F.col("peer_id")),
+            "larger": F.when(is_smaller, F.col("peer_id")).otherwise(F.col("shop_id")),
+        }
+    )
+
+
 def _on_both_sides(pairs: DataFrame, by_shop: DataFrame, name: str) -> DataFrame:
     """Add a column of `by_shop` as `<name>` for the shop and as `peer_<name>` for its peer."""
     values = by_shop.select("shop_id", name)
