@@ -7,10 +7,10 @@ held-out one, and the scores of all shops together measure how good the model is
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.registry import clean_shops, is_active, uniquely_listed
@@ -34,12 +34,23 @@ def departure_risks(shops: DataFrame, as_of: date, folds: int = 5) -> DataFrame:
         if left in (0, known):
             return held_out.select("shop_id", "departed", F.lit((left + 1) / (known + 2)).alias("risk"))
         model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples.where(F.col("fold") != fold))
-        return model.transform(held_out).select("shop_id", "departed", vector_to_array("probability")[1].alias("risk"))
+        unpacked = held_out.withColumn("features", vector_to_array("features"))
+        return unpacked.select("shop_id", "departed", _probability(model, F.col("features")).alias("risk"))
 
     scored = run_together(shops.sparkSession, *(partial(score, fold) for fold in range(folds)))
     return reduce(DataFrame.unionByName, scored)
 
 
+def _probability(model: LogisticRegressionModel, features: Column) -> Column:
+    """The model's prediction from its weights alone.
+
+    `model.transform` would send the session to the tasks, which fails once that session has made an observation.
+    """
+    terms = (features[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()) if weight)
+    margin = F.aggregate(F.array(*terms, F.lit(model.intercept)), F.lit(0.0), lambda total, term: total + term)
+    return 1 - 1 / (1 + F.exp(margin))
+
+
 def _examples(shops: DataFrame, as_of: date) -> DataFrame:
     """Features are log sizes, with the mean for a missing one, log years since joining, and categories."""
     eligible = clean_shops(uniquely_listed(shops)).withColumns({name: F.log1p(name) for name in _SIZES})
