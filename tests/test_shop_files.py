@@ -79,6 +79,34 @@ def test_a_shops_csv_is_one_file_with_the_bytes_that_spark_would_write(lines, tm
     assert_as_spark_writes(lines, "csv", lambda part: part.read_bytes(), tmp_path, monkeypatch)
 
 
+def test_plain_texts_become_a_line_without_the_csv_formatter(spark):
+    rows = spark.createDataFrame([("Łęgi", "1.50"), ("a,b", "2.00")], "name string, price string")
+    # Only the formatter heeds this option, so the quotes show which records went through it.
+    line = shop_files.csv_line(F.struct("name", "price"), rows.schema, {"quoteAll": "true"})
+    assert [found.decode() for (found,) in rows.select(line).collect()] == ["Łęgi,1.50\n", '"a,b","2.00"\n']
+
+
+@pytest.mark.parametrize("large_offsets", ["false", "true"])
+def test_a_csv_of_texts_has_the_bytes_that_spark_would_write(spark, configure, tmp_path, monkeypatch, large_offsets):
+    configure({"spark.sql.execution.arrow.useLargeVarTypes": large_offsets})
+    # Made up for the test: every ASCII character in every position, and text that is not UTF-8.
+    texts = [form % code for code in range(128) for form in (b"%c", b"%ca", b"a%c", b"a%cb")]
+    texts += [b"", None, b"a\xff", b"\xc5", "żółć😀\u2028".encode()]
+    pairs = [pair for text in texts for pair in ((text, b"x"), (b"x", text))]
+    values = [("North", n % 3, str(n), *pair) for n, pair in enumerate(pairs)]
+    rows = spark.createDataFrame(values, ["company", "shop", "n", "a", "b"])
+    rows = rows.selectExpr("string(a) AS a", "company", "shop", "n", "string(b) AS b")
+    report = Report("texts", [Audience.SHOPS], ["n"], {"a": "No. `1`"}, addressee="shop")
+
+    def contents(name):
+        Output.at(spark, tmp_path / name, "csv").publish(report, rows)
+        return {part.parent.name: part.read_bytes() for part in (tmp_path / name).rglob("*.csv")}
+
+    mounted = contents("mounted")
+    monkeypatch.setattr(shop_files, "is_mounted", lambda *_: False)
+    assert mounted == contents("remote") and len(mounted) == 3
+
+
 def test_a_rerun_of_the_coverage_leaves_one_file_for_each_shop_that_still_sells(spark, tmp_path_factory):
     out = tmp_path_factory.mktemp("out")
     for sellers in ([1, 2, 3], [2], []):

@@ -10,6 +10,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Below this many cents, a double is spelled with the same digits as the integer that it holds.
+_MAX_PLAIN_CENTS = 1e15
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -56,5 +59,10 @@ def margin_percent(gross: Column | str, cost: Column | str) -> Column:
 
 
 def amount_text(amount: Column | str) -> Column:
-    """An amount written with a point and two decimals, null for null."""
-    return (to_wide_cents(amount) * F.lit(Decimal("0.01"))).cast("string")
+    """An amount written with a point and two decimals, null for null.
+
+    Spark turns a double into a decimal by printing and parsing it, so all but absurd amounts go through an integer.
+    """
+    cents, cent = to_cents(amount), F.lit(Decimal("0.01"))
+    plain = (cents.cast("long").cast("decimal(15, 0)") * cent).cast("string")
+    return F.when(F.abs(cents) < _MAX_PLAIN_CENTS, plain).otherwise((to_wide_cents(amount) * cent).cast("string"))

@@ -25,7 +25,7 @@ def report_promo_coverage(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Show each company, shop by shop, the prices charged for its promoted products and which went unsold."""
-    covered = promotions.coverage(*_inputs(spark, tables_dir, threshold))
+    covered = promotions.coverage(*_inputs(spark, tables_dir, threshold), counted=True)
     return Output.at(spark, output_dir, file_format).publish(reports.PROMO_COVERAGE, covered)
 
 
@@ -33,7 +33,7 @@ def promo_coverage_export(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
     """Promotion coverage as CSV for spreadsheets: all text, with a visible mark for each missing value."""
-    covered = promotions.coverage(*_inputs(spark, tables_dir, threshold))
+    covered = promotions.coverage(*_inputs(spark, tables_dir, threshold), counted=True)
     as_text = promotions.coverage_as_text(covered, labels.MISSING_MARK)
     return Output.at(spark, output_dir, "csv").publish(reports.PROMO_COVERAGE_EXPORT, as_text)
 

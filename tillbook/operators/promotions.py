@@ -11,6 +11,7 @@ from tillbook.functions.money import amount_text, percent, round_half_even, sum_
 from tillbook.operators.lines import is_dated, is_priced_sale, with_barcode_key, with_product
 from tillbook.operators.registry import attach_company, credit_to_companies
 from tillbook.plans.joins import skew_join
+from tillbook.plans.repeats import REPEATS, repeated
 from tillbook.plans.workspace import materialize, store
 from tillbook.schemas import PROMOTION
 
@@ -79,42 +80,55 @@ def shop_promotions(valid: DataFrame, shops: DataFrame, promotions: DataFrame) -
     return skew_join(_sellers(valid, shops), promotions, ["company"]).select(*PROMOTION.names, "shop_id")
 
 
+def _unsold(sellers: DataFrame, promotions: DataFrame, sales: DataFrame, key: Column) -> DataFrame:
+    """Every seller with each promotion of its company whose `key` is in none of its `sales`.
+
+    A seller brings the set of its keys, which is no longer than the list of promotions however much it sells.
+    So the pairs of shops and promotions are judged where they arise and need no shuffle.
+    """
+    keys = sales.groupBy("shop_id").agg(F.collect_set(key).alias("sold_keys"))
+    sellers = materialize(sellers.join(keys, "shop_id", "left").hint("rebalance"))
+    is_sold = F.coalesce(F.array_contains("sold_keys", key), F.lit(False))
+    return skew_join(sellers, promotions, ["company"]).where(~is_sold).drop("sold_keys")
+
+
 def coverage(
     valid: DataFrame,
     shops: DataFrame,
     promotions: DataFrame,
     within_period: bool = False,
     summary: DataFrame | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """Each shop's lines of every product its company promotes, or one row with `sold` false for none.
 
     Sales on any date count unless `within_period` is set. The sold and the unsold rows are built apart,
     because an outer join from promotions to lines could not split the lines of a very large shop.
     A caller that already has the `sales_summary` of these lines and promotions may pass it as `summary`.
+    With `counted`, the result is counted rows, which are cheaper to publish; see `plans.repeats`.
     """
     summary = sales_summary(valid, promotions) if summary is None else summary
-    sold, key = skew_join(attach_company(summary, shops), promotions, _PRODUCT), [*_PRODUCT, "shop_id"]
+    sellers, sold = _sellers(summary, shops), skew_join(attach_company(summary, shops), promotions, _PRODUCT)
     if within_period:
-        sold, key = sold.where(in_period()), [*_PERIOD, "shop_id"]
-    unsold = shop_promotions(summary, shops, promotions).join(sold.select(*key).distinct(), key, "left_anti")
-    sold = sold.withColumn("line", F.explode(F.sequence(F.lit(1), "lines")))
+        sold = sold.where(in_period())
+        unsold = _unsold(sellers, promotions, sold, F.struct("promo_ean", "valid_from", "valid_to"))
+    else:
+        unsold = _unsold(sellers, promotions, summary, F.col("promo_ean"))
     rows = sold.withColumn("sold", F.lit(True)).unionByName(
-        unsold.withColumn("sold", F.lit(False)), allowMissingColumns=True
-    )
-    return rows.select(
-        *PROMOTION.names, "shop_id", round_half_even("unit_gross").alias("unit_gross"), "sale_date", "sold"
+        unsold.withColumns({"sold": F.lit(False), "lines": F.lit(1)}), allowMissingColumns=True
     )
+    price = round_half_even("unit_gross").alias("unit_gross")
+    rows = rows.select(*PROMOTION.names, "shop_id", price, "sale_date", "sold", F.col("lines").alias(REPEATS))
+    return rows if counted else repeated(rows)
 
 
 def coverage_as_text(covered: DataFrame, missing_mark: str) -> DataFrame:
     """The result of `coverage` as text, every missing value marked. `report_shop_id` says whose row it is."""
-    texts = {name: F.col(name).cast("string") for name in covered.columns if name != "sold"}
+    texts = {name: F.col(name).cast("string") for name in covered.columns if name not in ("sold", REPEATS)}
     texts |= {name: amount_text(name) for name in ("shelf_gross", "unit_gross")}
     texts["shop_id"] = F.when(F.col("sold"), texts["shop_id"])
-    return covered.select(
-        F.col("shop_id").alias("report_shop_id"),
-        *(F.coalesce(text, F.lit(missing_mark)).alias(name) for name, text in texts.items()),
-    )
+    marked = {name: F.coalesce(text, F.lit(missing_mark)) for name, text in texts.items()}
+    return covered.select(F.col("shop_id").alias("report_shop_id"), "*").withColumns(marked).drop("sold")
 
 
 def price_compliance(

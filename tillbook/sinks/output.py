@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook import files
+from tillbook.plans.repeats import repeated
 from tillbook.plans.workspace import new_folder
 from tillbook.session import tuned_for_small_files
 from tillbook.sinks import shop_files
@@ -178,14 +179,15 @@ class Output:
         The report is computed once; further copies and the result are read from the first. A report with
         a folder per shop is not read back, since listing all those folders would hold up the job. `watch`
         sees the first copy's rows in the very tasks that write them, and may add an observation.
+        Counted rows are written, watched and returned as often as they count.
         """
         first, *others = report.audiences
         self._write_copy(report, first, rows, watch)
         if "for_shop" not in first.levels:
-            rows = self.read_report(report, rows.schema)
+            rows = self.read_report(report, repeated(rows).schema)
         for audience in others:
             self._write_copy(report, audience, rows, _as_is)
-        return rows
+        return repeated(rows)
 
     def read_report(
         self, report: Report, schema: StructType, audience: Audience | None = None, only: Container[str] | None = None
@@ -268,12 +270,13 @@ class Output:
         if "for_shop" in audience.levels:
             partitioning.insert(0, max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SHOP_PARTITIONS))
         options, by_tasks = _FORMAT_OPTIONS[self.file_format], self._is_opened_by_tasks(audience)
-        order, spellings = list(folders), dict.fromkeys(folders, lambda value: value)
+        order = list(folders)
         if by_tasks:
-            company, spellings["for_company"] = _deferred_company_folder(F.col("company"))
-            folders = folders | {"for_company": company}
+            folders = folders | {"for_company": F.col("company")}
             # Only Spark's writer needs the order of the folders. Starting from the shop's number sorts faster.
             order.sort(key=lambda level: level != "for_shop")
+        if not by_tasks or watch is not _as_is:
+            rows = repeated(rows)
         arranged = (
             # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
             watch(rows.hint("rebalance", *partitioning))
@@ -283,7 +286,10 @@ class Output:
             .withColumnsRenamed(report.labels_for(audience))
         )
         if by_tasks:
-            arranged = shop_files.written_by_tasks(arranged, path, spellings, self.file_format, options)
+            spellings = dict.fromkeys(folders, lambda value: value)
+            company, spellings["for_company"] = _deferred_company_folder(F.col("for_company"))
+            keyed = arranged.withColumn("for_company", company)
+            arranged = shop_files.written_by_tasks(keyed, path, spellings, self.file_format, options)
         return arranged.write.format(self.file_format).mode("overwrite").options(**options).partitionBy(*folders)
 
     def _is_opened_by_tasks(self, audience: Audience) -> bool:

@@ -6,7 +6,7 @@ Tasks list the folders too, as Spark's readers would gather the name of every fi
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
@@ -18,12 +18,13 @@ import pyarrow.parquet as pq
 from pyarrow import csv
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook import files
+from tillbook.plans.repeats import REPEATS, repeated_batches
 
 # Spark's name for the folder of a missing value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -36,6 +37,32 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return files.uri_of(spark, path).startswith("file:")
 
 
+def csv_line(record: Column, schema: StructType, options: Mapping[str, str]) -> Column:
+    """The bytes of a record's comma-separated line, with its end, as `to_csv` spells it.
+
+    That formatter goes character by character, so a record of texts that need no quotes is merely joined.
+    """
+    line = F.to_csv(record, options)
+    if all(c.dataType == StringType() for c in schema):
+        texts = [record[name] for name in schema.names]
+        joined = F.concat(*texts)
+        is_plain = F.is_valid_utf8(joined) & ~texts[0].startswith("#")
+        for special in '",\r\n':
+            is_plain &= ~joined.contains(special)
+        for text in texts:
+            is_plain &= F.octet_length(text) > 0
+        line = F.when(is_plain, F.concat_ws(",", *texts)).otherwise(line)
+    return F.concat(line, F.lit("\n")).cast("binary")
+
+
+def _joined_bytes(values: pa.Array) -> pa.Buffer:
+    """The values of a binary array end to end, without a copy."""
+    _, offsets, content = values.buffers()
+    offset_type = pa.int64() if pa.types.is_large_binary(values.type) else pa.int32()
+    bounds = pa.Array.from_buffers(offset_type, len(values) + 1, [None, offsets], offset=values.offset)
+    return content[bounds[0].as_py() : bounds[-1].as_py()]
+
+
 def written_by_tasks(
     rows: DataFrame, path: str, levels: Mapping[str, Callable[[Any], Any]], file_format: str, options: Mapping[str, str]
 ) -> DataFrame:
@@ -44,9 +71,11 @@ def written_by_tasks(
     Each level has a function from its column's value to the folder's. Within a task, the rows of a folder must be
     adjacent. Save the result to `path`, so that Spark replaces earlier output before the tasks start and marks success
     after the last. Each file is named after its partition and renamed into place, so a retried task is harmless.
+    Counted rows are formatted once and repeated as they are written.
     """
     spark = rows.sparkSession
-    uri, columns = files.arrow_uri(spark, path), rows.drop(*levels).columns
+    uri, schema = files.arrow_uri(spark, path), rows.drop(*levels, REPEATS).schema
+    columns = schema.names
 
     def write_parquet(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
         group = list(islice(batches, _BATCHES_PER_ROW_GROUP))
@@ -59,16 +88,17 @@ def written_by_tasks(
     def write_csv(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
         stream.write(f"{header}\n".encode())
         for batch in batches:
-            stream.write(b"\n".join([*batch["line"].to_pylist(), b""]))
+            stream.write(_joined_bytes(batch["line"]))
 
     write = write_parquet
     if file_format == "csv":
         header = spark.range(1).select(F.to_csv(F.struct(*map(F.lit, columns)), options)).first()[0]
-        record = F.struct("*").dropFields(*levels)
-        write, rows = write_csv, rows.select(F.to_csv(record, options).cast("binary").alias("line"), *levels)
+        record = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in columns))
+        others = (name for name in rows.columns if name not in columns)
+        write, rows = write_csv, rows.select(csv_line(record, schema, options).alias("line"), *others)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(repeated_batches, batches)):
             keys, content = {level: batch[level] for level in levels}, batch.drop_columns(list(levels))
             ends = {end for key in keys.values() for end in pc.run_end_encode(key).run_ends.to_pylist()}
             for start, end in pairwise(sorted({0, *ends})):
