@@ -1,17 +1,24 @@
 """Promotion coverage on its way to the shops' files. All shops, promotions and sales are made up."""
 
 import csv
+from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import day, frame, promotion, rows_of, sale, shop, write_tables
 from tests.test_plans import plan_of
 from tillbook import jobs
+from tillbook.jobs.inputs import read_valid
 from tillbook.operators import promotions
 from tillbook.operators.lines import valid_lines
 from tillbook.plans.repeats import REPEATS, repeated_batches
-from tillbook.sinks import shop_files
+from tillbook.sinks import reports, shop_files
+from tillbook.sinks.output import Output
+from tillbook.sources.tables import read_promotions, read_shops
 
 
 @pytest.fixture
@@ -45,6 +52,29 @@ def test_the_export_sorts_equal_lines_once_and_writes_all(spark, tables, sorted_
     assert sorted_rows == ([3] if mounted else [])
 
 
+def test_the_report_sorts_equal_lines_once_and_writes_all(spark, tables, sorted_rows, tmp_path):
+    result = jobs.report_promo_coverage(spark, tables, tmp_path / "out")
+    parts = sorted((tmp_path / "out").rglob("*.parquet"))
+    written = [tuple(row.values()) for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+    assert [row[-2:] for row in written] == [(day(2), True), *[(day(3), True)] * 300, (None, False)]
+    assert Counter(map(tuple, result.collect())) == Counter(written) and sorted_rows == [3]
+
+
+def test_the_packs_sort_equal_lines_of_the_coverage_once_and_hold_all(spark, tables, sorted_rows, tmp_path):
+    manifest = jobs.company_report_packs(spark, tables, tmp_path / "out")
+    assert dict(rows_of(manifest, "report", "row_count"))["report_promo_coverage"] == 302
+    assert sorted(sorted_rows) == [3, 302]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_watched_report_counts_every_line(spark, tables, tmp_path, file_format):
+    inputs = read_valid(spark, tables, 10_000), read_shops(spark, tables), read_promotions(spark, tables)
+    output, seen = Output.at(spark, tmp_path / "out", file_format), Observation()
+    covered, count = promotions.coverage(*inputs, counted=True), F.count("*").alias("rows")
+    result = output.publish(reports.PROMO_COVERAGE, covered, watch=lambda rows: rows.observe(seen, count))
+    assert seen.get["rows"] == output.read_report(reports.PROMO_COVERAGE, result.schema).count() == 302
+
+
 @pytest.mark.parametrize("job", [jobs.promo_coverage_export, jobs.report_promo_coverage, jobs.promo_window_sales])
 def test_unsold_promotions_are_found_without_shuffling_every_shops_promotions(spark, tables, job):
     plan = plan_of(job(spark, tables))

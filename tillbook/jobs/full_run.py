@@ -94,7 +94,7 @@ def _run(
 
     contents = [
         (reports.SALES_LINES, lambda: lines.line_report(sales, shops, threshold)),
-        (reports.PROMO_COVERAGE, lambda: promotions.coverage(valid, shops, offers)),
+        (reports.PROMO_COVERAGE, lambda: promotions.coverage(valid, shops, offers, counted=True)),
         (reports.COMPLETENESS, completeness_list),
         (reports.TURNOVER, lambda: turnover.daily_turnover(days, shops)),
         (reports.RANKINGS, lambda: rankings.best_and_weakest(days, shops, list_length)),
@@ -130,5 +130,5 @@ def _counted_on_writing(output: Output, report: Report, rows: DataFrame) -> Data
 
 
 def _counted_on_reading_back(output: Output, report: Report, rows: DataFrame) -> DataFrame:
-    output.publish(report, rows)
+    rows = output.publish(report, rows)
     return output.read_report(report, rows.schema, only={"company", "net_total"}).agg(*_control_figures(rows))

@@ -9,6 +9,7 @@ from tillbook.functions.money import from_cents, to_wide_cents
 from tillbook.operators import lines, network, promotions, rankings, registry, turnover
 from tillbook.operators.lines import ANOMALY_THRESHOLD
 from tillbook.operators.rankings import LIST_LENGTH
+from tillbook.plans.repeats import repeated
 from tillbook.plans.workspace import materialize, run_together
 from tillbook.session import tuned_for_small_files
 from tillbook.sinks import reports
@@ -39,10 +40,11 @@ def company_report_packs(
     valid = lines.valid_lines(sales, threshold)
     days, promoted = materialize(turnover.shop_days(valid)), promotions.sales_summary(valid, offers)
     compliance = promotions.price_compliance(valid, shops, offers, tolerance_cents, summary=promoted)
+    covered = promotions.coverage(valid, shops, offers, summary=promoted, counted=True)
     contents = {
         "report_registry": (reports.REGISTRY, registry.clean_shops(shops)),
         "report_sales_lines": (reports.SALES_LINES, lines.line_report(sales, shops, threshold)),
-        "report_promo_coverage": (reports.PROMO_COVERAGE, promotions.coverage(valid, shops, offers, summary=promoted)),
+        "report_promo_coverage": (reports.PROMO_COVERAGE, covered),
         "promo_price_compliance": (reports.PROMO_COMPLIANCE, compliance),
         "report_turnover": (reports.TURNOVER, turnover.daily_turnover(days, shops)),
         "report_rankings": (reports.RANKINGS, rankings.best_and_weakest(days, shops, list_length)),
@@ -55,7 +57,7 @@ def company_report_packs(
         run_together(spark, *(partial(output.add_to_packs, *entry) for entry in others))
 
     packed = (
-        _figures(name, output.read_packed(report, rows.schema, only={"company", "net_total", "lines_above"}))
+        _figures(name, output.read_packed(report, repeated(rows).schema, only={"company", "net_total", "lines_above"}))
         for name, (report, rows) in contents.items()
     )
     expected = shops.select("company").dropna().distinct().withColumn("report", F.explode(F.lit(list(contents))))
